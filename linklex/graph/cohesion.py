@@ -1,0 +1,111 @@
+"""How tightly knit the site is around each page. Direction, repeats and self-links are ignored."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linklex.graph.iteration import Network, is_own, own, settle
+from linklex.graph.structure import LinkGraph, with_loops
+from linklex.operators.skew import salted_join, salted_lookups
+from linklex.scratch import materialize
+
+
+def page_triangles(graph: LinkGraph) -> DataFrame:
+    """Every ``page`` with its ``neighbours``, its ``triangles`` and its ``clustering``.
+
+    Clustering is the share of the pairs of a page's neighbours that are neighbours themselves.
+    """
+    possible = F.col("neighbours").cast("double") * (F.col("neighbours") - 1) / 2
+    clustering = F.when(F.col("neighbours") >= 2, F.col("triangles") / possible).otherwise(0.0)
+    return (
+        graph.pages.join(graph.degrees, "page", "left")
+        .join(_triangle_counts(graph.neighbour_pairs, graph.degrees), "page", "left")
+        .fillna(0)
+        .withColumn("clustering", clustering)
+    )
+
+
+def core_numbers(graph: LinkGraph) -> DataFrame:
+    """Every ``page`` with its ``core``: the largest k for which it is in the site's k-core.
+
+    The k-core is the largest set of pages that all have k neighbours or more within the set.
+
+    A page's estimate starts at its number of neighbours. It falls to the largest k such that k
+    neighbours have estimates of k or more, and is exact once none falls any further (Montresor,
+    De Pellegrini and Miorandi, TPDS 2013). Each page keeps a tally of its neighbours' estimates,
+    so a step passes on only the estimates that fell.
+    """
+    correction = F.array(_entry("previous", -1), _entry("core", 1))
+    with Network(with_loops(graph.neighbours, graph.degrees)) as network:
+
+        def step(state: DataFrame) -> DataFrame:
+            entries = F.when(is_own(), F.col("tallies")).otherwise(correction)
+            return _lower_estimates(network.send_changes(state), entries)
+
+        introductions = network.send(graph.degrees.toDF("page", "core"))
+        start = _lower_estimates(introductions, F.array(_entry("core", ~is_own())))
+        cores = settle(step, start).select("page", "core")
+    return graph.pages.join(cores, "page", "left").fillna(0)
+
+
+def _triangle_counts(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Find each triangle once, from its corner with the fewest neighbours.
+
+    A page lists only those neighbours that have more neighbours than itself. Among M pairs, no
+    such list is longer than sqrt(2M), and that of the most linked page is empty.
+    """
+    ends = {end: degrees.toDF(end, f"{end}_degree") for end in ("src", "dst")}
+    standings = [
+        F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("page")) for end in ends
+    ]
+    lists = materialize(
+        salted_lookups(pairs, ends)
+        .groupBy(F.least(*standings)["page"].alias("low"))
+        .agg(F.sort_array(F.collect_list(F.greatest(*standings)["page"])).alias("above_low"))
+    )
+    sides = lists.withColumn("middle", F.explode("above_low"))
+    tops = F.explode(F.array_intersect("above_low", "above_middle"))
+    return (
+        salted_join(sides, lists.toDF("middle", "above_middle"), "middle")
+        .select("low", "middle", tops.alias("top"))
+        .select(F.explode(F.array("low", "middle", "top")).alias("page"))
+        .groupBy("page")
+        .agg(F.count("*").alias("triangles"))
+    )
+
+
+def _entry(level: str, tally: int | Column) -> Column:
+    return F.struct(F.col(level).alias("level"), F.lit(tally).cast("bigint").alias("tally"))
+
+
+def _lower_estimates(heard: DataFrame, entries: Column) -> DataFrame:
+    """Add up the ``entries`` that each page heard, and lower its ``core`` to what they support.
+
+    A page keeps one entry per distinct level, and M pairs allow no more than about 2 * sqrt(M)
+    different degrees. Levels above its own estimate are all alike to a page, and are merged.
+    """
+    level = F.when(is_own(), F.least("level", "core")).otherwise(F.col("level"))
+    entry = F.when(F.col("tally") != 0, F.struct("level", "tally"))
+    tallies = F.sort_array(F.collect_list(entry), asc=False)
+    return (
+        heard.select("page", "src", "core", F.inline(entries))
+        .groupBy("page", level.alias("level"))
+        .agg(F.sum("tally").alias("tally"), own("core").alias("previous"))
+        .groupBy("page")
+        .agg(tallies.alias("tallies"), F.max("previous").alias("previous"))
+        .withColumn("core", _supported_level(F.col("tallies")))
+        .withColumn("changed", F.col("core") < F.col("previous"))
+    )
+
+
+def _supported_level(tallies: Column) -> Column:
+    """The largest k with k neighbours at level k or above, given entries from the top down."""
+
+    def descend(so_far: Column, entry: Column) -> Column:
+        seen = so_far["seen"] + entry["tally"]
+        best = F.greatest(so_far["best"], F.least(entry["level"], seen))
+        return F.struct(seen.alias("seen"), best.alias("best"))
+
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(tallies, F.struct(zero.alias("seen"), zero.alias("best")), descend)["best"]

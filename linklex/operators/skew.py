@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklex.session import shuffle_partitions
+from linklex.session import estimated_bytes, shuffle_partitions
 
-# A key with fewer rows than this cannot hold up a task.
+# A key with fewer rows than this cannot hold up a task, nor can any key of a table this small.
 HOT_KEY_ROWS = 100_000
+SMALL_TABLE_BYTES = 4 * 2**20
 
 # Hot keys are spotted in a sample. It steers where rows are joined, never which rows are.
 PROBE_FRACTION = 0.01
@@ -40,6 +41,8 @@ class Salting:
         At most two per shuffle partition are fetched. Any key beyond those holds less than half of
         an average partition, so it needs no salt.
         """
+        if estimated_bytes(rows) < SMALL_TABLE_BYTES:
+            return cls(key, hot_values=(), width=1)
         partitions = shuffle_partitions(rows.sparkSession)
         threshold = HOT_KEY_ROWS * PROBE_FRACTION
         hottest = (

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linklex.concurrency import side_by_side
 from linklex.scratch import scratch_folder
+from linklex.sources.sinks import write_table
 from linklex.sources.site import Site
 
+log = logging.getLogger(__name__)
+
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     """The folder that the caller chose, or else a fresh scratch folder."""
     return work_dir or scratch_folder(spark, "work").path
 
 
+def publish_report(figures: DataFrame, folder: str) -> None:
+    """Write a single row of quality figures as the table ``report``, and log it."""
+    path = f"{folder}/report"
+    log.info("%s: %s", path, write_table(figures, path).first().asDict())
+
+
 def export_text(site: Site, *names: str) -> list[str]:
     """Write the named parts of a site as folders of text files, and return their paths.
 

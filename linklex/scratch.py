@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ from linklex.files import OwnedFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], OwnedFolder] = {}
+_scope_folder: ContextVar[OwnedFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,19 +33,33 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
-    """A fresh folder that no other job or run uses. It lasts until the application ends."""
-    root = shared_root(spark)
-    owner = (spark.sparkContext.applicationId, root)
-    if owner not in _application_folders:
-        folder = OwnedFolder(spark, root, "linklex")
-        folder.discard_on_exit()
-        _application_folders[owner] = folder
-    return OwnedFolder(spark, _application_folders[owner].path, purpose)
+    """A fresh folder that no other job or run uses.
+
+    It lasts to the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    parent = _scope_folder.get() or _application_folder(spark)
+    return OwnedFolder(spark, parent.path, purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside a block when it ends.
 
+    Long-lived applications use this around work whose results they have stored elsewhere.
+    """
+    folder = scratch_folder(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.discard()
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a scan of the written table."""
-    return _write_and_scan(rows, scratch_folder(rows.sparkSession, "table"))
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the written table, in ``spark`` if given."""
+    spark = spark or rows.sparkSession
+    return _write_and_scan(rows, scratch_folder(spark, "table"), spark)
 
 
 class LoopState:
@@ -53,12 +71,22 @@ class LoopState:
     def save(self, rows: DataFrame) -> DataFrame:
         """Materialize the next state. The one saved before can no longer be read."""
         superseded, self._folder = self._folder, scratch_folder(rows.sparkSession, "state")
-        saved = _write_and_scan(rows, self._folder)
+        saved = _write_and_scan(rows, self._folder, rows.sparkSession)
         if superseded is not None:
             superseded.discard()
         return saved
 
 
-def _write_and_scan(rows: DataFrame, folder: OwnedFolder) -> DataFrame:
+def _application_folder(spark: SparkSession) -> OwnedFolder:
+    root = shared_root(spark)
+    owner = (spark.sparkContext.applicationId, root)
+    if owner not in _application_folders:
+        folder = OwnedFolder(spark, root, "linklex")
+        folder.discard_on_exit()
+        _application_folders[owner] = folder
+    return _application_folders[owner]
+
+
+def _write_and_scan(rows: DataFrame, folder: OwnedFolder, spark: SparkSession) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; they only make the jobs faster or steadier.
 RECOMMENDED_SETTINGS = {
@@ -25,3 +25,8 @@ def build_session(name: str = "linklex", settings: Mapping[str, str] | None = No
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of ``rows``. It takes no job, and rests on file sizes."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
