@@ -20,7 +20,6 @@ from linklex.sources.stored_table import StoredTable
 
 WORD_COUNT_SCHEMA = "word STRING, cnt BIGINT"
 PAGE_COUNT_SCHEMA = "page BIGINT, cnt BIGINT"
-LINK_STATE_SCHEMA = "src BIGINT, dst BIGINT, present BOOLEAN, edit_id BIGINT, edited_at TIMESTAMP"
 
 _INITIAL_LOAD = "initial-load"
 
@@ -59,7 +58,7 @@ class LinkStore:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._table = StoredTable(spark, f"{path}/links", LINK_STATE_SCHEMA, edits.LINK)
+        self._table = StoredTable(spark, f"{path}/links", edits.LINK_STATE_SCHEMA, edits.LINK)
 
     def load(self, adjacency: DataFrame) -> None:
         """Start the table from a dump, with each distinct link once."""

@@ -18,6 +18,9 @@ from linklex.scratch import materialize
 LINK = ["src", "dst"]
 EDIT_ORDER = ["edited_at", "edit_id"]
 
+VALID_EDIT_SCHEMA = "src BIGINT, dst BIGINT, edited_at TIMESTAMP, edit_id BIGINT, is_add BOOLEAN"
+LINK_STATE_SCHEMA = "src BIGINT, dst BIGINT, present BOOLEAN, edit_id BIGINT, edited_at TIMESTAMP"
+
 # A longer pause ends a session, and a later removal is no longer a revert.
 SESSION_GAP = 30 * MINUTE
 REVERT_WINDOW = HOUR

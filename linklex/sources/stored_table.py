@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -66,8 +65,9 @@ class StoredTable:
         if deletes is not None:
             removals = deletes.select(*self._key, F.lit(False).alias("_live"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(changes, _CHANGES)
-        live = [*_live_folders(self._commits()), folder.name]
+        earlier = self._commits()
+        folder = self._write(changes.withColumn("_version", F.lit(len(earlier))), _CHANGES)
+        live = [*_live_folders(earlier), folder.name]
         if len(live) > MAX_CHANGE_SETS:
             folder = self._write(self._merge(live), _SNAPSHOT)
         self._commit(folder, batch)
@@ -75,16 +75,11 @@ class StoredTable:
     def _merge(self, folders: Sequence[str]) -> DataFrame:
         snapshots = [f"{self._path}/{name}" for name in folders if name.startswith(_SNAPSHOT)]
         snapshot = self._spark.read.schema(self._schema).parquet(*snapshots)
-        change_sets = [
-            self._spark.read.schema(f"{self._schema}, _live BOOLEAN")
-            .parquet(f"{self._path}/{name}")
-            .withColumn("_version", F.lit(version))
-            for version, name in enumerate(folders)
-            if name.startswith(_CHANGES)
-        ]
+        change_sets = [f"{self._path}/{name}" for name in folders if name.startswith(_CHANGES)]
         if not change_sets:
             return snapshot
-        changes = reduce(DataFrame.unionByName, change_sets)
+        change_schema = f"{self._schema}, _live BOOLEAN, _version INT"
+        changes = self._spark.read.schema(change_schema).parquet(*change_sets)
         values = [name for name in self._columns if name not in self._key]
         changed = (
             changes.groupBy(*self._key)
