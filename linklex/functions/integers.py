@@ -15,7 +15,7 @@ def parse_integer(text: Column) -> Column:
 
 def parse_integers(text: Column) -> Column:
     """The space-separated integers in ``text``, with a null for each piece that is none."""
-    pieces = F.split(trim(_expose_delete_character(text)), " ")
+    pieces = F.split(_expose_delete_character(trim(text)), " ")
     return F.array_remove(pieces, "").try_cast("array<bigint>")
 
 

@@ -6,7 +6,7 @@ Results are exact; no list is cut short or left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.operators.ranking import top_per_group
@@ -32,7 +32,13 @@ def shared_pairs(memberships: DataFrame) -> DataFrame:
 
     ``memberships`` is read several times, so it should be materialized.
     """
-    candidates = _pair_up(_pairable_entries(memberships))
+    entries = _pairable_entries(memberships)
+    candidates = (
+        _join_within_lists(entries, entries)
+        .where(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b", "longest_a", "longest_b")
+        .agg(F.count("*").alias("paired"))
+    )
     # Of the two held-out lists, only the shorter can hold both items.
     a_is_shorter = F.col("longest_a") < F.col("longest_b")
     probes = candidates.withColumns(
@@ -51,22 +57,26 @@ def shared_pairs(memberships: DataFrame) -> DataFrame:
 def top_partners(memberships: DataFrame, n: int) -> DataFrame:
     """Each item's ``n`` best partners by ``shared`` and then by partner, largest first.
 
-    Gives ``item, partner, shared, place``. Where giant lists overlap, nearly all pairs of their
-    items qualify though few can reach a top list, so those pairs are never enumerated.
+    Gives ``item, partner, shared, place``. A giant list lets nearly every pair that meets anywhere
+    else qualify, though few can reach a top list. Partners are then sought in three ways, by the
+    number of ordinary lists that they share. Each way may undercount a pair that belongs to
+    another, so the largest count found is the true one.
     """
     memberships = materialize(memberships)
     longest = _list_lengths(memberships).where(F.col("length") > GIANT_LIST_ITEMS)
     giants = [row["list"] for row in longest.orderBy(F.desc("length"), "list").take(_MASK_BITS)]
-    if len(giants) < 2:
-        partners = _both_ways(shared_pairs(memberships))
-    else:
+    if giants:
         masks = _giant_masks(memberships, giants)
+        ordinary = memberships.where(~F.col("list").isin(giants))
         partners = (
-            _partners_beyond_giants(memberships, giants, masks)
-            .unionByName(_partners_within_giants(masks, n))
+            _sharing_several_ordinary_lists(ordinary, masks)
+            .unionByName(_sharing_one_ordinary_list(ordinary, masks, n))
+            .unionByName(_sharing_only_giants(masks, n))
             .groupBy("item", "partner")
             .agg(F.max("shared").alias("shared"))
         )
+    else:
+        partners = _both_ways(shared_pairs(memberships))
     return top_per_group(partners, ["item"], ["shared", "partner"], n)
 
 
@@ -83,22 +93,22 @@ def _pairable_entries(memberships: DataFrame) -> DataFrame:
     return materialize(ranked.where(F.col("list") != F.col("longest.list")))
 
 
-def _pair_up(entries: DataFrame) -> DataFrame:
-    """Count the lists in which two entries meet, spreading a long list over many tasks."""
-    partitions = shuffle_partitions(entries.sparkSession)
+def _join_within_lists(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join entries on ``list``, spreading a list of great ``length`` over many tasks.
+
+    The other columns get the suffix ``_a`` on the left and ``_b`` on the right.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
     tiles = F.least(F.ceil(F.col("length") / TILE_ITEMS), F.lit(partitions))
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    own_tile = F.pmod(F.hash("item"), tiles)
-    left = entries.select("list", every_tile, "item", "longest")
-    right = entries.select("list", own_tile, "item", "longest")
-    return (
-        left.toDF("list", "tile", "item_a", "longest_a")
-        .repartition(partitions, "list", "tile")
-        .join(right.toDF("list", "tile", "item_b", "longest_b"), ["list", "tile"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b", "longest_a", "longest_b")
-        .agg(F.count("*").alias("paired"))
-    )
+
+    def tiled(entries: DataFrame, tile: Column, suffix: str) -> DataFrame:
+        others = [name for name in entries.columns if name not in ("list", "length")]
+        renamed = [F.col(name).alias(name + suffix) for name in others]
+        return entries.select("list", tile.alias("tile"), *renamed)
+
+    in_every_tile = tiled(left, F.explode(F.sequence(F.lit(0), tiles - 1)), "_a")
+    in_one_tile = tiled(right, F.pmod(F.hash("item"), tiles), "_b")
+    return in_every_tile.repartition(partitions, "list", "tile").join(in_one_tile, ["list", "tile"])
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -115,28 +125,39 @@ def _giant_masks(memberships: DataFrame, giants: list) -> DataFrame:
     return materialize(in_giants.groupBy("item").agg(F.bit_or(bit).alias("mask")))
 
 
-def _partners_beyond_giants(memberships: DataFrame, giants: list, masks: DataFrame) -> DataFrame:
-    """The partners with some ordinary list in common, with their full ``shared`` count."""
-    # The giants are merged into one list. Being the longest, it is never paired up.
-    merged = memberships.where(~F.col("list").isin(giants)).unionByName(
-        masks.select(F.lit(giants[0]).alias("list"), "item")
-    )
-    pairs = (
-        shared_pairs(materialize(merged))
+def _giants_in_common() -> Column:
+    return F.zeroifnull(F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))))
+
+
+def _sharing_several_ordinary_lists(ordinary: DataFrame, masks: DataFrame) -> DataFrame:
+    """All partners with two or more ordinary lists in common, with their full count."""
+    return _both_ways(
+        shared_pairs(ordinary)
         .join(masks.toDF("item_a", "mask_a"), "item_a", "left")
         .join(masks.toDF("item_b", "mask_b"), "item_b", "left")
+        .withColumn("shared", F.col("shared") + _giants_in_common())
     )
-    giants_in_common = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    shared = F.col("shared") + F.zeroifnull(giants_in_common - 1)
-    return _both_ways(pairs.withColumn("shared", shared).where(F.col("shared") >= 2))
 
 
-def _partners_within_giants(masks: DataFrame, n: int) -> DataFrame:
-    """Each item's best partners by giant lists alone.
+def _sharing_one_ordinary_list(ordinary: DataFrame, masks: DataFrame, n: int) -> DataFrame:
+    """The best partners by one ordinary list and the giants.
 
-    Items with one mask are interchangeable here, so masks are compared in their place, and only
-    the ``n + 1`` best partners of a mask (one may be the item itself) can make a top list.
+    Items of a list with the same mask are interchangeable here, so only the ``n + 1`` largest of
+    them (one may be the item itself) can make a top list.
     """
+    masked = materialize(ordinary.join(masks, "item"))
+    entries = materialize(salted_join(masked, _list_lengths(masked), "list"))
+    leaders = top_per_group(entries, ["list", "mask"], ["item"], n + 1)
+    return (
+        _join_within_lists(entries, leaders)
+        .select("item_a", "item_b", 1 + _giants_in_common())
+        .toDF("item", "partner", "shared")
+        .where((F.col("item") != F.col("partner")) & (F.col("shared") >= 2))
+    )
+
+
+def _sharing_only_giants(masks: DataFrame, n: int) -> DataFrame:
+    """The best partners by the giants alone. Masks are compared in place of their many items."""
     masks = masks.where(F.bit_count("mask") >= 2)
     kinds = masks.select(F.col("mask").alias("item")).distinct()
     bits = kinds.withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))

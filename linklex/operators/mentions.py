@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linklex.functions.evaluation import computed_once
 from linklex.functions.text import PROSE_DELIMITERS, word_array
 from linklex.operators.links import orphan_pages
 from linklex.operators.ranking import top_per_group
@@ -34,7 +35,7 @@ def title_mentions(titles: DataFrame, prose: DataFrame) -> DataFrame:
     its own share. No page is ever paired with every page that mentions it.
     """
     phrases = materialize(
-        titles.select("page_id", _sequence(F.col("line")).alias("words"))
+        titles.select("page_id", computed_once(_sequence(F.col("line"))).alias("words"))
         .where(F.size("words") > 0)
         .withColumn("phrase", F.array_join("words", " "))
     )

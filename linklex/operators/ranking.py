@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.operators.split_window import SUM, SplitWindow
+from linklex.scratch import materialize
 
 DEFAULT_TOP_N = 10
 
@@ -60,7 +61,18 @@ def number_rows(
     rows: DataFrame, name: str, order: Sequence[str | Column], group: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 0 without gaps or ties."""
-    return sum_preceding(rows, name, F.lit(1), order, group)
+    if group:
+        return sum_preceding(rows, name, F.lit(1), order, group)
+    # Ids run without gaps inside each sorted partition, so one shift per partition joins them up.
+    tags = {"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    tagged = materialize(rows.orderBy(*order).withColumns(tags))
+    extents = tagged.groupBy("_partition").agg(F.min(name), F.count("*")).collect()
+    shifts, numbered = [0] * (max(extents, default=[0])[0] + 1), 0
+    for partition, first_id, size in sorted(extents):
+        shifts[partition] = numbered - first_id
+        numbered += size
+    shift = F.lit(shifts)[F.col("_partition")]
+    return tagged.withColumn(name, F.col(name) + shift).drop("_partition")
 
 
 def sum_preceding(

@@ -58,8 +58,9 @@ def frequent_words(words: DataFrame, one_in: int = 1_000) -> DataFrame:
     return (
         words.groupBy(_merge_group())
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # With a key, an input without words gives no group, and there is nothing to merge.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
         .select(F.inline(leaders).alias("word", "estimate"), "total")
         .where(F.col("estimate") >= 0.75 * F.col("total") / one_in)
     )

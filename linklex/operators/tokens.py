@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklex.functions.evaluation import computed_once
 from linklex.functions.text import (
     COMMON_WORDS,
     PROSE_DELIMITERS,
@@ -49,7 +50,8 @@ def normalize_tokens(tokens: DataFrame) -> DataFrame:
 
 def common_word_filter(tokens: DataFrame) -> DataFrame:
     """Drop the tokens that normalize to a common word; the others keep their spelling."""
-    return tokens.where(~normalize(F.col("token")).isin(*COMMON_WORDS))
+    is_common = computed_once(normalize(F.col("token")).isin(*COMMON_WORDS))
+    return tokens.withColumn("is_common", is_common).where(~F.col("is_common")).drop("is_common")
 
 
 def stopword_anti_join(words: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -85,5 +87,6 @@ def prose_tokens(lines: DataFrame, column: str = "line") -> DataFrame:
 
 def prose_words(lines: DataFrame, column: str = "line") -> DataFrame:
     """One row per occurrence of a ``word`` that is neither empty nor common."""
-    words = normalize_tokens(tokenize(lines, column=column))
+    word = computed_once(normalize(F.col("token")))
+    words = tokenize(lines, column=column).withColumn("word", word)
     return words.drop("token").where(is_content_word(F.col("word")))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from linklex.operators.ranking import DEFAULT_TOP_N, largest, top_n, top_per_group
 from linklex.operators.tokens import (
     TitleRules,
+    common_word_filter,
     normalize_tokens,
-    prose_tokens,
     prose_words,
     stopword_anti_join,
     tokenize,
@@ -43,7 +43,9 @@ def title_count(
 
 def word_count(lines: DataFrame, column: str = "line", by: Sequence[str] = ()) -> DataFrame:
     """How often each token of free text occurs. ``Cat`` and ``cat`` are counted apart."""
-    return count_words(prose_tokens(lines, column).withColumnRenamed("token", "word"), by)
+    counts = tokenize(lines, column=column).groupBy(*by, "token").agg(F.count("*").alias("cnt"))
+    # Filtering last normalizes each spelling once, and not each of its occurrences.
+    return common_word_filter(counts).withColumnRenamed("token", "word")
 
 
 def prose_count(lines: DataFrame, column: str = "line", by: Sequence[str] = ()) -> DataFrame:

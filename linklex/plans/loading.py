@@ -112,7 +112,7 @@ FROM best"""
 def counts_sink(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the case-sensitive word counts of the documents as a count file, and read it back."""
     output = f"{work_folder(spark, work_dir)}/document_counts"
-    documents = Site(spark, site_dir).table("documents")
+    documents = Site(spark, site_dir).documents()
     sinks.counts_sink(word_counts.word_count(documents, "text"), output, "word")
     return counts.counts_scan(spark, output, "word")
 

@@ -27,7 +27,7 @@ STREAM_TITLE_COUNT_SQL = TITLE_COUNT_SQL
 def stream_top_words(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ten most frequent prose words, kept current as text arrives."""
     job = words.TopWordsStream(spark, work_folder(spark, work_dir))
-    return job.run(replay(Site(spark, site_dir).prose()))
+    return job.run(replay(Site(spark, site_dir).table("prose_lines")))
 
 
 STREAM_TOP_WORDS_SQL = TOP_WORDS_SQL

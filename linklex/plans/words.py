@@ -131,7 +131,7 @@ FROM counts QUALIFY place <= 10"""
 
 def top_statistics_per_source(spark: SparkSession, site_dir: str) -> DataFrame:
     """The statistics of the ten largest word counts in each source's documents."""
-    return word_counts.top_statistics_per_source(Site(spark, site_dir).table("documents"))
+    return word_counts.top_statistics_per_source(Site(spark, site_dir).documents())
 
 
 TOP_STATISTICS_PER_SOURCE_SQL = f"""

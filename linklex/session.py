@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# One task reads a whole Parquet row group, which by default may be this large.
+_ROW_GROUP_BYTES = 128 * 2**20
+_WORTH_A_TASK_BYTES = 2**18
+
 
 def build_session(name: str = "linklex", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. The master comes from ``spark-submit``."""
@@ -30,3 +34,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of ``rows``. It takes no job, and rests on file sizes."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_if_narrow(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a Parquet scan that may have far fewer row groups than there are cores.
+
+    Text takes much longer to tokenize than to shuffle. A large scan is left as it is.
+    """
+    size = estimated_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
+    narrow = size < _ROW_GROUP_BYTES * tasks / 4 and len(scan.inputFiles()) <= tasks / 4
+    return scan.repartition(tasks) if narrow else scan

@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklex import files
 from linklex.functions.integers import parse_integer
 from linklex.sources.sinks import write_lines
 from linklex.sources.text import Paths, text_scan
@@ -63,7 +64,10 @@ def archive_scan(spark: SparkSession, path: str) -> DataFrame:
 
     The folder of a run declares the kind of its keys.
     """
-    stored = spark.read.schema("line STRING, run_name STRING, key_kind STRING").text(path)
+    schema = "run_name STRING, key_kind STRING, line STRING"
+    if not any(name.startswith("run_name=") for name in files.list_names(spark, path)):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).text(path)
     # Spark reads the folder of an empty name back as null.
     names = [F.coalesce(F.url_decode(name), F.lit("")).alias(name) for name in RUN_COLUMNS]
     return stored.select(*names, "line")

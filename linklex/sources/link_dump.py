@@ -7,16 +7,19 @@ row per line: ``src`` and the ordered array ``dsts``, repeats and self-links inc
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklex.functions.evaluation import computed_once
 from linklex.functions.integers import all_parsed, parse_integer, parse_integers
 from linklex.functions.text import is_blank, normalize, trimmed_runs
 from linklex.sources.text import Paths, text_scan
 
 OnError = Literal["fail", "drop"]
+_FieldReader = Callable[[Column], Column]
 
 WELL_FORMED_STATUSES = ("ok", "extra_fields")
 MALFORMED_STATUSES = ("no_colon", "bad_source", "bad_target")
@@ -49,11 +52,7 @@ def parse_named_adjacency(lines: DataFrame, on_error: OnError = "fail") -> DataF
 
     Any string is a name, so ``007`` is not ``7``, and only a line without a colon is malformed.
     """
-    parsed = _with_fields(lines).select(
-        "line",
-        normalize(F.col("source")).alias("src"),
-        trimmed_runs(normalize(F.col("targets")), " ").alias("dsts"),
-    )
+    parsed = _with_ids(lines, normalize, lambda targets: trimmed_runs(normalize(targets), " "))
     return _keep_well_formed(parsed, F.col("dsts").isNotNull(), on_error)
 
 
@@ -86,32 +85,28 @@ def format_adjacency(adjacency: DataFrame) -> DataFrame:
     return adjacency.select(F.concat_ws(" ", source, targets).alias("line"))
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _with_ids(lines: DataFrame, read_source: _FieldReader, read_targets: _FieldReader) -> DataFrame:
+    """Add ``src`` and ``dsts``; the latter is null for a line without a colon.
+
+    The source is read first, so a join on it can drop a line before its targets are read.
+    """
     second_field = F.substring_index(F.substring_index("line", ":", 2), ":", -1)
-    return lines.withColumns(
-        {
-            "source": F.substring_index("line", ":", 1),
-            "targets": F.when(F.col("line").contains(":"), second_field),
-        }
+    return (
+        lines.withColumn("src", read_source(F.substring_index("line", ":", 1)))
+        .withColumn("targets", F.when(F.col("line").contains(":"), second_field))
+        .select(*lines.columns, "src", computed_once(read_targets(F.col("targets"))).alias("dsts"))
     )
 
 
 def _with_integer_ids(lines: DataFrame) -> DataFrame:
-    return _with_fields(lines).select(
-        *lines.columns,
-        parse_integer(F.col("source")).alias("src"),
-        parse_integers(F.col("targets")).alias("dsts"),
-    )
+    return _with_ids(lines, parse_integer, parse_integers)
 
 
 def _keep_well_formed(parsed: DataFrame, well_formed: Column, on_error: OnError) -> DataFrame:
-    # Rows are dropped by exploding an array of one or none. A filter would be pushed below the
-    # projection, and every line would be parsed twice.
     if on_error == "drop":
-        kept = F.when(well_formed, F.array("dsts"))
-        return parsed.select("src", F.explode(kept).alias("dsts"))
+        return parsed.where(well_formed).select("src", "dsts")
     if on_error == "fail":
-        # Here ``src`` goes through the check too, so no later filter on it can hide a bad line.
+        # Both columns come out of the check, so no later filter on either can hide a bad line.
         complaint = F.raise_error(F.concat(F.lit("malformed link line: "), F.col("line")))
         kept = F.when(well_formed, F.array(F.struct("src", "dsts")))
         return parsed.select(F.inline(kept.when(~is_blank(F.col("line")), complaint)))

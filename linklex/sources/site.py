@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklex.operators.tokens import TitleRules
+from linklex.session import spread_if_narrow
 from linklex.sources.leagues import parse_league
 from linklex.sources.link_dump import parse_adjacency, parse_named_adjacency
 from linklex.sources.text import delimiter_set
@@ -50,7 +51,11 @@ class Site:
 
     def prose(self) -> DataFrame:
         """One row per line of page text."""
-        return self.table("prose_lines")
+        return spread_if_narrow(self.table("prose_lines"))
+
+    def documents(self) -> DataFrame:
+        """Whole documents of many lines, each from a ``source``."""
+        return spread_if_narrow(self.table("documents"))
 
     def topics(self) -> DataFrame:
         """The editors' topic labels, at most one row per page."""

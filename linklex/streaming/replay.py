@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
+from linklex import files
 from linklex.scratch import scratch_folder
 from linklex.streaming.base import file_stream
 
@@ -11,9 +14,11 @@ REPLAY_BATCHES = 3
 
 
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of ``table``, unchanged and in no particular order, as a stream of files."""
+    """All rows of ``table``, unchanged, as a stream of files that takes about ``batches`` batches."""
     spark = table.sparkSession
-    files_per_batch = max(1, table.rdd.getNumPartitions())
     path = scratch_folder(spark, "replay").path
-    table.repartition(batches * files_per_batch).write.mode("append").parquet(path)
+    rows_per_batch = math.ceil(table.count() / batches)
+    table.write.option("maxRecordsPerFile", rows_per_batch).mode("append").parquet(path)
+    file_count = sum(name.startswith("part-") for name in files.list_names(spark, path))
+    files_per_batch = max(1, round(file_count / batches))
     return file_stream(spark, path, table.schema.toDDL(), files_per_batch=files_per_batch)
