@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linklex.concurrency import side_by_side
 from linklex.graph.iteration import Network, own, settle
-from linklex.graph.structure import LinkGraph, end_points, reverse, with_loops
+from linklex.graph.structure import LinkGraph, edges_within_groups, end_points, reverse, with_loops
 from linklex.operators.skew import salted_join, salted_lookups
 from linklex.scratch import materialize
 
@@ -133,9 +133,6 @@ def _label_cycles(links: DataFrame, tickets: DataFrame, sweep: DataFrame) -> Dat
 
 def _undecided_links(links: DataFrame, unplaced: DataFrame) -> DataFrame:
     """The links that may still be on a cycle: their ends look alike, and neither is a dead end."""
-    views = unplaced.select("page", F.struct("upstream", "downstream"))
-    ends = {end: views.toDF(end, f"{end}_view") for end in ("src", "dst")}
-    alike = salted_lookups(links, ends).where(F.col("src_view") == F.col("dst_view"))
-    alike = materialize(alike.select("src", "dst"))
+    alike = edges_within_groups(links, unplaced.select("page", F.struct("upstream", "downstream")))
     continued = {end: reverse(alike).select(end).distinct() for end in ("src", "dst")}
     return materialize(salted_lookups(alike, continued, "left_semi"))

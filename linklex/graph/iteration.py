@@ -12,11 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklex.operators.skew import Salting
+from linklex.operators.skew import SALT, Salting
 from linklex.scratch import LoopState
-from linklex.session import shuffle_partitions
+from linklex.sizing import task_count
 
-STEPS_PER_SAVE = 4
+# The state is saved after this many steps; sooner where each save is also a check for the end.
+STEPS_PER_SAVE = 7
+STEPS_PER_CHECK = 4
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -31,10 +33,9 @@ class Network:
 
     def __init__(self, edges: DataFrame):
         self._salting = Salting.measure(edges, "src")
-        keys = self._salting.join_columns
-        partitions = shuffle_partitions(edges.sparkSession)
-        dealt = self._salting.deal(edges)
-        self._edges = dealt.repartition(partitions, *keys).sortWithinPartitions(*keys)
+        self._keys = self._salting.join_columns
+        self._partitions = task_count(edges)
+        self._edges = self._laid_out(self._salting.deal(edges)).sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> Network:
         # Spark plans with the layout of a cache only once the cache is filled.
@@ -50,14 +51,17 @@ class Network:
         In the result, ``page`` is the receiver and ``src`` the sender. It has the other columns of
         both the state and the edges.
         """
-        outgoing = state.withColumnRenamed("page", "src")
-        arrived = self._salting.join(self._edges.hint("merge"), outgoing)
-        return arrived.withColumnRenamed("dst", "page")
+        outgoing = self._laid_out(self._salting.copy(state.withColumnRenamed("page", "src")))
+        arrived = self._edges.hint("merge").join(outgoing, self._keys)
+        return arrived.drop(SALT).withColumnRenamed("dst", "page")
 
     def send_changes(self, state: DataFrame) -> DataFrame:
         """As ``send``, but a page that has not ``changed`` sends only to itself."""
         return self.send(state).where(is_own() | F.col("changed"))
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._partitions, *self._keys)
+
 
 def is_own() -> Column:
     """Whether a row from ``Network.send`` is the one that the page sent to itself."""
@@ -87,7 +91,7 @@ def settle(step: Step, state: DataFrame, shortcut: Step | None = None) -> DataFr
     """
     saved = LoopState()
     while True:
-        for _ in range(STEPS_PER_SAVE):
+        for _ in range(STEPS_PER_CHECK):
             state = step(state)
         state = saved.save(state)
         if state.where("changed").isEmpty():

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklex.operators.skew import salted_join
+from linklex.operators.skew import salted_join, salted_lookups
 from linklex.scratch import materialize
 
 # A page with more neighbours than this is a hub, and says less about any one of them.
@@ -93,3 +93,10 @@ def with_loops(edges: DataFrame, pages: DataFrame) -> DataFrame:
     """Add an edge from each of ``pages`` to itself, with nulls in any other edge column."""
     loops = pages.select(F.col("page").alias("src"), F.col("page").alias("dst"))
     return edges.unionByName(loops, allowMissingColumns=True)
+
+
+def edges_within_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The edges whose two ends have equal values in ``groups`` (page, value), materialized."""
+    ends = {end: groups.toDF(end, f"{end}_group") for end in ("src", "dst")}
+    inside = salted_lookups(edges, ends).where(F.col("src_group") == F.col("dst_group"))
+    return materialize(inside.select("src", "dst"))

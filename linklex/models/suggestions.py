@@ -16,7 +16,7 @@ from linklex.graph.structure import LinkGraph
 from linklex.operators.ranking import DEFAULT_TOP_N, number_rows, top_per_group
 from linklex.operators.skew import salted_join
 from linklex.scratch import materialize
-from linklex.session import shuffle_partitions
+from linklex.sizing import task_count
 
 # The site's overall taste counts as this many links made by each community.
 SITE_WIDE_LINKS = 200
@@ -59,8 +59,7 @@ class LinkSuggester:
         slots = F.sequence("first", F.least(F.col("first") + _SLOTS_PER_ROW - 1, last))
         stretches = self._graph.sources.withColumn("first", F.explode(firsts))
         # A source with very many targets has its slots made by many tasks.
-        partitions = shuffle_partitions(stretches.sparkSession)
-        spread = stretches.repartition(partitions, "src", "first")
+        spread = stretches.repartition(task_count(self._graph.links), "src", "first")
         return spread.select("src", F.explode(slots).alias("pos"))
 
     def _rank_site_wide(self) -> DataFrame:

@@ -128,10 +128,10 @@ class _Fitter:
         return [size / sum(self._theme_sizes) for size in self._theme_sizes]
 
     def _with_pages(self, uses: DataFrame) -> DataFrame:
-        return self._by_page.join(self._by_page.deal(uses), self._pages)
+        return self._by_page.join(uses, self._pages)
 
     def _with_words(self, uses: DataFrame) -> DataFrame:
-        return self._by_word.join(self._by_word.deal(uses), self._words)
+        return self._by_word.join(uses, self._words)
 
     def _normalized(self, rows: DataFrame) -> DataFrame:
         shares = {name: F.col(name) / F.col("total") for name in self._belonging}

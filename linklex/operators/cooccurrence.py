@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linklex.operators.ranking import top_per_group
 from linklex.operators.skew import salted_join
 from linklex.scratch import materialize
-from linklex.session import shuffle_partitions
+from linklex.sizing import task_count
 
 # The pairing of a list is spread over one task for this many of its items.
 TILE_ITEMS = 256
@@ -98,7 +98,7 @@ def _join_within_lists(left: DataFrame, right: DataFrame) -> DataFrame:
 
     The other columns get the suffix ``_a`` on the left and ``_b`` on the right.
     """
-    partitions = shuffle_partitions(left.sparkSession)
+    partitions = task_count(left)
     tiles = F.least(F.ceil(F.col("length") / TILE_ITEMS), F.lit(partitions))
 
     def tiled(entries: DataFrame, tile: Column, suffix: str) -> DataFrame:

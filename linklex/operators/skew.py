@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklex.session import estimated_bytes, shuffle_partitions
+from linklex.sizing import estimated_bytes, shuffle_partitions
 
 # A key with fewer rows than this cannot hold up a task, nor can any key of a table this small.
 HOT_KEY_ROWS = 100_000
@@ -23,7 +23,7 @@ SMALL_TABLE_BYTES = 4 * 2**20
 # Hot keys are spotted in a sample. It steers where rows are joined, never which rows are.
 PROBE_FRACTION = 0.01
 
-_SALT = "_salt"
+SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -60,20 +60,23 @@ class Salting:
     @property
     def join_columns(self) -> list[str]:
         """The columns on which dealt and copied rows meet."""
-        return [self.key, _SALT] if self.hot_values else [self.key]
+        return [self.key, SALT] if self.hot_values else [self.key]
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt, from its content, so that a retried task deals the same way."""
         if not self.hot_values:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), self._salt_count()))
+        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._salt_count()))
 
-    def join(self, dealt: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows from ``deal`` with ``lookup``, whose hot keys are copied to every salt."""
-        if self.hot_values:
-            salts = F.sequence(F.lit(0), self._salt_count() - 1)
-            lookup = lookup.withColumn(_SALT, F.explode(salts))
-        return dealt.join(lookup, self.join_columns, how).drop(_SALT)
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat the rows of each hot key once for every salt."""
+        if not self.hot_values:
+            return lookup
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Deal ``rows``, copy ``lookup``, and join the two."""
+        return self.deal(rows).join(self.copy(lookup), self.join_columns, how).drop(SALT)
 
     def _salt_count(self) -> Column:
         return F.when(F.col(self.key).isin(*self.hot_values), self.width).otherwise(1)
@@ -94,6 +97,5 @@ def salted_lookups(
     """As ``salted_join``, with one lookup table for each of several key columns."""
     joined = rows
     for key, lookup in lookups.items():
-        salting = Salting.measure(rows, key)
-        joined = salting.join(salting.deal(joined), lookup, how)
+        joined = Salting.measure(rows, key).join(joined, lookup, how)
     return joined

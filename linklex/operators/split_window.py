@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.scratch import materialize
-from linklex.session import shuffle_partitions
+from linklex.sizing import task_count
 
 _SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
@@ -66,7 +66,7 @@ class SplitWindow:
         within = {name: fold.aggregate(value).over(earlier_rows) for name, value in values.items()}
         combined = {name: fold.combine(F.col("_carry")[name], F.col(name)) for name in values}
         return (
-            sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+            sliced.repartitionById(task_count(sliced), _SLICE)
             .withColumns(within)
             .join(F.broadcast(carries), cell, "left")
             .withColumns(combined)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linklex.graph import cohesion, communities, components, paths, scores
+from linklex.graph import communities, components, cores, paths, scores, triangles
 from linklex.graph.structure import LinkGraph
 from linklex.plans import common_sql as sql
 from linklex.plans.workspace import publish_report, work_folder
@@ -91,7 +91,7 @@ def forwarding_chains(spark: SparkSession, site_dir: str) -> DataFrame:
 
 def page_triangles(spark: SparkSession, site_dir: str) -> DataFrame:
     """Every page's neighbours, triangles and clustering coefficient."""
-    return cohesion.page_triangles(LinkGraph(Site(spark, site_dir).adjacency()))
+    return triangles.page_triangles(LinkGraph(Site(spark, site_dir).adjacency()))
 
 
 PAGE_TRIANGLES_SQL = f"""
@@ -110,7 +110,7 @@ FROM counted"""
 
 def core_numbers(spark: SparkSession, site_dir: str) -> DataFrame:
     """How deep each page sits in the densely linked centre of the site."""
-    return cohesion.core_numbers(LinkGraph(Site(spark, site_dir).adjacency()))
+    return cores.core_numbers(LinkGraph(Site(spark, site_dir).adjacency()))
 
 
 def link_communities(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from linklex.plans.file_jobs import TITLE_COUNT_SQL, TOP_WORDS_SQL
 from linklex.plans.workspace import work_folder
 from linklex.sources.site import Site
 from linklex.streaming import edits, links, words
-from linklex.streaming.replay import replay
+from linklex.streaming.replay import backfill
 
 
 def stream_title_count(
@@ -18,7 +18,7 @@ def stream_title_count(
     """The title word counts, kept current as titles arrive."""
     site = Site(spark, site_dir)
     job = words.TitleCountStream(spark, work_folder(spark, work_dir), site.title_rules())
-    return job.run(replay(site.titles()))
+    return backfill(job, site.titles())
 
 
 STREAM_TITLE_COUNT_SQL = TITLE_COUNT_SQL
@@ -27,7 +27,7 @@ STREAM_TITLE_COUNT_SQL = TITLE_COUNT_SQL
 def stream_top_words(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ten most frequent prose words, kept current as text arrives."""
     job = words.TopWordsStream(spark, work_folder(spark, work_dir))
-    return job.run(replay(Site(spark, site_dir).table("prose_lines")))
+    return backfill(job, Site(spark, site_dir).table("prose_lines"))
 
 
 STREAM_TOP_WORDS_SQL = TOP_WORDS_SQL
@@ -39,7 +39,7 @@ def stream_windowed_top_titles(
     """The ten most frequent title words of each sliding week."""
     site = Site(spark, site_dir)
     job = words.WindowedTopTitlesStream(spark, work_folder(spark, work_dir), site.title_rules())
-    return job.run(replay(site.titles()))
+    return backfill(job, site.titles())
 
 
 STREAM_WINDOWED_TOP_TITLES_SQL = f"""
@@ -56,7 +56,7 @@ FROM windowed GROUP BY window_start, word QUALIFY place <= 10"""
 def stream_link_count(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every page's inbound links and orphan status, kept current as dump files arrive."""
     job = links.LinkCountStream(spark, work_folder(spark, work_dir))
-    return job.run(replay(Site(spark, site_dir).table("link_lines")))
+    return backfill(job, Site(spark, site_dir).table("link_lines"))
 
 
 STREAM_LINK_COUNT_SQL = f"WITH {sql.LINKS} SELECT *, cnt = 0 AS is_orphan FROM link_counts"
@@ -68,7 +68,7 @@ def stream_league_rank(
     """The featured league's ranking, kept current as dump files arrive."""
     site = Site(spark, site_dir)
     job = links.LeagueRankStream(spark, work_folder(spark, work_dir), site.league())
-    return job.run(replay(site.table("link_lines")))
+    return backfill(job, site.table("link_lines"))
 
 
 STREAM_LEAGUE_RANK_SQL = f"""
@@ -81,7 +81,7 @@ def stream_hourly_link_edits(
 ) -> DataFrame:
     """The links that each page gained and lost per hour, without edits over a day late."""
     job = edits.HourlyLinkEditsStream(spark, work_folder(spark, work_dir))
-    return job.run(replay(Site(spark, site_dir).edits()))
+    return backfill(job, Site(spark, site_dir).edits())
 
 
 STREAM_HOURLY_LINK_EDITS_SQL = f"""
@@ -96,7 +96,7 @@ def stream_edit_sessions(
 ) -> DataFrame:
     """The bursts of work on each page, parted by pauses of over half an hour."""
     job = edits.EditSessionsStream(spark, work_folder(spark, work_dir))
-    return job.run(replay(Site(spark, site_dir).edits()))
+    return backfill(job, Site(spark, site_dir).edits())
 
 
 STREAM_EDIT_SESSIONS_SQL = f"""
@@ -118,7 +118,7 @@ def stream_link_reverts(
 ) -> DataFrame:
     """The adds that a remove undid within an hour."""
     job = edits.LinkRevertsStream(spark, work_folder(spark, work_dir))
-    return job.run(replay(Site(spark, site_dir).edits()))
+    return backfill(job, Site(spark, site_dir).edits())
 
 
 STREAM_LINK_REVERTS_SQL = f"""
@@ -134,7 +134,7 @@ QUALIFY row_number() OVER (PARTITION BY a.edit_id ORDER BY r.edited_at, r.edit_i
 def stream_link_state(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
     """The latest state of every edited link."""
     job = edits.LinkStateStream(spark, work_folder(spark, work_dir))
-    return job.run(replay(Site(spark, site_dir).edits()))
+    return backfill(job, Site(spark, site_dir).edits())
 
 
 STREAM_LINK_STATE_SQL = f"""

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # No result depends on these settings; they only make the jobs faster or steadier.
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the steps of an iteration and the batches of a stream reuse their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python line behind every expression slows down plans built in a loop.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
-# One task reads a whole Parquet row group, which by default may be this large.
-_ROW_GROUP_BYTES = 128 * 2**20
-_WORTH_A_TASK_BYTES = 2**18
-
 
 def build_session(name: str = "linklex", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. The master comes from ``spark-submit``."""
@@ -26,22 +27,17 @@ def build_session(name: str = "linklex", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size of ``rows``. It takes no job, and rests on file sizes."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread_if_narrow(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a Parquet scan that may have far fewer row groups than there are cores.
-
-    Text takes much longer to tokenize than to shuffle. A large scan is left as it is.
-    """
-    size = estimated_bytes(scan)
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    narrow = size < _ROW_GROUP_BYTES * tasks / 4 and len(scan.inputFiles()) <= tasks / 4
-    return scan.repartition(tasks) if narrow else scan
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklex.operators.tokens import TitleRules
-from linklex.session import spread_if_narrow
+from linklex.sizing import spread_if_narrow
 from linklex.sources.leagues import parse_league
 from linklex.sources.link_dump import parse_adjacency, parse_named_adjacency
 from linklex.sources.text import delimiter_set

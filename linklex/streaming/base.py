@@ -14,8 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linklex.scratch import materialize, scratch_scope
+from linklex.session import temporary_settings
 from linklex.sources.stored_table import StoredTable
 
+# State grows with the vocabulary and the edits, so it is kept on disk, and only its changes are
+# uploaded after a batch. A session that has its own values for these settings keeps them.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _POLL_SECONDS = 5
 
 
@@ -43,14 +53,20 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoints = f"{folder}/checkpoints"
         self._result = self._table("result", self.result_schema, self.result_key)
 
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
         return self._result.read()
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Look for input every ``interval``, or, without one, process what is there and end."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        """Look for input every ``interval``, or, without one, process what is there and end.
+
+        ``state_partitions`` defaults to the session's shuffle width and is fixed by the first run.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         updates = self._changes(stream).writeStream.outputMode("update")
         writers = {"result": updates.foreachBatch(self._process_batch)}
@@ -58,14 +74,21 @@ class StreamJob(ABC):
         if rejects is not None:
             side_table = rejects.writeStream.option("path", f"{self.folder}/rejects")
             writers["rejects"] = side_table.format("parquet")
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in writers.items()
-        ]
-
-    def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
+        settings = {key: self.spark.conf.get(key, ours) for key, ours in STATE_STORE_DEFAULTS.items()}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A query copies the session's settings when it starts.
+        with temporary_settings(self.spark, settings):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{name}")
+                for name, writer in writers.items()
+            ]
+
+    def run(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> DataFrame:
         """As ``start``, but wait for the job to end or fail, and return its result."""
-        queries = running = self.start(stream, interval)
+        queries = running = self.start(stream, interval, state_partitions)
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

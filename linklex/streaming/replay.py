@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame
 
 from linklex import files
 from linklex.scratch import scratch_folder
-from linklex.streaming.base import file_stream
+from linklex.sizing import task_count
+from linklex.streaming.base import StreamJob, file_stream
 
 REPLAY_BATCHES = 3
 
 
+def backfill(job: StreamJob, table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Run a new job over all rows of ``table``, and return its result."""
+    if files.exists(job.spark, job.checkpoints):
+        raise FileExistsError(f"{job.folder} holds a job that has already read other input")
+    return job.run(replay(table, batches), state_partitions=task_count(table))
+
+
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of ``table``, unchanged, as a stream of files that takes about ``batches`` batches."""
+    """All rows of ``table``, unchanged, as a stream of files in about ``batches`` batches."""
     spark = table.sparkSession
     path = scratch_folder(spark, "replay").path
     rows_per_batch = math.ceil(table.count() / batches)

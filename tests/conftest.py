@@ -1,12 +1,13 @@
 """Fixtures: one Spark session, the sample sites, and switches for the large-data code paths."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from linklex.operators import skew
-from linklex.session import build_session
+from linklex.session import build_session, temporary_settings
 from tests import awkward_site
 
 
@@ -17,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The inputs are tiny, so the JVM's quick compiler pays off and its thorough one does not.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with an odd offset exposes any result that leans on the session's time zone.
@@ -52,19 +55,8 @@ def empty_site(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            changed.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in changed.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from linklex.graph import cohesion, communities, components, paths, reach, scores
+from linklex.graph import communities, components, cores, paths, reach, scores
 from linklex.graph.structure import LinkGraph
 from linklex.plans import common_sql
 from linklex.plans import graph as graph_queries
@@ -152,7 +152,15 @@ class TestOnATangle:
         assert_rows(paths.forwarding_chains(graph), self.truth.forwarding())
 
     def test_core_numbers(self, graph):
-        assert_rows(cohesion.core_numbers(graph), self.truth.cores())
+        assert_rows(cores.core_numbers(graph), self.truth.cores())
+
+
+def test_core_numbers_of_three_digits(spark):
+    draw = random.Random(11)
+    clique = [(page, list(range(page))) for page in range(275)]
+    fringe = [(page, draw.sample(range(page), draw.randint(1, 270))) for page in range(275, 330)]
+    found = cores.core_numbers(as_graph(spark, clique + fringe))
+    assert_rows(found, BruteForce(clique + fringe).cores())
 
 
 def truth_of(site):
