@@ -1,3 +1 @@
 """Word-frequency and link-graph analytics for large sites, on PySpark."""
-
-__version__ = "0.1.0"

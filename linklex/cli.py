@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from linklex.jobs import links, words
+from linklex.jobs import counts, dumps, links, words
 from linklex.jobs.suite import SiteExport, run_all_jobs
 from linklex.operators.ranking import DEFAULT_TOP_N
 from linklex.plans.catalog import QUERIES
@@ -35,6 +35,12 @@ FILE_JOBS = (
     links.top_popular_links,
     links.league_rank_named,
     links.league_rank,
+    words.word_count,
+    links.link_count,
+    counts.top_saved_counts,
+    dumps.validate_dump,
+    dumps.load_dump,
+    dumps.league_links,
 )
 
 # Each streaming job with the options that it takes.
@@ -58,6 +64,8 @@ _OPTIONS = {
     "delimiters": {"required": True, "help": "a file whose characters separate title words"},
     "league": {"required": True, "help": "the file that lists the league's members"},
     "n": {"type": int, "default": DEFAULT_TOP_N, "help": "the length of a top list"},
+    "named": {"action": "store_true", "help": "the dump has names for ids"},
+    "key_kind": {"required": True, "choices": ["word", "page"], "help": "what the keys are"},
     "on_error": {
         "choices": ["fail", "drop"],
         "default": "fail",

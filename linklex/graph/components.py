@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklex.concurrency import side_by_side
-from linklex.graph.iteration import Network, own, settle
-from linklex.graph.structure import LinkGraph, edges_within_groups, end_points, reverse, with_loops
+from linklex.graph.iteration import own, settle
+from linklex.graph.structure import LinkGraph, edges_within_groups, end_points, reverse
 from linklex.operators.skew import salted_join, salted_lookups
 from linklex.scratch import materialize
 
@@ -84,12 +84,11 @@ def _spread_smallest(edges: DataFrame, tickets: DataFrame) -> DataFrame:
         F.min("label").alias("label"),
         (F.min("label") < own("label")).alias("changed"),
     ]
-    with Network(with_loops(edges, tickets)) as network:
 
-        def step(state: DataFrame) -> DataFrame:
-            return network.send_changes(state).groupBy("page").agg(*outcome)
+    def absorb(heard: DataFrame) -> DataFrame:
+        return heard.groupBy("page").agg(*outcome)
 
-        return settle(step, start, shortcut=_adopt_holders_label).select("page", "label")
+    return settle(edges, start, absorb, shortcut=_adopt_holders_label).select("page", "label")
 
 
 def _adopt_holders_label(state: DataFrame) -> DataFrame:

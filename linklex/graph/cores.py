@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.functions.vectors import add_up, component_names
-from linklex.graph.iteration import Network, is_own, own, settle
-from linklex.graph.structure import LinkGraph, both_directions, edges_within_groups, with_loops
+from linklex.graph.iteration import is_own, own, settle
+from linklex.graph.structure import LinkGraph, both_directions, edges_within_groups
 
 RADIX = 16
 
@@ -68,15 +68,18 @@ def _add_digit(edges: DataFrame, known: DataFrame, place_value: int) -> DataFram
     def decide(counted: DataFrame) -> DataFrame:
         return counted.withColumn("digit", digit).withColumn("changed", changed)
 
-    hopeful = {"previous": F.lit(RADIX - 1), **dict.fromkeys(_SUPPORT, F.col("neighbours"))}
-    with Network(with_loops(edges, known)) as network:
-
-        def step(state: DataFrame) -> DataFrame:
-            return decide(network.send_changes(state).groupBy("page").agg(*carried, *recounted))
+    def absorb(heard: DataFrame) -> DataFrame:
+        return decide(heard.groupBy("page").agg(*carried, *recounted))
 
-        settled = settle(step, decide(known.withColumns(hopeful)))
+    hopeful = {"previous": F.lit(RADIX - 1), **dict.fromkeys(_SUPPORT, F.col("neighbours"))}
+    settled = settle(edges, decide(known.withColumns(hopeful)), absorb, is_final=_cannot_fall)
     return settled.select(
         "page",
         (F.col("core") + F.col("digit") * place_value).alias("core"),
         F.array(*_SUPPORT)[F.col("digit")].alias("neighbours"),
     )
+
+
+def _cannot_fall(state: DataFrame) -> Column:
+    """A page that falls to some digit takes support only from pages above that digit."""
+    return F.col("digit") <= state.where("changed").agg(F.min("digit")).first()[0]

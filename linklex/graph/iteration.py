@@ -8,10 +8,12 @@ a step, and several steps can share one plan before the state is saved and its l
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linklex.graph.structure import edges_within_groups, with_loops
 from linklex.operators.skew import SALT, Salting
 from linklex.scratch import LoopState
 from linklex.sizing import task_count
@@ -20,6 +22,10 @@ from linklex.sizing import task_count
 STEPS_PER_SAVE = 7
 STEPS_PER_CHECK = 4
 
+# Final pages leave an iteration once they are this share of it, and too many to carry along.
+RETIRING_SHARE = 0.7
+RETIRING_PAGES = 20_000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -55,10 +61,6 @@ class Network:
         arrived = self._edges.hint("merge").join(outgoing, self._keys)
         return arrived.drop(SALT).withColumnRenamed("dst", "page")
 
-    def send_changes(self, state: DataFrame) -> DataFrame:
-        """As ``send``, but a page that has not ``changed`` sends only to itself."""
-        return self.send(state).where(is_own() | F.col("changed"))
-
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._partitions, *self._keys)
 
@@ -83,18 +85,37 @@ def repeat(step: Step, state: DataFrame, times: int) -> DataFrame:
     return state
 
 
-def settle(step: Step, state: DataFrame, shortcut: Step | None = None) -> DataFrame:
-    """Apply ``step`` until no row has ``changed``, however long that takes.
-
-    ``shortcut`` is applied to each saved state that has not settled. Unlike a step, it may read
-    the state more than once.
+def settle(
+    edges: DataFrame,
+    state: DataFrame,
+    absorb: Step,
+    *,
+    shortcut: Step = lambda state: state,
+    is_final: Callable[[DataFrame], Column] = lambda state: F.lit(False),
+) -> DataFrame:
+    """Let pages that have ``changed`` send their rows until none has, however long that takes.
+
+    ``absorb`` turns the rows that pages heard, their own among them, into the next state. The two
+    hooks see each saved state. ``shortcut`` may advance it in any way. ``is_final`` tells which
+    pages can never change again; when most are final, the rest go on in a smaller graph, so that a
+    long tail of steps does not pay for the whole site.
     """
-    saved = LoopState()
+    retired = []
     while True:
-        for _ in range(STEPS_PER_CHECK):
-            state = step(state)
-        state = saved.save(state)
-        if state.where("changed").isEmpty():
-            return state
-        if shortcut is not None:
-            state = shortcut(state)
+        saved = LoopState()
+        with Network(with_loops(edges, state)) as network:
+            while True:
+                for _ in range(STEPS_PER_CHECK):
+                    state = absorb(network.send(state).where(is_own() | F.col("changed")))
+                state = saved.save(state)
+                final = ~F.col("changed") & is_final(state)
+                tally = state.agg(F.count("*"), F.count_if("changed"), F.count_if(final)).first()
+                pages, changed_pages, final_pages = tally
+                if changed_pages == 0:
+                    return reduce(DataFrame.unionByName, retired, state)
+                if final_pages >= max(RETIRING_SHARE * pages, RETIRING_PAGES):
+                    break
+                state = shortcut(state)
+        retired.append(state.where(final))
+        state = state.where(~final)
+        edges = edges_within_groups(edges, state.select("page", F.lit("active")))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklex.graph.iteration import Network, is_own, own, settle
-from linklex.graph.structure import LinkGraph, with_loops
-from linklex.scratch import LoopState
+from linklex.graph.iteration import is_own, own, settle
+from linklex.graph.structure import LinkGraph
+from linklex.scratch import LoopState, materialize
 
 
 def click_distance(graph: LinkGraph, league: DataFrame) -> DataFrame:
@@ -23,12 +23,12 @@ def click_distance(graph: LinkGraph, league: DataFrame) -> DataFrame:
         F.coalesce(own("nearest"), F.min("nearest")).alias("nearest"),
         (own("distance").isNull() & F.min("distance").isNotNull()).alias("changed"),
     ]
-    with Network(with_loops(graph.simple_links, graph.pages)) as network:
-
-        def step(state: DataFrame) -> DataFrame:
-            return network.send_changes(state).groupBy("page").agg(*outcome)
-
-        return settle(step, start).drop("changed")
+    return settle(
+        graph.simple_links,
+        materialize(start),
+        absorb=lambda heard: heard.groupBy("page").agg(*outcome),
+        is_final=lambda state: state["distance"].isNotNull(),
+    ).drop("changed")
 
 
 def orphan_cascade(graph: LinkGraph) -> DataFrame:
@@ -46,12 +46,13 @@ def orphan_cascade(graph: LinkGraph) -> DataFrame:
     goes_now = (inbound == 0) & own("wave").isNull()
     wave = F.when(goes_now, F.max("wave") + 1).otherwise(own("wave"))
     outcome = [inbound.alias("inbound"), wave.alias("wave"), goes_now.alias("changed")]
-    with Network(with_loops(graph.simple_links, graph.pages)) as network:
-
-        def step(state: DataFrame) -> DataFrame:
-            return network.send_changes(state).groupBy("page").agg(*outcome)
-
-        return settle(step, start).dropna(subset="wave").select("page", "wave")
+    settled = settle(
+        graph.simple_links,
+        materialize(start),
+        absorb=lambda heard: heard.groupBy("page").agg(*outcome),
+        is_final=lambda state: state["wave"].isNotNull(),
+    )
+    return settled.dropna(subset="wave").select("page", "wave")
 
 
 def forwarding_chains(graph: LinkGraph) -> DataFrame:

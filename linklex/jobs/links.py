@@ -22,6 +22,20 @@ from linklex.sources.sinks import (
 from linklex.sources.text import Paths
 
 
+def link_count(
+    spark: SparkSession,
+    source: Paths,
+    output: str,
+    *,
+    named: bool = False,
+    on_error: OnError = "fail",
+) -> None:
+    """Count the inbound links of every page, in page order."""
+    require_free(spark, output)
+    scan = adjacency_scan_named if named else adjacency_scan
+    counts_sink(links.link_count(scan(spark, source, on_error)), output, "page")
+
+
 def orphan_pages(
     spark: SparkSession, source: Paths, output: str, *, on_error: OnError = "fail"
 ) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linklex.operators import edits
 from linklex.operators.links import explode_links
+from linklex.operators.saved_runs import add_up_counts
 from linklex.operators.vocabulary import merge_counts
 from linklex.scratch import materialize
 from linklex.sources.sinks import is_complete, write_table
@@ -32,14 +33,13 @@ class WordCountStore:
 
     def load(self, counts: DataFrame) -> None:
         """Start the table from ``word, cnt`` rows, adding up repeated words."""
-        totals = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
-        self._table.replace(totals, _INITIAL_LOAD)
+        self._table.replace(add_up_counts(counts, "word"), _INITIAL_LOAD)
 
     def merge(self, counts: DataFrame, batch: str) -> DataFrame:
-        """Add a batch with one row per word, and report what happened to every word."""
+        """Add a batch of ``word, cnt`` rows, and report what happened to every word."""
         if self._table.has_batch(batch):
             counts = counts.limit(0)
-        report = materialize(merge_counts(self.counts(), counts))
+        report = materialize(merge_counts(self.counts(), add_up_counts(counts, "word")))
         self._table.upsert(report.where(F.col("outcome") != "kept"), batch)
         return report
 

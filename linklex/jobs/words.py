@@ -67,3 +67,9 @@ def top_words(spark: SparkSession, source: Paths, output: str, *, n: int = DEFAU
     require_free(spark, output)
     top = word_counts.top_words(text_scan(spark, source), n)
     counts_sink(top, output, "word", order=["pos"], file_count=1)
+
+
+def word_count(spark: SparkSession, source: Paths, output: str) -> None:
+    """Count every case-sensitive word of free text, in word order."""
+    require_free(spark, output)
+    counts_sink(word_counts.word_count(text_scan(spark, source)), output, "word")

@@ -10,12 +10,17 @@ from linklex.operators.ranking import DEFAULT_TOP_N, top_per_group
 RUN = ["run_name", "key_kind"]
 
 
+def add_up_counts(counts: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, with the sum of its ``cnt``."""
+    return counts.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
+
+
 def top_per_run(counts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Each run's ``n`` largest keys as ``item, cnt, pos``, ascending, with equal keys added up.
 
     ``counts`` has either ``word`` or ``page`` filled, so words tie by bytes and pages by number.
     """
-    totals = counts.groupBy(*RUN, "word", "page").agg(F.sum("cnt").alias("cnt"))
+    totals = add_up_counts(counts, *RUN, "word", "page")
     item = F.coalesce("word", F.col("page").cast("string"))
     pos = F.count("*").over(Window.partitionBy(*RUN)) - F.col("place")
     top = top_per_group(totals, RUN, ["cnt", "word", "page"], n)

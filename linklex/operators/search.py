@@ -48,7 +48,7 @@ def title_completions(
 ) -> DataFrame:
     """The ``n`` most linked pages for each typed start of a title, up to ``longest`` characters.
 
-    Gives ``prefix, page_id, title, cnt, place``; prefixes are trimmed and lower-cased.
+    Gives ``prefix, page_id, title, cnt, place``; titles are normalized before they are cut.
     """
     lengths = F.sequence(F.lit(1), F.least(F.length("name"), F.lit(longest)))
     prefix = F.left("name", "length").alias("prefix")

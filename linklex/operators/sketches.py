@@ -76,7 +76,7 @@ def count_min_sketch(words: DataFrame) -> DataFrame:
 
 
 def count_min_lookup(sketch: DataFrame, words: DataFrame) -> DataFrame:
-    """Each distinct ``word`` with an ``estimate`` that is never too low, and the exact ``total``."""
+    """Each distinct ``word`` with an ``estimate`` that is never too low, and the ``total``."""
     total = sketch.where(F.col("layer") == 0).agg(F.zeroifnull(F.sum("cnt"))).scalar()
     return (
         words.select("word", _cells())

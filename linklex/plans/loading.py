@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklex.jobs import dumps
 from linklex.operators import audits, links, names, saved_runs, word_counts
 from linklex.plans import common_sql as sql
 from linklex.plans.workspace import export_text, work_folder
@@ -136,13 +137,8 @@ def link_dump_validation(
     spark: SparkSession, site_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Count the dump's lines by file and fault; write a ``quarantine`` and a ``clean_dump``."""
-    folder = work_folder(spark, work_dir)
-    classified = materialize(link_dump.classify_lines(Site(spark, site_dir).table("link_lines")))
-    malformed = classified.where(F.col("status").isin(*link_dump.MALFORMED_STATUSES))
-    well_formed = classified.where(F.col("status").isin(*link_dump.WELL_FORMED_STATUSES))
-    sinks.write_table(malformed.select("file_name", "status", "line"), f"{folder}/quarantine")
-    sinks.write_lines(well_formed.select("line"), f"{folder}/clean_dump")
-    return audits.dump_fault_report(classified)
+    lines = Site(spark, site_dir).table("link_lines")
+    return dumps.sort_out_lines(lines, work_folder(spark, work_dir))
 
 
 LINK_DUMP_VALIDATION_SQL = f"""
@@ -217,9 +213,7 @@ GROUP BY ALL"""
 
 def _store_dump(adjacency: DataFrame, work_dir: str | None) -> DataFrame:
     folder = work_folder(adjacency.sparkSession, work_dir)
-    stored = sinks.write_table(adjacency, f"{folder}/adjacency")
-    sinks.write_table(links.explode_links(stored), f"{folder}/edges")
-    return links.numbered_links(stored)
+    return links.numbered_links(dumps.store_adjacency(adjacency, folder))
 
 
 def _parse_saved_runs(site: Site) -> DataFrame:

@@ -79,7 +79,8 @@ def sorted_counts(spark: SparkSession, site_dir: str, work_dir: str | None = Non
     return ranking.sorted_counts(counts, "word")
 
 
-SORTED_COUNTS_SQL = f"SELECT *, row_number() OVER (ORDER BY word) - 1 AS pos FROM ({WORD_COUNT_SQL})"
+SORTED_COUNTS_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY word) - 1 AS pos FROM ({WORD_COUNT_SQL})"""
 
 
 def word_counts_merge(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:

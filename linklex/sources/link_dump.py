@@ -104,7 +104,8 @@ def _with_integer_ids(lines: DataFrame) -> DataFrame:
 
 def _keep_well_formed(parsed: DataFrame, well_formed: Column, on_error: OnError) -> DataFrame:
     if on_error == "drop":
-        return parsed.where(well_formed).select("src", "dsts")
+        # Spark moves a join on ``src`` below this generator, though it would not below a filter.
+        return parsed.select("src", F.explode(F.when(well_formed, F.array("dsts"))).alias("dsts"))
     if on_error == "fail":
         # Both columns come out of the check, so no later filter on either can hide a bad line.
         complaint = F.raise_error(F.concat(F.lit("malformed link line: "), F.col("line")))

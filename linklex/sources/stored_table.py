@@ -15,6 +15,9 @@ from linklex import files
 # Once this many change sets have piled up, the next upsert folds them into a new snapshot.
 MAX_CHANGE_SETS = 16
 
+# Markers are filed in numbered folders, so a long-lived table never lists them all again.
+COMMITS_PER_FOLDER = 50
+
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
@@ -39,6 +42,7 @@ class StoredTable:
         self._schema = schema
         self._columns = StructType.fromDDL(schema).fieldNames()
         self._key = list(key)
+        self._known_commits: list[_Commit] = []
         self._written: list[files.OwnedFolder] = []
 
     def has_batch(self, batch: str) -> bool:
@@ -99,14 +103,22 @@ class StoredTable:
         return folder
 
     def _commits(self) -> list[_Commit]:
-        markers = files.list_names(self._spark, f"{self._path}/commits")
-        fields = (marker.split(".", 2) for marker in markers)
-        return [_Commit(folder, unquote(batch)) for _, folder, batch in fields]
+        """All commits, oldest first. Only the markers that are new since the last call are read."""
+        commits = list(self._known_commits)
+        while True:
+            volume, known = divmod(len(commits), COMMITS_PER_FOLDER)
+            markers = files.list_names(self._spark, f"{self._path}/commits/{volume}")
+            fields = (marker.split(".", 2) for marker in markers[known:])
+            commits += [_Commit(folder, unquote(batch)) for _, folder, batch in fields]
+            if len(markers) < COMMITS_PER_FOLDER:
+                self._known_commits = commits
+                return commits
 
     def _commit(self, folder: files.OwnedFolder, batch: str) -> None:
         earlier = self._commits()
         marker = f"{len(earlier):010d}.{folder.name}.{quote(batch, safe='')}"
-        files.create_marker(self._spark, f"{self._path}/commits/{marker}")
+        volume = len(earlier) // COMMITS_PER_FOLDER
+        files.create_marker(self._spark, f"{self._path}/commits/{volume}/{marker}")
         # The version before this one stays readable for queries that are under way.
         needed = {folder.name, *_live_folders(earlier)}
         for superseded in [own for own in self._written if own.name not in needed]:

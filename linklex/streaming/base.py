@@ -7,6 +7,7 @@ sets a watermark: results stay exact however late or out of order the rows arriv
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -28,6 +29,8 @@ STATE_STORE_DEFAULTS = {
 
 _POLL_SECONDS = 5
 
+_starting = threading.Lock()
+
 
 def file_stream(
     spark: SparkSession,
@@ -74,11 +77,13 @@ class StreamJob(ABC):
         if rejects is not None:
             side_table = rejects.writeStream.option("path", f"{self.folder}/rejects")
             writers["rejects"] = side_table.format("parquet")
-        settings = {key: self.spark.conf.get(key, ours) for key, ours in STATE_STORE_DEFAULTS.items()}
+        settings = {
+            name: self.spark.conf.get(name, value) for name, value in STATE_STORE_DEFAULTS.items()
+        }
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        # A query copies the session's settings when it starts.
-        with temporary_settings(self.spark, settings):
+        # A query copies the session's settings when it starts, so jobs start one at a time.
+        with _starting, temporary_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{name}")
                 for name, writer in writers.items()

@@ -69,7 +69,8 @@ class EditSessionsStream(StreamJob):
 
     def _store(self, changes: DataFrame, batch: str) -> None:
         touched = changes.select("src").distinct()
-        affected = materialize(self.result().join(touched, "src", "left_semi"))
+        recent = self.result().where(F.col("ended_at") >= _earliest(changes, edits.SESSION_GAP))
+        affected = materialize(recent.join(touched, "src", "left_semi"))
         merged = edits.merge_sessions(affected.unionByName(edits.edit_bursts(changes)))
         self._result.upsert(merged, batch, deletes=affected)
 
@@ -101,10 +102,17 @@ class LinkRevertsStream(StreamJob):
         hour = period_number(F.col("edited_at"), edits.REVERT_WINDOW)
         around = F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")
         touched = changes.select(*edits.LINK, around).distinct()
-        stored = self._edits.read().withColumn("hour", hour)
-        nearby = stored.join(touched, [*edits.LINK, "hour"], "left_semi")
+        since = _earliest(changes, edits.REVERT_WINDOW)
+        recent = self._edits.read().where(F.col("edited_at") >= since).withColumn("hour", hour)
+        nearby = recent.join(touched, [*edits.LINK, "hour"], "left_semi")
         self._result.upsert(edits.link_reverts(nearby), batch)
 
 
 def _too_late() -> Column:
     return elapsed(F.col("edited_at"), F.col("received_at")) > MAX_LATENESS
+
+
+def _earliest(changes: DataFrame, margin: int) -> Column:
+    """The time ``margin`` before a batch's first edit, as a constant that prunes older files."""
+    first_edit = changes.agg(F.min(F.unix_micros("edited_at"))).first()[0]
+    return F.timestamp_micros(F.lit(first_edit).cast("bigint") - margin)

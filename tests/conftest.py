@@ -1,14 +1,18 @@
 """Fixtures: one Spark session, the sample sites, and switches for the large-data code paths."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from linklex.operators import skew
 from linklex.session import build_session, temporary_settings
 from tests import awkward_site
+from tests.support import large_data_paths
+
+# The inputs are tiny, so the JVM's quick compiler pays off and its thorough one does not.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The inputs are tiny, so the JVM's quick compiler pays off and its thorough one does not.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with an odd offset exposes any result that leans on the session's time zone.
@@ -60,14 +63,22 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Treat a few rows as a large table: salt hot keys, broadcast nothing, keep many partitions."""
-    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield
+
+
+@pytest.fixture(scope="class")
+def compute_ahead(request):
+    """Compute the cases of a test class side by side, as most of their time is spent waiting.
+
+    A case is the ``name`` parameter of a selected test. Each gets a future for its own outcome.
+    """
+    items = [item for item in request.session.items if item.cls is request.cls]
+
+    def compute(function):
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            names = dict.fromkeys(item.callspec.params["name"] for item in items)
+            return {name: pool.submit(function, name) for name in names}
+
+    return compute

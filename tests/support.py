@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -9,7 +10,10 @@ import pyarrow as pa
 import pytest
 
 from linklex import files
+from linklex.graph import iteration
+from linklex.operators import skew
 from linklex.operators.tokens import TitleRules
+from linklex.session import temporary_settings
 from linklex.sources.link_dump import parse_adjacency
 from linklex.sources.site import SCHEMAS
 
@@ -68,6 +72,21 @@ def output_lines(folder):
     return text.split("\n")[:-1]
 
 
+@contextmanager
+def large_data_paths(spark):
+    """Treat a few rows as a large table: salt hot keys, broadcast nothing, keep many partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with (
+        mock.patch.multiple(skew, SMALL_TABLE_BYTES=0, HOT_KEY_ROWS=2, PROBE_FRACTION=1.0),
+        mock.patch.multiple(iteration, RETIRING_PAGES=0, RETIRING_SHARE=0.3),
+        temporary_settings(spark, settings),
+    ):
+        yield
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 
@@ -107,9 +126,9 @@ def sql_rows(site_dir, statement):
     return [tuple(row.values()) for row in run_sql(site_dir, statement).to_pylist()]
 
 
-def assert_matches_sql(frame, site_dir, statement):
-    """Require the same columns, types and rows, in any order of rows."""
-    actual, expected = _comparable(frame.toArrow()), _comparable(run_sql(site_dir, statement))
+def assert_matches_sql(table, site_dir, statement):
+    """Require of an Arrow table the same columns, types and rows, in any order of rows."""
+    actual, expected = _comparable(table), _comparable(run_sql(site_dir, statement))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     for name in actual.column_names:

@@ -110,6 +110,34 @@ def test_all_jobs_keep_finished_outputs_and_redo_the_rest(arguments, out):
         assert output_lines(out / job) == expected
 
 
+@pytest.mark.parametrize(
+    ("command", "first_lines"),
+    [
+        ("word_count {prose} {out}", ["Cat\t1", "cat\t2", "cat's\t1"]),
+        ("link_count {links} {out}", ["1\t1", "2\t3", "3\t4"]),
+        ("link_count {links} {out} --named", ["1\t1", "10\t1", "2\t3"]),
+        ("league_links {links} {out} --league {league}", ["1: 2 3 3 10", "2: 3 9", "4: 2 3"]),
+    ],
+)
+def test_whole_tables_are_published(arguments, out, command, first_lines):
+    assert main(arguments(command)) == 0
+    assert output_lines(out)[:3] == first_lines
+
+
+def test_a_top_list_is_resumed_from_saved_counts(arguments, out):
+    assert main(arguments("link_count {links} {out}-counts")) == 0
+    assert main(arguments("top_saved_counts {out}-counts {out} --key-kind page -n 2")) == 0
+    assert output_lines(out) == JOBS["top_popular_links"][1]
+
+
+def test_a_validated_dump_loads_without_dropping(spark, arguments, out):
+    assert main(arguments("validate_dump {spoilt_links} {out}")) == 0
+    report = support.rows(spark.read.parquet(str(out / "report")).orderBy("status"))
+    assert report == [("spoilt_links.txt", "bad_target", 1, 0), ("spoilt_links.txt", "ok", 6, 11)]
+    assert main(arguments("load_dump {out}/clean_dump {out}/typed")) == 0
+    assert spark.read.parquet(str(out / "typed" / "edges")).count() == 11
+
+
 def test_a_query_writes_its_result_and_side_outputs(spark, odd_site, out):
     assert main(["query", "link_dump_validation", odd_site, str(out)]) == 0
     assert spark.read.parquet(str(out / "result")).count() > 0

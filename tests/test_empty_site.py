@@ -8,14 +8,15 @@ from tests.support import rows
 ALWAYS_ANSWERED = {"all_jobs_run", "word_frequency_fit"}
 
 
-@pytest.fixture(autouse=True)
-def single_partition(configure):
-    configure({"spark.sql.shuffle.partitions": "1"})
+@pytest.fixture(scope="class")
+def results(spark, empty_site, compute_ahead):
+    return compute_ahead(lambda name: rows(QUERIES[name](spark, empty_site)))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in ALWAYS_ANSWERED])
-def test_no_rows(spark, empty_site, name):
-    assert rows(QUERIES[name](spark, empty_site)) == []
+class TestEachQuery:
+    def test_gives_no_rows(self, results, name):
+        assert results[name].result() == []
 
 
 def test_all_jobs_report_empty_outputs(spark, empty_site):

@@ -64,7 +64,8 @@ def test_frequent_words_when_every_task_overflows_its_sketch(spark):
 
 
 def test_word_lookups_are_never_low_and_seldom_high(spark, site):
-    counts = Counter(dict(sql_rows(site, f"WITH {sql.PROSE_BY_TITLE_RULES} FROM ruled_prose_counts")))
+    statement = f"WITH {sql.PROSE_BY_TITLE_RULES} FROM ruled_prose_counts"
+    counts = Counter(dict(sql_rows(site, statement)))
     title_words = dict(sql_rows(site, f"WITH {sql.TITLE_WORDS} FROM title_counts"))
     found = rows(estimates.approx_word_lookup(spark, site))
     excess = [estimate - counts[word] for word, estimate, _ in found]

@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 
 import pytest
 
-from linklex.graph import communities, components, cores, paths, reach, scores
+from linklex.graph import communities, cores, reach, scores
 from linklex.graph.structure import LinkGraph
 from linklex.plans import common_sql
 from linklex.plans import graph as graph_queries
 from linklex.plans.estimates import approx_page_reach
-from tests.support import adjacency, rows, sql_rows
+from tests import awkward_site
+from tests.support import adjacency, bag, large_data_paths, rows, sql_rows
 
 
 class BruteForce:
@@ -117,42 +119,60 @@ TANGLE = tangle()
 LEAGUE = [100, 100, 712, 713, 404, 900, 12345]
 
 
+def as_lines(dump):
+    return [f"{src}: {' '.join(map(str, dsts))}" for src, dsts in dump]
+
+
 def as_graph(spark, dump):
-    text = [f"{src}: {' '.join(map(str, dsts))}" for src, dsts in dump]
-    return LinkGraph(adjacency(spark, text))
+    return LinkGraph(adjacency(spark, as_lines(dump)))
+
+
+def truth_of(site):
+    return BruteForce(sql_rows(site, f"WITH {common_sql.LINKS} FROM adjacency"))
 
 
 def assert_rows(frame, expected):
-    assert Counter(rows(frame)) == Counter(expected)
+    assert bag(frame) == Counter(expected)
 
 
-@pytest.fixture(scope="module")
-def graph(spark):
-    return as_graph(spark, TANGLE)
+# Each query with its brute-force version, which is given the featured league too.
+DEFINITIONS = {
+    "strong_components": lambda truth, league: truth.strong_components(),
+    "core_numbers": lambda truth, league: truth.cores(),
+    "link_components": lambda truth, league: truth.components(),
+    "league_click_distance": lambda truth, league: truth.click_distance(league),
+    "orphan_cascade": lambda truth, league: truth.cascade(),
+    "forwarding_chains": lambda truth, league: truth.forwarding(),
+}
 
 
-@pytest.mark.usefixtures("as_if_large")
-class TestOnATangle:
-    truth = BruteForce(TANGLE)
+@pytest.fixture(scope="module")
+def tangled_site(tmp_path_factory):
+    tables = {
+        "link_lines": [("tangle.txt", line) for line in as_lines(TANGLE)],
+        "league_lines": [("featured", str(page)) for page in LEAGUE],
+    }
+    return awkward_site.write(tmp_path_factory.mktemp("tangled_site"), tables)
 
-    def test_components(self, graph):
-        assert_rows(components.link_components(graph), self.truth.components())
 
-    def test_strong_components(self, graph):
-        assert_rows(components.strong_components(graph), self.truth.strong_components())
+@pytest.fixture(scope="class", params=["tangled_site", "small_site", "odd_site"])
+def analysed_site(request, spark):
+    """The tangle is analysed as if it were large, and the other sites as they are."""
+    with large_data_paths(spark) if request.param == "tangled_site" else nullcontext():
+        yield request.getfixturevalue(request.param)
 
-    def test_click_distance(self, spark, graph):
-        league = spark.createDataFrame([(page,) for page in LEAGUE], "page BIGINT")
-        assert_rows(paths.click_distance(graph, league), self.truth.click_distance(LEAGUE))
 
-    def test_orphan_cascade(self, graph):
-        assert_rows(paths.orphan_cascade(graph), self.truth.cascade())
+@pytest.fixture(scope="class")
+def results(spark, analysed_site, compute_ahead):
+    return compute_ahead(lambda name: bag(getattr(graph_queries, name)(spark, analysed_site)))
 
-    def test_forwarding_chains(self, graph):
-        assert_rows(paths.forwarding_chains(graph), self.truth.forwarding())
 
-    def test_core_numbers(self, graph):
-        assert_rows(cores.core_numbers(graph), self.truth.cores())
+@pytest.mark.parametrize("name", DEFINITIONS)
+class TestAgainstBruteForce:
+    def test_matches(self, results, analysed_site, name):
+        league = sql_rows(analysed_site, f"WITH {common_sql.LEAGUES} FROM featured")
+        expected = DEFINITIONS[name](truth_of(analysed_site), [page for (page,) in league])
+        assert results[name].result() == Counter(expected)
 
 
 def test_core_numbers_of_three_digits(spark):
@@ -163,36 +183,9 @@ def test_core_numbers_of_three_digits(spark):
     assert_rows(found, BruteForce(clique + fringe).cores())
 
 
-def truth_of(site):
-    return BruteForce(sql_rows(site, f"WITH {common_sql.LINKS} FROM adjacency"))
-
-
-@pytest.fixture(params=["small_site", "odd_site"])
-def site(request):
-    return request.getfixturevalue(request.param)
-
-
-@pytest.mark.parametrize(
-    ("query", "definition"),
-    [
-        (graph_queries.link_components, BruteForce.components),
-        (graph_queries.strong_components, BruteForce.strong_components),
-        (graph_queries.orphan_cascade, BruteForce.cascade),
-        (graph_queries.forwarding_chains, BruteForce.forwarding),
-        (graph_queries.core_numbers, BruteForce.cores),
-    ],
-)
-def test_queries_on_a_site(spark, site, query, definition):
-    assert_rows(query(spark, site), definition(truth_of(site)))
-
-
-def test_click_distance_on_a_site(spark, site):
-    league = [page for (page,) in sql_rows(site, f"WITH {common_sql.LEAGUES} FROM featured")]
-    expected = truth_of(site).click_distance(league)
-    assert_rows(graph_queries.league_click_distance(spark, site), expected)
-
-
-def test_reach_is_close_and_never_falls(spark, site):
+@pytest.mark.parametrize("site_name", ["small_site", "odd_site"])
+def test_reach_is_close_and_never_falls(spark, request, site_name):
+    site = request.getfixturevalue(site_name)
     truth = truth_of(site)
     estimates = {(page, hops): size for page, hops, size in rows(approx_page_reach(spark, site))}
     assert len(estimates) == len(truth.pages) * reach.MAX_HOPS
@@ -221,8 +214,9 @@ def test_communities_of_a_site_reach_the_reported_modularity(spark, medium_site,
     assert reported == pytest.approx(truth.modularity(home))
 
 
-def test_page_rank_is_empty_for_a_league_without_pages(spark, graph):
-    assert rows(scores.page_rank(graph, spark.createDataFrame([(12345,)], "page BIGINT"))) == []
+def test_page_rank_is_empty_for_a_league_without_pages(spark):
+    strangers = spark.createDataFrame([(12345,)], "page BIGINT")
+    assert rows(scores.page_rank(as_graph(spark, TANGLE), strangers)) == []
 
 
 def test_hubs_and_authorities_are_zero_without_links_between_pages(spark):

@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from linklex.plans.catalog import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, large_data_paths
 
 DEFINITIONS = {
     name: statement
@@ -14,11 +14,24 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="class")
+def sample_results(spark, small_site, compute_ahead):
+    return compute_ahead(lambda name: QUERIES[name](spark, small_site).toArrow())
+
+
+@pytest.fixture(scope="class")
+def odd_results(spark, odd_site, compute_ahead):
+    with large_data_paths(spark):
+        return compute_ahead(lambda name: QUERIES[name](spark, odd_site).toArrow())
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_site(spark, small_site, name):
-    assert_matches_sql(QUERIES[name](spark, small_site), small_site, DEFINITIONS[name])
+class TestOnTheSampleSite:
+    def test_matches(self, sample_results, small_site, name):
+        assert_matches_sql(sample_results[name].result(), small_site, DEFINITIONS[name])
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_odd_rows_spread_over_many_tasks(spark, odd_site, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd_site), odd_site, DEFINITIONS[name])
+class TestOnOddRowsSpreadOverManyTasks:
+    def test_matches(self, odd_results, odd_site, name):
+        assert_matches_sql(odd_results[name].result(), odd_site, DEFINITIONS[name])

@@ -46,13 +46,14 @@ def test_change_sets_are_folded_and_only_own_folders_removed(
     open_table, counts, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(stored_table, "COMMITS_PER_FOLDER", 2)
     open_table().replace(counts(kept=0, gone=0), "earlier run")
     (inherited,) = tmp_path.glob("snapshot-*")
     table = open_table()
     for number in range(7):
         table.upsert(counts(latest=number), str(number), deletes=counts(gone=0))
     assert dict(rows(table.read())) == {"kept": 0, "latest": 6}
-    assert table.has_batch("0")
+    assert open_table().has_batch("0") and open_table().has_batch("6")
     assert inherited.exists()
     assert len(list(tmp_path.glob("*-*"))) <= 4
 
@@ -70,9 +71,9 @@ def test_batches_of_edits_may_come_in_any_order_and_again(spark, odd_site, tmp_p
     store.load(site.adjacency())
     store.apply(site.edits().where("edit_id IN (4, 6, 8, 11)"), "later edits")
     store.apply(site.edits().where("edit_id NOT IN (4, 6, 8, 11)"), "earlier")
-    assert_matches_sql(store.links(), odd_site, LINK_DUMP_UPSERT_SQL)
+    assert_matches_sql(store.links().toArrow(), odd_site, LINK_DUMP_UPSERT_SQL)
     store.apply(site.edits(), "all again")
-    assert_matches_sql(store.links(), odd_site, LINK_DUMP_UPSERT_SQL)
+    assert_matches_sql(store.links().toArrow(), odd_site, LINK_DUMP_UPSERT_SQL)
     rejected = spark.read.parquet(str(tmp_path / "invalid_edits" / "earlier"))
     assert sorted(row.edit_id for row in rejected.collect()) == [14, 15, 16, 17, 18]
 
@@ -86,4 +87,4 @@ def test_counts_stay_right_after_a_stop_between_the_two_tables(spark, odd_site,
     assert rows(store.apply(site.edits(), "feed under another name")) == []
     expected = Counter(dst for _, dst, _ in sql_rows(odd_site, LINK_DUMP_UPSERT_SQL))
     assert dict(rows(store.counts().where("cnt <> 0"))) == expected
-    assert_matches_sql(store.links(), odd_site, LINK_DUMP_UPSERT_SQL)
+    assert_matches_sql(store.links().toArrow(), odd_site, LINK_DUMP_UPSERT_SQL)

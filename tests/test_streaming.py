@@ -84,7 +84,7 @@ def test_a_job_that_is_stopped_twice_ends_with_the_batch_answer(
     with stop_before_commit(table="result"), pytest.raises(StreamingQueryException):
         run()
     inbox.deliver(*shuffled[2::3])
-    assert_matches_sql(run(), odd_site, statement)
+    assert_matches_sql(run().toArrow(), odd_site, statement)
 
 
 def test_a_page_leaves_the_orphan_list_and_bad_lines_are_set_aside(spark, tmp_path, folder):
@@ -125,7 +125,8 @@ def test_invalid_and_late_edits_are_kept_with_the_reason(spark, odd_site, folder
 def test_text_files_are_followed_from_the_command_line(spark, tmp_path, folder):
     (tmp_path / "inbox").mkdir()
     command = ["stream_top_words", str(tmp_path / "inbox"), folder, "--format", "text", "-n", "1"]
-    for name, text, leader in [("a", "cat cat dog", ("cat", 2, 0)), ("b", "dog dog", ("dog", 3, 0))]:
+    arrivals = [("a", "cat cat dog", ("cat", 2, 0)), ("b", "dog dog", ("dog", 3, 0))]
+    for name, text, leader in arrivals:
         text_file(tmp_path / "inbox" / name, [text])
         assert main(command) == 0
         assert rows(words.TopWordsStream(spark, folder).result()) == [leader]
