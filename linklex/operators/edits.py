@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linklex.functions.times import HOUR, MINUTE, elapsed, period_number, week_start
+from linklex.functions.times import HOUR, MINUTE, elapsed, period_number, period_start, week_start
 from linklex.operators.ranking import DEFAULT_TOP_N, number_rows, top_per_group
 from linklex.operators.split_window import MAX, MIN, SUM, SplitWindow
 from linklex.scratch import materialize
@@ -48,11 +48,6 @@ def drop_redeliveries(edits: DataFrame) -> DataFrame:
     return edits.dropDuplicates(["edit_id"])
 
 
-def kind_counts() -> list[Column]:
-    """The aggregates ``adds`` and ``removes``."""
-    return [F.count_if("is_add").alias("adds"), F.count_if(~F.col("is_add")).alias("removes")]
-
-
 def link_states(edits: DataFrame) -> DataFrame:
     """Each edited link as its last edit left it: ``src, dst, present, edit_id, edited_at``."""
     return (
@@ -136,6 +131,12 @@ def weekly_rank_moves(edits: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     return charts.join(week_before, ["week_start", "page"], "left")
 
 
+def hourly_counts(edits: DataFrame) -> DataFrame:
+    """Count distinct edits by UTC hour and target: ``hour_start, page, adds, removes``."""
+    hour_start = period_start(period_number(F.col("edited_at"), HOUR), HOUR).alias("hour_start")
+    return edits.groupBy(hour_start, F.col("dst").alias("page")).agg(*_kind_counts())
+
+
 def edit_bursts(edits: DataFrame) -> DataFrame:
     """Fold distinct edits into ``src, started_at, ended_at, adds, removes`` per half hour.
 
@@ -144,7 +145,7 @@ def edit_bursts(edits: DataFrame) -> DataFrame:
     """
     half_hour = period_number(F.col("edited_at"), SESSION_GAP).alias("half_hour")
     extent = [F.min("edited_at").alias("started_at"), F.max("edited_at").alias("ended_at")]
-    return edits.groupBy("src", half_hour).agg(*extent, *kind_counts()).drop("half_hour")
+    return edits.groupBy("src", half_hour).agg(*extent, *_kind_counts()).drop("half_hour")
 
 
 def merge_sessions(bursts: DataFrame) -> DataFrame:
@@ -184,6 +185,10 @@ def link_reverts(edits: DataFrame) -> DataFrame:
     )
 
 
+def _kind_counts() -> list[Column]:
+    return [F.count_if("is_add").alias("adds"), F.count_if(~F.col("is_add")).alias("removes")]
+
+
 def _periods(events: DataFrame) -> DataFrame:
     """Keep the events that flip a link; these alternate, so each two in a row are a period."""
     in_order = SplitWindow(EDIT_ORDER, LINK)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklex.functions.times import DAY, HOUR, elapsed, period_number, period_start
+from linklex.functions.times import DAY, HOUR, elapsed, period_number
 from linklex.operators import edits
 from linklex.scratch import materialize
 from linklex.sources.site import SCHEMAS
@@ -15,6 +15,18 @@ from linklex.streaming.base import StreamJob
 MAX_LATENESS = DAY
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    Unlike a streaming ``dropDuplicates``, an aggregation merges copies before the shuffle, so a
+    storm of redeliveries does not fall on one task.
+    """
+    # In a stream, the current time is that of the batch, and stays so if the batch is replayed.
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("is_new").drop("is_new")
+
+
 class HourlyLinkEditsStream(StreamJob):
     """Count the links that each page gains and loses in every UTC hour.
 
@@ -27,10 +39,15 @@ class HourlyLinkEditsStream(StreamJob):
     result_key = ("hour_start", "page")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        counted = edits.drop_redeliveries(edits.valid_edits(stream.where(~_too_late())))
-        hour = period_start(period_number(F.col("edited_at"), HOUR), HOUR)
-        by_hour = counted.groupBy(hour.alias("hour_start"), F.col("dst").alias("page"))
-        return by_hour.agg(*edits.kind_counts())
+        return first_deliveries(edits.valid_edits(stream.where(~_too_late())))
+
+    def _store(self, changes: DataFrame, batch: str) -> None:
+        gained = edits.hourly_counts(changes)
+        recent = self.result().where(F.col("hour_start") >= _earliest(changes, HOUR))
+        stored = recent.join(gained, list(self.result_key), "left_semi")
+        totals = [F.sum("adds").alias("adds"), F.sum("removes").alias("removes")]
+        merged = stored.unionByName(gained).groupBy(*self.result_key).agg(*totals)
+        self._result.upsert(merged, batch)
 
     def _rejects(self, stream: DataFrame) -> DataFrame:
         reason = F.when(~edits.is_valid(), "invalid").when(_too_late(), "too_late")
@@ -65,7 +82,7 @@ class EditSessionsStream(StreamJob):
     result_key = ("src", "started_at")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return edits.drop_redeliveries(edits.valid_edits(stream))
+        return first_deliveries(edits.valid_edits(stream))
 
     def _store(self, changes: DataFrame, batch: str) -> None:
         touched = changes.select("src").distinct()
