@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from linklex.jobs import counts, dumps, links, words
+from linklex.jobs import counts, dumps, links, stores, words
 from linklex.jobs.suite import SiteExport, run_all_jobs
 from linklex.operators.ranking import DEFAULT_TOP_N
 from linklex.plans.catalog import QUERIES
@@ -41,6 +41,9 @@ FILE_JOBS = (
     dumps.validate_dump,
     dumps.load_dump,
     dumps.league_links,
+    stores.merge_word_counts,
+    stores.load_links,
+    stores.apply_edits,
 )
 
 # Each streaming job with the options that it takes.
@@ -64,6 +67,7 @@ _OPTIONS = {
     "delimiters": {"required": True, "help": "a file whose characters separate title words"},
     "league": {"required": True, "help": "the file that lists the league's members"},
     "n": {"type": int, "default": DEFAULT_TOP_N, "help": "the length of a top list"},
+    "batch": {"required": True, "help": "a name by which a repeat of this batch is recognized"},
     "named": {"action": "store_true", "help": "the dump has names for ids"},
     "key_kind": {"required": True, "choices": ["word", "page"], "help": "what the keys are"},
     "on_error": {

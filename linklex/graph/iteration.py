@@ -38,7 +38,7 @@ class Network:
     """
 
     def __init__(self, edges: DataFrame):
-        self._salting = Salting.measure(edges, "src")
+        self._salting = Salting(edges, "src")
         self._keys = self._salting.join_columns
         self._partitions = task_count(edges)
         self._edges = self._laid_out(self._salting.deal(edges)).sortWithinPartitions(*self._keys)

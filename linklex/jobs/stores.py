@@ -16,8 +16,12 @@ from linklex.operators.links import explode_links
 from linklex.operators.saved_runs import add_up_counts
 from linklex.operators.vocabulary import merge_counts
 from linklex.scratch import materialize
+from linklex.sources.counts import counts_scan
+from linklex.sources.link_dump import OnError, adjacency_scan
 from linklex.sources.sinks import is_complete, write_table
+from linklex.sources.site import SCHEMAS
 from linklex.sources.stored_table import StoredTable
+from linklex.sources.text import Paths, as_list
 
 WORD_COUNT_SCHEMA = "word STRING, cnt BIGINT"
 PAGE_COUNT_SCHEMA = "page BIGINT, cnt BIGINT"
@@ -115,3 +119,21 @@ class CountedLinkStore(LinkStore):
     def counts(self) -> DataFrame:
         """The current ``page, cnt`` rows. A page that lost all its links stays, with 0."""
         return self._counts.read()
+
+
+def merge_word_counts(spark: SparkSession, source: Paths, output: str, *, batch: str) -> None:
+    """Add count files to the stored word count table in the output folder, exactly once."""
+    WordCountStore(spark, output).merge(counts_scan(spark, source, "word"), batch)
+
+
+def load_links(
+    spark: SparkSession, source: Paths, output: str, *, on_error: OnError = "fail"
+) -> None:
+    """Start the stored links and inbound counts in the output folder from a dump."""
+    CountedLinkStore(spark, output).load(adjacency_scan(spark, source, on_error))
+
+
+def apply_edits(spark: SparkSession, source: Paths, output: str, *, batch: str) -> None:
+    """Merge Parquet files of link edits into the stored links and counts in the output folder."""
+    feed = spark.read.schema(SCHEMAS["link_edits"]).parquet(*as_list(source))
+    CountedLinkStore(spark, output).apply(feed, batch)

@@ -74,8 +74,8 @@ class _Fitter:
 
     def __init__(self, uses: DataFrame, themes: int):
         self._uses = uses
-        self._by_page = Salting.measure(uses, "page_id")
-        self._by_word = Salting.measure(uses, "word")
+        self._by_page = Salting(uses, "page_id")
+        self._by_word = Salting(uses, "word")
         self._belonging = component_names("belonging", themes)
         self._usage = component_names("usage", themes)
         self._saved_pages, self._saved_words = LoopState(), LoopState()

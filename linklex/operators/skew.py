@@ -8,10 +8,10 @@ salted: the rows of a hot key are dealt over many tasks, and its partner rows ar
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklex.sizing import estimated_bytes, shuffle_partitions
@@ -25,62 +25,37 @@ PROBE_FRACTION = 0.01
 
 SALT = "_salt"
 
+# Salts land on tasks by their hash, so they are made small enough for collisions not to matter.
+_SALTS_PER_PORTION = 4
+
 
-@dataclass(frozen=True)
 class Salting:
-    """The hot values of the column ``key``, and the number of tasks that each is dealt over."""
-
-    key: str
-    hot_values: tuple
-    width: int
-
-    @classmethod
-    def measure(cls, rows: DataFrame, key: str) -> Salting:
-        """Find the hot keys of ``rows``.
-
-        At most two per shuffle partition are fetched. Any key beyond those holds less than half of
-        an average partition, so it needs no salt.
-        """
-        if estimated_bytes(rows) < SMALL_TABLE_BYTES:
-            return cls(key, hot_values=(), width=1)
-        partitions = shuffle_partitions(rows.sparkSession)
-        threshold = HOT_KEY_ROWS * PROBE_FRACTION
-        hottest = (
-            rows.select(key)
-            .sample(PROBE_FRACTION, seed=0)
-            .groupBy(key)
-            .agg(F.count(key).alias("_rows"))
-            .where(F.col("_rows") > threshold)
-            .orderBy(F.desc("_rows"))
-            .take(2 * partitions)
-        )
-        width = math.ceil(hottest[0]["_rows"] / threshold) if hottest else 1
-        return cls(key, tuple(row[key] for row in hottest), min(width, 2 * partitions))
-
-    @property
-    def join_columns(self) -> list[str]:
-        """The columns on which dealt and copied rows meet."""
-        return [self.key, SALT] if self.hot_values else [self.key]
+    """How many tasks each value of the column ``key`` is dealt over, as measured on ``rows``."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        hot_values = _hot_values_by_width(rows, key)
+        self._has_hot_values = bool(hot_values)
+        self._width = F.lit(1)
+        for width, values in hot_values.items():
+            self._width = F.when(F.col(key).isin(values), width).otherwise(self._width)
+        self.join_columns = [key, SALT] if hot_values else [key]
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt, from its content, so that a retried task deals the same way."""
-        if not self.hot_values:
+        if not self._has_hot_values:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._salt_count()))
+        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._width))
 
     def copy(self, lookup: DataFrame) -> DataFrame:
-        """Repeat the rows of each hot key once for every salt."""
-        if not self.hot_values:
+        """Repeat the rows of each hot key once for each of its salts."""
+        if not self._has_hot_values:
             return lookup
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._width - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Deal ``rows``, copy ``lookup``, and join the two."""
         return self.deal(rows).join(self.copy(lookup), self.join_columns, how).drop(SALT)
 
-    def _salt_count(self) -> Column:
-        return F.when(F.col(self.key).isin(*self.hot_values), self.width).otherwise(1)
-
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, with a ``lookup`` that has few rows per key.
@@ -97,5 +72,32 @@ def salted_lookups(
     """As ``salted_join``, with one lookup table for each of several key columns."""
     joined = rows
     for key, lookup in lookups.items():
-        joined = Salting.measure(rows, key).join(joined, lookup, how)
+        joined = Salting(rows, key).join(joined, lookup, how)
     return joined
+
+
+def _hot_values_by_width(rows: DataFrame, key: str) -> dict[int, list]:
+    """The hot values of ``key``, grouped by the power of two that each needs as its salt count.
+
+    A value is hot if it exceeds a portion: half of an average shuffle partition. So there are fewer
+    than two per partition, and their salts add up to fewer than sixteen per partition.
+    """
+    if estimated_bytes(rows) < SMALL_TABLE_BYTES:
+        return {}
+    portions = 2 * shuffle_partitions(rows.sparkSession)
+    # The rollup adds the grand total, which sorts first.
+    largest = (
+        rows.select(key)
+        .sample(PROBE_FRACTION, seed=0)
+        .rollup(key)
+        .agg(F.count(key).alias("_rows"), F.grouping(key).alias("_is_total"))
+        .orderBy(F.desc("_is_total"), F.desc("_rows"))
+        .take(portions)
+    )
+    hot_values = defaultdict(list)
+    for row in largest[1:]:
+        portion = max(largest[0]["_rows"] / portions, HOT_KEY_ROWS * PROBE_FRACTION)
+        if row["_rows"] > portion:
+            salts = _SALTS_PER_PORTION * row["_rows"] / portion
+            hot_values[2 ** math.ceil(math.log2(salts))].append(row[key])
+    return hot_values

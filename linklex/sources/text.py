@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 Paths = str | Sequence[str]
 
 
+def as_list(paths: Paths) -> list[str]:
+    """One path or several, as a list."""
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
 def text_scan(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files, folders or globs as one row per line, in the column ``line``."""
-    return _read_text(spark, paths).toDF("line")
+    return spark.read.text(as_list(paths)).toDF("line")
 
 
 def text_scan_by_file(spark: SparkSession, paths: Paths) -> DataFrame:
     """As ``text_scan``, with the ``file_name`` that each line comes from."""
-    return _read_text(spark, paths).select("_metadata.file_name", F.col("value").alias("line"))
+    lines = spark.read.text(as_list(paths))
+    return lines.select("_metadata.file_name", F.col("value").alias("line"))
 
 
 def stopword_scan(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -34,7 +40,3 @@ def delimiter_set(lines: DataFrame) -> str:
     """The distinct characters of ``lines``. Unicode bounds their number, whatever the input."""
     characters = lines.select(F.explode(F.regexp_extract_all("line", F.lit("(?s)."), 0)))
     return "".join(sorted(char for (char,) in characters.distinct().collect()))
-
-
-def _read_text(spark: SparkSession, paths: Paths) -> DataFrame:
-    return spark.read.text([paths] if isinstance(paths, str) else list(paths))

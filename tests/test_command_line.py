@@ -8,6 +8,7 @@ import pytest
 
 import linklex
 from linklex.cli import main
+from linklex.jobs.stores import CountedLinkStore, WordCountStore
 from tests import support
 from tests.support import output_lines, part_files, text_file
 
@@ -138,6 +139,20 @@ def test_a_validated_dump_loads_without_dropping(spark, arguments, out):
     assert spark.read.parquet(str(out / "typed" / "edges")).count() == 11
 
 
+def test_count_files_are_merged_once_per_batch_name(spark, arguments, out):
+    assert main(arguments("word_count {prose} {out}-counts")) == 0
+    for batch in ("monday", "tuesday", "monday"):
+        assert main(arguments("merge_word_counts {out}-counts {out} --batch " + batch)) == 0
+    assert dict(support.rows(WordCountStore(spark, str(out)).counts()))["cat"] == 4
+
+
+def test_edits_are_applied_to_a_loaded_dump(spark, arguments, out, odd_site):
+    assert main(arguments("load_links {links} {out}")) == 0
+    assert main(["apply_edits", f"{odd_site}/link_edits.parquet", str(out), "--batch", "1"]) == 0
+    counts = dict(support.rows(CountedLinkStore(spark, str(out)).counts()))
+    assert counts == {1: 1, 2: 2, 3: 3, 5: 0, 6: 1, 9: 2, 10: 1}
+
+
 def test_a_query_writes_its_result_and_side_outputs(spark, odd_site, out):
     assert main(["query", "link_dump_validation", odd_site, str(out)]) == 0
     assert spark.read.parquet(str(out / "result")).count() > 0

@@ -45,6 +45,12 @@ def test_salting_spreads_the_hot_key(lopsided):
     assert largest_task_share(skew.salted_join(lopsided, totals, "key")) < 0.3
 
 
+def test_only_the_hot_key_is_copied_and_only_a_few_times_per_partition(spark, lopsided):
+    copies = skew.Salting(lopsided, "key").copy(spark.range(500).toDF("key")).groupBy("key").count()
+    ((key, times),) = rows(copies.where("count > 1"))
+    assert key == 0 and times <= 64
+
+
 @pytest.mark.parametrize("fold", [SUM, MIN, MAX], ids=["sum", "min", "max"])
 def test_a_split_window_equals_the_plain_window(lopsided, fold):
     split = SplitWindow([F.desc("id")], ["key"])
