@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linklex.concurrency import side_by_side
 from linklex.scratch import scratch_folder
-from linklex.sources.sinks import write_table
+from linklex.sources.sinks import write_lines, write_table
 from linklex.sources.site import Site
 
 log = logging.getLogger(__name__)
@@ -35,8 +35,8 @@ def export_text(site: Site, *names: str) -> list[str]:
 
 
 def _export(site: Site, name: str) -> str:
-    path = scratch_folder(site.spark, name).path
-    _raw_lines(site, name).dropna().write.mode("append").text(path)
+    path = f"{scratch_folder(site.spark, 'export').path}/{name}"
+    write_lines(_raw_lines(site, name).dropna(), path)
     return path
 
 

@@ -21,6 +21,8 @@ SUCCESS_MARKER = "_SUCCESS"
 # One file is written by one task. A ranking longer than this goes on in further ordered files.
 MAX_LINES_PER_FILE = 50_000_000
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def count_line(key: str, value: str) -> Column:
     """Two columns as one line of a count file."""
@@ -70,6 +72,8 @@ def write_lines(
     lines: DataFrame, path: str, *, folders: Sequence[str] = (), replace: bool = False
 ) -> None:
     """Write the one string column that is not among ``folders`` as text files."""
+    if not folders:
+        lines = _protect_leading_mark(lines)
     _publish(lines.sparkSession, lines.write.format("text").partitionBy(*folders), path, replace)
 
 
@@ -100,6 +104,16 @@ def set_aside(spark: SparkSession, path: str) -> None:
         files.rename(spark, path, f"{parent}/.{name}.replaced-{uuid.uuid4().hex}")
 
 
+def _protect_leading_mark(lines: DataFrame) -> DataFrame:
+    """Readers drop a byte order mark at the start of a file, so one that is data is doubled."""
+    line = F.col("line")
+    # The low 33 bits of the id count the rows of a partition, and each partition is one file.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    at_risk = opens_file & line.startswith(_BYTE_ORDER_MARK)
+    protected = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    return lines.toDF("line").select(protected.alias("line"))
+
+
 def _in_order(rows: DataFrame, order: Sequence[str | Column], file_count: int | None) -> DataFrame:
     if file_count is None:
         return rows.orderBy(*order)

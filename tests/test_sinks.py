@@ -18,6 +18,13 @@ def test_counts_are_written_unquoted_and_read_back_the_same(spark, tmp_path):
     assert sinks.is_complete(spark, path)
 
 
+def test_words_that_start_like_a_byte_order_mark_are_read_back(spark, tmp_path, as_if_large):
+    counts, path = [(f"\ufeff{number}", number) for number in range(40)], str(tmp_path / "out")
+    sinks.counts_sink(spark.createDataFrame(counts, "word STRING, cnt BIGINT"), path, "word")
+    assert len(part_files(path)) > 1
+    assert bag(counts_scan(spark, path, "word")) == Counter(counts)
+
+
 def test_keys_are_in_numeric_order_across_files(spark, tmp_path, as_if_large):
     path = str(tmp_path / "out")
     sinks.keys_sink(spark.range(-50, 500).repartition(7), path, "id")

@@ -49,9 +49,10 @@ class Inbox:
 
     def deliver(self, *records):
         self._delivered += 1
-        path = self._folder / f"{self._delivered}.parquet"
-        write_table(path, self._schema, records)
-        os.utime(path, (self._delivered, self._delivered))
+        draft = self._folder / ".draft"
+        write_table(draft, self._schema, records)
+        os.utime(draft, (self._delivered, self._delivered))
+        draft.rename(self._folder / f"{self._delivered}.parquet")
 
 
 @pytest.fixture(autouse=True)
@@ -122,6 +123,18 @@ def test_invalid_and_late_edits_are_kept_with_the_reason(spark, odd_site, folder
     assert reasons == {7: "too_late", **dict.fromkeys(range(14, 19), "invalid")}
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path, folder):
+    inbox, job = Inbox(spark, tmp_path / "in", "link_edits"), edits.LinkStateStream(spark, folder)
+    (query,) = job.start(inbox.stream, interval="100 milliseconds")
+    try:
+        for arrival in (edit(2, 1, 2, "remove", at(hours=2)), edit(1, 1, 2, "add", at(hours=1))):
+            inbox.deliver(arrival)
+            query.processAllAvailable()
+        assert rows(job.result().select("present", "edit_id")) == [(False, 2)]
+    finally:
+        query.stop()
+
+
 def test_text_files_are_followed_from_the_command_line(spark, tmp_path, folder):
     (tmp_path / "inbox").mkdir()
     command = ["stream_top_words", str(tmp_path / "inbox"), folder, "--format", "text", "-n", "1"]
