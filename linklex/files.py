@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, failing if one is there already."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, failing if the new name is taken."""
     if exists(spark, target):
