@@ -1,0 +1,58 @@
+"""Comparing the rows of two tables group by group, in tiles of bounded size."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linklex.llm.workers import ship_library
+from linklex.scratch import materialize
+
+_BLOCKS = ("_left_block", "_right_block")
+
+
+def compare_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    group: Sequence[str],
+    load: Column,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Let every left row meet every right row of its ``group`` exactly once, inside ``compare``.
+
+    ``load`` is the share of a block that a row takes up. A side of a group that exceeds one block is
+    dealt into several by a hash of its rows, and each pair of blocks is a task's unit of work. So no
+    task holds a whole hot group, and pairs exist only as cells of one tile's matrices. ``compare``
+    is never given an empty side. Both tables are read twice, so they should be materialized.
+    """
+    ship_library()
+    loads = left.select(*group, load.alias("left"), F.lit(0.0).alias("right")).union(
+        right.select(*group, F.lit(0.0), load)
+    )
+    blocks = F.array(*(F.ceil(F.sum(side)) for side in ("left", "right")))
+    # Only the groups that need dealing are listed, and Spark joins them by their measured size.
+    crowded = loads.groupBy(*group).agg(blocks.alias("_blocks")).where(F.array_max("_blocks") > 1)
+    crowded = materialize(crowded)
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.greatest(F.col("_blocks")[i], F.lit(1)) for i in (side, 1 - side))
+        # Naming the columns anew lets both sides come from one table.
+        return (
+            rows.toDF(*rows.columns)
+            .join(crowded, list(group), "left")
+            .withColumn(_BLOCKS[side], F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(_BLOCKS[1 - side], F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop("_blocks")
+            .groupBy(*group, *_BLOCKS)
+        )
+
+    def in_tile(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
+        if not len(left_block) or not len(right_block):
+            return pa.table({})
+        return compare(left_block, right_block)
+
+    return dealt(left, 0).cogroup(dealt(right, 1)).applyInArrow(in_tile, schema)
