@@ -170,8 +170,8 @@ def _links_past_the_pivots(
     # Members of a star's main group need no comparing with each other.
     outsiders = members.where(F.col("component") != F.col("main"))
     load = F.least(1 / TILE_DOCUMENTS + F.size("shingles") / TILE_SHINGLES, F.lit(1.0))
-    compare = partial(_linked_groups, similarity=similarity)
-    return compare_in_tiles(outsiders, members, ["pivot"], load, compare, "one bigint, other bigint")
+    compare, schema = partial(_linked_groups, similarity=similarity), "one bigint, other bigint"
+    return compare_in_tiles(outsiders, members, ["pivot"], (load, load), compare, schema)
 
 
 def _in_divided_stars(members: DataFrame) -> DataFrame:

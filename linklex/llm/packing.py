@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from linklex.llm.batch_encoding import BatchEncoder, use_threads
 from linklex.llm.sum_of_squares import Piece, Window, pack
-from linklex.llm.workers import Batches, map_batches, text_slices
+from linklex.llm.workers import Batches, map_batches, text_slices, valid_text
 
 # Tokens are stored as little-endian unsigned 32-bit integers.
 TOKEN_TYPE = np.dtype("<u4")
@@ -65,7 +65,7 @@ def pack_documents(
         while portion := list(islice(rows, 1 + _TOKENS_PER_BATCH // capacity)):
             yield pa.RecordBatch.from_struct_array(pa.array(portion, _PIECE_TYPE))
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
     # In a fixed order, a task that runs again after a loss builds the same sequences.
     return map_batches(texts.sortWithinPartitions("doc_id", "text"), pack_partition, _PIECES)
 

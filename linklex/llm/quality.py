@@ -55,7 +55,7 @@ class QualityModel:
     mean_label: float
     curve: tuple[Sequence[float], Sequence[float]]
 
-    def score(self, text: Column | str = "text") -> Column:
+    def score(self, text: str = "text") -> Column:
         """The chance, from 0 to 1, that a whole text has label 1. Null counts as empty."""
 
         def chances(texts: pa.Array) -> pa.Array:

@@ -13,9 +13,12 @@ from linklex.llm import (
     credentials,
     line_dedup,
     near_duplicates,
+    nearest,
     packing,
+    personal_data,
     quality,
     sentence_pieces,
+    vector_duplicates,
 )
 from linklex.llm.batch_encoding import tokenizer_file
 from linklex.llm.spans import audit_columns
@@ -57,6 +60,14 @@ def piece_encodings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return encoded.select("doc_id", n_tokens, "encoding.*")
 
 
+def personal_data_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, the counts and places of its personal data."""
+    docs = read_table(spark, corpus_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train_tagger(docs))
+    report = audit_columns(F.col("personal_data"), personal_data.PATTERN_KINDS)
+    return found.select("doc_id", *report)
+
+
 def secret_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, the counts and places of its secrets, and how many credentials they form."""
     found = credentials.find_secrets(read_table(spark, corpus_dir, "documents"))
@@ -73,6 +84,12 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every twentieth id, the twenty other vectors with the largest inner product."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    return nearest.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's group, where links need 85% of their three-word shingles in common."""
     similarity = near_duplicates.Similarity(shingle_words=3, percent=85)
@@ -80,6 +97,12 @@ def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(docs, similarity)
 
 
+def near_duplicate_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every vector's number of links and its group, where links need a cosine of 0.9."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    return vector_duplicates.find_near_duplicate_vectors(embeddings, cosine=0.9)
+
+
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     docs = read_table(spark, corpus_dir, "documents")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def bounded_sample(rows: DataFrame, size: int, row_count: int) -> DataFrame:
-    """At most ``size`` of the ``row_count`` rows, chosen by their content and not by their layout.
+    """At most ``size`` distinct ones of the ``row_count`` rows, chosen by content and not by layout.
 
     The tasks pass on only about twice ``size`` rows between them, however many tasks there are.
     """
     ticket = F.pmod(F.xxhash64(*rows.columns), F.lit(2**52)) / 2**52
     share = (2 * size + 100) / max(row_count, 1)
-    return rows.where(ticket < share).orderBy(ticket).limit(size)
+    return rows.where(ticket < share).distinct().orderBy(ticket).limit(size)

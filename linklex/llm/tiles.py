@@ -18,24 +18,24 @@ def compare_in_tiles(
     left: DataFrame,
     right: DataFrame,
     group: Sequence[str],
-    load: Column,
+    loads: tuple[Column, Column],
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Let every left row meet every right row of its ``group`` exactly once, inside ``compare``.
 
-    ``load`` is the share of a block that a row takes up. A side of a group that exceeds one block is
-    dealt into several by a hash of its rows, and each pair of blocks is a task's unit of work. So no
-    task holds a whole hot group, and pairs exist only as cells of one tile's matrices. ``compare``
-    is never given an empty side. Both tables are read twice, so they should be materialized.
+    ``loads`` are the shares of a block that a left and a right row take up. A side of a group that
+    exceeds one block is dealt into several by a hash of its rows, and each pair of blocks is a unit
+    of work. So no task holds a whole hot group, and pairs exist only as cells of a tile's matrices.
+    ``compare`` is never given an empty side. Both tables are read twice.
     """
     ship_library()
-    loads = left.select(*group, load.alias("left"), F.lit(0.0).alias("right")).union(
-        right.select(*group, F.lit(0.0), load)
+    sides = left.select(*group, loads[0].alias("left"), F.lit(0.0).alias("right")).union(
+        right.select(*group, F.lit(0.0), loads[1])
     )
     blocks = F.array(*(F.ceil(F.sum(side)) for side in ("left", "right")))
     # Only the groups that need dealing are listed, and Spark joins them by their measured size.
-    crowded = loads.groupBy(*group).agg(blocks.alias("_blocks")).where(F.array_max("_blocks") > 1)
+    crowded = sides.groupBy(*group).agg(blocks.alias("_blocks")).where(F.array_max("_blocks") > 1)
     crowded = materialize(crowded)
 
     def dealt(rows: DataFrame, side: int) -> DataFrame:

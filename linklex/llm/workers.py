@@ -25,9 +25,7 @@ SLICE_BYTES = 2 * 2**20
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_texts(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str
-) -> Column:
+def map_texts(text: str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that ``compute`` makes of slices of whole texts. A null text arrives as ``""``."""
     ship_library()
 
@@ -37,7 +35,12 @@ def map_texts(
             for rows in text_slices(texts):
                 yield compute(texts[rows].fill_null(""))
 
-    return over_texts((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return over_texts(valid_text(text))
+
+
+def valid_text(text: str) -> Column:
+    """A text column as Python can read it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(text).cast("string"))
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
