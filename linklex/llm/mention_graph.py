@@ -67,11 +67,15 @@ def mention_graph(texts: list[str]) -> Mentions:
     words, shapes, initials = tokens.words[at], tokens.shapes[at], tokens.initials[at]
 
     continues = (np.diff(at, prepend=0) == 1) & _is_among(tokens.gaps[at], _INNER_GAPS)
+    # The capital of a sentence's first word does not make it part of a name that follows.
+    is_given = _is_among(words, GIVEN_NAMES.split())
+    after_opener = (tokens.initials[at - 1] == _UPPER) & ~_is_among(tokens.gaps[at - 1], [" "])
+    continues &= ~(is_given & after_opener & (cues[at - 2] == 0) & ~np.roll(is_given, 1))
     runs = np.cumsum(~continues) - 1
     heads = at[~continues]
     places = np.minimum(at - heads[runs], 4)
     introduced = _introductions(tokens, cues, heads)[runs]
-    is_given = _is_among(tokens.words[heads], GIVEN_NAMES.split())[runs]
+    is_given = is_given[~continues][runs]
     is_street = (np.bincount(runs, _is_among(words, STREET_WORDS.split())) > 0)[runs]
 
     # Sorted like this, the uses of a word in a text are neighbours, in reading order.

@@ -55,10 +55,14 @@ class SearchSettings:
 class _Lists:
     centroids: np.ndarray
     sizes: np.ndarray
+    shards: np.ndarray
 
-    def shards(self) -> np.ndarray:
-        """Each list's shard. Half a tile per shard leaves room for the list that runs over."""
-        return offsets_of(self.sizes)[:-1] // max(1, TILE_VECTORS // 2)
+    @classmethod
+    def measure(cls, centroids: np.ndarray, stored: DataFrame) -> _Lists:
+        counts = dict(stored.groupBy("list").count().collect())
+        sizes = np.array([counts.get(number, 0) for number in range(len(centroids))])
+        # Half a tile per shard leaves room for the list that runs over.
+        return cls(centroids, sizes, offsets_of(sizes)[:-1] // (TILE_VECTORS // 2))
 
     def probe_order(self, queries: np.ndarray) -> np.ndarray:
         return np.argsort(-(queries @ self.centroids.T), axis=1, kind="stable")
@@ -86,12 +90,11 @@ def nearest_neighbours(
     n_lists = max(1, min(math.isqrt(table.count), len(sample) // 10))
     centroids = vectors.k_means(sample, n_lists, random)
     stored = materialize(_in_lists(_findable(table.rows, k), centroids))
-    sizes = dict(stored.groupBy("list").count().collect())
-    lists = _Lists(centroids, np.array([sizes.get(n, 0) for n in range(len(centroids))]))
+    lists = _Lists.measure(centroids, stored)
     probes = _probes_for_recall(stored, asked, lists, k, settings)
 
     scan = DimensionScan.draw(table.dimension, settings.block_width, settings.significance, random)
-    stored = stored.withColumn("shard", F.lit(lists.shards())[F.col("list")])
+    stored = stored.withColumn("shard", F.lit(lists.shards)[F.col("list")])
 
     def hits(bounded: DataFrame, probes: int | None) -> DataFrame:
         loads = F.lit(1 / TILE_QUERIES), F.lit(1 / TILE_VECTORS)
@@ -155,7 +158,7 @@ def _route(queries: DataFrame, lists: _Lists, k: int, probes: int | None) -> Dat
     """
 
     def route(batches: Batches) -> Batches:
-        shards = lists.shards()
+        shards = lists.shards
         for portion, points in vectors.portions(batches):
             order = lists.probe_order(points)
             chosen = np.cumsum(lists.sizes[order], axis=1) - lists.sizes[order] <= k

@@ -42,6 +42,7 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_AREA_CODE = re.compile(r"\([0-9]+\)")
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _SPAN_TYPE = pa.struct(zip(Span._fields, ["string", "int32", "int32"]))
@@ -109,6 +110,8 @@ def scan(
         found[row] = list(pattern_spans(strings[row]))
     taken = {row: Intervals(spans) for row, spans in enumerate(found) if spans}
     for row, span in _tagged_spans(mention_graph(strings), tagger, confidence):
+        if span.start and _AREA_CODE.match(strings[row], span.start - 1, span.end):
+            span = span._replace(start=span.start - 1)
         if row not in taken or not taken[row].overlap(span.start, span.end):
             found[row].append(span)
     return [in_reading_order(spans, PATTERN_KINDS + TAGGED_KINDS) for spans in found]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -69,18 +69,19 @@ class PieceModel:
         )
 
     def keeps_words_apart(self) -> bool:
-        """Whether no piece reaches from one word into the next."""
+        """Whether a word with the space before it gets the same pieces alone as in its text."""
+        if self.remove_extra_spaces and not self.add_dummy_prefix:
+            return False
         return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
-    def surfaces(self) -> list[bytes]:
-        """The bytes that each id stands for in a decoded text."""
-        fixed = {UNKNOWN: self.unknown_surface, CONTROL: "", UNUSED: ""}
-        return [
-            bytes.fromhex(piece.text[3:5])
-            if piece.kind == BYTE
-            else fixed.get(piece.kind, piece.text.replace(MARKER, " ")).encode()
-            for piece in self.pieces
-        ]
+    def opening_markers(self, ids: Iterable[int]) -> Iterator[int]:
+        """The places of the pieces whose marker opens the text, and so spells no space."""
+        for place, piece_id in enumerate(ids):
+            text, _, kind = self.pieces[piece_id]
+            if text.startswith(MARKER) and (self.add_dummy_prefix or self.remove_extra_spaces):
+                yield place
+            if kind != CONTROL and not (self.remove_extra_spaces and text == MARKER):
+                return
 
     def build_tokenizer(self) -> Tokenizer:
         """The equivalent tokenizer. The caller adds and removes the dummy prefix, a space."""
@@ -125,6 +126,8 @@ class PieceModel:
         if self.remove_extra_spaces:
             steps.append(normalizers.Replace(Regex(" {2,}"), " "))
             steps.append(normalizers.Replace(Regex(rf"(?<![ {MARKER}])[ {MARKER}]+\z"), ""))
+        if self.remove_extra_spaces and not self.add_dummy_prefix:
+            steps.append(normalizers.Replace(Regex(r"\A "), ""))
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
     def _decoder(self) -> decoders.Decoder:

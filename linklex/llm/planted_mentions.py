@@ -19,6 +19,7 @@ Example = tuple[str, list[Span]]
 # In these layouts # is a digit and @ a capital letter.
 _TELEPHONES = ("###-###-####", "(###) ###-####", "###.###.####", "0## #### ####", "###-####")
 _ACCOUNTS = ("###-##-####", "@########", "##########", "@@## #### #### #### ####", "######")
+_HOUSE_NUMBERS = ("#", "##", "###", "####")
 _HARMLESS_NUMBERS = ("#", "##", "###", "####", "#.#", "20##-0#-1#", "#" * 6, "#" * 16, "## ###", "@#")
 
 # A stretch of a sentence, and the kind of mention that it is, if any.
@@ -71,14 +72,15 @@ def _sentences(random: Random) -> Iterator[list[_Part]]:
     for _ in range(random.randrange(3)):
         yield bare(random.choice([family, family, family.upper()]), "name")
 
-    kind = random.choice(["telephone", "account", "address"])
-    opening = cue(kind) + random.choice([" ", ": ", " number ", " no. ", " is ", " at "])
-    street = f"{random.randrange(1, 2000)} {invented()} {random.choice(STREET_WORDS.split()).title()}"
-    value = {"telephone": filled(_TELEPHONES), "account": filled(_ACCOUNTS), "address": street}[kind]
-    if kind != "address" or random.random() < 0.5:
-        yield [*bare(opening, None), (value, kind)]
-    if random.random() < 0.5:
-        yield bare(value, kind)
+    street = f"{invented()} {random.choice(STREET_WORDS.split()).title()}"
+    address = f"{filled(_HOUSE_NUMBERS)} {street}"
+    values = {"telephone": filled(_TELEPHONES), "account": filled(_ACCOUNTS), "address": address}
+    for kind, value in random.sample(list(values.items()), 2):
+        opening = cue(kind) + random.choice([" ", ": ", " number ", " no. ", " is ", " at "])
+        needs_cue = kind != "address" or random.random() < 0.3
+        yield [*bare(opening * needs_cue, None), (value, kind)]
+        if random.random() < 0.5:
+            yield bare(value, kind)
 
     yield bare(filled(_HARMLESS_NUMBERS), None)
     yield bare(" ".join(invented() for _ in range(random.randint(1, 3))), None)

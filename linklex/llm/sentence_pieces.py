@@ -7,6 +7,7 @@ A column that has the name of a result is replaced. The model file is read once,
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from linklex.llm.batch_encoding import BatchEncoder, use_threads
-from linklex.llm.piece_model import PieceModel
+from linklex.llm.piece_model import BYTE, PieceModel
 from linklex.llm.workers import lists_of, map_texts, ship_library
 
 DEFAULT_THREADS = 2
 
+_ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
+
 
 def encode(
     docs: DataFrame, model_file: str, text: str = "text", threads: int = DEFAULT_THREADS
@@ -74,7 +77,6 @@ class PieceCodec:
         self._model = PieceModel.parse(content)
         self._tokenizer = self._model.build_tokenizer()
         self._encoder = BatchEncoder(self._tokenizer, self._model.keeps_words_apart())
-        self._surfaces = pa.array(self._model.surfaces(), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -85,16 +87,18 @@ class PieceCodec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
-        pieces = lists_of(self._surfaces.take(ids.flatten()), ids.value_lengths().to_numpy())
+        size, lengths = len(self._model.pieces), ids.value_lengths().to_numpy()
+        entries = ids.flatten().to_numpy().copy()
+        if ((entries < 0) | (entries >= size)).any():
+            raise ValueError(f"the model has only the ids 0 to {size - 1}")
+        for of_text in np.split(entries, np.cumsum(lengths)[:-1]):
+            of_text[list(self._model.opening_markers(of_text))] += size
+        spelt = pc.binary_join(lists_of(self._spellings.take(entries), lengths), b"")
         try:
-            texts = pc.binary_join(pieces, b"").cast(pa.string())
+            return spelt.cast(pa.string())
         except pa.ArrowInvalid:
-            # Some byte pieces form no character. The library's decoder is slower but repairs them.
-            texts = pa.array(self._tokenizer.decode_batch(ids.to_pylist()), pa.string())
-        if self._model.add_dummy_prefix:
-            unprefixed = pc.utf8_replace_slice(texts, 0, 1, "")
-            texts = pc.if_else(pc.starts_with(texts, " "), unprefixed, texts)
-        return texts
+            escaped = (text.decode(errors="surrogateescape") for text in spelt.to_pylist())
+            return pa.array([_ESCAPED_BYTE.sub("\ufffd", text) for text in escaped], pa.string())
 
     def encode_verified(self, texts: pa.Array) -> pa.StructArray:
         """The ids of each text, with their parity and round trip."""
@@ -105,6 +109,19 @@ class PieceCodec:
         round_trip = pc.equal(self.decode(ids), texts)
         return pa.StructArray.from_arrays([ids, parity, round_trip], ["ids", "parity", "round_trip"])
 
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        """What the library decodes each id to, and then the same without a leading space.
+
+        Looking ids up here is many times faster than passing each through the library again.
+        """
+        decoded = self._tokenizer.decode_batch([[n] for n in range(len(self._model.pieces))])
+        inside = [
+            bytes.fromhex(piece.text[3:5]) if piece.kind == BYTE else text.encode()
+            for piece, text in zip(self._model.pieces, decoded)
+        ]
+        return pa.array(inside + [text.removeprefix(b" ") for text in inside], pa.binary())
+
     @cached_property
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
