@@ -24,18 +24,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.llm.superminhash import band_keys, longest_band, shingle_sets, signatures
-from linklex.llm.tiles import compare_in_tiles
 from linklex.llm.union_find import components, least_reachable
 from linklex.llm.workers import lists_of, map_texts, rows_as_lists
 from linklex.operators.skew import salted_join
+from linklex.operators.tiles import compare_in_tiles, intersection_sizes
 from linklex.scratch import materialize
 
 # One side of a tile holds at most about this many documents and this many shingles.
 TILE_DOCUMENTS = 512
 TILE_SHINGLES = 500_000
 
-_COLUMNS_PER_PRODUCT = 8192
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -202,29 +200,7 @@ def _sharing_enough(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 def _linked_groups(left: pa.Table, right: pa.Table, similarity: Similarity) -> pa.Table:
     """Enough pairs of groups to stand for all links in a tile."""
     sizes = [pc.list_value_length(side["shingles"]).to_numpy() for side in (left, right)]
-    common = _intersection_sizes(left["shingles"], right["shingles"])
+    common = intersection_sizes(left["shingles"], right["shingles"])
     rows, columns = np.nonzero(similarity.is_reached(common, sizes[0][:, None], sizes[1]))
     ends = left["component"].to_numpy()[rows], right["component"].to_numpy()[columns]
     return pa.table(list(least_reachable(*ends)), ["one", "other"])
-
-
-def _intersection_sizes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """The product of two sides' 0/1 matrices over the shingles that both have."""
-    on_left = pc.unique(pc.list_flatten(left))
-    shared = on_left.filter(pc.is_in(on_left, pc.list_flatten(right)))
-    cells = [
-        (
-            pc.list_parent_indices(side.combine_chunks()).to_numpy(),
-            pc.index_in(pc.list_flatten(side), shared).fill_null(-1).to_numpy(),
-        )
-        for side in (left, right)
-    ]
-    common = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(shared), _COLUMNS_PER_PRODUCT):
-        width, matrices = min(_COLUMNS_PER_PRODUCT, len(shared) - first), []
-        for height, (rows, columns) in zip(common.shape, cells):
-            inside = (columns >= first) & (columns < first + width)
-            matrices.append(np.zeros((height, width), np.float32))
-            matrices[-1][rows[inside], columns[inside] - first] = 1
-        common += (matrices[0] @ matrices[1].T).astype(np.int64)
-    return common

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from linklex.llm import vectors
 from linklex.llm.dimension_scan import BestScores, DimensionScan, inner_products
-from linklex.llm.tiles import compare_in_tiles
 from linklex.llm.vectors import VectorTable
 from linklex.llm.workers import Batches, as_matrix, map_batches, offsets_of
+from linklex.operators.tiles import compare_in_tiles
 from linklex.scratch import materialize
 
 log = logging.getLogger(__name__)

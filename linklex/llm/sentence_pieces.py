@@ -21,7 +21,8 @@ from sentencepiece import SentencePieceProcessor
 
 from linklex.llm.batch_encoding import BatchEncoder, use_threads
 from linklex.llm.piece_model import BYTE, PieceModel
-from linklex.llm.workers import lists_of, map_texts, ship_library
+from linklex.llm.workers import lists_of, map_texts
+from linklex.shipping import ship_library
 
 DEFAULT_THREADS = 2
 

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from linklex.llm import vectors
 from linklex.llm.multi_index import MultiIndex
-from linklex.llm.tiles import compare_in_tiles
 from linklex.llm.union_find import components, least_reachable
 from linklex.llm.vectors import VectorTable
 from linklex.llm.workers import Batches, as_matrix, map_batches
 from linklex.operators.skew import salted_join
+from linklex.operators.tiles import compare_in_tiles
 from linklex.scratch import materialize
 
 log = logging.getLogger(__name__)

@@ -1,16 +1,12 @@
-"""Union-find, tiles and bounded samples."""
+"""Union-find and bounded samples."""
 
-from collections import Counter
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from linklex.llm.sampling import bounded_sample
-from linklex.llm.tiles import compare_in_tiles
 from linklex.llm.union_find import components, least_reachable
 from tests.llm.support import least_reachable_ids
 from tests.support import rows
@@ -31,20 +27,6 @@ def test_a_long_chain_and_a_hub_over_many_tasks(spark, as_if_large):
     assert dict(components(table.repartition(5)).collect()) == expected
 
 
-def test_a_hot_group_is_cut_into_small_tiles_that_cover_each_pair_once(spark):
-    def list_pairs(left, right):
-        pairs = [(a, b) for a in left["id"].to_pylist() for b in right["id"].to_pylist()]
-        return pa.table([*zip(*pairs), [len(pairs)] * len(pairs)], ["a", "b", "tile_size"])
-
-    table = spark.range(130).withColumn("key", F.greatest(F.col("id") - 99, F.lit(0)))
-    left = table.where(F.col("id") < 120).withColumn("key", F.col("key").cast("int"))
-    loads, schema = (F.lit(1 / 20), F.lit(1 / 10)), "a bigint, b bigint, tile_size bigint"
-    met = compare_in_tiles(left, table, ["key"], loads, list_pairs, schema).collect()
-    expected = [(a, b) for a in range(120) for b in range(130) if a == b or max(a, b) < 100]
-    assert Counter((row.a, row.b) for row in met) == Counter(expected)
-    assert max(row.tile_size for row in met) < 600
-
-
 def test_a_sample_is_bounded_and_independent_of_the_layout(spark):
     samples = [rows(bounded_sample(spark.range(0, 5000, 1, n), 50, 5000)) for n in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 50
