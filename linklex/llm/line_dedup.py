@@ -5,7 +5,7 @@
    licence notice, shows no overlap by itself and pairs only as part of a long run of known lines.
    So pairs are never more than lines, and no group of copies is too large to be found.
 3. Each pair is aligned by patience diff on the hashes.
-4. The aligned blocks are cut from the later document. Only this step moves any text.
+4. The aligned blocks are cut from the later document. Only such documents are shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.llm.patience import patience_matches, with_moves
+from linklex.llm.sieve import sift
 from linklex.llm.workers import Batches, map_batches
 from linklex.operators.skew import salted_join
 from linklex.scratch import materialize
@@ -79,18 +80,18 @@ def remove_repeated_blocks(docs: DataFrame, drop_emptied: bool = False, **limits
     cuts = materialize(blocks.groupBy("doc_id", "version").agg(line_numbers.alias("cut")))
 
     # The caller's columns travel in a struct, out of the way of the helper columns.
-    rows = docs.select("doc_id", _version().alias("version"), F.struct("*").alias("row"))
+    rows, untouched = sift(docs.select("doc_id", F.struct("*").alias("row")), cuts)
     text, is_cut = F.col("row.text"), F.col("cut").isNotNull()
     shortened = F.when(is_cut, _without_lines(text, F.col("cut"))).otherwise(text)
-    rows = rows.join(cuts, ["doc_id", "version"], "left")
+    rows = rows.withColumn("version", _version(text)).join(cuts, ["doc_id", "version"], "left")
     rows = rows.withColumn("row", F.col("row").withField("text", shortened))
     if drop_emptied:
         rows = rows.where(~is_cut | text.rlike(r"\S"))
-    return rows.select("row.*")
+    return rows.select("row.*").union(untouched.select("row.*"))
 
 
-def _version() -> Column:
-    return F.xxhash64(F.col("text").cast("string"))
+def _version(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.transform(F.split("text", "\n"), describe), lambda line: line["size"] > 0)
     return (
         docs.where(F.col("doc_id").isNotNull())
-        .select(F.col("doc_id").cast("bigint"), _version().alias("version"), "text")
+        .select(F.col("doc_id").cast("bigint"), _version(F.col("text")).alias("version"), "text")
         .select("doc_id", "version", F.posexplode(lines).alias("place", "line"))
         .select("doc_id", "version", "place", "line.*")
     )
@@ -118,7 +119,7 @@ def _outlines(shared: DataFrame, block_chars: int, passage_chars: int) -> DataFr
     run_chars = F.sum(F.when(is_known, F.col("size"))).over(Window.partitionBy(*document, "run"))
     needed = F.when(F.col("is_rare"), block_chars).otherwise(passage_chars)
     return (
-        shared.distinct()
+        shared.dropDuplicates([*document, "place"])
         .withColumn("run", run)
         .withColumn("partner", F.when(is_known & (run_chars >= needed), F.col("first_holder")))
         .groupBy(document)

@@ -3,9 +3,11 @@
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from linklex.llm import sieve
 from linklex.llm.sampling import bounded_sample
 from linklex.llm.union_find import components, least_reachable
 from tests.llm.support import least_reachable_ids
@@ -30,3 +32,12 @@ def test_a_long_chain_and_a_hub_over_many_tasks(spark, as_if_large):
 def test_a_sample_is_bounded_and_independent_of_the_layout(spark):
     samples = [rows(bounded_sample(spark.range(0, 5000, 1, n), 50, 5000)) for n in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 50
+
+
+@pytest.mark.parametrize(("words", "most_let_through"), [(sieve.BITMAP_WORDS, 1010), (4, 10_000)])
+def test_sifting_loses_no_row_however_full_the_bitmap_is(spark, monkeypatch, words, most_let_through):
+    monkeypatch.setattr(sieve, "BITMAP_WORDS", words)
+    table = spark.range(10_000).toDF("doc_id")
+    maybe, untouched = map(rows, sieve.sift(table, table.where("doc_id % 10 = 0")))
+    assert sorted(maybe + untouched) == rows(table)
+    assert all(doc_id % 10 for (doc_id,) in untouched) and len(maybe) <= most_let_through
