@@ -1,11 +1,13 @@
 """Stored word counts, links and link counts, brought up to date one batch at a time.
 
 Every update takes a batch name. An update that is stopped can be run again under the same name,
-and one that has finished changes nothing when it is repeated.
+and one that has finished changes nothing when it is repeated and returns the same report. A batch
+looks up only its own keys, so a small one shuffles none of the stored rows.
 """
 
 from __future__ import annotations
 
+import logging
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,36 +22,42 @@ from linklex.sources.counts import counts_scan
 from linklex.sources.link_dump import OnError, adjacency_scan
 from linklex.sources.sinks import is_complete, write_table
 from linklex.sources.site import SCHEMAS
-from linklex.sources.stored_table import StoredTable
+from linklex.sources.stored_table import Layout, Store
 from linklex.sources.text import Paths, as_list
 
-WORD_COUNT_SCHEMA = "word STRING, cnt BIGINT"
-PAGE_COUNT_SCHEMA = "page BIGINT, cnt BIGINT"
+log = logging.getLogger(__name__)
 
-_INITIAL_LOAD = "initial-load"
+_WORD_COUNTS = Layout("word STRING, cnt BIGINT", ["word"])
+_PAGE_COUNTS = Layout("page BIGINT, cnt BIGINT", ["page"])
+_LINK_STATES = Layout(edits.LINK_STATE_SCHEMA, edits.LINK)
 
 
 class WordCountStore:
     """A word count table that batches of counts are added to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, WORD_COUNT_SCHEMA, ["word"])
+        self.store = Store(spark, path, {"counts": _WORD_COUNTS})
 
     def load(self, counts: DataFrame) -> None:
         """Start the table from ``word, cnt`` rows, adding up repeated words."""
-        self._table.replace(add_up_counts(counts, "word"), _INITIAL_LOAD)
+        self.store.load({"counts": add_up_counts(counts, "word")})
 
-    def merge(self, counts: DataFrame, batch: str) -> DataFrame:
-        """Add a batch of ``word, cnt`` rows, and report what happened to every word."""
-        if self._table.has_batch(batch):
-            counts = counts.limit(0)
-        report = materialize(merge_counts(self.counts(), add_up_counts(counts, "word")))
-        self._table.upsert(report.where(F.col("outcome") != "kept"), batch)
-        return report
+    def merge(self, counts: DataFrame, batch: str, list_kept: bool = False) -> DataFrame:
+        """Add a batch of ``word, cnt`` rows, and report what happened to its words.
+
+        With ``list_kept`` the report has all other words too, which costs a copy of the table.
+        """
+        if not self.store.has_batch(batch):
+            added = materialize(add_up_counts(counts, "word"))
+            stored = self.store.read("counts", keys=None if list_kept else added)
+            report = materialize(merge_counts(stored, added))
+            changed = report.where(F.col("outcome") != "kept")
+            self.store.upsert({"counts": changed}, batch, report=report)
+        return self.store.report(batch)
 
     def counts(self) -> DataFrame:
         """The current ``word, cnt`` rows."""
-        return self._table.read()
+        return self.store.read("counts")
 
 
 class LinkStore:
@@ -59,71 +67,70 @@ class LinkStore:
     order, and an old add that turns up late cannot bring the link back.
     """
 
+    _LAYOUTS = {"links": _LINK_STATES}
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._table = StoredTable(spark, f"{path}/links", edits.LINK_STATE_SCHEMA, edits.LINK)
+        self.store = Store(spark, path, self._LAYOUTS)
 
     def load(self, adjacency: DataFrame) -> None:
-        """Start the table from a dump, with each distinct link once."""
-        unedited = {
-            "present": F.lit(True),
-            "edit_id": F.lit(None).cast("bigint"),
-            "edited_at": F.lit(None).cast("timestamp"),
-        }
-        links = explode_links(adjacency).select(*edits.LINK).distinct()
-        self._table.replace(links.withColumns(unedited), _INITIAL_LOAD)
+        """Start the store from a dump. A store that began with another dump is refused."""
+        self.store.load({"links": _unedited_links(adjacency)})
 
     def apply(self, feed: DataFrame, batch: str) -> None:
         """Merge rows of the raw edit feed. Invalid ones go to ``invalid_edits/<batch>``."""
-        self._commit(feed, self._pending_states(feed), batch)
+        if not self.store.has_batch(batch):
+            self.store.upsert({"links": self._sort_out(feed, batch)}, batch)
 
     def links(self) -> DataFrame:
         """The present links as ``src, dst, added_at``; the time is null for an unedited link."""
-        present = self._table.read().where("present")
+        present = self.store.read("links").where("present")
         return present.select(*edits.LINK, F.col("edited_at").alias("added_at"))
 
-    def _pending_states(self, feed: DataFrame) -> DataFrame:
-        return edits.newer_states(self._table.read(), edits.link_states(edits.valid_edits(feed)))
-
-    def _commit(self, feed: DataFrame, states: DataFrame, batch: str) -> None:
+    def _sort_out(self, feed: DataFrame, batch: str) -> DataFrame:
+        """Set the invalid edits aside, and return the link states that the others bring about."""
         rejects = f"{self._path}/invalid_edits/{quote(batch, safe='')}"
         if not is_complete(self._spark, rejects):
             write_table(edits.invalid_edits(feed), rejects, replace=True)
-        self._table.upsert(states, batch)
+        incoming = materialize(edits.link_states(edits.valid_edits(feed)))
+        return edits.newer_states(self.store.read("links", keys=incoming), incoming)
 
 
 class CountedLinkStore(LinkStore):
-    """A link store that also keeps the number of distinct sources that link to each page."""
+    """A link store that also keeps the number of distinct sources that link to each page.
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._counts = StoredTable(spark, f"{path}/counts", PAGE_COUNT_SCHEMA, ["page"])
+    Links, counts and the batch's report share one commit, so they can never disagree.
+    """
+
+    _LAYOUTS = {"links": _LINK_STATES, "counts": _PAGE_COUNTS}
 
     def load(self, adjacency: DataFrame) -> None:
-        """Start both tables from a dump."""
-        super().load(adjacency)
-        by_target = self.links().groupBy(F.col("dst").alias("page"))
-        self._counts.replace(by_target.agg(F.count("*").alias("cnt")), _INITIAL_LOAD)
+        """Start both tables from a dump. A store that began with another dump is refused."""
+        links = materialize(_unedited_links(adjacency))
+        counts = links.groupBy(F.col("dst").alias("page")).agg(F.count("*").alias("cnt"))
+        self.store.load({"links": links, "counts": counts})
 
     def apply(self, feed: DataFrame, batch: str) -> DataFrame:
         """Merge edits, and report the pages whose count moved. No other page is counted again."""
-        states = materialize(self._pending_states(feed))
-        uncounted = states.limit(0) if self._counts.has_batch(batch) else states
-        changes = materialize(edits.count_changes(self.counts(), uncounted))
-        # The counts go first: once the links are merged, their earlier state is gone.
-        self._counts.upsert(changes.select("page", F.col("new_cnt").alias("cnt")), batch)
-        self._commit(feed, states, batch)
-        return changes
+        if not self.store.has_batch(batch):
+            states = materialize(self._sort_out(feed, batch))
+            counts = self.store.read("counts", keys=states.select("dst").distinct().toDF("page"))
+            moves = materialize(edits.count_changes(counts, states))
+            moved = moves.select("page", F.col("new_cnt").alias("cnt"))
+            self.store.upsert({"links": states, "counts": moved}, batch, report=moves)
+        return self.store.report(batch)
 
     def counts(self) -> DataFrame:
         """The current ``page, cnt`` rows. A page that lost all its links stays, with 0."""
-        return self._counts.read()
+        return self.store.read("counts")
 
 
 def merge_word_counts(spark: SparkSession, source: Paths, output: str, *, batch: str) -> None:
     """Add count files to the stored word count table in the output folder, exactly once."""
-    WordCountStore(spark, output).merge(counts_scan(spark, source, "word"), batch)
+    words = WordCountStore(spark, output)
+    words.merge(counts_scan(spark, source, "word"), batch)
+    log_dead_folders(words.store.dead_folders())
 
 
 def load_links(
@@ -135,5 +142,22 @@ def load_links(
 
 def apply_edits(spark: SparkSession, source: Paths, output: str, *, batch: str) -> None:
     """Merge Parquet files of link edits into the stored links and counts in the output folder."""
-    feed = spark.read.schema(SCHEMAS["link_edits"]).parquet(*as_list(source))
-    CountedLinkStore(spark, output).apply(feed, batch)
+    reader = spark.read.schema(SCHEMAS["link_edits"]).option("recursiveFileLookup", True)
+    links = CountedLinkStore(spark, output)
+    links.apply(reader.parquet(*as_list(source)), batch)
+    log_dead_folders(links.store.dead_folders())
+
+
+def log_dead_folders(folders: list[str]) -> None:
+    """Tell the operator what earlier runs left behind, as a run removes only what it wrote."""
+    for folder in folders:
+        log.info("no longer needed, and safe to remove: %s", folder)
+
+
+def _unedited_links(adjacency: DataFrame) -> DataFrame:
+    unedited = {
+        "present": F.lit(True),
+        "edit_id": F.lit(None).cast("bigint"),
+        "edited_at": F.lit(None).cast("timestamp"),
+    }
+    return explode_links(adjacency).select(*edits.LINK).distinct().withColumns(unedited)

@@ -89,7 +89,8 @@ def word_counts_merge(spark: SparkSession, site_dir: str, work_dir: str | None =
     saved = parse_counts(site.table("saved_count_lines").where(F.col("key_kind") == "word"))
     store = WordCountStore(spark, f"{work_folder(spark, work_dir)}/word_counts")
     store.load(saved.where("readable"))
-    return store.merge(word_counts.title_count(site.titles(), site.title_rules()), batch="titles")
+    title_counts = word_counts.title_count(site.titles(), site.title_rules())
+    return store.merge(title_counts, batch="titles", list_kept=True)
 
 
 WORD_COUNTS_MERGE_SQL = f"""

@@ -1,8 +1,8 @@
-"""A keyed Parquet table that takes each batch of changes wholly and exactly once."""
+"""Keyed Parquet tables that take each batch of changes wholly and exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -15,91 +15,153 @@ from linklex import files
 # Once this many change sets have piled up, the next upsert folds them into a new snapshot.
 MAX_CHANGE_SETS = 16
 
-# Markers are filed in numbered folders, so a long-lived table never lists them all again.
+# Markers are filed in numbered folders, so a long-lived store never lists them all again.
 COMMITS_PER_FOLDER = 50
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
+Tables = Mapping[str, DataFrame]
+
+
+class Layout(NamedTuple):
+    """The columns of a stored table, and those that make its key. Keys are never null."""
+
+    schema: str
+    key: Sequence[str]
+
 
 class _Commit(NamedTuple):
     folder: str
     batch: str
 
 
-class StoredTable:
-    """A snapshot plus the change sets written since; the newest row of each key wins.
+class Store:
+    """Tables that change together. Each is a snapshot plus change sets; a key's newest row wins.
 
-    An upsert writes only the rows that changed. Each write goes to a folder of its own and counts
-    from the moment an empty marker file in ``commits`` names that folder and its batch. A stop at
-    any point thus leaves the old table or the new one, and a batch offered again is recognized.
-    A table has one writer at a time, and its keys are never null.
+    An upsert writes only the rows that changed. Everything of one batch goes to a folder of its
+    own, and counts from the moment an empty marker file in ``commits`` names that folder and the
+    batch. A stop at any point thus leaves all tables old or all new, and a batch offered again is
+    recognized. A store has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, layouts: Mapping[str, Layout]):
         self._spark = spark
         self._path = path
-        self._schema = schema
-        self._columns = StructType.fromDDL(schema).fieldNames()
-        self._key = list(key)
+        self._layouts = layouts
+        self._columns = {
+            name: StructType.fromDDL(layout.schema).fieldNames() for name, layout in layouts.items()
+        }
         self._known_commits: list[_Commit] = []
         self._written: list[files.OwnedFolder] = []
 
     def has_batch(self, batch: str) -> bool:
-        """Whether the batch of this name is in the table."""
+        """Whether the batch of this name is in the store."""
         return any(commit.batch == batch for commit in self._commits())
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing was written yet."""
-        return self._merge(_live_folders(self._commits()))
+    def read(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """A table's current rows, or only those with the given ``keys``.
 
-    def replace(self, rows: DataFrame, batch: str) -> None:
-        """Make ``rows`` the whole table, unless ``batch`` is in it already."""
-        if not self.has_batch(batch):
-            self._commit(self._write(rows.select(*self._columns), _SNAPSHOT), batch)
-
-    def upsert(self, rows: DataFrame, batch: str, deletes: DataFrame | None = None) -> None:
-        """Insert or update ``rows`` and drop the keys in ``deletes``, unless ``batch`` is in.
+        Few keys are broadcast to the scan, so that the stored rows are not shuffled. Spark goes by
+        their size, so they should be materialized.
+        """
+        return self._merge(table, _live_folders(self._commits()), keys)
+
+    def report(self, batch: str) -> DataFrame:
+        """The report that was committed with a batch."""
+        (folder,) = (commit.folder for commit in self._commits() if commit.batch == batch)
+        return self._spark.read.parquet(f"{self._path}/reports/{folder}")
+
+    def dead_folders(self) -> list[str]:
+        """The folders that no reader needs any more. A run removes only those that it wrote."""
+        commits = self._commits()
+        needed = {*_live_folders(commits), *_live_folders(commits[:-1])}
+        names = set(files.list_names(self._spark, self._path)) - needed
+        return sorted(f"{self._path}/{n}" for n in names if n.startswith((_SNAPSHOT, _CHANGES)))
+
+    def load(self, tables: Tables) -> None:
+        """Start the store. Loading the same rows again changes nothing; others are refused."""
+        if commits := self._commits():
+            if commits[0].batch != self._load_name(tables):
+                raise FileExistsError(f"{self._path} holds a store that began with other rows")
+            return
+        folder = self._write_snapshot(tables)
+        written = {name: self._merge(name, [folder.name]) for name in tables}
+        self._commit(folder, self._load_name(written))
 
-        ``rows`` holds each key at most once. A key that is in both arguments stays.
+    def replace(self, tables: Tables, batch: str) -> None:
+        """Make these rows the whole tables, unless ``batch`` is in the store already."""
+        if not self.has_batch(batch):
+            self._commit(self._write_snapshot(tables), batch)
+
+    def upsert(
+        self,
+        tables: Tables,
+        batch: str,
+        deletes: Tables | None = None,
+        report: DataFrame | None = None,
+    ) -> None:
+        """Insert or update rows of every table and drop ``deletes``, unless ``batch`` is in.
+
+        The rows hold each key at most once. A key that is also among the deletes stays.
         """
         if self.has_batch(batch):
             return
-        changes = rows.select(*self._columns, F.lit(True).alias("_live"))
-        if deletes is not None:
-            removals = deletes.select(*self._key, F.lit(False).alias("_live"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        earlier = self._commits()
-        folder = self._write(changes.withColumn("_version", F.lit(len(earlier))), _CHANGES)
+        earlier, folder = self._commits(), self._new_folder(_CHANGES)
+        for name, layout in self._layouts.items():
+            changes = tables[name].select(*self._columns[name], F.lit(True).alias("_live"))
+            if deletes and name in deletes:
+                removals = deletes[name].select(*layout.key, F.lit(False).alias("_live"))
+                changes = changes.unionByName(removals, allowMissingColumns=True)
+            versioned = changes.withColumn("_version", F.lit(len(earlier)))
+            versioned.write.parquet(f"{folder.path}/{name}")
         live = [*_live_folders(earlier), folder.name]
         if len(live) > MAX_CHANGE_SETS:
-            folder = self._write(self._merge(live), _SNAPSHOT)
+            folder = self._write_snapshot({name: self._merge(name, live) for name in tables})
+        if report is not None:
+            report.write.parquet(f"{self._path}/reports/{folder.name}")
         self._commit(folder, batch)
 
-    def _merge(self, folders: Sequence[str]) -> DataFrame:
-        snapshots = [f"{self._path}/{name}" for name in folders if name.startswith(_SNAPSHOT)]
-        snapshot = self._spark.read.schema(self._schema).parquet(*snapshots)
-        change_sets = [f"{self._path}/{name}" for name in folders if name.startswith(_CHANGES)]
-        if not change_sets:
+    def _load_name(self, tables: Tables) -> str:
+        """A batch name made from the first table's rows, from which any others follow."""
+        name, columns = next(iter(self._columns.items()))
+        count, checksum = tables[name].agg(F.count("*"), F.bit_xor(F.xxhash64(*columns))).first()
+        return f"load of {count} rows with checksum {checksum}"
+
+    def _merge(
+        self, table: str, folders: Sequence[str], keys: DataFrame | None = None
+    ) -> DataFrame:
+        schema, key = self._layouts[table].schema, list(self._layouts[table].key)
+
+        def scan(kind: str, fields: str) -> DataFrame:
+            paths = (f"{self._path}/{name}/{table}" for name in folders if name.startswith(kind))
+            rows = self._spark.read.schema(fields).parquet(*paths)
+            return rows if keys is None else rows.join(keys, key, "left_semi").select(*rows.columns)
+
+        snapshot = scan(_SNAPSHOT, schema)
+        if not any(name.startswith(_CHANGES) for name in folders):
             return snapshot
-        change_schema = f"{self._schema}, _live BOOLEAN, _version INT"
-        changes = self._spark.read.schema(change_schema).parquet(*change_sets)
-        values = [name for name in self._columns if name not in self._key]
+        changes = scan(_CHANGES, f"{schema}, _live BOOLEAN, _version INT")
+        values = [name for name in snapshot.columns if name not in key]
         changed = (
-            changes.groupBy(*self._key)
+            changes.groupBy(*key)
             .agg(F.max(F.struct("_version", "_live", *values)).alias("newest"))
-            .select(*self._key, "newest.*")
+            .select(*key, "newest.*")
             .where("_live")
         )
-        if snapshots:
-            untouched = snapshot.join(changes, self._key, "left_anti")
+        if folders[0].startswith(_SNAPSHOT):
+            untouched = snapshot.join(changes, key, "left_anti")
             changed = changed.unionByName(untouched, allowMissingColumns=True)
-        return changed.select(*self._columns)
+        return changed.select(*snapshot.columns)
+
+    def _new_folder(self, kind: str) -> files.OwnedFolder:
+        self._written.append(files.OwnedFolder(self._spark, self._path, kind))
+        return self._written[-1]
 
-    def _write(self, rows: DataFrame, kind: str) -> files.OwnedFolder:
-        folder = files.OwnedFolder(self._spark, self._path, kind)
-        self._written.append(folder)
-        rows.write.mode("append").parquet(folder.path)
+    def _write_snapshot(self, tables: Tables) -> files.OwnedFolder:
+        folder = self._new_folder(_SNAPSHOT)
+        for name, columns in self._columns.items():
+            tables[name].select(*columns).write.parquet(f"{folder.path}/{name}")
         return folder
 
     def _commits(self) -> list[_Commit]:
@@ -126,6 +188,29 @@ class StoredTable:
             self._written.remove(superseded)
 
 
+class StoredTable:
+    """A ``Store`` of a single table."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        self.store = Store(spark, path, {"rows": Layout(schema, key)})
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether the batch of this name is in the table."""
+        return self.store.has_batch(batch)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those with the given ``keys``; none if nothing was written yet."""
+        return self.store.read("rows", keys)
+
+    def replace(self, rows: DataFrame, batch: str) -> None:
+        """Make ``rows`` the whole table, unless ``batch`` is in it already."""
+        self.store.replace({"rows": rows}, batch)
+
+    def upsert(self, rows: DataFrame, batch: str, deletes: DataFrame | None = None) -> None:
+        """Insert or update ``rows`` and drop the keys in ``deletes``, unless ``batch`` is in."""
+        self.store.upsert({"rows": rows}, batch, None if deletes is None else {"rows": deletes})
+
+
 def _live_folders(commits: Sequence[_Commit]) -> list[str]:
     """The newest snapshot and the change sets that follow it, oldest first."""
     folders = [commit.folder for commit in commits]

@@ -1,15 +1,13 @@
 """Fixtures: one Spark session, the sample sites, and switches for the large-data code paths."""
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
-from pathlib import Path
 
 import pytest
 
 from linklex.session import build_session, temporary_settings
 from tests import awkward_site
-from tests.support import large_data_paths
+from tests.support import large_data_paths, sample_folder
 
 # The inputs are tiny, so the JVM's quick compiler pays off and its thorough one does not.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -37,12 +35,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_site():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_site():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

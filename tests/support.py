@@ -1,8 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+import os
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 from unittest import mock
 
 import duckdb
@@ -35,6 +38,12 @@ DUMP = ["1: 2 3 3 10", "2: 3 9", "3: 2", "4: 2 3", "5: 5", "6: 1"]
 LEAGUE = ["1", "2", "4", "4", "99"]
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def lines(spark, values):
     return spark.createDataFrame([(value,) for value in values], "line STRING")
 
@@ -81,12 +90,31 @@ def large_data_paths(spark):
     }
     with (
         mock.patch.multiple(skew, SMALL_TABLE_BYTES=0, HOT_KEY_ROWS=2, PROBE_FRACTION=1.0),
-        mock.patch.multiple(iteration, RETIRING_PAGES=0, RETIRING_SHARE=0.3),
+        mock.patch.multiple(iteration, FRONTIER_SHARE=0.1),
         temporary_settings(spark, settings),
     ):
         yield
 
 
+@contextmanager
+def shuffle_meter(spark):
+    """Count the ``rows`` that a block's tasks read from shuffles, and the ``most_in_a_task``."""
+    context, group, reading = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield reading
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store, counts = context.statusTracker(), context._jsc.sc().statusStore(), [0]
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
+        counts += [m.get().shuffleReadMetrics().recordsRead() for m in metrics if m.isDefined()]
+    reading.rows, reading.most_in_a_task = sum(counts), max(counts)
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

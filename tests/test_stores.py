@@ -5,11 +5,22 @@ from collections import Counter
 import pytest
 
 from linklex.jobs.stores import CountedLinkStore, LinkStore, WordCountStore
+from linklex.plans.catalog import QUERIES
 from linklex.plans.edits import LINK_DUMP_UPSERT_SQL
 from linklex.sources import stored_table
-from linklex.sources.site import Site
+from linklex.sources.site import SCHEMAS, Site
 from linklex.sources.stored_table import StoredTable
-from tests.support import Stopped, assert_matches_sql, rows, sql_rows, stop_before_commit
+from tests.awkward_site import at, edit
+from tests.support import (
+    Stopped,
+    adjacency,
+    assert_matches_sql,
+    bag,
+    rows,
+    shuffle_meter,
+    sql_rows,
+    stop_before_commit,
+)
 
 SCHEMA = "word STRING, cnt BIGINT"
 
@@ -54,7 +65,7 @@ def test_change_sets_are_folded_and_only_own_folders_removed(
         table.upsert(counts(latest=number), str(number), deletes=counts(gone=0))
     assert dict(rows(table.read())) == {"kept": 0, "latest": 6}
     assert open_table().has_batch("0") and open_table().has_batch("6")
-    assert inherited.exists()
+    assert inherited.exists() and table.store.dead_folders() == [str(inherited)]
     assert len(list(tmp_path.glob("*-*"))) <= 4
 
 
@@ -78,13 +89,51 @@ def test_batches_of_edits_may_come_in_any_order_and_again(spark, odd_site, tmp_p
     assert sorted(row.edit_id for row in rejected.collect()) == [14, 15, 16, 17, 18]
 
 
-def test_counts_stay_right_after_a_stop_between_the_two_tables(spark, odd_site, tmp_path):
+def test_counts_stay_right_after_a_stop(spark, odd_site, tmp_path):
     site, store = Site(spark, odd_site), CountedLinkStore(spark, str(tmp_path))
     store.load(site.adjacency())
-    with stop_before_commit(table="links"), pytest.raises(Stopped):
+    with stop_before_commit(), pytest.raises(Stopped):
         store.apply(site.edits(), "feed")
     store.apply(site.edits(), "feed")
     assert rows(store.apply(site.edits(), "feed under another name")) == []
     expected = Counter(dst for _, dst, _ in sql_rows(odd_site, LINK_DUMP_UPSERT_SQL))
     assert dict(rows(store.counts().where("cnt <> 0"))) == expected
     assert_matches_sql(store.links().toArrow(), odd_site, LINK_DUMP_UPSERT_SQL)
+
+
+def test_another_batch_may_come_between_a_stop_and_the_retry(spark, tmp_path):
+    store = CountedLinkStore(spark, str(tmp_path))
+    store.load(adjacency(spark, ["1: 3"]))
+    first, second = (
+        spark.createDataFrame([edit(n, 1, 2, "add", at(hours=n))], SCHEMAS["link_edits"])
+        for n in (1, 2)
+    )
+    with stop_before_commit(), pytest.raises(Stopped):
+        store.apply(first, "first")
+    assert rows(store.apply(second, "second")) == [(2, 0, 1, "first_linked")]
+    assert rows(store.apply(first, "first")) == []
+    assert dict(rows(store.counts())) == {2: 1, 3: 1}
+
+
+@pytest.mark.parametrize("name", ["link_count_refresh", "word_counts_merge"])
+def test_a_repeated_run_returns_the_rows_of_the_first(spark, odd_site, tmp_path, name):
+    first, again = (bag(QUERIES[name](spark, odd_site, str(tmp_path))) for _ in range(2))
+    assert first == again and len({row[-1] for row in first}) > 1
+
+
+def test_a_small_batch_shuffles_no_store_that_is_too_large_to_broadcast(
+    spark, tmp_path, counts, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    links = CountedLinkStore(spark, str(tmp_path / "links"))
+    words = WordCountStore(spark, str(tmp_path / "words"))
+    links.load(spark.range(50_000).selectExpr("id AS src", "array(id + 1) AS dsts"))
+    words.load(spark.range(50_000).selectExpr("string(id) AS word", "id AS cnt"))
+    with shuffle_meter(spark) as shuffled:
+        for number in (1, 2):
+            feed = spark.createDataFrame(
+                [edit(number, number, 9, "add", at())], SCHEMAS["link_edits"]
+            )
+            assert rows(links.apply(feed, str(number))) == [(9, number, number + 1, "up")]
+            assert words.merge(counts(**{"7": 1}), str(number)).first()["cnt"] == 7 + number
+    assert shuffled.rows < 100
