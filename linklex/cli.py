@@ -18,7 +18,7 @@ from linklex.plans.catalog import QUERIES
 from linklex.scratch import scratch_scope
 from linklex.session import build_session
 from linklex.sources.leagues import league_scan
-from linklex.sources.sinks import MAX_LINES_PER_FILE, require_free, write_table
+from linklex.sources.sinks import require_free, write_table
 from linklex.streaming import edits as edit_streams
 from linklex.streaming import links as link_streams
 from linklex.streaming import words as word_streams
@@ -75,11 +75,7 @@ _OPTIONS = {
         "default": "fail",
         "help": "what a malformed dump line does to the job",
     },
-    "max_lines": {
-        "type": int,
-        "default": MAX_LINES_PER_FILE,
-        "help": "a longer ranking is written as several ordered files",
-    },
+    "parts": {"type": int, "default": 1, "help": "write the ranking as so many ordered files"},
 }
 
 
@@ -91,9 +87,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments = vars(build_parser().parse_args(argv))
     except SystemExit as usage:
         return 1 if usage.code else 0
-    command = arguments.pop("command")
+    command, settings = arguments.pop("command"), dict(arguments.pop("conf"))
     try:
-        spark = build_session()
+        spark = build_session(settings=settings)
         with scratch_scope(spark):
             command(spark, **arguments)
     except Exception:
@@ -111,6 +107,15 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(subject).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(command=run)
+        command.add_argument(
+            "--conf",
+            "-D",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="a Spark setting; may be given several times",
+        )
         for option in options:
             command.add_argument(_flag(option), **_OPTIONS[option])
         return command
@@ -140,6 +145,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _flag(name: str) -> str:
     return "-n" if name == "n" else f"--{name.replace('_', '-')}"
 
@@ -164,7 +174,9 @@ def _run_stream(
     if "league" in options:
         options["league"] = league_scan(spark, options["league"])
     stream = file_stream(spark, source, job_class.input_schema, file_format, files_per_batch)
-    job_class(spark, folder, **options).run(stream, interval)
+    job = job_class(spark, folder, **options)
+    stores.log_dead_folders(job.dead_folders())
+    job.run(stream, interval)
 
 
 def _run_query(spark: SparkSession, name: str, site_dir: str, output: str) -> None:

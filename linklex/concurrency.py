@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -20,3 +21,18 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
         futures = [pool.submit(copy_context().run, action) for action in as_caller]
     return [future.result() for future in futures]
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """Run ``action`` at the first call only. Every caller gets its result, or its failure."""
+    is_unclaimed, outcome = threading.Lock(), Future()
+
+    def shared() -> Result:
+        if is_unclaimed.acquire(blocking=False):
+            try:
+                outcome.set_result(action())
+            except BaseException as failure:
+                outcome.set_exception(failure)
+        return outcome.result()
+
+    return shared

@@ -34,6 +34,20 @@ def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
     return absolute.getParent().toString().rstrip("/"), absolute.getName()
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files, and not the folders, that a path or glob names."""
+    system, location = _resolve(spark, pattern)
+    return [
+        found.getPath().toString() for found in system.globStatus(location) or [] if found.isFile()
+    ]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, which may go from one file system to another."""
+    ends = (*_resolve(spark, source), *_resolve(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one is there already."""
     system, location = _resolve(spark, path)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from linklex.operators.ranking import DEFAULT_TOP_N, top_n
 from linklex.operators.saved_runs import add_up_counts
 from linklex.sources.counts import KeyKind, counts_scan
-from linklex.sources.sinks import counts_sink, require_free
+from linklex.sources.sinks import require_free, top_list_sink
 from linklex.sources.text import Paths
 
 
@@ -22,4 +22,4 @@ def top_saved_counts(
     """List the N largest keys of count files in one file, adding up the counts of equal keys."""
     require_free(spark, output)
     totals = add_up_counts(counts_scan(spark, source, key_kind), key_kind)
-    counts_sink(top_n(totals, key_kind, n), output, key_kind, order=["pos"], file_count=1)
+    top_list_sink(top_n(totals, key_kind, n), output, key_kind)

@@ -6,19 +6,13 @@ anything, if its output folder exists; only ``league_rank`` replaces it.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linklex.operators import leagues, links
 from linklex.operators.ranking import DEFAULT_TOP_N
 from linklex.sources.leagues import league_scan
-from linklex.sources.link_dump import OnError, adjacency_scan, adjacency_scan_named
-from linklex.sources.sinks import (
-    MAX_LINES_PER_FILE,
-    counts_sink,
-    keys_sink,
-    ranking_sink,
-    require_free,
-)
+from linklex.sources.link_dump import OnError, adjacency_scan, adjacency_scan_named, read_to_the_end
+from linklex.sources.sinks import counts_sink, keys_sink, ranking_sink, require_free, top_list_sink
 from linklex.sources.text import Paths
 
 
@@ -54,8 +48,10 @@ def top_popular_links(
 ) -> None:
     """List the N pages with the most inbound links in one file, most linked last."""
     require_free(spark, output)
-    top = links.top_popular_links(adjacency_scan(spark, source, on_error), n)
-    counts_sink(top, output, "page", order=["pos"], file_count=1)
+    adjacency = adjacency_scan(spark, source, on_error)
+    if n == 0 and on_error == "fail":
+        read_to_the_end(adjacency)
+    top_list_sink(links.top_popular_links(adjacency, n), output, "page")
 
 
 def league_rank_named(
@@ -65,13 +61,13 @@ def league_rank_named(
     *,
     league: Paths,
     on_error: OnError = "fail",
-    max_lines: int = MAX_LINES_PER_FILE,
+    parts: int = 1,
 ) -> None:
     """Rank named pages by their links from a league that lists one name per line."""
     require_free(spark, output)
     adjacency = adjacency_scan_named(spark, source, on_error)
-    ranking = leagues.league_rank(adjacency, league_scan(spark, league, "lines"))
-    ranking_sink(ranking, output, max_lines=max_lines)
+    ranking = _checked_ranking(adjacency, league_scan(spark, league, "lines"), on_error)
+    ranking_sink(ranking, output, parts=parts)
 
 
 def league_rank(
@@ -81,9 +77,17 @@ def league_rank(
     *,
     league: Paths,
     on_error: OnError = "fail",
-    max_lines: int = MAX_LINES_PER_FILE,
+    parts: int = 1,
 ) -> None:
     """Rank pages by their links from a league of integer ids, replacing any earlier output."""
     adjacency = adjacency_scan(spark, source, on_error)
-    ranking = leagues.league_rank(adjacency, league_scan(spark, league, "tokens"))
-    ranking_sink(ranking, output, replace=True, max_lines=max_lines)
+    ranking = _checked_ranking(adjacency, league_scan(spark, league, "tokens"), on_error)
+    ranking_sink(ranking, output, replace=True, parts=parts)
+
+
+def _checked_ranking(adjacency: DataFrame, league: DataFrame, on_error: OnError) -> DataFrame:
+    ranking = leagues.league_rank(adjacency, league)
+    # Spark does not read the dump for a league without members.
+    if on_error == "fail" and ranking.isEmpty():
+        read_to_the_end(adjacency)
+    return ranking

@@ -10,12 +10,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklex.concurrency import side_by_side
+from linklex.concurrency import once, side_by_side
 from linklex.functions.integers import parse_integer
-from linklex.jobs import links, words
-from linklex.operators.ranking import DEFAULT_TOP_N, require_top_size
-from linklex.sources.link_dump import OnError
-from linklex.sources.sinks import is_complete, set_aside
+from linklex.jobs import words
+from linklex.jobs.links import league_rank, league_rank_named
+from linklex.jobs.words import statistics_sink
+from linklex.operators.links import link_count, unlinked_pages
+from linklex.operators.ranking import DEFAULT_TOP_N, require_top_size, top_n
+from linklex.operators.word_counts import title_count, top_statistics
+from linklex.scratch import materialize
+from linklex.sources.link_dump import OnError, adjacency_scan
+from linklex.sources.sinks import counts_sink, is_complete, keys_sink, set_aside, top_list_sink
 from linklex.sources.text import Paths, text_scan
 
 log = logging.getLogger(__name__)
@@ -61,20 +66,33 @@ def run_all_jobs(
 def _bind_jobs(
     spark: SparkSession, export: SiteExport, n: int, on_error: OnError
 ) -> dict[str, Callable[[str], None]]:
-    """Each job by name, with everything but its output folder filled in."""
-    rules = {"stopwords": export.stopwords, "delimiters": export.delimiters}
-    mode = {"on_error": on_error}
-    calls = [
-        (words.title_count, export.titles, rules),
-        (words.top_titles, export.titles, {**rules, "n": n}),
-        (words.top_title_statistics, export.titles, {**rules, "n": n}),
-        (words.top_words, export.prose, {"n": n}),
-        (links.orphan_pages, export.links, mode),
-        (links.top_popular_links, export.links, {**mode, "n": n}),
-        (links.league_rank_named, export.named_links, {**mode, "league": export.named_league}),
-        (links.league_rank, export.links, {**mode, "league": export.league}),
-    ]
-    return {job.__name__: partial(job, spark, source, **options) for job, source, options in calls}
+    """Each job by name, with everything but its output folder filled in.
+
+    Five of the outputs derive from two count tables, each made only once and only if it is needed.
+    """
+
+    @once
+    def title_counts() -> DataFrame:
+        rules = words.read_title_rules(spark, export.stopwords, export.delimiters)
+        return materialize(title_count(text_scan(spark, export.titles), rules))
+
+    @once
+    def link_counts() -> DataFrame:
+        return materialize(link_count(adjacency_scan(spark, export.links, on_error)))
+
+    def ranking(job: Callable[..., None], dump: Paths, league: Paths) -> Callable[[str], None]:
+        return partial(job, spark, dump, league=league, on_error=on_error)
+
+    return {
+        "title_count": lambda to: counts_sink(title_counts(), to, "word"),
+        "top_titles": lambda to: top_list_sink(top_n(title_counts(), "word", n), to, "word"),
+        "top_title_statistics": lambda to: statistics_sink(top_statistics(title_counts(), n), to),
+        "top_words": partial(words.top_words, spark, export.prose, n=n),
+        "orphan_pages": lambda to: keys_sink(unlinked_pages(link_counts()), to, "page"),
+        "top_popular_links": lambda to: top_list_sink(top_n(link_counts(), "page", n), to, "page"),
+        "league_rank_named": ranking(league_rank_named, export.named_links, export.named_league),
+        "league_rank": ranking(league_rank, export.links, export.league),
+    }
 
 
 def _finish(spark: SparkSession, job: Callable[[str], None], folder: str) -> None:

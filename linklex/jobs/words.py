@@ -5,13 +5,13 @@ A job fails before it reads anything if its output folder exists.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklex.operators import word_counts
 from linklex.operators.ranking import DEFAULT_TOP_N
 from linklex.operators.tokens import TitleRules
-from linklex.sources.sinks import counts_sink, require_free
+from linklex.sources.sinks import counts_sink, require_free, top_list_sink
 from linklex.sources.text import Paths, delimiter_scan, stopword_scan, text_scan
 
 
@@ -42,7 +42,7 @@ def top_titles(
     require_free(spark, output)
     rules = read_title_rules(spark, stopwords, delimiters)
     top = word_counts.top_titles(text_scan(spark, source), rules, n)
-    counts_sink(top, output, "word", order=["pos"], file_count=1)
+    top_list_sink(top, output, "word")
 
 
 def top_title_statistics(
@@ -57,7 +57,11 @@ def top_title_statistics(
     """Summarize the counts of the N most frequent title words as Mean, Sum, Min, Max and Var."""
     require_free(spark, output)
     rules = read_title_rules(spark, stopwords, delimiters)
-    statistics = word_counts.top_title_statistics(text_scan(spark, source), rules, n)
+    statistics_sink(word_counts.top_title_statistics(text_scan(spark, source), rules, n), output)
+
+
+def statistics_sink(statistics: DataFrame, output: str) -> None:
+    """Write ``stat, value`` rows as one file, in the order of the report."""
     report_order = F.array_position(F.lit(list(word_counts.STATISTIC_COLUMNS)), F.col("stat"))
     counts_sink(statistics, output, "stat", "value", order=[report_order], file_count=1)
 
@@ -66,7 +70,7 @@ def top_words(spark: SparkSession, source: Paths, output: str, *, n: int = DEFAU
     """List the N most frequent case-sensitive words of free text, most frequent last."""
     require_free(spark, output)
     top = word_counts.top_words(text_scan(spark, source), n)
-    counts_sink(top, output, "word", order=["pos"], file_count=1)
+    top_list_sink(top, output, "word")
 
 
 def word_count(spark: SparkSession, source: Paths, output: str) -> None:

@@ -44,9 +44,14 @@ def linked_pages(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("cnt") != 0)
 
 
+def unlinked_pages(counts: DataFrame) -> DataFrame:
+    """Each ``page`` whose count is 0."""
+    return counts.where(F.col("cnt") == 0).select("page")
+
+
 def orphan_pages(adjacency: DataFrame) -> DataFrame:
     """The pages that nothing links to. A page that links to itself is no orphan."""
-    return link_count(adjacency).where(F.col("cnt") == 0).select("page")
+    return unlinked_pages(link_count(adjacency))
 
 
 def top_popular_links(adjacency: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:

@@ -72,7 +72,12 @@ def top_title_statistics(
 
     There are no rows if there is no word or ``n`` is 0.
     """
-    summary = summarize_counts(largest(title_count(titles, rules, column), "word", n))
+    return top_statistics(title_count(titles, rules, column), n)
+
+
+def top_statistics(counts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The five rows of ``stat, value`` for the top ``n`` of a ``word, cnt`` table."""
+    summary = summarize_counts(largest(counts, "word", n))
     labelled = [F.col(figure).alias(label) for label, figure in STATISTIC_COLUMNS.items()]
     return summary.unpivot([], labelled, "stat", "value")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linklex import files
 from linklex.functions.integers import parse_integer
-from linklex.sources.sinks import write_lines
+from linklex.sources.sinks import BYTE_ORDER_MARK, write_lines_by_folder
 from linklex.sources.text import Paths, text_scan
 
 KeyKind = Literal["word", "page"]
@@ -25,7 +25,9 @@ def counts_scan(spark: SparkSession, paths: Paths, key_kind: KeyKind) -> DataFra
 def top_counts_scan(spark: SparkSession, path: str, key_kind: KeyKind) -> DataFrame:
     """Load the single, short file of a top-N report, with each row's line number in ``pos``."""
     report = spark.read.text(path, wholetext=True)
-    lines = report.select(F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+    # Unlike the reader of lines, that of whole files leaves a byte order mark in place.
+    content = F.regexp_replace("value", f"^{BYTE_ORDER_MARK}", "")
+    lines = report.select(F.posexplode(F.split(content, "\n")).alias("pos", "line"))
     return _typed_counts(lines, key_kind).select(key_kind, "cnt", F.col("pos").cast("bigint"))
 
 
@@ -54,9 +56,7 @@ def archive_sink(lines: DataFrame, path: str, order: str | None = None) -> None:
     With ``order``, each run becomes one file sorted by that column; use it for short runs only.
     """
     encoded = lines.withColumns({name: F.url_encode(name) for name in RUN_COLUMNS})
-    if order is not None:
-        encoded = encoded.repartition(*RUN_COLUMNS).sortWithinPartitions(*RUN_COLUMNS, order)
-    write_lines(encoded.select(*RUN_COLUMNS, "line"), path, folders=RUN_COLUMNS)
+    write_lines_by_folder(encoded, path, RUN_COLUMNS, order)
 
 
 def archive_scan(spark: SparkSession, path: str) -> DataFrame:

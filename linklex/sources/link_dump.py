@@ -56,6 +56,11 @@ def parse_named_adjacency(lines: DataFrame, on_error: OnError = "fail") -> DataF
     return _keep_well_formed(parsed, F.col("dsts").isNotNull(), on_error)
 
 
+def read_to_the_end(adjacency: DataFrame) -> None:
+    """Parse every line, so that a malformed one fails even a job whose result needs none."""
+    adjacency.write.format("noop").mode("overwrite").save()
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add to each line of an integer dump its ``status`` and the number of ``links`` it gives.
 

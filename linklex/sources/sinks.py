@@ -10,18 +10,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linklex import files
+from linklex.sizing import task_count
 from linklex.sources.link_dump import format_adjacency
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# One file is written by one task. A ranking longer than this goes on in further ordered files.
-MAX_LINES_PER_FILE = 50_000_000
+# A folder bears this marker from when it is staged until the marker is renamed to the one above.
+_PUBLISHING_MARKER = "_PUBLISHING"
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def count_line(key: str, value: str) -> Column:
@@ -48,14 +49,19 @@ def counts_sink(
     write_lines(ordered.select(count_line(key, value)), path, replace=replace)
 
 
-def ranking_sink(
-    ranking: DataFrame, path: str, *, replace: bool = False, max_lines: int = MAX_LINES_PER_FILE
-) -> None:
-    """Write ``page<TAB>rank`` lines in rank order, as one file up to ``max_lines`` lines."""
-    file_count = max(1, -(-ranking.count() // max_lines))
-    counts_sink(
-        ranking, path, "page", "rank", order=["rank"], file_count=file_count, replace=replace
-    )
+def top_list_sink(top: DataFrame, path: str, key: str) -> None:
+    """Write the rows of a top list as one file, in the order of their ``pos``."""
+    counts_sink(top, path, key, order=["pos"], file_count=1)
+
+
+def ranking_sink(ranking: DataFrame, path: str, *, replace: bool = False, parts: int = 1) -> None:
+    """Write ``page<TAB>rank`` lines in rank order, as one file or as up to ``parts`` ordered files.
+
+    Each file is written by one task, so ask for parts where a ranking is very long.
+    """
+    if parts < 1:
+        raise ValueError(f"a ranking needs at least one part, got {parts}")
+    counts_sink(ranking, path, "page", "rank", order=["rank"], file_count=parts, replace=replace)
 
 
 def keys_sink(keys: DataFrame, path: str, key: str, *, replace: bool = False) -> None:
@@ -68,13 +74,32 @@ def dump_sink(adjacency: DataFrame, path: str) -> None:
     write_lines(format_adjacency(adjacency), path)
 
 
-def write_lines(
-    lines: DataFrame, path: str, *, folders: Sequence[str] = (), replace: bool = False
+def write_lines(lines: DataFrame, path: str, *, replace: bool = False) -> None:
+    """Write a single string column as text files."""
+    # The low 33 bits of the id count the rows of a partition, and each partition is one file.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    protected = lines.toDF("line").select(_protected_line(opens_file))
+    _publish(lines.sparkSession, protected.write.format("text"), path, replace)
+
+
+def write_lines_by_folder(
+    lines: DataFrame, path: str, folders: Sequence[str], order: str | None = None
 ) -> None:
-    """Write the one string column that is not among ``folders`` as text files."""
-    if not folders:
-        lines = _protect_leading_mark(lines)
-    _publish(lines.sparkSession, lines.write.format("text").partitionBy(*folders), path, replace)
+    """Write the column ``line`` as text files, in a folder for each value of ``folders``.
+
+    With ``order``, a folder gets one file, sorted by that column.
+    """
+    tasks = task_count(lines)
+    task = F.pmod(F.hash(*folders) if order else F.spark_partition_id(), F.lit(tasks))
+    in_file = Window.partitionBy("_task", *folders).orderBy(order or "line")
+    protected = (
+        lines.withColumn("_task", task)
+        .repartitionById(tasks, "_task")
+        .withColumn("_place", F.row_number().over(in_file))
+        .sortWithinPartitions(*folders, "_place")
+        .select(*folders, _protected_line(F.col("_place") == 1))
+    )
+    _publish(lines.sparkSession, protected.write.format("text").partitionBy(*folders), path, False)
 
 
 def write_table(
@@ -92,8 +117,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def require_free(spark: SparkSession, path: str, replace: bool = False) -> None:
-    """Refuse an output path that is taken, unless it is to be replaced."""
-    if not replace and files.exists(spark, path):
+    """Refuse an output path that is taken, unless it is to be replaced or was left by a stop."""
+    if not replace and files.exists(spark, path) and not _is_half_published(spark, path):
         raise FileExistsError(f"output folder {path} already exists")
 
 
@@ -104,14 +129,15 @@ def set_aside(spark: SparkSession, path: str) -> None:
         files.rename(spark, path, f"{parent}/.{name}.replaced-{uuid.uuid4().hex}")
 
 
-def _protect_leading_mark(lines: DataFrame) -> DataFrame:
+def _is_half_published(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/{_PUBLISHING_MARKER}")
+
+
+def _protected_line(opens_file: Column) -> Column:
     """Readers drop a byte order mark at the start of a file, so one that is data is doubled."""
     line = F.col("line")
-    # The low 33 bits of the id count the rows of a partition, and each partition is one file.
-    opens_file = F.monotonically_increasing_id() % 2**33 == 0
-    at_risk = opens_file & line.startswith(_BYTE_ORDER_MARK)
-    protected = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-    return lines.toDF("line").select(protected.alias("line"))
+    at_risk = opens_file & line.startswith(BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line")
 
 
 def _in_order(rows: DataFrame, order: Sequence[str | Column], file_count: int | None) -> DataFrame:
@@ -127,11 +153,13 @@ def _publish(spark: SparkSession, writer: DataFrameWriter, path: str, replace: b
     try:
         unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         unmarked.mode("append").save(staging.path)
-        if replace:
+        files.create_marker(spark, f"{staging.path}/{_PUBLISHING_MARKER}")
+        if replace or _is_half_published(spark, path):
             set_aside(spark, path)
         files.rename(spark, staging.path, path)
     except Exception:
         staging.discard()
         raise
-    if not is_complete(spark, path):
-        files.create_marker(spark, f"{path}/{SUCCESS_MARKER}")
+    # Some committers write a success marker of their own, whatever they are told.
+    final_name = "_PUBLISHED" if is_complete(spark, path) else SUCCESS_MARKER
+    files.rename(spark, f"{path}/{_PUBLISHING_MARKER}", f"{path}/{final_name}")

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklex import files
+from linklex.scratch import scratch_folder
+
 Paths = str | Sequence[str]
 
+# Spark passes over a file with such a name, even if it is asked for that very file.
+_HIDDEN_NAME = re.compile(r"[._].*|.*\._COPYING_")
+_UNHIDDEN = "unhidden~"
+
 
 def as_list(paths: Paths) -> list[str]:
     """One path or several, as a list."""
@@ -16,14 +24,18 @@ def as_list(paths: Paths) -> list[str]:
 
 
 def text_scan(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read files, folders or globs as one row per line, in the column ``line``."""
-    return spark.read.text(as_list(paths)).toDF("line")
+    """Read files, folders or globs as one row per line, in the column ``line``.
+
+    A folder is read with all its subfolders. Names in it that start with ``_`` or ``.`` are markers
+    or work in progress and are left out, but a file that is asked for is read whatever its name.
+    """
+    return _read_lines(spark, paths).select(F.col("value").alias("line"))
 
 
 def text_scan_by_file(spark: SparkSession, paths: Paths) -> DataFrame:
     """As ``text_scan``, with the ``file_name`` that each line comes from."""
-    lines = spark.read.text(as_list(paths))
-    return lines.select("_metadata.file_name", F.col("value").alias("line"))
+    file_name = F.regexp_replace("_metadata.file_name", f"^{_UNHIDDEN}", "").alias("file_name")
+    return _read_lines(spark, paths).select(file_name, F.col("value").alias("line"))
 
 
 def stopword_scan(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -40,3 +52,20 @@ def delimiter_set(lines: DataFrame) -> str:
     """The distinct characters of ``lines``. Unicode bounds their number, whatever the input."""
     characters = lines.select(F.explode(F.regexp_extract_all("line", F.lit("(?s)."), 0)))
     return "".join(sorted(char for (char,) in characters.distinct().collect()))
+
+
+def _read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    copies = [copy for path in as_list(paths) for copy in _visible_copies(spark, path)]
+    return spark.read.text(as_list(paths) + copies, recursiveFileLookup=True)
+
+
+def _visible_copies(spark: SparkSession, path: str) -> list[str]:
+    """Scratch copies of the hidden files that ``path`` asks for by name."""
+    copies = []
+    if _HIDDEN_NAME.fullmatch(path.rpartition("/")[2]):
+        for hidden in files.matching_files(spark, path):
+            name = hidden.rpartition("/")[2].removesuffix("._COPYING_")
+            folder = scratch_folder(spark, "input").path
+            files.copy_file(spark, hidden, f"{folder}/{_UNHIDDEN}{name}")
+            copies.append(folder)
+    return copies

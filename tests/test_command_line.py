@@ -3,11 +3,13 @@
 import subprocess
 import sys
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 import linklex
 from linklex.cli import main
+from linklex.jobs import suite
 from linklex.jobs.stores import CountedLinkStore, WordCountStore
 from tests import support
 from tests.support import output_lines, part_files, text_file
@@ -54,6 +56,7 @@ def arguments(tmp_path, out):
         "prose": support.PROSE,
         "links": support.DUMP,
         "league": support.LEAGUE,
+        "nothing": [],
         "spoilt_links": [*support.DUMP, "77: x"],
     }
     paths = {name: text_file(tmp_path / f"{name}.txt", text) for name, text in contents.items()}
@@ -97,6 +100,56 @@ def test_any_failure_gives_status_one(arguments, out, command):
     assert not out.exists()
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "top_popular_links {spoilt_links} {out} -n 0",
+        "league_rank {spoilt_links} {out} --league {nothing}",
+        "league_rank_named {titles} {out} --league {nothing}",
+    ],
+)
+def test_a_broken_dump_fails_even_a_job_whose_result_is_empty(arguments, out, command):
+    assert main(arguments(command)) == 1
+    assert not out.exists()
+    assert main(arguments(f"{command} --on-error drop")) == 0
+    assert output_lines(out) == []
+
+
+@pytest.mark.parametrize("folders", [(".", "sub/deeper"), ("day=1", "day=2")])
+def test_subfolders_are_read_but_not_work_in_progress(tmp_path, out, folders):
+    for folder in (*folders, "_temporary"):
+        (tmp_path / "in" / folder).mkdir(parents=True, exist_ok=True)
+        text_file(tmp_path / "in" / folder / "text", ["cat"])
+    assert main(["word_count", str(tmp_path / "in"), str(out)]) == 0
+    assert output_lines(out) == ["cat\t2"]
+
+
+@pytest.mark.parametrize(("job", "prefix"), [("title_count", "_"), ("league_rank", ".")])
+def test_a_file_that_is_asked_for_is_read_whatever_its_name(arguments, out, job, prefix):
+    def hidden(path):
+        return str(path.rename(path.with_name(prefix + path.name)))
+
+    command = arguments(f"{job} {JOBS[job][0]}")
+    assert main([hidden(Path(word)) if word.endswith(".txt") else word for word in command]) == 0
+    assert output_lines(out) == JOBS[job][1]
+
+
+def test_settings_and_parts_are_passed_on(spark, arguments, out):
+    options = " --parts 2 --conf linklex.first=a=b -D linklex.second=c"
+    assert main(arguments("league_rank {links} {out} --league {league}" + options)) == 0
+    assert len(part_files(out)) == 2 and output_lines(out) == JOBS["league_rank"][1]
+    assert [spark.conf.get(f"linklex.{name}") for name in ("first", "second")] == ["a=b", "c"]
+
+
+def test_all_jobs_count_the_titles_and_the_links_once(arguments, monkeypatch):
+    spies = {name: Mock(wraps=getattr(suite, name)) for name in ("title_count", "link_count")}
+    for name, spy in spies.items():
+        monkeypatch.setattr(suite, name, spy)
+    for _ in range(2):
+        assert main(arguments(ALL_JOBS + "{links}")) == 0
+        assert [spy.call_count for spy in spies.values()] == [1, 1]
+
+
 def test_all_jobs_keep_finished_outputs_and_redo_the_rest(arguments, out):
     assert main(arguments(ALL_JOBS + "{spoilt_links}")) == 1
     finished = part_files(out / "title_count")
@@ -149,6 +202,8 @@ def test_count_files_are_merged_once_per_batch_name(spark, arguments, out):
 def test_edits_are_applied_to_a_loaded_dump(spark, arguments, out, odd_site):
     assert main(arguments("load_links {links} {out}")) == 0
     assert main(["apply_edits", f"{odd_site}/link_edits.parquet", str(out), "--batch", "1"]) == 0
+    assert main(arguments("load_links {links} {out}")) == 0
+    assert main(arguments("load_links {nothing} {out}")) == 1
     counts = dict(support.rows(CountedLinkStore(spark, str(out)).counts()))
     assert counts == {1: 1, 2: 2, 3: 3, 5: 0, 6: 1, 9: 2, 10: 1}
 

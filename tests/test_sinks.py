@@ -5,9 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
+from linklex import files
+from linklex.plans import file_jobs, loading
 from linklex.sources import sinks
 from linklex.sources.counts import counts_scan
-from tests.support import adjacency, bag, output_lines, part_files, text_file
+from tests import awkward_site
+from tests.support import Stopped, adjacency, bag, output_lines, part_files, rows, text_file
 
 
 def test_counts_are_written_unquoted_and_read_back_the_same(spark, tmp_path):
@@ -32,12 +35,13 @@ def test_keys_are_in_numeric_order_across_files(spark, tmp_path, as_if_large):
     assert output_lines(path) == [str(number) for number in range(-50, 500)]
 
 
-@pytest.mark.parametrize(("max_lines", "file_count"), [(100, 1), (30, 4)])
-def test_a_ranking_is_one_file_unless_it_is_too_long(spark, tmp_path, max_lines, file_count):
-    ranking = spark.range(100).selectExpr("-id AS page", "id AS rank").repartition(5)
-    sinks.ranking_sink(ranking, str(tmp_path / "out"), max_lines=max_lines)
+@pytest.mark.parametrize("size", [100, 20_000])
+@pytest.mark.parametrize(("options", "file_count"), [({}, 1), ({"parts": 4}, 4)])
+def test_only_an_option_decides_the_files_of_a_ranking(spark, tmp_path, size, options, file_count):
+    ranking = spark.range(size).selectExpr("-id AS page", "id AS rank").repartition(5)
+    sinks.ranking_sink(ranking, str(tmp_path / "out"), **options)
     assert len(part_files(tmp_path / "out")) == file_count
-    assert output_lines(tmp_path / "out") == [f"{-rank}\t{rank}" for rank in range(100)]
+    assert output_lines(tmp_path / "out") == [f"{-rank}\t{rank}" for rank in range(size)]
 
 
 def test_an_existing_folder_is_refused_even_if_empty(spark, tmp_path):
@@ -59,3 +63,42 @@ def test_a_failed_write_leaves_nothing(spark, tmp_path):
         sinks.dump_sink(adjacency(spark, ["1: 2", "broken"]), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
     assert not list(tmp_path.glob("*/_SUCCESS"))
+
+
+def test_a_stop_just_before_the_success_marker_does_not_block_the_rerun(
+    spark, tmp_path, monkeypatch
+):
+    path, rename = str(tmp_path / "out"), files.rename
+
+    def rename_and_stop(*arguments):
+        rename(*arguments)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "rename", rename_and_stop)
+        sinks.keys_sink(spark.range(1), path, "id")
+    assert part_files(path) and not sinks.is_complete(spark, path)
+    sinks.keys_sink(spark.range(2), path, "id")
+    assert output_lines(path) == ["0", "1"] and sinks.is_complete(spark, path)
+
+
+def test_a_word_that_opens_a_file_like_a_byte_order_mark_survives_every_query(spark, tmp_path):
+    word = "\ufeffcat"
+    tables = {
+        "page_titles": [(1, f"x x {word}", None)],
+        "prose_lines": [(1, 1, f"x x {word}")],
+        "delimiter_lines": [(" ",)],
+        "saved_count_lines": [
+            *((run, "word", f"{word}\t3") for run in "ab"),
+            ("a", "word", "cat\t4"),
+        ],
+    }
+    site = awkward_site.write(tmp_path, tables)
+    for query in (file_jobs.top_words, file_jobs.top_titles):
+        assert rows(query(spark, site)) == [(word, 1, 0), ("x", 2, 1)]
+    expected = Counter([("a", word, 3), ("a", "cat", 4), ("b", word, 3)])
+    assert bag(loading.counts_scan(spark, site).select("run_name", "word", "cnt")) == expected
+    top = loading.top_saved_counts(spark, site, f"{site}/work")
+    assert bag(top.select("run_name", "item", "cnt")) == expected
+    written = counts_scan(spark, f"{site}/work/top_counts/run_name=a", "word")
+    assert rows(written) == [(word, 3), ("cat", 4)]
