@@ -18,7 +18,10 @@ from linklex.scratch import materialize
 
 def league_links(links: DataFrame, league: DataFrame) -> DataFrame:
     """The adjacency or link rows whose ``src`` is a member. Targets need not be members."""
-    return links.join(league.select(F.col("page").alias("src")), "src", "left_semi")
+    # Repeats are merged as structs, so that the join gets a shuffle of its own. Adaptive execution
+    # could not split a hot source against a side that is still laid out by the aggregate.
+    members = league.select(F.struct("page").alias("member")).distinct()
+    return links.join(members.select(F.col("member.page").alias("src")), "src", "left_semi")
 
 
 def mark_inside_links(links: DataFrame, league: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ def file_stream(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read the files that arrive in a folder. For ``text``, the schema is ``line STRING``."""
-    reader = spark.readStream.format(file_format).schema(schema)
+    """Read the files that arrive in or below a folder. For ``text``, use ``line STRING``."""
+    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path)
@@ -53,16 +53,24 @@ class StreamJob(ABC):
     result_schema: str
     result_key: Sequence[str]
 
+    # Whether the rows of a batch go into the result as they are, and so are read only once.
+    stores_changes_directly = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.checkpoints = f"{folder}/checkpoints"
+        self._tables: list[StoredTable] = []
         self._result = self._table("result", self.result_schema, self.result_key)
 
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
         return self._result.read()
 
+    def dead_folders(self) -> list[str]:
+        """What earlier runs wrote and no reader needs any more. It is yours to remove."""
+        return [folder for table in self._tables for folder in table.store.dead_folders()]
+
     def start(
         self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
     ) -> list[StreamingQuery]:
@@ -115,11 +123,18 @@ class StreamJob(ABC):
         self._result.upsert(changes, batch)
 
     def _table(self, name: str, schema: str, key: Sequence[str]) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, key))
+        return self._tables[-1]
 
     def _process_batch(self, changes: DataFrame, batch_id: int) -> None:
-        # Spark saves a batch's state only if the batch is computed in full. Writing it down does
-        # that even for a replayed batch, which the tables turn down unread. It also brings the rows
-        # into the job's own session, where adaptive execution is on.
-        with scratch_scope(self.spark):
-            self._store(materialize(changes, self.spark), str(batch_id))
+        # Spark saves a batch's state only if the batch is computed in full. So that is done even
+        # for a replayed batch, which the tables would turn down unread.
+        batch = str(batch_id)
+        if not self.stores_changes_directly:
+            # This also brings the rows into the job's own session, where adaptive execution is on.
+            with scratch_scope(self.spark):
+                self._store(materialize(changes, self.spark), batch)
+        elif self._result.has_batch(batch):
+            changes.write.format("noop").mode("overwrite").save()
+        else:
+            self._store(changes, batch)

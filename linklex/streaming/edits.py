@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,35 +17,51 @@ from linklex.streaming.base import StreamJob
 MAX_LATENESS = DAY
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
+class _FirstDeliveriesStream(StreamJob):
+    """A job that takes in each valid edit once, in the batch in which it first arrives.
 
-    Unlike a streaming ``dropDuplicates``, an aggregation merges copies before the shuffle, so a
-    storm of redeliveries does not fall on one task.
+    The edits of earlier batches are kept in the table ``seen``. Copies are merged before any
+    shuffle, so a storm of redeliveries does not fall on one task.
     """
-    # In a stream, the current time is that of the batch, and stays so if the batch is replayed.
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return stamped.groupBy(*stream.columns).agg(is_new).where("is_new").drop("is_new")
+
+    input_schema = SCHEMAS["link_edits"]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._seen = self._table("seen", "edited_at TIMESTAMP, edit_id BIGINT", edits.EDIT_ORDER)
+
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        return edits.valid_edits(stream)
+
+    def _store(self, changes: DataFrame, batch: str) -> None:
+        delivered = edits.drop_redeliveries(changes)
+        seen = self._seen.read(keys=delivered).where(F.col("edited_at") >= _earliest(changes, 0))
+        fresh = materialize(delivered.join(seen, edits.EDIT_ORDER, "left_anti"))
+        # The result goes first: a batch that is replayed after a stop must not find itself seen.
+        self._take_in(fresh, batch)
+        self._seen.upsert(fresh, batch)
+
+    @abstractmethod
+    def _take_in(self, fresh: DataFrame, batch: str) -> None:
+        """Bring the result up to date with edits that no earlier batch had."""
 
 
-class HourlyLinkEditsStream(StreamJob):
+class HourlyLinkEditsStream(_FirstDeliveriesStream):
     """Count the links that each page gains and loses in every UTC hour.
 
     Invalid edits and those over a day late go to ``rejects``, with the ``reason``. Lateness is
     judged from an edit's own two times, so it does not depend on how batches happen to fall.
     """
 
-    input_schema = SCHEMAS["link_edits"]
     result_schema = "hour_start TIMESTAMP, page BIGINT, adds BIGINT, removes BIGINT"
     result_key = ("hour_start", "page")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(edits.valid_edits(stream.where(~_too_late())))
+        return edits.valid_edits(stream.where(~_too_late()))
 
-    def _store(self, changes: DataFrame, batch: str) -> None:
-        gained = edits.hourly_counts(changes)
-        recent = self.result().where(F.col("hour_start") >= _earliest(changes, HOUR))
+    def _take_in(self, fresh: DataFrame, batch: str) -> None:
+        gained = edits.hourly_counts(fresh)
+        recent = self.result().where(F.col("hour_start") >= _earliest(fresh, HOUR))
         stored = recent.join(gained, list(self.result_key), "left_semi")
         totals = [F.sum("adds").alias("adds"), F.sum("removes").alias("removes")]
         merged = stored.unionByName(gained).groupBy(*self.result_key).agg(*totals)
@@ -63,32 +81,29 @@ class LinkStateStream(StreamJob):
     input_schema = SCHEMAS["link_edits"]
     result_schema = edits.LINK_STATE_SCHEMA
     result_key = ("src", "dst")
+    stores_changes_directly = True
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return edits.link_states(edits.valid_edits(stream))
 
 
-class EditSessionsStream(StreamJob):
+class EditSessionsStream(_FirstDeliveriesStream):
     """Group each page's edits into sessions, parted by pauses of over 30 minutes.
 
     A late edit may stretch a stored session or join two. The sessions that it supersedes are
     deleted in the same commit that stores the new one.
     """
 
-    input_schema = SCHEMAS["link_edits"]
     result_schema = (
         "src BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, adds BIGINT, removes BIGINT"
     )
     result_key = ("src", "started_at")
 
-    def _changes(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(edits.valid_edits(stream))
-
-    def _store(self, changes: DataFrame, batch: str) -> None:
-        touched = changes.select("src").distinct()
-        recent = self.result().where(F.col("ended_at") >= _earliest(changes, edits.SESSION_GAP))
+    def _take_in(self, fresh: DataFrame, batch: str) -> None:
+        touched = fresh.select("src").distinct()
+        recent = self.result().where(F.col("ended_at") >= _earliest(fresh, edits.SESSION_GAP))
         affected = materialize(recent.join(touched, "src", "left_semi"))
-        merged = edits.merge_sessions(affected.unionByName(edits.edit_bursts(changes)))
+        merged = edits.merge_sessions(affected.unionByName(edits.edit_bursts(fresh)))
         self._result.upsert(merged, batch, deletes=affected)
 
 

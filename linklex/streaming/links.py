@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linklex.operators.leagues import league_popularity, rank_by_count
 from linklex.operators.links import link_count
+from linklex.scratch import materialize
 from linklex.sources.link_dump import MALFORMED_STATUSES, classify_lines, parse_adjacency
 from linklex.streaming.base import StreamJob
 
@@ -56,9 +57,12 @@ class LeagueRankStream(StreamJob):
         self._counts = self._table("counts", "page BIGINT, cnt BIGINT", ["page"])
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return league_popularity(parse_adjacency(stream, on_error="drop"), self._league)
+        # The league is joined batch by batch, where adaptive execution can split a hot source.
+        return parse_adjacency(stream, on_error="drop")
 
     def _store(self, changes: DataFrame, batch: str) -> None:
+        gained = materialize(league_popularity(changes, self._league))
+        totals = self._counts.read(keys=gained).unionByName(gained).groupBy("page")
+        self._counts.upsert(totals.agg(F.sum("cnt").alias("cnt")), batch)
         # One changed count can shift every rank, so the ranking is replaced and not patched.
-        self._counts.upsert(changes, batch)
         self._result.replace(rank_by_count(self._counts.read()), batch)

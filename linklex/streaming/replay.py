@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from linklex import files
 from linklex.scratch import scratch_folder
@@ -18,7 +19,8 @@ def backfill(job: StreamJob, table: DataFrame, batches: int = REPLAY_BATCHES) ->
     """Run a new job over all rows of ``table``, and return its result."""
     if files.exists(job.spark, job.checkpoints):
         raise FileExistsError(f"{job.folder} holds a job that has already read other input")
-    return job.run(replay(table, batches), state_partitions=task_count(table))
+    needed = table.select(*StructType.fromDDL(job.input_schema).fieldNames())
+    return job.run(replay(needed, batches), state_partitions=task_count(table))
 
 
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:

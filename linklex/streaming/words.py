@@ -21,6 +21,7 @@ class TitleCountStream(StreamJob):
     input_schema = "line STRING"
     result_schema = "word STRING, cnt BIGINT"
     result_key = ("word",)
+    stores_changes_directly = True
 
     def __init__(self, spark: SparkSession, folder: str, rules: TitleRules):
         super().__init__(spark, folder)
