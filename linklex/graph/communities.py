@@ -1,8 +1,9 @@
 """Communities of pages that link mostly among themselves.
 
-The method is label propagation (Raghavan, Albert and Kumara, 2007): every page starts with a label
+The method starts with label propagation (Raghavan, Albert and Kumara, 2007): every page has a label
 of its own, and keeps taking the label that weighs most among its neighbours. Hubs are damped, since
-their labels would otherwise flood the whole site.
+their labels would otherwise flood the whole site. Then pages, and after them whole communities,
+move to where they raise the modularity most, until that gains nothing (Blondel and others, 2008).
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from linklex.functions.vectors import hashed_uniform
 from linklex.graph.components import name_groups
-from linklex.graph.iteration import Network, is_own, repeat
+from linklex.graph.iteration import Network, is_own, own, repeat
 from linklex.graph.structure import WEIGHT_GRAIN, LinkGraph, with_loops
-from linklex.operators.skew import salted_lookups
+from linklex.operators.skew import salted_join, salted_lookups
 from linklex.scratch import materialize
 
 PROPAGATION_STEPS = 12
@@ -22,26 +23,25 @@ PROPAGATION_STEPS = 12
 # This share of the pages sits out each step. If none did, neighbours would keep swapping labels.
 _RESTING_PERCENT = 20
 
+# A step or level that raises the modularity by less than this is the last.
+_LEAST_GAIN = 0.003
 
-def link_communities(graph: LinkGraph, steps: int = PROPAGATION_STEPS) -> DataFrame:
+
+def link_communities(graph: LinkGraph) -> DataFrame:
     """Every ``page`` with its ``community``, named by its smallest page, and its ``page_count``.
 
     Chance comes from hashes of the ids, so the result is the same on every run and cluster.
     """
-    resting = F.pmod(F.xxhash64("page", "turn"), F.lit(100)) < _RESTING_PERCENT
-    vote = F.when(~is_own(), F.col("weight")).when(resting, float("inf")).otherwise(0.0)
-    tie_break = hashed_uniform("page", "label", "turn") * (WEIGHT_GRAIN / 2)
-    winner = F.max_by("label", F.col("votes") + tie_break).alias("label")
-    start = graph.pages.withColumns({"label": F.col("page"), "turn": F.lit(0)})
-    with Network(with_loops(graph.damped_neighbours, graph.pages)) as network:
+    labels = _propagated_labels(graph)
+    if ends := 2 * graph.neighbour_pairs.count():
+        edges = with_loops(graph.neighbours.withColumn("weight", F.lit(1)), graph.pages)
+        labels = _move_and_merge(edges.fillna({"weight": 0}), labels, ends)
+    return materialize(name_groups(labels, "community"))
 
-        def step(state: DataFrame) -> DataFrame:
-            ballots = network.send(state).groupBy("page", "label", "turn")
-            tallies = ballots.agg(F.sum(vote).alias("votes"))
-            return tallies.groupBy("page").agg(winner, (F.max("turn") + 1).alias("turn"))
 
-        labels = repeat(step, start, steps)
-    return materialize(name_groups(labels, "community"))
+def close_circles(graph: LinkGraph) -> DataFrame:
+    """As ``link_communities`` by propagation alone, which gives smaller and tighter groups."""
+    return materialize(name_groups(_propagated_labels(graph), "community"))
 
 
 def modularity(graph: LinkGraph, communities: DataFrame) -> DataFrame:
@@ -58,3 +58,68 @@ def modularity(graph: LinkGraph, communities: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("ends"), F.count_if("inside").alias("ends_inside"))
         .agg(score.alias("modularity"))
     )
+
+
+def _propagated_labels(graph: LinkGraph) -> DataFrame:
+    resting = F.pmod(F.xxhash64("page", "turn"), F.lit(100)) < _RESTING_PERCENT
+    vote = F.when(~is_own(), F.col("weight")).when(resting, float("inf")).otherwise(0.0)
+    tie_break = hashed_uniform("page", "label", "turn") * (WEIGHT_GRAIN / 2)
+    winner = F.max_by("label", F.col("votes") + tie_break).alias("label")
+    start = graph.pages.withColumns({"label": F.col("page"), "turn": F.lit(0)})
+    with Network(with_loops(graph.damped_neighbours, graph.pages)) as network:
+
+        def step(state: DataFrame) -> DataFrame:
+            ballots = network.send(state).groupBy("page", "label", "turn")
+            tallies = ballots.agg(F.sum(vote).alias("votes"))
+            return tallies.groupBy("page").agg(winner, (F.max("turn") + 1).alias("turn"))
+
+        return repeat(step, start, PROPAGATION_STEPS).select("page", "label")
+
+
+def _move_and_merge(edges: DataFrame, labels: DataFrame, ends: int) -> DataFrame:
+    """Improve ``page, label`` by moving pages, and then by moving their groups level by level."""
+    labels = homes = _move(edges, labels, ends)[0]
+    gain = _LEAST_GAIN
+    while gain >= _LEAST_GAIN:
+        between = salted_lookups(
+            edges, {end: homes.toDF(end, f"{end}_home") for end in ("src", "dst")}
+        )
+        merged = between.groupBy("src_home", "dst_home").sum("weight")
+        edges = materialize(merged.toDF("src", "dst", "weight"))
+        alone = edges.where(F.col("src") == F.col("dst")).select("src", "dst").toDF("page", "label")
+        homes, gain = _move(edges, alone, ends)
+        renamed = salted_join(labels, homes.toDF("label", "merged"), "label")
+        labels = materialize(renamed.select("page", F.col("merged").alias("label")))
+    return labels
+
+
+def _move(edges: DataFrame, labels: DataFrame, ends: int) -> tuple[DataFrame, float]:
+    """The best labels that steps of greedy moves reach, and how much modularity that gained.
+
+    ``edges`` run both ways, and a node's loop weighs as much as the edge ends inside the node.
+    Moves made side by side can undo each other, so a step also measures the labels that it starts
+    from.
+    """
+    degrees = materialize(edges.groupBy("dst").agg(F.sum("weight").alias("degree")))
+    tie = F.zeroifnull(F.sum(F.when(~is_own(), F.col("weight")))).alias("tie")
+    is_home, share = F.col("inner").isNotNull(), F.col("degree") / ends
+    worth = F.col("tie") - share * (F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0))
+    part = F.sum(F.col("tie") + F.col("inner") - share * F.col("volume")) / ends
+    state = materialize(labels.join(degrees.withColumnRenamed("dst", "page"), "page"))
+    tried = []
+    with Network(materialize(salted_join(edges, degrees, "dst"))) as network:
+        while len(tried) < 2 or tried[-1][0] - tried[-2][0] >= _LEAST_GAIN:
+            volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
+            stays = is_home & (hashed_uniform("page", F.lit(len(tried))) < 0)
+            choice = F.max(F.struct(stays, worth, is_home, "label"))["label"].alias("label")
+            moved = materialize(
+                network.send(salted_join(state.select("page", "label"), volumes, "label"))
+                .groupBy("page", "degree", "label", "volume")
+                .agg(tie, own("weight").alias("inner"))
+                .groupBy("page", "degree")
+                .agg(choice, part.alias("part"))
+            )
+            tried.append((round(moved.agg(F.sum("part")).first()[0], 9), state))
+            state = moved
+    reached, best = max(tried, key=lambda attempt: attempt[0])
+    return best.select("page", "label"), reached - tried[0][0]

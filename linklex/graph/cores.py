@@ -72,14 +72,9 @@ def _add_digit(edges: DataFrame, known: DataFrame, place_value: int) -> DataFram
         return decide(heard.groupBy("page").agg(*carried, *recounted))
 
     hopeful = {"previous": F.lit(RADIX - 1), **dict.fromkeys(_SUPPORT, F.col("neighbours"))}
-    settled = settle(edges, decide(known.withColumns(hopeful)), absorb, is_final=_cannot_fall)
+    settled = settle(edges, decide(known.withColumns(hopeful)), absorb)
     return settled.select(
         "page",
         (F.col("core") + F.col("digit") * place_value).alias("core"),
         F.array(*_SUPPORT)[F.col("digit")].alias("neighbours"),
     )
-
-
-def _cannot_fall(state: DataFrame) -> Column:
-    """A page that falls to some digit takes support only from pages above that digit."""
-    return F.col("digit") <= state.where("changed").agg(F.min("digit")).first()[0]

@@ -2,18 +2,19 @@
 
 A step is one join of the per-page state with the edges, and one aggregation by the receiving page.
 A page keeps what it knows by sending it along a loop to itself. The state thus appears only once in
-a step, and several steps can share one plan before the state is saved and its lineage cut.
+a step, and several steps can share one plan before the state is saved and its lineage cut. Once
+only few pages still change, steps send, shuffle and write only those and the pages that they reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linklex.graph.structure import edges_within_groups, with_loops
+from linklex.graph.structure import with_loops
 from linklex.operators.skew import SALT, Salting
 from linklex.scratch import LoopState
 from linklex.sizing import task_count
@@ -22,9 +23,8 @@ from linklex.sizing import task_count
 STEPS_PER_SAVE = 7
 STEPS_PER_CHECK = 4
 
-# Final pages leave an iteration once they are this share of it, and too many to carry along.
-RETIRING_SHARE = 0.7
-RETIRING_PAGES = 20_000
+# When at most this share of the pages has changed, the others are left where they are.
+FRONTIER_SHARE = 0.01
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -61,6 +61,18 @@ class Network:
         arrived = self._edges.hint("merge").join(outgoing, self._keys)
         return arrived.drop(SALT).withColumnRenamed("dst", "page")
 
+    def send_from_few(self, senders: DataFrame, first: int, last: int) -> DataFrame:
+        """As ``send`` without the loops, for few materialized pages from ``first`` to ``last``.
+
+        Cached edges outside that range are skipped unread, and Spark broadcasts the senders if
+        their size allows.
+        """
+        outgoing = self._salting.copy(senders.withColumnRenamed("page", "src"))
+        edges = self._edges.where(
+            F.col("src").between(first, last) & (F.col("src") != F.col("dst"))
+        )
+        return edges.join(outgoing, self._keys).drop(SALT).withColumnRenamed("dst", "page")
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._partitions, *self._keys)
 
@@ -75,47 +87,82 @@ def own(column: str) -> Column:
     return F.max(F.when(is_own(), F.col(column)))
 
 
-def repeat(step: Step, state: DataFrame, times: int) -> DataFrame:
+def repeat(
+    step: Step, state: DataFrame, times: int, after_save: Step = lambda state: state
+) -> DataFrame:
     """Apply ``step`` a fixed number of times, and return the saved last state."""
     saved = LoopState()
     for remaining in reversed(range(times)):
         state = step(state)
         if remaining % STEPS_PER_SAVE == 0:
-            state = saved.save(state)
+            state = after_save(saved.save(state))
     return state
 
 
 def settle(
-    edges: DataFrame,
-    state: DataFrame,
-    absorb: Step,
-    *,
-    shortcut: Step = lambda state: state,
-    is_final: Callable[[DataFrame], Column] = lambda state: F.lit(False),
+    edges: DataFrame, state: DataFrame, absorb: Step, *, shortcut: Step | None = None
 ) -> DataFrame:
     """Let pages that have ``changed`` send their rows until none has, however long that takes.
 
-    ``absorb`` turns the rows that pages heard, their own among them, into the next state. The two
-    hooks see each saved state. ``shortcut`` may advance it in any way. ``is_final`` tells which
-    pages can never change again; when most are final, the rest go on in a smaller graph, so that a
-    long tail of steps does not pay for the whole site.
+    ``absorb`` turns the rows that pages heard, their own among them, into the next state. A
+    ``shortcut`` may advance each saved state in any way. It is meant to leave no long tail of
+    steps, so with one every step takes the whole state.
     """
-    retired = []
-    while True:
-        saved = LoopState()
-        with Network(with_loops(edges, state)) as network:
-            while True:
+    whole = LoopState()
+    with Network(with_loops(edges, state)) as network:
+        tally = _Tally(*state.agg(*_Tally.aggregates()).first())
+        pages = tally.rows
+        while tally.changed:
+            if shortcut is None and tally.changed <= FRONTIER_SHARE * pages:
+                state = _follow_frontier(network, state, absorb, tally)
+            else:
                 for _ in range(STEPS_PER_CHECK):
                     state = absorb(network.send(state).where(is_own() | F.col("changed")))
-                state = saved.save(state)
-                final = ~F.col("changed") & is_final(state)
-                tally = state.agg(F.count("*"), F.count_if("changed"), F.count_if(final)).first()
-                pages, changed_pages, final_pages = tally
-                if changed_pages == 0:
-                    return reduce(DataFrame.unionByName, retired, state)
-                if final_pages >= max(RETIRING_SHARE * pages, RETIRING_PAGES):
-                    break
+            state, tally = _save_and_tally(whole, state)
+            if shortcut is not None and tally.changed:
                 state = shortcut(state)
-        retired.append(state.where(final))
-        state = state.where(~final)
-        edges = edges_within_groups(edges, state.select("page", F.lit("active")))
+    return state
+
+
+class _Tally(NamedTuple):
+    """A state's rows, how many have changed, and the least and greatest page among those."""
+
+    rows: int
+    changed: int
+    first: int
+    last: int
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        changed = F.when(F.col("changed"), F.col("page"))
+        figures = F.count("*"), F.count(changed), F.min(changed), F.max(changed)
+        return [figure.alias(name) for figure, name in zip(figures, _Tally._fields)]
+
+
+def _save_and_tally(saves: LoopState, state: DataFrame) -> tuple[DataFrame, _Tally]:
+    observation = Observation()
+    saved = saves.save(state.observe(observation, *_Tally.aggregates()))
+    return saved, _Tally(**observation.get)
+
+
+def _follow_frontier(
+    network: Network, resting: DataFrame, absorb: Step, tally: _Tally
+) -> DataFrame:
+    """Step only the pages that the changed ones touch, and return the whole state with them.
+
+    This ends when the frontier dies out or grows large, or when rewriting the touched pages has
+    cost as much as rewriting all would.
+    """
+    messages, saves = LoopState(), LoopState()
+    touched, pages, rewritten = resting.where("changed"), tally.rows, 0
+    while 0 < tally.changed <= FRONTIER_SHARE * pages and rewritten < pages:
+        # Spark can keep the resting pages out of any shuffle only if it knows the messages' size.
+        heard = messages.save(
+            network.send_from_few(touched.where("changed"), tally.first, tally.last)
+        )
+        reached = resting.join(heard.select("page").distinct(), "page", "left_semi")
+        own_rows = touched.unionByName(reached.join(touched, "page", "left_anti"))
+        heard = heard.unionByName(own_rows.withColumn("src", F.col("page")))
+        touched, tally = _save_and_tally(saves, absorb(heard))
+        rewritten += tally.rows
+    return resting.join(touched, "page", "left_anti").unionByName(touched)

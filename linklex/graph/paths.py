@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linklex.graph.iteration import is_own, own, settle
 from linklex.graph.structure import LinkGraph
+from linklex.operators.skew import salted_join
 from linklex.scratch import LoopState, materialize
 
 
@@ -27,7 +28,6 @@ def click_distance(graph: LinkGraph, league: DataFrame) -> DataFrame:
         graph.simple_links,
         materialize(start),
         absorb=lambda heard: heard.groupBy("page").agg(*outcome),
-        is_final=lambda state: state["distance"].isNotNull(),
     ).drop("changed")
 
 
@@ -50,7 +50,6 @@ def orphan_cascade(graph: LinkGraph) -> DataFrame:
         graph.simple_links,
         materialize(start),
         absorb=lambda heard: heard.groupBy("page").agg(*outcome),
-        is_final=lambda state: state["wave"].isNotNull(),
     )
     return settled.dropna(subset="wave").select("page", "wave")
 
@@ -85,7 +84,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     under_way, before = state.count(), None
     while under_way not in (0, before):
         onward = state.toDF("destination", "next_destination", "next_hops", "next_ended")
-        moved = state.where(~F.col("ended")).join(onward, "destination", "left")
+        moved = salted_join(state.where(~F.col("ended")), onward, "destination", "left")
         state = saved.save(state.where("ended").unionByName(moved.select("page", *doubled)))
         under_way, before = state.where(~F.col("ended")).count(), under_way
     outcome = [F.when(F.col("ended"), F.col(name)).alias(name) for name in ("destination", "hops")]

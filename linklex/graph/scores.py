@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import count, cycle
+from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,8 @@ DAMPING = 0.85
 PAGE_RANK_ITERATIONS = 20
 HITS_ITERATIONS = 10
 
-# Scaling commutes with summing, so hub and authority scores are scaled only at the end. One
-# iteration multiplies them by at most the number of links, so this many cannot overflow a double.
-MAX_HITS_ITERATIONS = 20
-
-_SMALLEST_ID = -(2**63)
+# Each click of a plan reuses the shuffle of the one before, but lengthens the planning.
+_CLICKS_PER_SAVE = 4
 
 
 def page_rank(
@@ -33,21 +30,25 @@ def page_rank(
     page without links, the reader starts afresh on a random page. Given a ``league``, fresh starts
     land only on its members, and there are no rows if none of them is a page.
 
-    The readers who are about to start afresh are tallied in one extra node, the lobby. An
-    iteration is then a plain weighted sum, with no total to compute over all pages in between.
+    The readers on a page are those who started 0, 1, 2, ... clicks ago. So one cohort is followed
+    click by click, which is a plain weighted sum over the links. How many start afresh in each
+    iteration follows from the cohort's dwindling total, and weighs the clicks at the end.
     """
     starts = graph.pages if league is None else graph.pages.join(league, "page", "left_semi")
     start_count = starts.count()
     if start_count == 0:
         return starts.withColumn("score", F.lit(0.0))
-    lobby = _unused_id(graph.pages)
-    entrances = starts.select(F.lit(lobby).cast("bigint"), "page", F.lit(1 / start_count))
-    edges = _reader_moves(graph, entrances.toDF("src", "dst", "weight"), lobby)
-    everyone_waiting = starts.sparkSession.range(lobby, lobby + 1).select("id", F.lit(1.0))
-    with Network(edges) as network:
-        # The first step only spreads the readers over their starting pages.
-        step = partial(_weighted_sums, network)
-        scores = repeat(step, everyone_waiting.toDF("page", "score"), iterations + 1)
+    chance = (DAMPING * F.col("cnt") / F.col("out_links")).alias("weight")
+    moves = salted_join(graph.links, graph.sources, "src").select("src", "dst", chance)
+    with Network(materialize(moves)) as network:
+        cohort = _follow(network, starts.withColumn("score", F.lit(1 / start_count)), iterations)
+
+    remaining, restarts = dict(cohort.groupBy("clicks").sum("score").collect()), [1.0]
+    for _ in range(iterations):
+        under_way = (share * remaining.get(n, 0.0) for n, share in enumerate(restarts, 1))
+        restarts.insert(0, 1 - sum(under_way))
+    score = F.sum(F.col("score") * F.lit(restarts)[F.col("clicks")]).alias("score")
+    scores = cohort.groupBy("page").agg(score)
     return graph.pages.join(scores, "page", "left").fillna({"score": 0.0})
 
 
@@ -57,8 +58,8 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = HITS_ITERATIONS) ->
     An authority is linked from good hubs, and a hub links to good authorities. Each kind of score
     adds up to 1, unless there is no link between two different pages.
     """
-    if not 1 <= iterations <= MAX_HITS_ITERATIONS:
-        raise ValueError(f"iterations must be from 1 to {MAX_HITS_ITERATIONS}, got {iterations}")
+    if iterations < 1:
+        raise ValueError(f"iterations must be positive, got {iterations}")
     links = graph.simple_links.withColumn("weight", F.lit(1.0))
     with Network(links) as forward, Network(reverse(links)) as backward:
         ways = cycle([forward, backward])
@@ -66,32 +67,27 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = HITS_ITERATIONS) ->
             lambda scores: _weighted_sums(next(ways), scores),
             graph.pages.withColumn("score", F.lit(1.0)),
             times=2 * iterations - 1,
+            # Scaling commutes with summing, and the few steps between saves cannot overflow.
+            after_save=lambda scores: _scaled(scores, "score"),
         )
         hubs = materialize(_weighted_sums(backward, authorities))
     return (
         graph.pages.join(_scaled(hubs, "hub"), "page", "left")
-        .join(_scaled(authorities, "authority"), "page", "left")
+        .join(authorities.toDF("page", "authority"), "page", "left")
         .fillna({"hub": 0.0, "authority": 0.0})
     )
 
 
-def _unused_id(pages: DataFrame) -> int:
-    candidates = count(_SMALLEST_ID)
-    return next(number for number in candidates if pages.where(F.col("page") == number).isEmpty())
-
-
-def _reader_moves(graph: LinkGraph, entrances: DataFrame, lobby: int) -> DataFrame:
-    """Edges whose ``weight`` is the share of the readers at ``src`` who next count at ``dst``."""
-    linking = materialize(graph.sources.where(F.col("out_links") > 0).drop("targets"))
-    followed = salted_join(graph.links, linking, "src").select(
-        "src", "dst", (DAMPING * F.col("cnt") / F.col("out_links")).alias("weight")
-    )
-    moves = materialize(followed.unionByName(entrances))
-    # Of the readers who arrive on a page, those who will not click on count in the lobby as well.
-    clicking_on = linking.select(F.col("src").alias("dst"), F.lit(DAMPING).alias("click_chance"))
-    leaving = F.sum(F.col("weight") * (1 - F.zeroifnull("click_chance"))).alias("weight")
-    exits = salted_join(moves, clicking_on, "dst", "left").groupBy("src").agg(leaving)
-    return moves.unionByName(materialize(exits).withColumn("dst", F.lit(lobby)))
+def _follow(network: Network, readers: DataFrame, clicks: int) -> DataFrame:
+    """``page, score, clicks``: where ``readers`` are after each number of clicks from 0 on."""
+    saved, unsaved = [readers.withColumn("clicks", F.lit(0))], []
+    for click in range(1, clicks + 1):
+        readers = _weighted_sums(network, readers)
+        unsaved.append(readers.withColumn("clicks", F.lit(click)))
+        if len(unsaved) == _CLICKS_PER_SAVE or click == clicks:
+            saved.append(materialize(reduce(DataFrame.unionByName, unsaved)))
+            readers, unsaved = saved[-1].where(F.col("clicks") == click).drop("clicks"), []
+    return reduce(DataFrame.unionByName, saved)
 
 
 def _weighted_sums(network: Network, scores: DataFrame) -> DataFrame:

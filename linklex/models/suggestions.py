@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklex.graph.communities import link_communities
+from linklex.graph.communities import close_circles
 from linklex.graph.structure import LinkGraph
 from linklex.operators.ranking import DEFAULT_TOP_N, number_rows, top_per_group
 from linklex.operators.skew import salted_join
@@ -39,13 +39,11 @@ class LinkSuggester:
 
     def by_community(self) -> DataFrame:
         """The pages that the source's community links to most."""
-        homes = link_communities(self._graph).select(F.col("page").alias("src"), "community")
-        votes = (
-            salted_join(self._graph.simple_links, homes, "src")
-            .groupBy("community", "dst")
-            .agg(F.count("*").alias("votes"))
-            .join(self._site_chart.drop("pos"), "dst")
-            .select("community", "dst", (F.col("votes") + F.col("score")).alias("score"))
+        homes = close_circles(self._graph).select(F.col("page").alias("src"), "community")
+        links = salted_join(self._graph.simple_links, homes, "src")
+        counted = materialize(links.groupBy("community", "dst").agg(F.count("*").alias("votes")))
+        votes = salted_join(counted, self._site_chart.drop("pos"), "dst").select(
+            "community", "dst", (F.col("votes") + F.col("score")).alias("score")
         )
         charts = number_rows(votes, "pos", [F.desc("score"), F.desc("dst")], ["community"])
         local = salted_join(self._slots, homes, "src").join(charts, ["community", "pos"])

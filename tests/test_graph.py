@@ -6,7 +6,8 @@ from contextlib import nullcontext
 
 import pytest
 
-from linklex.graph import communities, cores, reach, scores
+from linklex.concurrency import side_by_side
+from linklex.graph import communities, cores, paths, reach, scores
 from linklex.graph.structure import LinkGraph
 from linklex.plans import common_sql
 from linklex.plans import graph as graph_queries
@@ -127,8 +128,12 @@ def as_graph(spark, dump):
     return LinkGraph(adjacency(spark, as_lines(dump)))
 
 
+def dump_of(site):
+    return sql_rows(site, f"WITH {common_sql.LINKS} FROM adjacency")
+
+
 def truth_of(site):
-    return BruteForce(sql_rows(site, f"WITH {common_sql.LINKS} FROM adjacency"))
+    return BruteForce(dump_of(site))
 
 
 def assert_rows(frame, expected):
@@ -214,6 +219,30 @@ def test_communities_of_a_site_reach_the_reported_modularity(spark, medium_site,
     assert reported == pytest.approx(truth.modularity(home))
 
 
+def test_communities_survive_pages_that_link_to_all_others(spark, medium_site):
+    titled = [page for (page,) in sql_rows(medium_site, "SELECT page_id FROM page_titles")]
+    dump = dump_of(medium_site) + [(-1, titled), (-2, titled)]
+    found = rows(communities.link_communities(as_graph(spark, dump)))
+    assert BruteForce(dump).modularity({page: home for page, home, _ in found}) >= 0.35
+
+
+def test_a_chain_of_hundreds_of_pages_is_followed_to_its_end(spark, medium_site):
+    dump = dump_of(medium_site) + chain(*range(-200, 0), 7)
+    graph, truth = as_graph(spark, dump), BruteForce(dump)
+    league = spark.createDataFrame([(-200,)], "page BIGINT")
+    side_by_side(
+        spark,
+        lambda: assert_rows(paths.click_distance(graph, league), truth.click_distance([-200])),
+        lambda: assert_rows(paths.orphan_cascade(graph), truth.cascade()),
+        lambda: assert_rows(cores.core_numbers(graph), truth.cores()),
+    )
+
+
+def test_hub_scores_take_any_number_of_iterations(spark):
+    found = scores.hubs_and_authorities(as_graph(spark, [(1, [2, 3]), (4, [2, 3])]), iterations=21)
+    assert_rows(found, [(1, 0.5, 0.0), (2, 0.0, 0.5), (3, 0.0, 0.5), (4, 0.5, 0.0)])
+
+
 def test_page_rank_is_empty_for_a_league_without_pages(spark):
     strangers = spark.createDataFrame([(12345,)], "page BIGINT")
     assert rows(scores.page_rank(as_graph(spark, TANGLE), strangers)) == []

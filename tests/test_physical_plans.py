@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from linklex.graph.iteration import Network
+from linklex.graph.paths import click_distance
 from linklex.graph.structure import LinkGraph
-from linklex.operators import leagues, links, word_counts
+from linklex.operators import leagues, links, site_health, word_counts
 from linklex.operators.topics import with_topic
 from linklex.sources.link_dump import parse_adjacency
 from linklex.sources.site import Site
+from linklex.streaming.links import LeagueRankStream
+from tests.support import rows, shuffle_meter
 
 
 @pytest.fixture
@@ -21,6 +24,7 @@ def eager_skew_splitting(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -73,11 +77,60 @@ def test_a_step_over_a_network_shuffles_no_edges(site):
     assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
 
 
-def test_a_league_too_large_to_broadcast_has_its_hot_source_split(spark, eager_skew_splitting):
-    source = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id"))
-    dump = spark.range(20_000).select(F.format_string("%d: %d", source, F.hash("id")).alias("line"))
-    popularity = leagues.league_popularity(parse_adjacency(dump), spark.range(5_000).toDF("page"))
-    assert "skew=true" in final_plan_of(popularity)
+def test_a_hop_along_a_chain_shuffles_only_its_frontier(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    graph = LinkGraph(spark.range(30_000).selectExpr("id AS src", "array(id + 1) AS dsts"))
+    assert graph.pages.count() == 30_001
+
+    def rows_shuffled(hops):
+        with shuffle_meter(spark) as shuffled:
+            found = click_distance(graph, spark.range(1).select(F.lit(30_000 - hops).alias("page")))
+            assert rows(found.where("page = 30000").select("distance")) == [(hops,)]
+        return shuffled.rows
+
+    assert rows_shuffled(12) - rows_shuffled(2) < 500
+
+
+@pytest.fixture
+def hot_dump(spark):
+    """Page 7 makes half of 20,000 links, and page 8 gets another half."""
+    ends = (F.when(F.col("id") % 2 == page % 2, page).otherwise(F.hash("id")) for page in (7, 8))
+    return spark.range(20_000).select(F.format_string("%d: %d", *ends).alias("line"))
+
+
+def test_a_league_too_large_to_broadcast_has_its_hot_source_split(
+    spark, hot_dump, eager_skew_splitting
+):
+    league = spark.range(50_000).select(F.least("id", F.lit(5_000)).alias("page"))
+    with shuffle_meter(spark) as shuffled:
+        popularity = leagues.league_popularity(parse_adjacency(hot_dump), league)
+        assert "skew=true" in final_plan_of(popularity)
+    assert shuffled.most_in_a_task < 10_000
+
+
+def test_hot_sources_and_targets_are_split_in_other_joins(spark, hot_dump, eager_skew_splitting):
+    pages = spark.range(5_000).selectExpr(
+        "id AS page", "id AS page_id", "'x' AS league", "'' AS line"
+    )
+    dump, members = parse_adjacency(hot_dump), pages.select("league", "page")
+    for job in (
+        lambda: site_health.dead_end_pages(pages.select("page_id", "line"), dump),
+        lambda: leagues.all_leagues_rank(dump, members),
+        lambda: leagues.mark_inside_links(links.explode_links(dump), members),
+    ):
+        with shuffle_meter(spark) as shuffled:
+            job().collect()
+        assert 0 < shuffled.most_in_a_task < 10_000
+
+
+def test_a_batch_of_the_league_stream_has_its_hot_source_split(
+    spark, hot_dump, eager_skew_splitting, tmp_path
+):
+    job = LeagueRankStream(spark, str(tmp_path), spark.range(5_000).toDF("page"))
+    assert "Join" not in plan_of(job._changes(hot_dump))
+    with shuffle_meter(spark) as shuffled:
+        job._process_batch(job._changes(hot_dump), 0)
+    assert 0 < shuffled.most_in_a_task < 10_000
 
 
 def test_the_lines_of_a_huge_page_are_split_to_find_their_topic(spark, site, eager_skew_splitting):
