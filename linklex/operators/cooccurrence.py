@@ -6,20 +6,27 @@ Results are exact; no list is cut short or left out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.operators.ranking import top_per_group
-from linklex.operators.skew import salted_join
+from linklex.operators.skew import salted_join, salted_lookups
+from linklex.operators.tiles import compare_in_tiles, intersection_sizes
 from linklex.scratch import materialize
 from linklex.sizing import task_count
 
 # The pairing of a list is spread over one task for this many of its items.
 TILE_ITEMS = 256
 
-# Lists longer than this are compared as bits of a mask, which has room for 63 of them.
+# The items of a longer list are never joined with each other. Each carries a note of its giants.
 GIANT_LIST_ITEMS = 5_000
-_MASK_BITS = 63
+
+# Such notes are scored against each other in matrices of about this many rows and columns.
+MATRIX_SIDE = 2_048
 
 
 def shared_pairs(memberships: DataFrame) -> DataFrame:
@@ -63,15 +70,14 @@ def top_partners(memberships: DataFrame, n: int) -> DataFrame:
     another, so the largest count found is the true one.
     """
     memberships = materialize(memberships)
-    longest = _list_lengths(memberships).where(F.col("length") > GIANT_LIST_ITEMS)
-    giants = [row["list"] for row in longest.orderBy(F.desc("length"), "list").take(_MASK_BITS)]
-    if giants:
-        masks = _giant_masks(memberships, giants)
-        ordinary = memberships.where(~F.col("list").isin(giants))
+    giants = materialize(_list_lengths(memberships).where(F.col("length") > GIANT_LIST_ITEMS))
+    if not giants.isEmpty():
+        notes = _giant_notes(salted_join(memberships, giants, "list"))
+        ordinary = materialize(salted_join(memberships, giants, "list", "left_anti"))
         partners = (
-            _sharing_several_ordinary_lists(ordinary, masks)
-            .unionByName(_sharing_one_ordinary_list(ordinary, masks, n))
-            .unionByName(_sharing_only_giants(masks, n))
+            _sharing_several_ordinary_lists(ordinary, notes)
+            .unionByName(_sharing_one_ordinary_list(ordinary, notes, n))
+            .unionByName(_sharing_only_giants(notes, n))
             .groupBy("item", "partner")
             .agg(F.max("shared").alias("shared"))
         )
@@ -117,58 +123,91 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(forward, backward)), "shared")
 
 
-def _giant_masks(memberships: DataFrame, giants: list) -> DataFrame:
-    """``item, mask`` with one bit set for each giant list that holds the item."""
-    position = F.array_position(F.lit(giants), F.col("list")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position - 1)
-    in_giants = memberships.where(F.col("list").isin(giants))
-    return materialize(in_giants.groupBy("item").agg(F.bit_or(bit).alias("mask")))
+def _giant_notes(in_giants: DataFrame) -> DataFrame:
+    """``item, giants``: the giant lists that hold each item, shortest first."""
+    giants = F.sort_array(F.collect_list(F.struct("length", "list")))["list"]
+    return materialize(in_giants.groupBy("item").agg(giants.alias("giants")))
 
 
 def _giants_in_common() -> Column:
-    return F.zeroifnull(F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))))
+    return F.zeroifnull(F.array_size(F.array_intersect("giants_a", "giants_b")))
 
 
-def _sharing_several_ordinary_lists(ordinary: DataFrame, masks: DataFrame) -> DataFrame:
+def _sharing_several_ordinary_lists(ordinary: DataFrame, notes: DataFrame) -> DataFrame:
     """All partners with two or more ordinary lists in common, with their full count."""
-    return _both_ways(
-        shared_pairs(ordinary)
-        .join(masks.toDF("item_a", "mask_a"), "item_a", "left")
-        .join(masks.toDF("item_b", "mask_b"), "item_b", "left")
-        .withColumn("shared", F.col("shared") + _giants_in_common())
-    )
+    sides = {f"item_{side}": notes.toDF(f"item_{side}", f"giants_{side}") for side in "ab"}
+    pairs = salted_lookups(materialize(shared_pairs(ordinary)), sides, "left")
+    return _both_ways(pairs.withColumn("shared", F.col("shared") + _giants_in_common()))
 
 
-def _sharing_one_ordinary_list(ordinary: DataFrame, masks: DataFrame, n: int) -> DataFrame:
-    """The best partners by one ordinary list and the giants.
+def _sharing_one_ordinary_list(ordinary: DataFrame, notes: DataFrame, n: int) -> DataFrame:
+    """The best partners by one ordinary list and the giants, cut to ``n`` before their shuffle.
 
-    Items of a list with the same mask are interchangeable here, so only the ``n + 1`` largest of
+    Items of a list with the same giants are interchangeable here, so only the ``n + 1`` largest of
     them (one may be the item itself) can make a top list.
     """
-    masked = materialize(ordinary.join(masks, "item"))
-    entries = materialize(salted_join(masked, _list_lengths(masked), "list"))
-    leaders = top_per_group(entries, ["list", "mask"], ["item"], n + 1)
-    return (
+    noted = materialize(salted_join(ordinary, notes, "item"))
+    entries = materialize(salted_join(noted, _list_lengths(noted), "list"))
+    leaders = top_per_group(entries, ["list", "giants"], ["item"], n + 1)
+    offers = (
         _join_within_lists(entries, leaders)
         .select("item_a", "item_b", 1 + _giants_in_common())
         .toDF("item", "partner", "shared")
         .where((F.col("item") != F.col("partner")) & (F.col("shared") >= 2))
     )
+    return _best_distinct(offers, "item", n)
 
 
-def _sharing_only_giants(masks: DataFrame, n: int) -> DataFrame:
-    """The best partners by the giants alone. Masks are compared in place of their many items."""
-    masks = masks.where(F.bit_count("mask") >= 2)
-    kinds = masks.select(F.col("mask").alias("item")).distinct()
-    bits = kinds.withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-    other_kinds = _both_ways(shared_pairs(materialize(bits.where(F.getbit("item", "list") == 1))))
-    same_kind = kinds.select("item", "item", F.bit_count("item"))
-    overlaps = other_kinds.union(same_kind).toDF("mask", "partner_mask", "shared")
-    leaders = top_per_group(masks, ["mask"], ["item"], n + 1).select("mask", "item")
-    offers = overlaps.join(leaders.toDF("partner_mask", "partner"), "partner_mask")
-    best_offers = top_per_group(offers, ["mask"], ["shared", "partner"], n + 1)
+def _sharing_only_giants(notes: DataFrame, n: int) -> DataFrame:
+    """The best partners by the giants alone. Items with the same giants are searched for as one.
+
+    A search of the shortest giant gives a count that a top list must reach. Whoever shares that
+    many of ``g`` giants is in one of the shortest ``g - count + 1``, so only those are searched
+    further.
+    """
+    notes = notes.where(F.size("giants") >= 2)
+    leaders = materialize(top_per_group(notes, ["giants"], ["item"], n + 1))
+    kinds = leaders.where(F.col("place") == 1).select(F.col("item").alias("kind"), "giants")
+    members = leaders.select("item", "giants", F.explode("giants").alias("list"))
+    item_type = notes.schema["item"].dataType.simpleString()
+
+    def search(seekers: DataFrame, lists: Column) -> DataFrame:
+        seekers = seekers.select("kind", "giants", "least", F.explode(lists).alias("list"))
+        loads, score = (F.lit(1 / MATRIX_SIDE),) * 2, partial(_best_in_tile, n + 1)
+        schema = f"kind {item_type}, partner {item_type}, shared BIGINT"
+        return compare_in_tiles(seekers, members, ["list"], loads, score, schema)
+
+    first = search(kinds.withColumn("least", F.lit(2)), F.slice("giants", 1, 1))
+    first = materialize(top_per_group(first, ["kind"], ["shared", "partner"], n + 1))
+    bounds = first.where(F.col("place") == n + 1).select("kind", F.col("shared").alias("least"))
+    bounded = materialize(kinds.join(bounds, "kind", "left").fillna({"least": 2}))
+    further = search(bounded, F.slice("giants", 2, (F.size("giants") - F.col("least")).cast("int")))
+    best = _best_distinct(first.drop("place").unionByName(further), "kind", n + 1)
+    key = F.md5(F.to_json("giants")).alias("key")
     return (
-        salted_join(masks, best_offers, "mask")
+        salted_join(notes.select("item", key), kinds.select("kind", key).join(best, "kind"), "key")
         .where(F.col("item") != F.col("partner"))
         .select("item", "partner", "shared")
     )
+
+
+def _best_distinct(offers: DataFrame, owner: str, n: int) -> DataFrame:
+    """The offers of each ``owner``'s ``n`` best partners, where an offer may be repeated."""
+    best_first = Window.partitionBy(owner).orderBy(F.desc("shared"), F.desc("partner"))
+    ranked = offers.withColumn("place", F.dense_rank().over(best_first))
+    return ranked.where(F.col("place") <= n).drop("place").distinct()
+
+
+def _best_in_tile(n: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
+    """Each seeker's ``n`` best members that share at ``least`` so many giants."""
+    members, width = members.sort_by("item"), len(members)
+    merit = intersection_sizes(seekers["giants"], members["giants"]) * width + np.arange(width)
+    shared, columns = np.divmod(np.partition(merit, max(width - n, 0), axis=1)[:, -n:], width)
+    is_enough = shared >= seekers["least"].to_numpy()[:, None]
+    return pa.table(
+        {
+            "kind": seekers["kind"].take(np.nonzero(is_enough)[0]),
+            "partner": members["item"].take(columns[is_enough]),
+            "shared": shared[is_enough],
+        }
+    )

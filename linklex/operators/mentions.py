@@ -82,13 +82,13 @@ def _phrase_uses(phrases: DataFrame, prose: DataFrame) -> DataFrame:
     quoted = F.transform(
         "spans", lambda span: F.array_join(F.slice("words", span["start"], span["length"]), " ")
     )
-    return (
+    uses = materialize(
         lines.join(_candidate_spans(phrases, lines), "line_id")
         .select("page_id", "copies", F.explode(F.array_distinct(quoted)).alias("phrase"))
         .groupBy("phrase", "page_id")
         .agg(F.sum("copies").alias("lines"))
-        .join(phrases, "phrase", "left_semi")
     )
+    return salted_join(uses, phrases.select("phrase").distinct(), "phrase", "left_semi")
 
 
 def _candidate_spans(phrases: DataFrame, lines: DataFrame) -> DataFrame:

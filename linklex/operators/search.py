@@ -19,17 +19,22 @@ LONGEST_PREFIX = 4
 _SCORE_DECIMALS = 9
 
 
-def inverted_index(prose: DataFrame) -> DataFrame:
-    """One row per word and page: ``word, page_id, cnt, first_line, page_count``."""
-    return _with_page_counts(_postings(prose))
+def postings(prose: DataFrame) -> DataFrame:
+    """One row per word and page, materialized: ``word, page_id, cnt, first_line``."""
+    return materialize(
+        prose_words(prose.where(F.col("page_id").isNotNull()))
+        .groupBy("word", "page_id")
+        .agg(F.count("*").alias("cnt"), F.min("line_no").alias("first_line"))
+    )
 
 
 def page_keywords(prose: DataFrame, n: int = KEYWORDS_PER_PAGE) -> DataFrame:
     """Each page's ``n`` best words by TF-IDF: ``page_id, word, cnt, score, place``."""
-    postings = _postings(prose).drop("first_line")
-    pages = postings.agg(F.count_distinct("page_id")).scalar()
-    score = F.col("cnt") * F.log(pages / F.col("page_count"))
-    scored = _with_page_counts(postings).select("page_id", "word", "cnt", score.alias("score"))
+    uses = postings(prose).drop("first_line")
+    pages = uses.agg(F.count_distinct("page_id")).scalar()
+    page_counts = uses.groupBy("word").agg(F.count("*").alias("page_count"))
+    score = (F.col("cnt") * F.log(pages / F.col("page_count"))).alias("score")
+    scored = salted_join(uses, page_counts, "word").select("page_id", "word", "cnt", score)
     return top_per_group(scored, ["page_id"], [F.round("score", _SCORE_DECIMALS), "word"], n)
 
 
@@ -60,16 +65,3 @@ def title_completions(
         .select(prefix, "page_id", "title", "cnt")
     )
     return top_per_group(candidates, ["prefix"], ["cnt", "page_id"], n)
-
-
-def _postings(prose: DataFrame) -> DataFrame:
-    return materialize(
-        prose_words(prose.where(F.col("page_id").isNotNull()))
-        .groupBy("word", "page_id")
-        .agg(F.count("*").alias("cnt"), F.min("line_no").alias("first_line"))
-    )
-
-
-def _with_page_counts(postings: DataFrame) -> DataFrame:
-    page_counts = postings.groupBy("word").agg(F.count("*").alias("page_count"))
-    return salted_join(postings, page_counts, "word")

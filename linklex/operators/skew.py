@@ -11,7 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.sizing import estimated_bytes, shuffle_partitions
@@ -40,6 +40,10 @@ class Salting:
             self._width = F.when(F.col(key).isin(values), width).otherwise(self._width)
         self.join_columns = [key, SALT] if hot_values else [key]
 
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of the few that are dealt over several tasks."""
+        return self._width > 1
+
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt, from its content, so that a retried task deals the same way."""
         if not self._has_hot_values:

@@ -56,7 +56,8 @@ class SplitWindow:
         carried = [fold.aggregate(F.col(name)).over(earlier_slices).alias(name) for name in values]
         # A cut runs through at most one group, so fewer cells have a carry than there are slices.
         carries = (
-            sliced.groupBy(*cell)
+            self._at_the_cuts(sliced)
+            .groupBy(*cell)
             .agg(*totals)
             .withColumn("_continued", F.count("*").over(earlier_slices) > 0)
             .withColumn("_carry", F.struct(*carried))
@@ -73,6 +74,15 @@ class SplitWindow:
             .select(*sliced.columns, *values)
         )
 
+    def _at_the_cuts(self, sliced: DataFrame) -> DataFrame:
+        """The rows of each slice's first and last group, as no other group can cross a cut."""
+        if self._group == [_WHOLE_TABLE]:
+            return sliced
+        group = F.struct(*self._group)
+        ends = sliced.groupBy(_SLICE).agg(F.array(F.min(group), F.max(group)).alias("_ends"))
+        cells = F.broadcast(ends.select(_SLICE, F.inline("_ends")))
+        return sliced.join(cells, [*self._group, _SLICE], "left_semi")
+
     @staticmethod
     def finish(sliced: DataFrame) -> DataFrame:
         """Drop the columns that ``split`` added."""

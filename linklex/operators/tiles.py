@@ -34,7 +34,9 @@ def compare_in_tiles(
     """
     ship_library()
     # Spark pairs up groups by a hash that depends on the type of their key.
-    right = right.withColumns({name: F.col(name).cast(left.schema[name].dataType) for name in group})
+    right = right.withColumns(
+        {name: F.col(name).cast(left.schema[name].dataType) for name in group}
+    )
     sides = left.select(*group, loads[0].alias("left"), F.lit(0.0).alias("right")).union(
         right.select(*group, F.lit(0.0), loads[1])
     )

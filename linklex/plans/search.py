@@ -13,7 +13,7 @@ from linklex.sources.word_index import index_sink
 
 def inverted_index(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every prose word with the pages that use it, stored as ``word_index`` for lookups."""
-    postings = search.inverted_index(Site(spark, site_dir).prose())
+    postings = search.postings(Site(spark, site_dir).prose())
     return index_sink(postings, f"{work_folder(spark, work_dir)}/word_index")
 
 

@@ -2,32 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linklex.operators.skew import Salting
+from linklex.sizing import task_count
 from linklex.sources.sinks import write_table
 
-# Part of the layout: an index written with another number of shards must be rebuilt.
-SHARDS = 16
+_FOLDERS = ["shards", "shard"]
+_SCHEMA = (
+    "word STRING, page_id BIGINT, cnt BIGINT, first_line BIGINT, page_count BIGINT, "
+    "shards INT, shard INT"
+)
 
-_SCHEMA = "word STRING, page_id BIGINT, cnt BIGINT, first_line BIGINT, page_count BIGINT, shard INT"
 
+def index_sink(postings: DataFrame, path: str, shards: int | None = None) -> DataFrame:
+    """Write materialized postings with each word's ``page_count``, and scan them back.
 
-def index_sink(postings: DataFrame, path: str) -> DataFrame:
-    """Write postings into folders by a hash of the word, sorted within each, and scan them back.
-
-    The files are cut by range, so the postings of a frequent word span many tasks and files.
+    Words go into ``shards`` folders by a hash, by default one per writing task, and are sorted
+    there. The number is stored with the index. The one shuffle both orders and counts the postings.
+    Those of a frequent word span many tasks and files, and are counted beforehand.
     """
-    ordered = postings.withColumn("shard", _shard(F.col("word"))).sort("shard", "word", "page_id")
-    return write_table(ordered, path, folders=["shard"]).drop("shard")
+    salting = Salting(postings, "word")
+    stretch = [*_FOLDERS, *salting.join_columns]
+    # There are fewer than two hot words per shuffle partition.
+    hot_counts = F.broadcast(postings.where(salting.is_hot()).groupBy("word").count())
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    in_stretch = Window.partitionBy(*stretch).orderBy("page_id").rowsBetween(*whole)
+    page_count = F.coalesce("count", F.count("*").over(in_stretch)).alias("page_count")
+    ordered = (
+        salting.deal(postings)
+        .join(hot_counts, "word", "left")
+        .withColumn("shards", F.lit(shards or task_count(postings)))
+        .withColumn("shard", _shard(F.col("word")))
+        .repartitionByRange(*stretch)
+        .select(*postings.columns, page_count, *_FOLDERS)
+    )
+    return write_table(ordered, path, folders=_FOLDERS).drop(*_FOLDERS)
 
 
 def index_lookup(spark: SparkSession, path: str, word: str) -> DataFrame:
     """One word's postings. Only its folder is opened, and there only the matching row groups."""
     index = spark.read.schema(_SCHEMA).parquet(path)
     wanted = (F.col("shard") == _shard(F.lit(word))) & (F.col("word") == word)
-    return index.where(wanted).drop("shard")
+    return index.where(wanted).drop(*_FOLDERS)
 
 
 def _shard(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(SHARDS))
+    return F.pmod(F.hash(word), F.col("shards"))

@@ -84,7 +84,9 @@ def test_a_word_is_looked_up_in_one_folder_of_the_index(spark, odd_site, tmp_pat
     index = search.inverted_index(spark, odd_site, str(tmp_path))
     expected = rows(index.where("word = 'fox'").withColumn("file", F.input_file_name()))
     # The other folders are spoilt on purpose, so reading any of them would fail.
-    for part in (tmp_path / "word_index").glob("shard=*/part-*"):
+    parts = list((tmp_path / "word_index").glob("shards=8/shard=*/part-*"))
+    assert len(parts) > 1
+    for part in parts:
         if f"/{part.parent.name}/" not in expected[0][-1]:
             part.write_bytes(b"not parquet")
     found = index_lookup(spark, str(tmp_path / "word_index"), "fox")

@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from linklex.operators import cooccurrence, skew
 from linklex.operators.mentions import title_mentions
 from linklex.operators.ranking import number_rows
 from linklex.operators.split_window import MAX, MIN, SUM, SplitWindow
-from tests.support import bag, rows
+from linklex.operators.tiles import compare_in_tiles
+from tests.support import bag, rows, shuffle_meter
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -68,6 +71,20 @@ def test_numbering_a_whole_table_takes_many_tasks(lopsided):
     assert largest_task_share(numbered) < 0.5
 
 
+def test_a_hot_group_is_cut_into_small_tiles_that_cover_each_pair_once(spark):
+    def list_pairs(left, right):
+        pairs = [(a, b) for a in left["id"].to_pylist() for b in right["id"].to_pylist()]
+        return pa.table([*zip(*pairs), [len(pairs)] * len(pairs)], ["a", "b", "tile_size"])
+
+    table = spark.range(130).withColumn("key", F.greatest(F.col("id") - 99, F.lit(0)))
+    left = table.where(F.col("id") < 120).withColumn("key", F.col("key").cast("int"))
+    loads, schema = (F.lit(1 / 20), F.lit(1 / 10)), "a bigint, b bigint, tile_size bigint"
+    met = compare_in_tiles(left, table, ["key"], loads, list_pairs, schema).collect()
+    expected = [(a, b) for a in range(120) for b in range(130) if a == b or max(a, b) < 100]
+    assert Counter((row.a, row.b) for row in met) == Counter(expected)
+    assert max(row.tile_size for row in met) < 600
+
+
 def list_of_lists(giants):
     draw = random.Random(giants)
     lists = [draw.sample(range(60), draw.randint(0, 6)) for _ in range(80)]
@@ -79,7 +96,7 @@ def as_memberships(spark, lists):
     return spark.createDataFrame(memberships, "list BIGINT, item BIGINT")
 
 
-@pytest.mark.parametrize("giants", [0, 1, 4])
+@pytest.mark.parametrize("giants", [0, 1, 4, 70])
 def test_top_partners_equal_those_from_all_pairs(spark, monkeypatch, giants):
     monkeypatch.setattr(cooccurrence, "GIANT_LIST_ITEMS", 20)
     monkeypatch.setattr(cooccurrence, "TILE_ITEMS", 2)
@@ -103,6 +120,20 @@ def test_two_copies_of_a_giant_list_are_not_paired_up(spark):
     assert sorted(rows(best)) == [(size - 2, 2, 1), (size - 1, 2, size - 1)]
 
 
+def test_many_half_overlapping_giants_are_exact_without_shuffling_their_pairs(spark):
+    """These lists hold over 700 million pairs."""
+    held = np.random.default_rng(0).random((12_000, 20)) < 0.5
+    memberships = spark.createDataFrame(pa.table([*np.nonzero(held)], ["item", "list"]))
+    with shuffle_meter(spark) as shuffled:
+        found = cooccurrence.top_partners(memberships, 10).orderBy("item", "place").toArrow()
+    assert shuffled.rows < 10_000_000
+    for item in range(0, 12_000, 7):
+        merit = (held & held[item]).sum(axis=1) * 12_000 + np.arange(12_000)
+        shared, partners = np.divmod(np.sort(np.delete(merit, item))[:-11:-1], 12_000)
+        best = found.slice(10 * item, 10)
+        assert (best["partner"].to_pylist(), best["shared"].to_pylist()) == ([*partners], [*shared])
+
+
 def test_one_title_on_many_pages_mentioned_by_many_pages(spark):
     """Pairing each page with each mention would make over a billion rows."""
     size = 40_000
@@ -112,3 +143,10 @@ def test_one_title_on_many_pages_mentioned_by_many_pages(spark):
     summary = found.groupBy("mentions", "page_count", "best_source").count()
     others = size - 1
     assert sorted(rows(summary)) == [(others, others, size - 2, 1), (others,) * 4]
+
+
+def test_the_pages_that_bear_one_title_never_meet_in_a_task(spark):
+    titles = spark.range(SIZE).select(F.col("id").alias("page_id"), F.lit("Notice").alias("line"))
+    with shuffle_meter(spark) as shuffled:
+        assert title_mentions(titles, titles.where("page_id < 2")).count() == SIZE
+    assert shuffled.most_in_a_task < SIZE / 2
