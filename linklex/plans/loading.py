@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklex.jobs import dumps
-from linklex.operators import audits, links, names, saved_runs, word_counts
+from linklex.operators import audits, links, names, saved_runs, tokens, word_counts
 from linklex.plans import common_sql as sql
 from linklex.plans.workspace import export_text, work_folder
 from linklex.scratch import materialize, scratch_folder
@@ -50,14 +50,16 @@ def stopword_scan(spark: SparkSession, site_dir: str) -> DataFrame:
     """Load the stop list from its file, and count the prose words that each entry would remove."""
     site = Site(spark, site_dir)
     entries = text.stopword_scan(spark, export_text(site, "stopwords"))
-    hits = word_counts.prose_count(site.prose()).join(entries, "word", "left_semi")
+    words = tokens.normalize_tokens(tokens.tokenize(site.prose()))
+    hits = word_counts.count_words(words).join(entries, "word", "left_semi")
     return entries.distinct().join(hits, "word", "left").fillna(0)
 
 
 STOPWORD_SCAN_SQL = f"""
 WITH {sql.PROSE_WORDS}
 SELECT DISTINCT word, coalesce(cnt, 0) AS cnt
-FROM stop_words LEFT JOIN prose_counts USING (word) WHERE word IS NOT NULL"""
+FROM stop_words LEFT JOIN (SELECT word, count(*) AS cnt FROM all_tokens GROUP BY word) USING (word)
+WHERE word IS NOT NULL"""
 
 
 def league_scan(spark: SparkSession, site_dir: str) -> DataFrame:
