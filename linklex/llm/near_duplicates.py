@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linklex.llm.sieve import sift
 from linklex.llm.superminhash import band_keys, longest_band, shingle_sets, signatures
 from linklex.llm.union_find import components, least_reachable
 from linklex.llm.workers import lists_of, map_texts, rows_as_lists
@@ -64,25 +65,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     document, with the links of all its texts and the size of the largest. Rows with a null id are
     left out. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    texts = texts.withColumn("version", F.xxhash64("text"))
-    sketches = texts.select("doc_id", "version", _sketch(similarity).alias("sketch"))
-    sketches = materialize(sketches.select("doc_id", "version", "sketch.*"))
-    worded = sketches.where(F.col("n_shingles") > 0)
-    originals = materialize(worded.groupBy("digest").agg(F.min("doc_id").alias("original")))
-    worded = salted_join(worded, originals, "digest")
-
-    distinct = worded.where(F.col("doc_id") == F.col("original"))
-    links = _links_between_texts(texts, distinct, similarity)
-    groups = components(links.union(worded.select("doc_id", "original")))
-    sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    component = F.coalesce("component", "doc_id")
-    return sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        (component == F.col("doc_id")).alias("kept"),
-    )
+    return _groups(docs, similarity).drop("n_rows")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -90,13 +73,42 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that repeat an id, the one with the least text stays. Rows with a null id all stay.
     """
-    dropped = find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    # The caller's columns travel in a struct, out of the way of the helper column.
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    losing_rows = ~F.col("kept") | (F.col("n_rows") > 1)
+    affected = materialize(_groups(docs, similarity).where(losing_rows).select("doc_id", "kept"))
+    # The caller's columns travel in a struct, out of the way of the helper columns.
+    rows, untouched = sift(docs.select("doc_id", F.struct("*").alias("row")), affected)
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
     firsts = rows.withColumn("place", place).where(F.col("place") == 1)
-    survivors = firsts.join(dropped, "doc_id", "left_anti").select("row.*")
-    return survivors.union(docs.where(F.col("doc_id").isNull()))
+    survivors = firsts.join(affected.where(~F.col("kept")), "doc_id", "left_anti")
+    return survivors.select("row.*").union(untouched.select("row.*"))
+
+
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
+    sketches = texts.select("doc_id", _sketch(similarity).alias("sketch"))
+    sketches = materialize(sketches.select("doc_id", "sketch.*"))
+    worded = sketches.where(F.col("n_shingles") > 0)
+    first, last = F.min("doc_id"), F.max("doc_id")
+    distinct = materialize(
+        worded.groupBy("digest").agg(
+            first.alias("original"), (first < last).alias("is_copied"), F.first("bands").alias("bands")
+        )
+    )
+    originals = distinct.where("is_copied").select("digest", "original")
+    copies = materialize(salted_join(worded.select("doc_id", "digest"), materialize(originals), "digest"))
+
+    buckets = distinct.select(F.col("original").alias("doc_id"), F.explode("bands").alias("band"))
+    links = _links_between_texts(texts, materialize(_stars(buckets)), similarity)
+    groups = components(links.union(copies.drop("digest"))).withColumnRenamed("node", "doc_id")
+    sizes = F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows")
+    return (
+        sketches.groupBy("doc_id")
+        .agg(*sizes)
+        .join(groups, "doc_id", "left")
+        .withColumn("component_id", F.coalesce("component", "doc_id"))
+        .withColumn("kept", F.col("component_id") == F.col("doc_id"))
+        .drop("component")
+    )
 
 
 def _sketch(similarity: Similarity) -> Column:
@@ -124,14 +136,16 @@ def _shingles(similarity: Similarity) -> Column:
     return map_texts("text", hashed, "array<bigint>")
 
 
-def _links_between_texts(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of ids that join the ``distinct`` sets into the same groups as all their links would."""
-    stars = materialize(_stars(distinct.select("doc_id", F.explode("bands").alias("band"))))
-    involved = stars.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
-    candidates = texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id", "version"])
-    sets = materialize(candidates.select("doc_id", _shingles(similarity).alias("shingles")))
+def _links_between_texts(texts: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of ids that join the members of ``stars`` into the same groups as all their links would."""
+    ends = stars.select(F.posexplode(F.array("pivot", "doc_id")).alias("end", "doc_id"))
+    roles = (F.min("end") == 0).alias("is_pivot"), (F.max("end") == 1).alias("is_member")
+    involved = materialize(ends.groupBy("doc_id").agg(*roles))
+    candidates = sift(texts, involved)[0].join(involved, "doc_id").distinct()
+    sets = materialize(candidates.withColumn("shingles", _shingles(similarity)).drop("text"))
+    of_pivots, sets = (sets.where(role).select("doc_id", "shingles") for role in ("is_pivot", "is_member"))
 
-    pairs = salted_join(stars, sets.toDF("pivot", "of_pivot"), "pivot").join(sets, "doc_id")
+    pairs = salted_join(stars, of_pivots.toDF("pivot", "of_pivot"), "pivot").join(sets, "doc_id")
     measured = (F.array_intersect("shingles", "of_pivot"), "shingles", "of_pivot")
     is_linked = similarity.is_reached(*(F.size(members).cast("bigint") for members in measured))
     groups = components(pairs.where(is_linked).select("doc_id", "pivot"))
@@ -144,7 +158,6 @@ def _stars(buckets: DataFrame) -> DataFrame:
     The pivot is the member with the most company over all its bands, as that one is closest to the
     middle of its family and so is linked with most of it.
     """
-    buckets = materialize(buckets)
     sizes = buckets.groupBy("band").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     shared = salted_join(buckets, materialize(sizes), "band")
     company = F.sum("size").over(Window.partitionBy("doc_id"))
@@ -160,10 +173,11 @@ def _links_past_the_pivots(
     """Pairs of groups that are linked by two members of one star, though not through its pivot."""
     members = stars.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = _in_divided_stars(members.withColumn("component", F.coalesce("component", "doc_id")))
-    suspects = sets.join(members.select("doc_id", "component").distinct(), "doc_id")
-    hopeful = _sharing_enough(materialize(suspects), similarity)
+    homes = materialize(members.select("doc_id", "component").distinct())
+    suspects = materialize(sift(sets, homes)[0].join(homes, "doc_id"))
+    hopeful = _sharing_enough(suspects, similarity)
     members = _in_divided_stars(members.join(hopeful, "doc_id", "left_semi"))
-    members = materialize(members.join(sets, "doc_id"))
+    members = materialize(members.join(suspects.drop("component"), "doc_id"))
 
     # Members of a star's main group need no comparing with each other.
     outsiders = members.where(F.col("component") != F.col("main"))
