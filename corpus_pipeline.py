@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept, and all but the last return them with
-their own columns. A stage that changes texts brings ``n_chars`` up to date. How a stage treats nulls,
-repeated rows and empty input is said by the operator that it calls. Extra columns are carried along
-whatever their names.
+their own columns. A stage that changes texts brings ``n_chars`` up to date. How a stage treats
+nulls, repeated rows and empty input is said by the operator that it calls. Extra columns are
+carried along whatever their names.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Secret scanning that links the parts of a credential.
 
 A credential has up to three parts: who (an identifier), what proves it (a secret) and where (an
-endpoint). Some shapes give a part away on their own. Others, such as ``pwd=hunter2``, a user name or
-a host, are too common to report unless a complementary part stands close by in the same scope. Scopes
-end with their document, so the interval join needs no shuffle.
+endpoint). Some shapes give a part away on their own. Others, such as ``pwd=hunter2``, a user name
+or a host, are too common to report unless a complementary part stands close by in the same scope.
+Scopes end with their document, so the interval join needs no shuffle.
 """
 
 from __future__ import annotations

@@ -50,7 +50,7 @@ class DimensionScan:
         stored: np.ndarray,
         limits: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of rows ``queries`` and ``stored`` that pass all tests against their ``limits``.
+        """The pairs of rows ``queries`` and ``stored`` that pass every test of their limit.
 
         A query or candidate with no live pair left takes no part in the later blocks.
         """
@@ -65,7 +65,8 @@ class DimensionScan:
             if not (rows.all() and columns.all()):
                 queries, stored = queries[rows], stored[columns]
                 partial, limits, alive = (
-                    matrix.compress(rows, 0).compress(columns, 1) for matrix in (partial, limits, alive)
+                    matrix.compress(rows, 0).compress(columns, 1)
+                    for matrix in (partial, limits, alive)
                 )
         rows, columns = np.nonzero(alive)
         return queries[rows], stored[columns]

@@ -40,8 +40,8 @@ def find_repeated_blocks(
     different texts hold it. Other lines lead to a pair within runs of ``passage_chars`` characters.
     Lines are compared without the white space at their ends, and blank lines are passed over.
 
-    The result has ``doc_id, version, earlier_id, first_line, last_line, n_chars``, where lines count
-    from 0 and ``version`` is a hash that tells apart different texts under one id.
+    The result has ``doc_id, version, earlier_id, first_line, last_line, n_chars``, where lines
+    count from 0 and ``version`` is a hash that tells apart different texts under one id.
     """
     lines = materialize(_hashed_lines(docs))
     holders = lines.groupBy("hash").agg(
@@ -118,15 +118,13 @@ def _outlines(shared: DataFrame, block_chars: int, passage_chars: int) -> DataFr
     run = F.col("place") - F.count_if(is_known).over(Window.partitionBy(document).orderBy("place"))
     run_chars = F.sum(F.when(is_known, F.col("size"))).over(Window.partitionBy(*document, "run"))
     needed = F.when(F.col("is_rare"), block_chars).otherwise(passage_chars)
+    lines = F.sort_array(F.collect_list(F.struct("place", "number", "hash", "size")))
     return (
         shared.dropDuplicates([*document, "place"])
         .withColumn("run", run)
         .withColumn("partner", F.when(is_known & (run_chars >= needed), F.col("first_holder")))
         .groupBy(document)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("place", "number", "hash", "size"))).alias("lines"),
-            F.collect_set("partner").alias("partners"),
-        )
+        .agg(lines.alias("lines"), F.collect_set("partner").alias("partners"))
     )
 
 
@@ -152,14 +150,18 @@ def _align(batches: Batches, block_chars: int) -> Batches:
         yield pa.RecordBatch.from_struct_array(pa.array(portion, _BLOCK_TYPE))
 
 
-def _common_blocks(later_by_hash: dict[int, list[dict]], earlier: list[dict]) -> Iterator[list[dict]]:
+def _common_blocks(
+    later_by_hash: dict[int, list[dict]], earlier: list[dict]
+) -> Iterator[list[dict]]:
     """The runs of later lines that are aligned with consecutive earlier ones.
 
     Lines that only one side has are left out of the diff. Their places still end a block.
     """
     earlier = [line for line in earlier if line["hash"] in later_by_hash]
     theirs = [line["hash"] for line in earlier]
-    later = sorted(chain.from_iterable(map(later_by_hash.get, set(theirs))), key=itemgetter("place"))
+    later = sorted(
+        chain.from_iterable(map(later_by_hash.get, set(theirs))), key=itemgetter("place")
+    )
     ours = [line["hash"] for line in later]
     block, expected = [], None
     for i, j in with_moves(ours, theirs, patience_matches(ours, theirs)):

@@ -1,7 +1,7 @@
 """From texts to the tokens, features and edges on which personal data is tagged.
 
-A token is a run of letters and digits. Only those that start with a capital or a digit can be part of
-a mention, so only they are variables; all others are fixed as background and serve as context.
+A token is a run of letters and digits. Only those that start with a capital or a digit can be part
+of a mention, so only they are variables; all others are fixed as background and serve as context.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """The inverted multi-index (Babenko and Lempitsky, 2012) on unit vectors.
 
-Each half of a vector has its own codebook, and a pair of codewords is a cell of the product grid. Two
-small codebooks thus give a very fine partition.
+Each half of a vector has its own codebook, and a pair of codewords is a cell of the product grid.
+Two small codebooks thus give a very fine partition.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ class MultiIndex:
         return rows * self.size + columns
 
     def traverse(self, units: np.ndarray) -> Iterator[np.ndarray]:
-        """The multi-sequence algorithm: yield every vector's nearest cell, second nearest, and so on.
+        """The multi-sequence algorithm: yield each vector's nearest cell, the next, and so on.
 
         With the codewords of both halves sorted by distance, the next cell is always the first
         unvisited one of some row of the grid. Only that frontier is compared, never the whole grid.

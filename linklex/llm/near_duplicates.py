@@ -91,11 +91,15 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     first, last = F.min("doc_id"), F.max("doc_id")
     distinct = materialize(
         worded.groupBy("digest").agg(
-            first.alias("original"), (first < last).alias("is_copied"), F.first("bands").alias("bands")
+            first.alias("original"),
+            (first < last).alias("is_copied"),
+            F.first("bands").alias("bands"),
         )
     )
     originals = distinct.where("is_copied").select("digest", "original")
-    copies = materialize(salted_join(worded.select("doc_id", "digest"), materialize(originals), "digest"))
+    copies = materialize(
+        salted_join(worded.select("doc_id", "digest"), materialize(originals), "digest")
+    )
 
     buckets = distinct.select(F.col("original").alias("doc_id"), F.explode("bands").alias("band"))
     links = _links_between_texts(texts, materialize(_stars(buckets)), similarity)
@@ -137,13 +141,15 @@ def _shingles(similarity: Similarity) -> Column:
 
 
 def _links_between_texts(texts: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of ids that join the members of ``stars`` into the same groups as all their links would."""
+    """Pairs of ids that join the members of ``stars`` into the groups that all links would."""
     ends = stars.select(F.posexplode(F.array("pivot", "doc_id")).alias("end", "doc_id"))
     roles = (F.min("end") == 0).alias("is_pivot"), (F.max("end") == 1).alias("is_member")
     involved = materialize(ends.groupBy("doc_id").agg(*roles))
     candidates = sift(texts, involved)[0].join(involved, "doc_id").distinct()
     sets = materialize(candidates.withColumn("shingles", _shingles(similarity)).drop("text"))
-    of_pivots, sets = (sets.where(role).select("doc_id", "shingles") for role in ("is_pivot", "is_member"))
+    of_pivots, sets = (
+        sets.where(role).select("doc_id", "shingles") for role in ("is_pivot", "is_member")
+    )
 
     pairs = salted_join(stars, of_pivots.toDF("pivot", "of_pivot"), "pivot").join(sets, "doc_id")
     measured = (F.array_intersect("shingles", "of_pivot"), "shingles", "of_pivot")
@@ -201,7 +207,7 @@ def _in_divided_stars(members: DataFrame) -> DataFrame:
 
 
 def _sharing_enough(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``doc_id`` of those that could be linked, judging by the shingles other groups have too."""
+    """The ``doc_id`` of those that share enough shingles with other groups to be linked."""
     size = F.size("shingles").cast("bigint").alias("size")
     uses = suspects.select("doc_id", "component", size, F.explode("shingles").alias("shingle"))
     is_shared = F.min("component") != F.max("component")

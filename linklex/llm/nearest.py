@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product: inverted lists under an adaptive dimension scan.
 
 Every vector goes into the list of its nearest centroid, and lists are packed into shards. A query
-first scans its most promising list, which gives it a score to beat. It takes that bound to its other
-lists, where most candidates are abandoned after a part of their dimensions. How many lists it probes
-is measured: as many as a sample of queries needs to reach the wanted recall against brute force.
+first scans its most promising list, which gives it a score to beat. It takes that bound to its
+other lists, where most candidates are abandoned after a part of their dimensions. How many lists it
+probes is measured: as many as a sample of queries needs to reach the wanted recall against brute
+force.
 """
 
 from __future__ import annotations
@@ -69,14 +70,18 @@ class _Lists:
 
 
 def nearest_neighbours(
-    embeddings: DataFrame, queries: DataFrame, k: int = 10, settings: SearchSettings = SearchSettings()
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
-    """Each query's ``k`` best found as ``query_id, rank, vec_id, score``, or all if there are fewer.
+    """Each query's ``k`` best found as ``query_id, rank, vec_id, score``, or all if fewer.
 
     Both tables have ``vec_id, embedding``; a query never finds its own id. Scores are exact inner
-    products in double precision, and the smaller id wins a tie. Rows with a null id, and vectors that
-    are null, zero, of an uncommon length or hold a null or non-finite component take no part. An id
-    counts once, with its least vector. Other columns are ignored. An empty table gives no rows.
+    products in double precision, and the smaller id wins a tie. Rows with a null id, and vectors
+    that are null, zero, of an uncommon length or hold a null or non-finite component take no part.
+    An id counts once, with its least vector. Other columns are ignored. An empty table gives no
+    rows.
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
@@ -123,7 +128,7 @@ def exact_neighbours(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: i
 
 
 def _findable(rows: DataFrame, k: int) -> DataFrame:
-    """Copies of a vector always tie, so only the first ``k`` and a stand-in can be in any answer."""
+    """Copies of a vector always tie, so only the first ``k`` and a stand-in can be found."""
     place = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
     numbered = rows.withColumn("digest", vectors.vector_digest()).withColumn("place", place)
     return numbered.where(F.col("place") <= k + 1).select("vec_id", "vector")
@@ -147,7 +152,9 @@ def _probes_for_recall(
     needed = [turns[query_id][number] + 1 for query_id, number in found] or [1]
     probes = int(np.quantile(needed, settings.recall, method="higher"))
     reached = np.mean(np.array(needed) <= probes)
-    log.info("probing %d of %d lists reaches %.3f of brute force", probes, len(lists.sizes), reached)
+    log.info(
+        "probing %d of %d lists reaches %.3f of brute force", probes, len(lists.sizes), reached
+    )
     return probes
 
 
@@ -165,10 +172,14 @@ def _route(queries: DataFrame, lists: _Lists, k: int, probes: int | None) -> Dat
             if probes is not None:
                 chosen = ~chosen & (np.arange(len(shards)) < probes)
             visited = order[chosen]
-            rows, to, there = vectors.group_by_shard(np.nonzero(chosen)[0], visited, shards[visited])
+            rows, to, there = vectors.group_by_shard(
+                np.nonzero(chosen)[0], visited, shards[visited]
+            )
             yield vectors.extended(portion.take(rows), shard=to, lists=there)
 
-    return map_batches(queries, route, vectors.with_fields(queries, "shard bigint, lists array<bigint>"))
+    return map_batches(
+        queries, route, vectors.with_fields(queries, "shard bigint, lists array<bigint>")
+    )
 
 
 def _scan_tile(asked: pa.Table, stored: pa.Table, scan: DimensionScan, k: int) -> pa.Table:

@@ -45,10 +45,10 @@ def pack_documents(
     """Pack ``doc_id, text`` rows into sequences of at most ``capacity`` tokens.
 
     A document is its ids followed by ``end_id``. The result has a row per piece of a document:
-    ``doc_id, start, length, doc_tokens, sequence_id, offset`` and the tokens as ``ids``. Every token
-    is in exactly one piece. A sequence lacks at most ``slack`` tokens, or its length is a power of
-    two and needs no padding. With ``slack=capacity`` only overlong documents are cut. A task keeps at
-    most ``max_open`` sequences open. Sequence ids are unique but have gaps.
+    ``doc_id, start, length, doc_tokens, sequence_id, offset`` and the tokens as ``ids``. Every
+    token is in exactly one piece. A sequence lacks at most ``slack`` tokens, or its length is a
+    power of two and needs no padding. With ``slack=capacity`` only overlong documents are cut. A
+    task keeps at most ``max_open`` sequences open. Sequence ids are unique but have gaps.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one with a
     null id. Other columns are ignored, and an empty table gives no rows.

@@ -28,7 +28,9 @@ def patience_matches(later: Sequence[int], earlier: Sequence[int]) -> list[Match
         if start == end or other_start == other_end:
             continue
         ours, theirs = _unique(later, start, end), _unique(earlier, other_start, other_end)
-        anchors = longest_rising([(at, theirs[line]) for line, at in ours.items() if line in theirs])
+        anchors = longest_rising(
+            [(at, theirs[line]) for line, at in ours.items() if line in theirs]
+        )
         if anchors:
             matches += anchors
             fences = pairwise([(start - 1, other_start - 1), *anchors, (end, other_end)])

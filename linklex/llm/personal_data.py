@@ -1,8 +1,9 @@
 """Finding personal data with checked patterns and a skip-chain conditional random field.
 
-E-mail and IP addresses, card numbers and international telephone numbers are recognised by their form.
-Names, street addresses, local telephone numbers and account numbers need context: the field tags
-them where a cue introduces them, and carries the label to their other mentions in the document.
+E-mail and IP addresses, card numbers and international telephone numbers are recognised by their
+form. Names, street addresses, local telephone numbers and account numbers need context: the field
+tags them where a cue introduces them, and carries the label to their other mentions in the
+document.
 """
 
 from __future__ import annotations
@@ -49,7 +50,10 @@ _SPAN_TYPE = pa.struct(zip(Span._fields, ["string", "int32", "int32"]))
 
 
 def find_personal_data(
-    docs: DataFrame, tagger: SkipChainModel, text: str = "text", confidence: float = DEFAULT_CONFIDENCE
+    docs: DataFrame,
+    tagger: SkipChainModel,
+    text: str = "text",
+    confidence: float = DEFAULT_CONFIDENCE,
 ) -> DataFrame:
     """Add ``personal_data``: each row's spans as ``kind, start, end``, in order.
 
@@ -66,10 +70,15 @@ def find_personal_data(
 
 
 def redact_personal_data(
-    docs: DataFrame, tagger: SkipChainModel, text: str = "text", confidence: float = DEFAULT_CONFIDENCE
+    docs: DataFrame,
+    tagger: SkipChainModel,
+    text: str = "text",
+    confidence: float = DEFAULT_CONFIDENCE,
 ) -> DataFrame:
     """Replace what ``find_personal_data`` reports by markers. All rows and other columns stay."""
-    return docs.withColumn(text, redacted(text, partial(scan, tagger=tagger, confidence=confidence)))
+    return docs.withColumn(
+        text, redacted(text, partial(scan, tagger=tagger, confidence=confidence))
+    )
 
 
 def train_tagger(

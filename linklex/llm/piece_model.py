@@ -43,17 +43,21 @@ class PieceModel:
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
         """Read the protobuf. A damaged file or an unsupported model raises ``ValueError``."""
+        # The numbers are those of the fields in the file's schema.
         try:
             model = list(_fields(content))
             entries = [dict(_fields(value)) for number, value in model if number == 1]
             trainer, normaliser = (dict(_fields(dict(model).get(n, b""))) for n in (2, 3))
             pieces = tuple(
-                Piece(entry[1].decode(), *struct.unpack("<f", entry.get(2, bytes(4))), entry.get(3, 1))
+                Piece(
+                    entry[1].decode(), *struct.unpack("<f", entry.get(2, bytes(4))), entry.get(3, 1)
+                )
                 for entry in entries
             )
         except (LookupError, TypeError, AttributeError, struct.error) as error:
             raise ValueError("not a SentencePiece model file") from error
-        algorithm, marker_last, has_marker = trainer.get(3, 1), trainer.get(24), normaliser.get(5, 1)
+        algorithm = trainer.get(3, UNIGRAM)
+        marker_last, has_marker = trainer.get(24, False), normaliser.get(5, True)
         if not any(piece.kind == UNKNOWN for piece in pieces):
             raise ValueError("not a SentencePiece model file")
         if algorithm not in (UNIGRAM, BPE) or marker_last or not has_marker:

@@ -20,7 +20,9 @@ Example = tuple[str, list[Span]]
 _TELEPHONES = ("###-###-####", "(###) ###-####", "###.###.####", "0## #### ####", "###-####")
 _ACCOUNTS = ("###-##-####", "@########", "##########", "@@## #### #### #### ####", "######")
 _HOUSE_NUMBERS = ("#", "##", "###", "####")
-_HARMLESS_NUMBERS = ("#", "##", "###", "####", "#.#", "20##-0#-1#", "#" * 6, "#" * 16, "## ###", "@#")
+_HARMLESS_NUMBERS = (
+    "#", "##", "###", "####", "#.#", "20##-0#-1#", "#" * 6, "#" * 16, "## ###", "@#"
+)
 
 # A stretch of a sentence, and the kind of mention that it is, if any.
 _Part = tuple[str, str | None]
@@ -58,9 +60,11 @@ def _sentences(random: Random) -> Iterator[list[_Part]]:
         return "".join(random.choice(alphabets.get(c, c)) for c in random.choice(layouts))
 
     def bare(words: str, kind: str | None) -> list[_Part]:
-        return [(random.choice(["", "Then ", f"{invented()} {invented().lower()} "]), None), (words, kind)]
+        lead = random.choice(["", "Then ", f"{invented()} {invented().lower()} "])
+        return [(lead, None), (words, kind)]
 
-    given, family = random.choice([random.choice(GIVEN_NAMES.split()).title(), invented()]), invented()
+    given = random.choice([random.choice(GIVEN_NAMES.split()).title(), invented()])
+    family = invented()
     full_name = " ".join([given, *[invented()] * (random.random() < 0.15), family])
     if given.lower() in GIVEN_NAMES.split() and random.random() < 0.5:
         yield bare(full_name, "name")
@@ -68,7 +72,8 @@ def _sentences(random: Random) -> Iterator[list[_Part]]:
         opening = cue("title").title() + random.choice([" ", ". "])
         yield [*bare(opening, None), (random.choice([full_name, family]), "name")]
     else:
-        yield [*bare(cue("person") + random.choice([" ", ": ", ",\n", " is "]), None), (full_name, "name")]
+        opening = cue("person") + random.choice([" ", ": ", ",\n", " is "])
+        yield [*bare(opening, None), (full_name, "name")]
     for _ in range(random.randrange(3)):
         yield bare(random.choice([family, family, family.upper()]), "name")
 

@@ -1,8 +1,8 @@
 """A quality classifier: kernel ridge regression on text statistics, calibrated to probabilities.
 
-Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so the fit is linear
-and its normal equations are a sum over partitions. All labelled rows take part, and only things of a
-fixed size reach the application: moments, one square matrix and a histogram.
+Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so the fit is
+linear and its normal equations are a sum over partitions. All labelled rows take part, and only
+things of a fixed size reach the application: moments, one square matrix and a histogram.
 """
 
 from __future__ import annotations
@@ -134,7 +134,9 @@ def isotonic_curve(bins: Sequence[tuple[float, float, float]]) -> tuple[list[flo
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``statistics, label``. Measuring every text costs less than shuffling texts to the labels."""
-    measured = map_texts("text", lambda texts: rows_as_lists(text_statistics(texts)), "array<double>")
+    measured = map_texts(
+        "text", lambda texts: rows_as_lists(text_statistics(texts)), "array<double>"
+    )
     statistics = docs.select("doc_id", measured.alias("statistics")).distinct()
     known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
     return statistics.join(known, "doc_id").select("statistics", "label")

@@ -44,7 +44,7 @@ def training_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document's ``text`` without the blocks that earlier ones have, and ``removed_chars``."""
+    """Every document's ``text`` without the blocks of earlier ones, and ``removed_chars``."""
     docs = read_table(spark, corpus_dir, "documents")
     measured = docs.select("doc_id", "text", F.length("text").alias("chars_before"))
     removed = F.zeroifnull(F.col("chars_before") - F.length("text")).cast("bigint")
@@ -77,7 +77,7 @@ def secret_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document's quality ``score`` and ``predicted`` label, and whether it was ``held_out``."""
+    """Every document's quality ``score`` and ``predicted`` label, and if it was ``held_out``."""
     docs = read_table(spark, corpus_dir, "documents")
     model = quality.fit_quality_model(docs, training_labels(spark, corpus_dir))
     scored = quality.score_quality(docs, model)
@@ -108,4 +108,6 @@ def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs = read_table(spark, corpus_dir, "documents")
     pieces = packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def bounded_sample(rows: DataFrame, size: int, row_count: int) -> DataFrame:
-    """At most ``size`` distinct ones of the ``row_count`` rows, chosen by content and not by layout.
+    """At most ``size`` distinct ones of the ``row_count`` rows, chosen by content alone.
 
     The tasks pass on only about twice ``size`` rows between them, however many tasks there are.
     """

@@ -32,7 +32,7 @@ _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 def encode(
     docs: DataFrame, model_file: str, text: str = "text", threads: int = DEFAULT_THREADS
 ) -> DataFrame:
-    """Add ``ids``, the pieces of each text. Each task encodes its batches on ``threads`` threads."""
+    """Add ``ids``, the pieces of each text. A task encodes its batches on so many ``threads``."""
     model = _read(model_file)
     ids = map_texts(text, lambda texts: _codec(model, threads).encode(texts), "array<int>")
     return docs.withColumn("ids", ids)
@@ -108,7 +108,9 @@ class PieceCodec:
         theirs = self._original.encode(texts.to_pylist(), return_type="numpy", num_threads=1)
         parity = pa.array(map(np.array_equal, ours, theirs), pa.bool_())
         round_trip = pc.equal(self.decode(ids), texts)
-        return pa.StructArray.from_arrays([ids, parity, round_trip], ["ids", "parity", "round_trip"])
+        return pa.StructArray.from_arrays(
+            [ids, parity, round_trip], ["ids", "parity", "round_trip"]
+        )
 
     @cached_property
     def _spellings(self) -> pa.Array:

@@ -1,7 +1,7 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004).
 
-Chain edges join neighbouring tokens, and skip edges join distant mentions of one word. Together they
-form loops, so marginals come from loopy belief propagation. Label 0 is the background.
+Chain edges join neighbouring tokens, and skip edges join distant mentions of one word. Together
+they form loops, so marginals come from loopy belief propagation. Label 0 is the background.
 """
 
 from __future__ import annotations

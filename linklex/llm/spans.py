@@ -49,7 +49,9 @@ def redacted(text: str, find: Callable[[pa.Array], Sequence[Sequence[Span]]]) ->
 
     def changed_texts(texts: pa.Array) -> pa.Array:
         found = zip(texts, find(texts))
-        return pa.array([_mask(t.as_py(), spans) if spans else None for t, spans in found], "string")
+        return pa.array(
+            [_mask(t.as_py(), spans) if spans else None for t, spans in found], "string"
+        )
 
     return F.coalesce(map_texts(text, changed_texts, "string"), text)
 

@@ -1,9 +1,9 @@
 """Word shingles and their SuperMinHash signatures (Ertl, 2017).
 
 Each element shuffles the slots of the signature in its own way, and offers its ``j``-th slot the
-value ``j + r`` with a random ``r`` below 1. An element that is lucky in one slot is thus unlucky in the
-others, which lowers the variance against independent MinHash. Once every slot of a set holds less
-than ``j``, no later offer can win and the set is finished.
+value ``j + r`` with a random ``r`` below 1. An element that is lucky in one slot is thus unlucky in
+the others, which lowers the variance against independent MinHash. Once every slot of a set holds
+less than ``j``, no later offer can win and the set is finished.
 """
 
 from __future__ import annotations

@@ -1,12 +1,12 @@
 """Judging captures by what a block list said at the moment that they were fetched.
 
-A list is a log of dated entries: ``pattern, action, dated_at`` and maybe ``expires_at``. A pattern is a
-host, which covers its subdomains, followed by any number of whole path segments. The action is
+A list is a log of dated entries: ``pattern, action, dated_at`` and maybe ``expires_at``. A pattern
+is a host, which covers its subdomains, followed by any number of whole path segments. The action is
 ``block``, ``allow`` or ``remove``.
 
 Captures are not range-joined to intervals, which would pair every capture of a busy host with the
-host's whole history. Both are sorted into one timeline per pattern, cut into slices of equal size, and
-each capture takes the latest interval that began before it.
+host's whole history. Both are sorted into one timeline per pattern, cut into slices of equal size,
+and each capture takes the latest interval that began before it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ from linklex.scratch import materialize
 ACTIONS = ["remove", "allow", "block"]
 
 # An optional scheme and user, the host (group 1), an optional port, and the path (group 2).
-_ADDRESS = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_ADDRESS = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -38,12 +41,16 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.col("dated_at").cast("timestamp").alias("valid_from"),
         F.array_position(F.lit(ACTIONS), F.lower(F.trim("action"))).alias("priority"),
         expiry.cast("timestamp").alias("expires_at"),
-    ).where(F.col("pattern").rlike("^[^/]") & F.col("valid_from").isNotNull() & (F.col("priority") > 0))
+    ).where(
+        F.col("pattern").rlike("^[^/]") & F.col("valid_from").isNotNull() & (F.col("priority") > 0)
+    )
     strongest = F.max(F.struct("priority", F.col("expires_at").isNull(), "expires_at"))
     changes = dated.groupBy("pattern", "valid_from").agg(strongest.alias("entry"))
 
     newest_first = SplitWindow([F.desc("valid_from")], ["pattern"])
-    changes = newest_first.split(changes.select("*", "entry.priority", "entry.expires_at").drop("entry"))
+    changes = newest_first.split(
+        changes.select("*", "entry.priority", "entry.expires_at").drop("entry")
+    )
     intervals = newest_first.fold_preceding(changes, MIN, replaced_at=F.col("valid_from")).select(
         "pattern",
         F.element_at(F.lit(ACTIONS), F.col("priority").cast("int")).alias("action"),
@@ -60,13 +67,15 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     are compared in lower case; scheme, user, port, query and fragment are ignored.
 
     A capture that no entry covers is not blocked and has null in the other two columns. That
-    includes one with a null time or a null or hostless URL. Every row is returned, repeated ones too.
-    Columns with the three names are replaced, and an empty list blocks nothing.
+    includes one with a null time or a null or hostless URL. Every row is returned, repeated ones
+    too. Columns with the three names are replaced, and an empty list blocks nothing.
     """
     intervals = materialize(validity_intervals(entries))
     # The caller's columns travel in a struct, out of the way of the helper columns.
     rows = captures.select(
-        F.col("url").cast("string"), F.col("fetched_at").cast("timestamp"), F.struct("*").alias("row")
+        F.col("url").cast("string"),
+        F.col("fetched_at").cast("timestamp"),
+        F.struct("*").alias("row"),
     )
     lookups = _lookups(rows.select("url", "fetched_at").dropna(), intervals)
 
@@ -91,7 +100,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .withField("listed_as", F.col("pattern"))
         .withField("listed_since", F.col("latest.valid_from"))
     )
-    return rows.join(verdicts, ["url", "fetched_at"], "left").withColumn("row", judged).select("row.*")
+    rows = rows.join(verdicts, ["url", "fetched_at"], "left")
+    return rows.withColumn("row", judged).select("row.*")
 
 
 def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:

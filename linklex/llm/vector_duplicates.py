@@ -3,9 +3,9 @@
 Every vector is stored in its cell of the grid and visits the nearest cells, as many as the wanted
 recall takes. What it meets there is verified by the exact cosine.
 
-Two things keep large families from being paired up. Exact copies are one vector with a weight. And a
-family that is frequent enough to show in the sample gets a *hub*: all vectors within half the link
-angle of it are linked with each other by the triangle inequality, so they are only counted.
+Two things keep large families from being paired up. Exact copies are one vector with a weight. And
+a family that is frequent enough to show in the sample gets a *hub*: all vectors within half the
+link angle of it are linked with each other by the triangle inequality, so they are only counted.
 """
 
 from __future__ import annotations
@@ -102,7 +102,8 @@ def find_near_duplicate_vectors(
     )
     findings = materialize(_findings(originals.drop("digest"), cosine, recall, sample_size, seed))
     groups = components(findings.select("vec_id", "joins")).withColumnRenamed("node", "vec_id")
-    outcomes = findings.groupBy("vec_id").agg(F.sum("links").alias("links")).join(groups, "vec_id", "left")
+    counts = findings.groupBy("vec_id").agg(F.sum("links").alias("links"))
+    outcomes = counts.join(groups, "vec_id", "left")
     outcomes = materialize(outcomes.withColumnRenamed("vec_id", "original"))
     outcomes = salted_join(materialize(copies.drop("digest")), outcomes, "original", "left")
 
@@ -127,7 +128,9 @@ def _findings(
     grid = _fit_grid(sample, count, cosine, recall, np.random.default_rng(seed))
 
     fields = vectors.with_fields(originals, "shard bigint, hub bigint, {}")
-    stored = materialize(map_batches(originals, partial(_store, grid), fields.format("cell bigint")))
+    stored = materialize(
+        map_batches(originals, partial(_store, grid), fields.format("cell bigint"))
+    )
     visitors = map_batches(originals, partial(_visit, grid), fields.format("cells array<bigint>"))
     loads, verify = (F.lit(1 / TILE_VISITORS), F.lit(1 / TILE_VECTORS)), partial(_verify, cosine)
     verified = compare_in_tiles(visitors, stored, ["shard", "hub"], loads, verify, _FINDINGS)
@@ -177,19 +180,25 @@ def _visit(grid: _Grid, batches: Batches) -> Batches:
         rows, hubs = np.nonzero(grid.hubs_to_visit(units))
         trips, cells = np.repeat(np.arange(len(rows)), grid.visits), nearest[rows].ravel()
         trips, shards, cells = vectors.group_by_shard(trips, cells, cells // grid.cells_per_shard)
-        yield vectors.extended(portion.take(rows[trips]), shard=shards, hub=hubs[trips] - 1, cells=cells)
+        yield vectors.extended(
+            portion.take(rows[trips]), shard=shards, hub=hubs[trips] - 1, cells=cells
+        )
 
 
 def _verify(cosine: float, visitors: pa.Table, stored: pa.Table) -> pa.Table:
     """Count a tile's links for both their ends, and keep just enough of them to join the groups."""
-    both = pa.concat_tables(side.select(["vec_id", "copies", "vector"]) for side in (visitors, stored))
+    both = pa.concat_tables(
+        side.select(["vec_id", "copies", "vector"]) for side in (visitors, stored)
+    )
     ids, copies = both["vec_id"].to_numpy(), both["copies"].to_numpy()
     units = vectors.directions(as_matrix(both["vector"]))[0]
     is_mutual = visitors["hub"][0].as_py() == _NO_HUB
     links, stars = np.zeros(len(both), np.int64), [np.empty((2, 0), np.int64)]
     for guests, hosts in vectors.visits(visitors["cells"], stored["cell"]):
         hosts = hosts + len(visitors)
-        for some in np.split(guests, range(_VISITORS_PER_PRODUCT, len(guests), _VISITORS_PER_PRODUCT)):
+        for some in np.split(
+            guests, range(_VISITORS_PER_PRODUCT, len(guests), _VISITORS_PER_PRODUCT)
+        ):
             is_linked = units[some] @ units[hosts].T >= cosine
             if is_mutual:
                 is_linked &= ids[some][:, None] < ids[hosts]

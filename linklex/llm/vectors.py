@@ -94,7 +94,9 @@ def nearest_codewords(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
     return np.concatenate([codeword_distances(part, codebook).argmin(axis=1) for part in parts])
 
 
-def k_means(points: np.ndarray, size: int, random: np.random.Generator, steps: int = 8) -> np.ndarray:
+def k_means(
+    points: np.ndarray, size: int, random: np.random.Generator, steps: int = 8
+) -> np.ndarray:
     """A codebook of at most ``size`` codewords, by Lloyd's algorithm."""
     codebook = points[random.permutation(len(points))[:size]]
     for _ in range(steps):
@@ -120,7 +122,9 @@ def group_by_shard(
     return rows[firsts], shards[firsts], lists_of(cells[order].astype(np.int64), lengths)
 
 
-def visits(visited: pa.ChunkedArray, homes: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def visits(
+    visited: pa.ChunkedArray, homes: pa.ChunkedArray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each cell of a tile that has both: the rows that visit it and the rows stored in it."""
     visited = visited.combine_chunks()
     owners = pc.list_parent_indices(visited).to_numpy()

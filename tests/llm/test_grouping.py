@@ -18,7 +18,9 @@ from tests.support import rows
 def test_union_find_on_arrays(links):
     nodes, roots = least_reachable(*np.array(links, np.int64).reshape(-1, 2).T)
     expected = least_reachable_ids(range(-9, 21), links)
-    assert dict(zip(nodes, roots)) == {node: root for node, root in expected.items() if node != root}
+    assert dict(zip(nodes, roots)) == {
+        node: root for node, root in expected.items() if node != root
+    }
 
 
 def test_a_long_chain_and_a_hub_over_many_tasks(spark, as_if_large):
@@ -35,7 +37,9 @@ def test_a_sample_is_bounded_and_independent_of_the_layout(spark):
 
 
 @pytest.mark.parametrize(("words", "most_let_through"), [(sieve.BITMAP_WORDS, 1010), (4, 10_000)])
-def test_sifting_loses_no_row_however_full_the_bitmap_is(spark, monkeypatch, words, most_let_through):
+def test_sifting_loses_no_row_however_full_the_bitmap_is(
+    spark, monkeypatch, words, most_let_through
+):
     monkeypatch.setattr(sieve, "BITMAP_WORDS", words)
     table = spark.range(10_000).toDF("doc_id")
     maybe, untouched = map(rows, sieve.sift(table, table.where("doc_id % 10 = 0")))

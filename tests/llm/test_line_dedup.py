@@ -64,7 +64,9 @@ def test_hand_worked_blocks(spark):
 
 def test_long_lines_go_exactly_where_an_earlier_document_has_them(spark):
     random = Random(0)
-    corpus = [[line(random.randrange(500)) for _ in range(random.randrange(12))] for _ in range(150)]
+    corpus = [
+        [line(random.randrange(500)) for _ in range(random.randrange(12))] for _ in range(150)
+    ]
     expected, seen = {}, set()
     for doc_id, lines in enumerate(corpus):
         expected[doc_id] = text(*(item for item in lines if item not in seen))
@@ -87,7 +89,9 @@ def test_odd_rows_and_clashing_columns(spark):
     long_text = prose(7, 300_000)
     unchanged = [(1, None), (2, ""), (3, " \n"), (None, text(1)), (4, text(1)), (4, text(1))]
     unchanged += [(4, text(1, 2)), (7, long_text)]
-    changed = [(5, text(1, 3)), (5, text(1, 3)), (5, text(4, 2)), (6, text(1)), (8, f"A\n{long_text}")]
+    changed = [
+        (5, text(1, 3)), (5, text(1, 3)), (5, text(4, 2)), (6, text(1)), (8, f"A\n{long_text}")
+    ]
     extras = {name: F.lit(name) for name in ("row", "version", "cut", "hash", "lines")}
     result = remove_repeated_blocks(documents(spark, unchanged + changed).withColumns(extras))
     after = [(5, text(3)), (5, text(3)), (5, text(4)), (6, ""), (8, "A")]

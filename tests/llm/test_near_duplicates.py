@@ -46,7 +46,9 @@ def random_sets(seed, *sizes):
 def test_hashed_shingles_overlap_as_the_real_ones_do(one, other, width):
     first, second = map(set, superminhash.shingle_sets(pa.array([one, other]), width))
     real = plain_shingles(one, width), plain_shingles(other, width)
-    assert [len(first), len(second), len(first & second)] == [*map(len, real), len(real[0] & real[1])]
+    assert [len(first), len(second), len(first & second)] == [
+        *map(len, real), len(real[0] & real[1])
+    ]
 
 
 def test_stopping_early_gives_the_signature_of_whole_shuffles():
@@ -63,7 +65,9 @@ def test_stopping_early_gives_the_signature_of_whole_shuffles():
 
 
 def test_estimates_are_unbiased_and_vary_less_than_those_of_minhash():
-    sets = [part for members in random_sets(1, *[40] * 1500) for part in (members[:30], members[10:])]
+    sets = [
+        part for members in random_sets(1, *[40] * 1500) for part in (members[:30], members[10:])
+    ]
     signatures = superminhash.signatures(sets, 128)
     estimates = (signatures[::2] == signatures[1::2]).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)

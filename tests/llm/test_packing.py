@@ -92,7 +92,9 @@ def test_documents_come_back_from_their_pieces_and_sequences(spark):
     texts = [prose(seed, 7 * seed) for seed in range(80)] + [None, "", prose(0, 100_000)]
     pieces = packing.pack_documents(documents(spark, texts), tokenizer_file(PACKING_TOKENIZER), 256)
     assert "Exchange" not in physical_plan(pieces)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(pieces, 256, 7).collect()}
+    sequences = {
+        row.sequence_id: row for row in packing.assemble_sequences(pieces, 256, 7).collect()
+    }
 
     restored, lengths = defaultdict(list), Counter()
     for piece in pieces.orderBy("doc_id", "start").collect():
@@ -120,7 +122,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 def test_the_order_of_a_partition_does_not_matter(spark):
     table = [(seed, prose(seed, 20 + seed)) for seed in range(40)]
     forward, backward = (
-        packing.pack_documents(documents(spark, order).coalesce(1), tokenizer_file(PACKING_TOKENIZER))
+        packing.pack_documents(
+            documents(spark, order).coalesce(1), tokenizer_file(PACKING_TOKENIZER)
+        )
         for order in (table, table[::-1])
     )
     assert bag(forward) == bag(backward)

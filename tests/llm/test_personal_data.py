@@ -34,12 +34,14 @@ def plain_pattern_spans(text):
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
     def luhn(number):
-        return sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(number[::-1])) % 10
+        return sum(2 * d - 9 * (d > 4) if i % 2 else d for i, d in enumerate(number[::-1])) % 10
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and not luhn(digits(m))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and not luhn(digits(m))
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
     }
     return [
@@ -50,7 +52,9 @@ def plain_pattern_spans(text):
     ]
 
 
-FRAGMENTS = ["a", "b.c", "@", "_", ".", "-", " ", "+", "+1", "0", "1.2", "256", "007", "4242424242424242"]
+FRAGMENTS = [
+    "a", "b.c", "@", "_", ".", "-", " ", "+", "+1", "0", "1.2", "256", "007", "4242424242424242"
+]
 FRAGMENTS += ["(555)", "0000000", "é", "😀", "٣", "x@y.z"]
 
 

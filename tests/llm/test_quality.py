@@ -80,7 +80,9 @@ def test_the_curve_is_the_isotonic_regression(bins):
 def test_summed_equations_give_the_plain_ridge_fit_whatever_odd_rows_there_are(model):
     points = model.features(text_statistics(pa.array(map(sample_text, range(240)))))
     targets = (np.arange(240) % 3 > 0) - 2 / 3
-    expected = np.linalg.solve(points.T @ points + 0.05 * np.eye(points.shape[1]), points.T @ targets)
+    expected = np.linalg.solve(
+        points.T @ points + 0.05 * np.eye(points.shape[1]), points.T @ targets
+    )
     assert model.weights == pytest.approx(expected, abs=1e-6)
 
 

@@ -20,7 +20,9 @@ from linklex.llm.queries import PIECE_MODEL
 from tests.llm.support import documents, physical_plan, prose
 from tests.support import rows
 
-FRAGMENTS = ["a", "b", "ab", "the", "ing", " ", "  ", " " * 15, "\n", "\t", "-", "--", "=", "1", "é"]
+FRAGMENTS = [
+    "a", "b", "ab", "the", "ing", " ", "  ", " " * 15, "\n", "\t", "-", "--", "=", "1", "é"
+]
 FRAGMENTS += ["Ж", "漢", "😀", " ", "\0", MARKER, "<s>", "<unk>", "<0x41>", "<tag>", "ﬁ", "Ａ"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1)
 
@@ -47,7 +49,7 @@ def written_model(algorithm, byte_fallback=True, dummy_prefix=True, tidy=False,
     pieces += [("</s>", 0.0, piece_model.CONTROL), ("<tag>", 0.0, piece_model.USER_DEFINED)]
     pieces += [(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -random.uniform(2, 9), piece_model.NORMAL) for text in normal]
-    normaliser = SentencePieceNormalizer(rule_name="nfkc").serialized_normalizer_spec() if nfkc else b""
+    normaliser = SentencePieceNormalizer(rule_name="nfkc").serialized_normalizer_spec() * nfkc
     return (
         b"".join(field(1, field(1, t.encode()) + field(2, s) + field(3, k)) for t, s, k in pieces)
         + field(2, field(3, algorithm) + field(35, byte_fallback))
@@ -80,7 +82,9 @@ def test_encoding_and_decoding_have_parity(name, texts):
     for ours, theirs in zip(encoded.to_pylist(), original.encode(texts), strict=True):
         # The same pieces in another order score the same, and each library breaks that tie its way.
         assert sorted(ours) == sorted(theirs) if name.startswith("unigram") else ours == theirs
-    assert codec.decode(encoded).to_pylist() == [original.decode(ids) for ids in encoded.to_pylist()]
+    assert codec.decode(encoded).to_pylist() == [
+        original.decode(ids) for ids in encoded.to_pylist()
+    ]
 
 
 @settings(max_examples=200, deadline=None, derandomize=True)
@@ -127,4 +131,5 @@ def test_verification_reports_a_text_that_cannot_come_back(spark):
 def test_verification_notices_wrong_ids(monkeypatch):
     codec, _ = both_libraries("published")
     monkeypatch.setattr(codec, "encode", lambda texts: pa.array([[272]] * 2, pa.list_(pa.int32())))
-    assert codec.encode_verified(pa.array(["the", "cat"])).field("parity").to_pylist() == [True, False]
+    checked = codec.encode_verified(pa.array(["the", "cat"]))
+    assert checked.field("parity").to_pylist() == [True, False]

@@ -9,8 +9,12 @@ from tests.support import bag, rows
 
 
 def dated_list(spark, entries):
-    table = spark.createDataFrame(entries, "pattern STRING, action STRING, dated_at INT, expires_at INT")
-    return table.withColumns({name: F.timestamp_seconds(name) for name in ("dated_at", "expires_at")})
+    table = spark.createDataFrame(
+        entries, "pattern STRING, action STRING, dated_at INT, expires_at INT"
+    )
+    return table.withColumns(
+        {name: F.timestamp_seconds(name) for name in ("dated_at", "expires_at")}
+    )
 
 
 def captures(spark, fetches):
@@ -28,7 +32,8 @@ def replayed(entries, host, path, second):
     covering = []
     for pattern, action in state.items():
         listed_host, *folders = pattern.split("/")
-        if f".{host}".endswith(f".{listed_host}") and path.split("/")[1:][: len(folders)] == folders:
+        is_below = path.split("/")[1:][: len(folders)] == folders
+        if f".{host}".endswith(f".{listed_host}") and is_below:
             covering += [(len(listed_host), len(folders), action, pattern)] * (action != "remove")
     *_, action, pattern = max(covering, default=(None, None))
     return action == "block", pattern
@@ -66,7 +71,9 @@ def test_a_hot_host_with_a_long_history_equals_the_replay(spark, as_if_large):
         return pattern, random.choice(ACTIONS), dated_at, random.choice([None, dated_at + 3])
 
     entries = [entry() for _ in range(250)]
-    fetches = [(random.choice(hosts), random.choice(paths), random.randrange(210)) for _ in range(900)]
+    fetches = [
+        (random.choice(hosts), random.choice(paths), random.randrange(210)) for _ in range(900)
+    ]
     table = captures(spark, [(f"https://{host}{path}?q=/en", at) for host, path, at in fetches])
     judged = judge_captures(table, dated_list(spark, entries))
     assert sorted(rows(judged.select("url", "second", "blocked", "listed_as"))) == sorted(
@@ -79,12 +86,18 @@ def test_odd_captures_and_clashing_columns(spark):
     entries = dated_list(spark, [("a.test", "block", 10, None), ("[::1]", "block", 10, None)])
     blocked = ["http://me:x@WWW.A.test.:80/p#f", "a.test", "a.test", " //a.test", "http://[::1]:8/"]
     blocked += ["http://" + "x." * 50_000 + "a.test" + "/y" * 50_000]
-    passed = [None, "", "http://", "http://a.test@b.test/", "http://b.test/a.test", "http://ba.test"]
+    passed = [
+        None, "", "http://", "http://a.test@b.test/", "http://b.test/a.test", "http://ba.test"
+    ]
     fetches = [(url, 10) for url in blocked + passed] + [("a.test", 9), ("a.test", None)]
     extras = {name: F.lit(name) for name in ("row", "pattern", "latest", "blocked")}
-    judged = judge_captures(captures(spark, fetches).withColumns(extras), entries.drop("expires_at"))
+    judged = judge_captures(
+        captures(spark, fetches).withColumns(extras), entries.drop("expires_at")
+    )
     is_blocked = F.col("url").isin(blocked) & (F.col("second") == 10)
-    expected = captures(spark, fetches).withColumns({**extras, "blocked": is_blocked.eqNullSafe(True)})
+    expected = captures(spark, fetches).withColumns(
+        {**extras, "blocked": is_blocked.eqNullSafe(True)}
+    )
     assert bag(judged.drop("listed_as", "listed_since")) == bag(expected)
 
 

@@ -41,7 +41,9 @@ def test_traversal_lists_all_cells_by_distance():
     random = np.random.default_rng(0)
     units = random_units(random, 300)
     index = MultiIndex.fit(units, 6, random)
-    centres = np.array([[*row, *column] for row in index.codebooks[0] for column in index.codebooks[1]])
+    centres = np.array(
+        [[*row, *column] for row in index.codebooks[0] for column in index.codebooks[1]]
+    )
     expected = ((units[:, None] - centres) ** 2).sum(axis=2).argsort(axis=1)
     assert (np.column_stack(list(index.traverse(units))) == expected).all()
     assert (index.cells(units) == expected[:, 0]).all()
@@ -52,7 +54,9 @@ def test_traversal_lists_all_cells_by_distance():
 def test_pairs_just_above_the_limit_are_found_and_none_below(spark):
     random = np.random.default_rng(1)
     units = random_units(random, 3000)
-    points = np.vstack([units, turned(random, units[:800], 0.901), turned(random, units[800:], 0.899)])
+    points = np.vstack(
+        [units, turned(random, units[:800], 0.901), turned(random, units[800:], 0.899)]
+    )
     points *= random.uniform(0.1, 10, (len(points), 1))
     n_links, true_links = found(spark, points)[0], brute_force(points)[0]
     assert (n_links <= true_links).all()
@@ -79,7 +83,9 @@ def test_hot_families_are_counted_in_full(spark, as_if_large, monkeypatch):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    usable = [(1, [1.0, 0.0]), (2, [1e300, 1e299]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 1.0])]
+    usable = [
+        (1, [1.0, 0.0]), (2, [1e300, 1e299]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 1.0])
+    ]
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0]]
     table = embeddings(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)], "DOUBLE")
     table = table.withColumns({name: F.lit("x") for name in ("vector", "kept", "hub", "links")})
