@@ -176,3 +176,15 @@ def test_nearest_neighbours_against_brute_force(spark, block_size, recall):
     found = rows(nearest_neighbours(vectors, "id", block_size=block_size))
     assert len(found) == closest.size
     assert np.mean([neighbour in closest[key] for key, neighbour, _, _ in found]) >= recall
+
+
+def test_similar_words_of_a_site_reach_the_reported_recall(spark, medium_site, tmp_path):
+    found = models.similar_words(spark, medium_site, str(tmp_path))
+    words, vectors = zip(*rows(spark.read.parquet(str(tmp_path / "word_vectors"))))
+    tenth_best = np.sort(np.array(vectors[::20]) @ np.array(vectors).T)[:, -11]
+    bars = dict(zip(words[::20], tenth_best - 1e-9))
+    recall = np.mean(
+        [closeness >= bars[word] for word, _, closeness, _ in rows(found) if word in bars]
+    )
+    assert recall >= 0.95
+    assert report_in(spark, tmp_path)["recall"] == pytest.approx(recall, abs=0.02)
