@@ -18,7 +18,6 @@ from linklex.operators import skew
 from linklex.operators.tokens import TitleRules
 from linklex.session import temporary_settings
 from linklex.sources.link_dump import parse_adjacency
-from linklex.sources.site import SCHEMAS
 
 # A small corpus and graph whose results can be worked out by hand.
 TITLES = [
@@ -145,8 +144,8 @@ def _stop_at_commit(table, committed):
 def run_sql(site_dir, statement):
     """Run SQL in DuckDB over a site's tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{site_dir}/{name}.parquet").create_view(name)
+        for table in Path(site_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
