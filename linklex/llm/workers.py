@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklex.shipping import ship_library
@@ -16,18 +16,22 @@ from linklex.shipping import ship_library
 # Working arrays are some twenty times the size of their text, so this bounds a worker's memory.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 
 def map_texts(text: str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that ``compute`` makes of slices of whole texts. A null text arrives as ``""``."""
-    ship_library()
+    _prepare_session()
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in text_slices(texts):
                 yield compute(texts[rows].fill_null(""))
+            # Workers are reused, and would otherwise hold on to their peak through later stages.
+            pa.default_memory_pool().release_unused()
 
     return over_texts(valid_text(text))
 
@@ -39,7 +43,7 @@ def valid_text(text: str) -> Column:
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library in the worker."""
-    ship_library()
+    _prepare_session()
     return rows.mapInArrow(compute, schema)
 
 
@@ -68,3 +72,14 @@ def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of at least one list of numbers, all equally long, as a matrix of doubles."""
     return pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(len(lists), -1)
+
+
+def _prepare_session() -> None:
+    """Ship the library, and ask for small batches unless the session has chosen a size itself.
+
+    Both the JVM and the worker hold several copies of a batch, all outside the executor's heap.
+    """
+    ship_library()
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
