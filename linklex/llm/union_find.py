@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from linklex.llm.workers import Batches, map_batches
 from linklex.operators.skew import salted_join
-from linklex.scratch import LoopState
+from linklex.scratch import LoopState, materialize
 
 # A task merges at most about this many links at once.
-LINKS_PER_MERGE = 1_000_000
+LINKS_PER_MERGE = 500_000
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     ends = [F.col(name).cast("bigint") for name in links.columns]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = edges.where(F.col("node") != F.col("parent"))
+    edges = materialize(edges.where(F.col("node") != F.col("parent")))
+    # The more links a task has, the more it merges, so tasks get as many as they may hold.
+    edges = edges.coalesce(1 + edges.count() // LINKS_PER_MERGE)
     forests, summaries = LoopState(), LoopState()
     while True:
         # A node's few links should meet in one task. Merging first leaves few even to a hub.

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from linklex.llm import sieve
+from linklex.llm import sieve, union_find
 from linklex.llm.sampling import bounded_sample
 from linklex.llm.union_find import components, least_reachable
 from tests.llm.support import least_reachable_ids
@@ -23,7 +23,8 @@ def test_union_find_on_arrays(links):
     }
 
 
-def test_a_long_chain_and_a_hub_over_many_tasks(spark, as_if_large):
+def test_a_long_chain_and_a_hub_over_many_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(union_find, "LINKS_PER_MERGE", 200)
     chain = Random(0).sample(range(600), 600)
     links = [*zip(chain, chain[1:]), *((2**62, leaf) for leaf in range(1000, 1400)), (-5, 700)]
     table = spark.createDataFrame([*links, (None, 3), (800, 800)], "one BIGINT, other BIGINT")
