@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.graph.structure import with_loops
@@ -23,8 +23,10 @@ from linklex.sizing import task_count
 STEPS_PER_SAVE = 7
 STEPS_PER_CHECK = 4
 
-# When at most this share of the pages has changed, the others are left where they are.
+# When at most this share of the pages has changed, the others are left where they are. That takes
+# more jobs per step, which pays only in a graph of at least so many pages.
 FRONTIER_SHARE = 0.01
+FRONTIER_GRAPH_PAGES = 100_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -110,15 +112,16 @@ def settle(
     """
     whole = LoopState()
     with Network(with_loops(edges, state)) as network:
-        tally = _Tally(*state.agg(*_Tally.aggregates()).first())
-        pages = tally.rows
+        tally = _Tally.of(state)
+        may_narrow = shortcut is None and tally.rows >= FRONTIER_GRAPH_PAGES
         while tally.changed:
-            if shortcut is None and tally.changed <= FRONTIER_SHARE * pages:
+            if may_narrow and tally.changed <= FRONTIER_SHARE * tally.rows:
                 state = _follow_frontier(network, state, absorb, tally)
             else:
                 for _ in range(STEPS_PER_CHECK):
                     state = absorb(network.send(state).where(is_own() | F.col("changed")))
-            state, tally = _save_and_tally(whole, state)
+            state = whole.save(state)
+            tally = _Tally.of(state)
             if shortcut is not None and tally.changed:
                 state = shortcut(state)
     return state
@@ -132,17 +135,11 @@ class _Tally(NamedTuple):
     first: int
     last: int
 
-    @staticmethod
-    def aggregates() -> list[Column]:
+    @classmethod
+    def of(cls, state: DataFrame) -> _Tally:
         changed = F.when(F.col("changed"), F.col("page"))
         figures = F.count("*"), F.count(changed), F.min(changed), F.max(changed)
-        return [figure.alias(name) for figure, name in zip(figures, _Tally._fields)]
-
-
-def _save_and_tally(saves: LoopState, state: DataFrame) -> tuple[DataFrame, _Tally]:
-    observation = Observation()
-    saved = saves.save(state.observe(observation, *_Tally.aggregates()))
-    return saved, _Tally(**observation.get)
+        return cls(*state.agg(*figures).first())
 
 
 def _follow_frontier(
@@ -163,6 +160,7 @@ def _follow_frontier(
         reached = resting.join(heard.select("page").distinct(), "page", "left_semi")
         own_rows = touched.unionByName(reached.join(touched, "page", "left_anti"))
         heard = heard.unionByName(own_rows.withColumn("src", F.col("page")))
-        touched, tally = _save_and_tally(saves, absorb(heard))
+        touched = saves.save(absorb(heard))
+        tally = _Tally.of(touched)
         rewritten += tally.rows
     return resting.join(touched, "page", "left_anti").unionByName(touched)

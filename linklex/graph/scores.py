@@ -8,8 +8,9 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklex.graph.iteration import Network, repeat
-from linklex.graph.structure import LinkGraph, reverse
+from linklex.functions.vectors import component_names
+from linklex.graph.iteration import STEPS_PER_SAVE, Network, repeat
+from linklex.graph.structure import LinkGraph, reverse, with_loops
 from linklex.operators.skew import salted_join
 from linklex.scratch import materialize
 
@@ -17,8 +18,8 @@ DAMPING = 0.85
 PAGE_RANK_ITERATIONS = 20
 HITS_ITERATIONS = 10
 
-# Each click of a plan reuses the shuffle of the one before, but lengthens the planning.
-_CLICKS_PER_SAVE = 4
+# Where a cohort of readers is now, was one click ago, and so on back to the last save.
+_TRAIL = component_names("ago", STEPS_PER_SAVE)
 
 
 def page_rank(
@@ -40,8 +41,8 @@ def page_rank(
         return starts.withColumn("score", F.lit(0.0))
     chance = (DAMPING * F.col("cnt") / F.col("out_links")).alias("weight")
     moves = salted_join(graph.links, graph.sources, "src").select("src", "dst", chance)
-    with Network(materialize(moves)) as network:
-        cohort = _follow(network, starts.withColumn("score", F.lit(1 / start_count)), iterations)
+    with Network(with_loops(materialize(moves), graph.pages)) as network:
+        cohort = _follow(network, starts, 1 / start_count, iterations)
 
     remaining, restarts = dict(cohort.groupBy("clicks").sum("score").collect()), [1.0]
     for _ in range(iterations):
@@ -78,16 +79,21 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = HITS_ITERATIONS) ->
     )
 
 
-def _follow(network: Network, readers: DataFrame, clicks: int) -> DataFrame:
-    """``page, score, clicks``: where ``readers`` are after each number of clicks from 0 on."""
-    saved, unsaved = [readers.withColumn("clicks", F.lit(0))], []
-    for click in range(1, clicks + 1):
-        readers = _weighted_sums(network, readers)
-        unsaved.append(readers.withColumn("clicks", F.lit(click)))
-        if len(unsaved) == _CLICKS_PER_SAVE or click == clicks:
-            saved.append(materialize(reduce(DataFrame.unionByName, unsaved)))
-            readers, unsaved = saved[-1].where(F.col("clicks") == click).drop("clicks"), []
-    return reduce(DataFrame.unionByName, saved)
+def _follow(network: Network, starts: DataFrame, share: float, clicks: int) -> DataFrame:
+    """``page, clicks, score``: where readers from ``starts`` are after each number of clicks.
+
+    A page hands its recent scores to itself along its loop, the one edge without a weight.
+    """
+    arrivals = F.sum(F.col(_TRAIL[0]) * F.col("weight"))
+    memories = [F.sum(F.when(F.col("weight").isNull(), F.col(name))) for name in _TRAIL[:-1]]
+    state, saved = starts.withColumns(dict.fromkeys(_TRAIL, F.lit(share))), []
+    for click in range(clicks + 1):
+        if (clicks - click) % len(_TRAIL) == 0:
+            state = materialize(state)
+            trail = F.posexplode(F.array(*_TRAIL[: click + 1])).alias("ago", "score")
+            saved.append(state.select("page", trail).withColumn("clicks", click - F.col("ago")))
+        state = network.send(state).groupBy("page").agg(arrivals, *memories).toDF("page", *_TRAIL)
+    return reduce(DataFrame.unionByName, saved).dropna()
 
 
 def _weighted_sums(network: Network, scores: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def large_data_paths(spark):
     }
     with (
         mock.patch.multiple(skew, SMALL_TABLE_BYTES=0, HOT_KEY_ROWS=2, PROBE_FRACTION=1.0),
-        mock.patch.multiple(iteration, FRONTIER_SHARE=0.1),
+        mock.patch.multiple(iteration, FRONTIER_SHARE=0.1, FRONTIER_GRAPH_PAGES=0),
         temporary_settings(spark, settings),
     ):
         yield

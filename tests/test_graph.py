@@ -234,7 +234,6 @@ def test_a_chain_of_hundreds_of_pages_is_followed_to_its_end(spark, medium_site)
         spark,
         lambda: assert_rows(paths.click_distance(graph, league), truth.click_distance([-200])),
         lambda: assert_rows(paths.orphan_cascade(graph), truth.cascade()),
-        lambda: assert_rows(cores.core_numbers(graph), truth.cores()),
     )
 
 

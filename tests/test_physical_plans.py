@@ -79,13 +79,13 @@ def test_a_step_over_a_network_shuffles_no_edges(site):
 
 def test_a_hop_along_a_chain_shuffles_only_its_frontier(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
-    graph = LinkGraph(spark.range(30_000).selectExpr("id AS src", "array(id + 1) AS dsts"))
-    assert graph.pages.count() == 30_001
+    graph = LinkGraph(spark.range(100_000).selectExpr("id AS src", "array(id + 1) AS dsts"))
+    assert graph.pages.count() == 100_001
 
     def rows_shuffled(hops):
         with shuffle_meter(spark) as shuffled:
-            found = click_distance(graph, spark.range(1).select(F.lit(30_000 - hops).alias("page")))
-            assert rows(found.where("page = 30000").select("distance")) == [(hops,)]
+            found = click_distance(graph, graph.pages.where(F.col("page") == 100_000 - hops))
+            assert rows(found.where("page = 100000").select("distance")) == [(hops,)]
         return shuffled.rows
 
     assert rows_shuffled(12) - rows_shuffled(2) < 500
