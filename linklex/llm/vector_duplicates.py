@@ -147,13 +147,16 @@ def _findings(
 def _fit_grid(
     sample: np.ndarray, count: int, cosine: float, recall: float, random: np.random.Generator
 ) -> _Grid:
+    angle = math.acos(cosine)
+    hubs = _find_hubs(sample[:_TRIAL_VECTORS], angle)
+    # A hub's family counts once. It would otherwise take many codewords and crowd cells around it.
+    sample = np.vstack([sample[(sample @ hubs.T <= math.cos(angle / 2)).all(axis=1)], hubs])
     size = max(1, min(math.isqrt(count // _VECTORS_PER_CELL), len(sample) // 10))
-    index, angle = MultiIndex.fit(sample, size, random), math.acos(cosine)
-    trial = sample[:_TRIAL_VECTORS]
-    visits = index.visits_for_recall(trial, cosine, recall, random)
+    index = MultiIndex.fit(sample, size, random)
+    visits = index.visits_for_recall(sample[:_TRIAL_VECTORS], cosine, recall, random)
     log.info("visiting %d of %d cells finds %.2f of the hardest pairs", visits, size**2, recall)
     cells_per_shard = max(1, size**2 * TILE_VECTORS // (2 * count))
-    return _Grid(index, visits, cells_per_shard, _find_hubs(trial, angle), angle)
+    return _Grid(index, visits, cells_per_shard, hubs, angle)
 
 
 def _find_hubs(units: np.ndarray, angle: float) -> np.ndarray:
