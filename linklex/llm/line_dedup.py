@@ -6,6 +6,8 @@
    So pairs are never more than lines, and no group of copies is too large to be found.
 3. Each pair is aligned by patience diff on the hashes.
 4. The aligned blocks are cut from the later document. Only such documents are shuffled.
+5. What is left is aligned once more with long sentences for lines, which finds the passages that
+   were pasted into the middle of a line. Those are confirmed and cut word by word.
 """
 
 from __future__ import annotations
@@ -20,13 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linklex.functions.evaluation import computed_once
+from linklex.llm import passages
 from linklex.llm.patience import patience_matches, with_moves
 from linklex.llm.sieve import sift
 from linklex.llm.workers import Batches, map_batches
 from linklex.operators.skew import salted_join
 from linklex.scratch import materialize
 
-_BLOCK_COLUMNS = ["doc_id", "version", "earlier_id", "first_line", "last_line", "n_chars"]
+_BLOCK_COLUMNS = [
+    *("doc_id", "version", "first_line", "last_line"),
+    *("earlier_id", "earlier_version", "earlier_first_line", "earlier_last_line"),
+    "n_chars",
+]
 _BLOCK_TYPE = pa.struct([(name, pa.int64()) for name in _BLOCK_COLUMNS])
 _ROWS_PER_BATCH = 256
 
@@ -40,22 +48,90 @@ def find_repeated_blocks(
     different texts hold it. Other lines lead to a pair within runs of ``passage_chars`` characters.
     Lines are compared without the white space at their ends, and blank lines are passed over.
 
-    The result has ``doc_id, version, earlier_id, first_line, last_line, n_chars``, where lines
-    count from 0 and ``version`` is a hash that tells apart different texts under one id.
+    The result has ``doc_id, version, first_line, last_line``, the same for the ``earlier_``
+    document, and ``n_chars``. Lines count from 0, and ``version`` is a hash that tells apart
+    different texts under one id.
     """
-    lines = materialize(_hashed_lines(docs))
+    is_rare = F.count_distinct("version") <= rare_texts
+    needed = F.when(is_rare, block_chars).otherwise(passage_chars)
+    return _aligned_blocks(_hashed_lines(docs, F.split("text", "\n")), needed, block_chars)
+
+
+def remove_repeated_blocks(
+    docs: DataFrame, drop_emptied: bool = False, passage_words: int | None = 50, **limits: int
+) -> DataFrame:
+    """Cut the blocks of ``find_repeated_blocks`` from ``text``. Other columns stay as they are.
+
+    Parts of lines go too, where ``passage_words`` or more words in a row are those of an earlier
+    document and hold one whole sentence of 40 characters. ``None`` keeps to whole lines.
+
+    The least id that holds a block keeps it. With ``drop_emptied``, rows that are left with only
+    white space by a cut go. A null or empty text and a row with a null id stay as they are. Rows
+    with one id are not compared with each other, so repeated rows get equal results. An empty table
+    gives no rows.
+    """
+    line_numbers = F.flatten(F.collect_set(F.sequence("first_line", "last_line")))
+    shortened = _without_lines(F.col("row.text"), F.col("cut"))
+    blocks = find_repeated_blocks(docs, **limits)
+    cut, untouched = _cut(docs, blocks, line_numbers, shortened, drop_emptied)
+    if passage_words is not None:
+        docs = materialize(cut).union(untouched).select("row.*")
+        excerpts = F.collect_set(F.struct("first_line", "last_line", "excerpt"))
+        shortened = passages.without_passages("row.text", F.col("cut"), passage_words)
+        cut, untouched = _cut(docs, _sentence_blocks(docs), excerpts, shortened, drop_emptied)
+    return cut.select("row.*").union(untouched.select("row.*"))
+
+
+def _cut(
+    docs: DataFrame, blocks: DataFrame, gathered: Column, shortened: Column, drop_emptied: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``blocks`` may concern, with their texts ``shortened``, and all other rows.
+
+    A document's blocks are ``gathered`` in the column ``cut``. The caller's columns travel in the
+    struct ``row``, out of the way of the helper columns.
+    """
+    cuts = materialize(blocks.groupBy("doc_id", "version").agg(gathered.alias("cut")))
+    rows, untouched = sift(docs.select("doc_id", F.struct("*").alias("row")), cuts)
+    text, is_cut = F.col("row.text"), F.col("cut").isNotNull()
+    rows = rows.withColumn("version", _version(text)).join(cuts, ["doc_id", "version"], "left")
+    new_text = F.when(is_cut, shortened).otherwise(text)
+    rows = rows.withColumn("row", computed_once(F.col("row").withField("text", new_text)))
+    if drop_emptied:
+        rows = rows.where(~is_cut | text.rlike(r"\S"))
+    return rows.select("row"), untouched.select("row")
+
+
+def _sentence_blocks(docs: DataFrame) -> DataFrame:
+    """The aligned runs of long sentences, each with an ``excerpt`` of the earlier document."""
+    least = passages.SENTENCE_CHARS
+    sentences = _hashed_lines(docs, passages.long_sentences("text"))
+    blocks = materialize(_aligned_blocks(sentences, F.lit(least), least))
+    quoted = materialize(blocks.select(F.col("earlier_id").alias("doc_id")).distinct())
+    texts = sift(docs.select("doc_id", "text"), quoted)[0].join(quoted, "doc_id", "left_semi")
+    version, pieces = _version(F.col("text")), passages.sentences_and_gaps("text")
+    sources = texts.select("text").distinct().select(version, pieces)
+    excerpt = passages.excerpt(*map(F.col, ["pieces", "earlier_first_line", "earlier_last_line"]))
+    found = salted_join(blocks, sources.toDF("earlier_version", "pieces"), "earlier_version")
+    return found.withColumn("excerpt", excerpt)
+
+
+def _aligned_blocks(lines: DataFrame, needed: Column, block_chars: int) -> DataFrame:
+    """Pair and align documents by their hashed ``lines``.
+
+    A line leads to a pair in a run of ``needed`` characters, an aggregate over the line's holders.
+    """
+    lines = materialize(lines)
     holders = lines.groupBy("hash").agg(
         F.min("doc_id").alias("first_holder"),
         F.max("doc_id").alias("last_holder"),
-        (F.count_distinct("version") <= rare_texts).alias("is_rare"),
+        needed.alias("needed"),
     )
     shared = holders.where(F.col("first_holder") < F.col("last_holder")).drop("last_holder")
-    shared = salted_join(lines, materialize(shared), "hash")
-    outlines = materialize(_outlines(shared, block_chars, passage_chars))
+    outlines = materialize(_outlines(salted_join(lines, materialize(shared), "hash")))
 
     later = outlines.where(F.size("partners") > 0)
     pairs = later.select("doc_id", "version", F.explode("partners").alias("earlier_id"))
-    earlier = outlines.select(F.col("doc_id").alias("earlier_id"), "lines")
+    earlier = outlines.drop("partners").toDF("earlier_id", "earlier_version", "lines")
     # A document's own outline comes first, then its partners' one by one.
     in_turn = (
         salted_join(pairs, earlier, "earlier_id")
@@ -67,34 +143,11 @@ def find_repeated_blocks(
     return map_batches(in_turn, partial(_align, block_chars=block_chars), schema)
 
 
-def remove_repeated_blocks(docs: DataFrame, drop_emptied: bool = False, **limits: int) -> DataFrame:
-    """Cut the blocks of ``find_repeated_blocks`` from ``text``. Other columns stay as they are.
-
-    The least id that holds a block keeps it. With ``drop_emptied``, rows that are left with only
-    white space by a cut go. A null or empty text and a row with a null id stay as they are. Rows
-    with one id are not compared with each other, so repeated rows get equal results. An empty table
-    gives no rows.
-    """
-    line_numbers = F.flatten(F.collect_set(F.sequence("first_line", "last_line")))
-    blocks = find_repeated_blocks(docs, **limits)
-    cuts = materialize(blocks.groupBy("doc_id", "version").agg(line_numbers.alias("cut")))
-
-    # The caller's columns travel in a struct, out of the way of the helper columns.
-    rows, untouched = sift(docs.select("doc_id", F.struct("*").alias("row")), cuts)
-    text, is_cut = F.col("row.text"), F.col("cut").isNotNull()
-    shortened = F.when(is_cut, _without_lines(text, F.col("cut"))).otherwise(text)
-    rows = rows.withColumn("version", _version(text)).join(cuts, ["doc_id", "version"], "left")
-    rows = rows.withColumn("row", F.col("row").withField("text", shortened))
-    if drop_emptied:
-        rows = rows.where(~is_cut | text.rlike(r"\S"))
-    return rows.select("row.*").union(untouched.select("row.*"))
-
-
 def _version(text: Column) -> Column:
     return F.xxhash64(text.cast("string"))
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
+def _hashed_lines(docs: DataFrame, lines: Column) -> DataFrame:
     """A row per line that is not blank. ``place`` counts only those, ``number`` all lines."""
 
     def describe(line: Column, number: Column) -> Column:
@@ -102,7 +155,7 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         hashed, size = F.xxhash64(trimmed), F.length(trimmed)
         return F.struct(number.alias("number"), hashed.alias("hash"), size.alias("size"))
 
-    lines = F.filter(F.transform(F.split("text", "\n"), describe), lambda line: line["size"] > 0)
+    lines = F.filter(F.transform(lines, describe), lambda line: line["size"] > 0)
     return (
         docs.where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("bigint"), _version(F.col("text")).alias("version"), "text")
@@ -111,18 +164,18 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _outlines(shared: DataFrame, block_chars: int, passage_chars: int) -> DataFrame:
+def _outlines(shared: DataFrame) -> DataFrame:
     """Per document, its shared ``lines`` in order and the earlier ``partners`` to align it with."""
     document = ["doc_id", "version"]
     is_known = F.col("first_holder") < F.col("doc_id")
     run = F.col("place") - F.count_if(is_known).over(Window.partitionBy(document).orderBy("place"))
     run_chars = F.sum(F.when(is_known, F.col("size"))).over(Window.partitionBy(*document, "run"))
-    needed = F.when(F.col("is_rare"), block_chars).otherwise(passage_chars)
+    leads_to_pair = is_known & (run_chars >= F.col("needed"))
     lines = F.sort_array(F.collect_list(F.struct("place", "number", "hash", "size")))
     return (
         shared.dropDuplicates([*document, "place"])
         .withColumn("run", run)
-        .withColumn("partner", F.when(is_known & (run_chars >= needed), F.col("first_holder")))
+        .withColumn("partner", F.when(leads_to_pair, F.col("first_holder")))
         .groupBy(document)
         .agg(lines.alias("lines"), F.collect_set("partner").alias("partners"))
     )
@@ -140,10 +193,12 @@ def _align(batches: Batches, block_chars: int) -> Batches:
             for line in next(outlines)["lines"]:
                 by_hash[line["hash"]].append(line)
             for partner in outlines:
+                earlier = partner["earlier_id"], partner["earlier_version"]
                 for block in _common_blocks(by_hash, partner["lines"]):
-                    if (size := sum(line["size"] for line in block)) >= block_chars:
-                        first, last = block[0]["number"], block[-1]["number"]
-                        yield *document, partner["earlier_id"], first, last, size
+                    if (size := sum(line["size"] for line, _ in block)) >= block_chars:
+                        ends = zip(block[0], block[-1])
+                        ours, theirs = ((first["number"], last["number"]) for first, last in ends)
+                        yield *document, *ours, *earlier, *theirs, size
 
     found = blocks()
     while portion := list(islice(found, _ROWS_PER_BATCH)):
@@ -152,8 +207,8 @@ def _align(batches: Batches, block_chars: int) -> Batches:
 
 def _common_blocks(
     later_by_hash: dict[int, list[dict]], earlier: list[dict]
-) -> Iterator[list[dict]]:
-    """The runs of later lines that are aligned with consecutive earlier ones.
+) -> Iterator[list[tuple[dict, dict]]]:
+    """The runs of later lines that are aligned with consecutive earlier ones, as pairs of lines.
 
     Lines that only one side has are left out of the diff. Their places still end a block.
     """
@@ -169,7 +224,7 @@ def _common_blocks(
         if block and places != expected:
             yield block
             block = []
-        block.append(later[i])
+        block.append((later[i], earlier[j]))
         expected = places[0] + 1, places[1] + 1
     if block:
         yield block

@@ -23,7 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def map_texts(text: str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that ``compute`` makes of slices of whole texts. A null text arrives as ``""``."""
-    _prepare_session()
+    prepare_session()
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -43,7 +43,7 @@ def valid_text(text: str) -> Column:
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library in the worker."""
-    _prepare_session()
+    prepare_session()
     return rows.mapInArrow(compute, schema)
 
 
@@ -74,7 +74,7 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(len(lists), -1)
 
 
-def _prepare_session() -> None:
+def prepare_session() -> None:
     """Ship the library, and ask for small batches unless the session has chosen a size itself.
 
     Both the JVM and the worker hold several copies of a batch, all outside the executor's heap.

@@ -23,6 +23,10 @@ def text(*lines):
     return "\n".join(line(item) if isinstance(item, int) else item for item in lines)
 
 
+def passage(seed, words):
+    return prose(seed, words, 12).replace("\n", " ")
+
+
 @given(st.permutations(range(8)))
 def test_patience_sorting_finds_a_longest_rising_run(places):
     chain = [place for _, place in longest_rising(list(enumerate(places)))]
@@ -85,6 +89,32 @@ def test_hot_copies_and_passages_go_but_a_frequent_notice_stays(spark, as_if_lar
     assert [row.text for row in result] == [text(1), passages[0], *shortened, *notices]
 
 
+def test_a_passage_inside_a_line_goes_from_fifty_words_on(spark):
+    words = passage(1, 200).split(" ")
+    texts, expected = [" ".join(words)], [" ".join(words)]
+    for n, (start, length) in enumerate([(0, 50), (5, 49), (7, 50), (31, 140), (150, 50)]):
+        pasted = " ".join(words[start : start + length])
+        texts.append(f"{line(10 + n)}\nSee😀{n} {pasted} end{n}.\n{line(20 + n)}")
+        expected.append(texts[-1].replace(f"{pasted} ", "") if length >= 50 else texts[-1])
+    docs = documents(spark, texts)
+    assert dict(remove_repeated_blocks(docs).collect()) == dict(enumerate(expected))
+    assert bag(remove_repeated_blocks(docs, passage_words=None)) == bag(docs)
+
+
+def test_hot_passages_inside_lines_among_odd_rows(spark, as_if_large):
+    hot, rare = passage(1, 60), passage(2, 90)
+    unchanged = [(None, f"x {hot}"), (0, None), (1, f"a {hot} b"), (1, f"a {hot} b")]
+    unchanged += [(1, f"c {rare} d {hot}")]
+    before = [(n, f"p{n} {hot} q{n}") for n in range(10, 130)]
+    before += [(2, rare), *[(3, f"e {hot} f {rare} g {hot} h")] * 2]
+    after = [(n, f"p{n} q{n}") for n in range(10, 130)] + [(3, "e f g h")] * 2
+    extras = {"excerpt": F.lit(1), "pieces": F.create_map(F.lit(1), F.lit(2)), "cut": F.lit(None)}
+    docs = documents(spark, unchanged + before).withColumns(extras)
+    result = remove_repeated_blocks(docs, drop_emptied=True)
+    assert result.dtypes == docs.dtypes
+    assert bag(result.select("doc_id", "text")) == bag(documents(spark, unchanged + after))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose(7, 300_000)
     unchanged = [(1, None), (2, ""), (3, " \n"), (None, text(1)), (4, text(1)), (4, text(1))]

@@ -20,6 +20,8 @@ PLANTED = {
     201: prose(21, 60 + 3 * 21, 36).replace("\n", " ").replace(" the ", " the\n", 3),
     202: f"{prose(202)}\n{CLEAN[0]}",
     203: f"{prose(203)} token=abcdef123",
+    204: CLEAN[22].replace(" the ", " The ").replace(" of ", "  of "),
+    205: f"{prose(205)} {CLEAN[3].replace(chr(10), ' ')} {prose(206)}",
 }
 
 
@@ -50,8 +52,8 @@ def test_each_stage_catches_its_own_cases(spark, corpus, tmp_path):
         affected[name], before = {row.doc_id for row in before - after}, after
     assert affected == {
         "quality_classifier": set(JUNK),
-        "line_dedup": {200, 202},
-        "minhash_near_dedup": {201},
+        "line_dedup": {200, 201, 202, 205},
+        "minhash_near_dedup": {204},
         "secret_scan": {203},
     }
 
@@ -62,7 +64,8 @@ def test_the_packed_pieces_spell_what_survived(spark, corpus):
         tokens[piece.doc_id] += np.frombuffer(piece.ids, TOKEN_TYPE).tolist()
     tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
     spelt = {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in tokens.items()}
-    assert spelt == CLEAN | {202: prose(202), 203: f"{prose(203)} [ASSIGN]", None: prose(300)}
+    changed = {202: prose(202), 203: f"{prose(203)} [ASSIGN]", 205: f"{prose(205)} {prose(206)}"}
+    assert spelt == CLEAN | changed | {None: prose(300)}
 
 
 @pytest.mark.parametrize("table", [[], [(900, None), (901, "")]])
