@@ -54,7 +54,7 @@ def find_repeated_blocks(
     """
     is_rare = F.count_distinct("version") <= rare_texts
     needed = F.when(is_rare, block_chars).otherwise(passage_chars)
-    return _aligned_blocks(_hashed_lines(docs, F.split("text", "\n")), needed, block_chars)
+    return _aligned_blocks(docs, _hashed_lines("text"), needed, block_chars)
 
 
 def remove_repeated_blocks(
@@ -103,9 +103,8 @@ def _cut(
 
 def _sentence_blocks(docs: DataFrame) -> DataFrame:
     """The aligned runs of long sentences, each with an ``excerpt`` of the earlier document."""
-    least = passages.SENTENCE_CHARS
-    sentences = _hashed_lines(docs, passages.long_sentences("text"))
-    blocks = materialize(_aligned_blocks(sentences, F.lit(least), least))
+    least, sentences = passages.SENTENCE_BYTES, passages.hashed_sentences("text")
+    blocks = materialize(_aligned_blocks(docs, sentences, F.lit(least), least))
     quoted = materialize(blocks.select(F.col("earlier_id").alias("doc_id")).distinct())
     texts = sift(docs.select("doc_id", "text"), quoted)[0].join(quoted, "doc_id", "left_semi")
     version, pieces = _version(F.col("text")), passages.sentences_and_gaps("text")
@@ -115,12 +114,18 @@ def _sentence_blocks(docs: DataFrame) -> DataFrame:
     return found.withColumn("excerpt", excerpt)
 
 
-def _aligned_blocks(lines: DataFrame, needed: Column, block_chars: int) -> DataFrame:
-    """Pair and align documents by their hashed ``lines``.
+def _aligned_blocks(docs: DataFrame, hashed: Column, needed: Column, least_size: int) -> DataFrame:
+    """Pair and align documents by their ``hashed`` lines, a list of ``number, hash, size``.
 
-    A line leads to a pair in a run of ``needed`` characters, an aggregate over the line's holders.
+    A line leads to a pair in a run whose sizes add up to ``needed``, an aggregate over the line's
+    holders. Those of a block add up to ``least_size``. A line's ``place`` is that in the list.
     """
-    lines = materialize(lines)
+    lines = materialize(
+        docs.where(F.col("doc_id").isNotNull())
+        .select(F.col("doc_id").cast("bigint"), _version(F.col("text")).alias("version"), "text")
+        .select("doc_id", "version", F.posexplode(hashed).alias("place", "line"))
+        .select("doc_id", "version", "place", "line.*")
+    )
     holders = lines.groupBy("hash").agg(
         F.min("doc_id").alias("first_holder"),
         F.max("doc_id").alias("last_holder"),
@@ -140,28 +145,22 @@ def _aligned_blocks(lines: DataFrame, needed: Column, block_chars: int) -> DataF
         .sortWithinPartitions("doc_id", "version", F.asc_nulls_first("earlier_id"))
     )
     schema = ", ".join(f"{name} bigint" for name in _BLOCK_COLUMNS)
-    return map_batches(in_turn, partial(_align, block_chars=block_chars), schema)
+    return map_batches(in_turn, partial(_align, least_size=least_size), schema)
 
 
 def _version(text: Column) -> Column:
     return F.xxhash64(text.cast("string"))
 
 
-def _hashed_lines(docs: DataFrame, lines: Column) -> DataFrame:
-    """A row per line that is not blank. ``place`` counts only those, ``number`` all lines."""
+def _hashed_lines(text: str) -> Column:
+    """``number, hash, size`` for each line that is not blank. ``number`` counts all lines."""
 
     def describe(line: Column, number: Column) -> Column:
         trimmed = F.btrim(line, F.lit(" \t\r\f\v"))
         hashed, size = F.xxhash64(trimmed), F.length(trimmed)
         return F.struct(number.alias("number"), hashed.alias("hash"), size.alias("size"))
 
-    lines = F.filter(F.transform(lines, describe), lambda line: line["size"] > 0)
-    return (
-        docs.where(F.col("doc_id").isNotNull())
-        .select(F.col("doc_id").cast("bigint"), _version(F.col("text")).alias("version"), "text")
-        .select("doc_id", "version", F.posexplode(lines).alias("place", "line"))
-        .select("doc_id", "version", "place", "line.*")
-    )
+    return F.filter(F.transform(F.split(text, "\n"), describe), lambda line: line["size"] > 0)
 
 
 def _outlines(shared: DataFrame) -> DataFrame:
@@ -169,8 +168,8 @@ def _outlines(shared: DataFrame) -> DataFrame:
     document = ["doc_id", "version"]
     is_known = F.col("first_holder") < F.col("doc_id")
     run = F.col("place") - F.count_if(is_known).over(Window.partitionBy(document).orderBy("place"))
-    run_chars = F.sum(F.when(is_known, F.col("size"))).over(Window.partitionBy(*document, "run"))
-    leads_to_pair = is_known & (run_chars >= F.col("needed"))
+    run_size = F.sum(F.when(is_known, F.col("size"))).over(Window.partitionBy(*document, "run"))
+    leads_to_pair = is_known & (run_size >= F.col("needed"))
     lines = F.sort_array(F.collect_list(F.struct("place", "number", "hash", "size")))
     return (
         shared.dropDuplicates([*document, "place"])
@@ -181,7 +180,7 @@ def _outlines(shared: DataFrame) -> DataFrame:
     )
 
 
-def _align(batches: Batches, block_chars: int) -> Batches:
+def _align(batches: Batches, least_size: int) -> Batches:
     def blocks() -> Iterator[tuple]:
         rows = chain.from_iterable(
             batch.slice(first, _ROWS_PER_BATCH).to_pylist()
@@ -195,7 +194,7 @@ def _align(batches: Batches, block_chars: int) -> Batches:
             for partner in outlines:
                 earlier = partner["earlier_id"], partner["earlier_version"]
                 for block in _common_blocks(by_hash, partner["lines"]):
-                    if (size := sum(line["size"] for line, _ in block)) >= block_chars:
+                    if (size := sum(line["size"] for line, _ in block)) >= least_size:
                         ends = zip(block[0], block[-1])
                         ours, theirs = ((first["number"], last["number"]) for first, last in ends)
                         yield *document, *ours, *earlier, *theirs, size

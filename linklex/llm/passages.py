@@ -8,38 +8,58 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import compress, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linklex.llm.patience import patience_matches
-from linklex.llm.workers import map_texts, prepare_session, valid_text
+from linklex.llm.workers import lists_of, map_texts, offsets_of, prepare_session, valid_text
 
-SENTENCE_CHARS = 40
+# A sentence of at least so many UTF-8 bytes is long. Shorter ones repeat by chance.
+SENTENCE_BYTES = 40
 
 # A run of sentences grows into the next long one on either side, by at most so many characters.
 REACH_CHARS = 4000
 
 # The marks that end a sentence in Latin, Chinese and Japanese, Devanagari and Arabic script.
-_ENDS = ".!?。！？।؟"
+_ENDS = [mark.encode() for mark in ".!?。！？।؟"]
 
-# Java and Python read this pattern alike, so both number a text's sentences in the same way.
-_SENTENCE = re.compile(rf"([^{_ENDS}\s][^{_ENDS}\n]{{{SENTENCE_CHARS - 1},}})", re.ASCII)
-_WORD = re.compile(r"(\S+)[ \t]*", re.ASCII)
+_WORD = re.compile(rb"(\S+)[ \t]*")
 
+Range = tuple[int, int]
 
-def long_sentences(text: str) -> Column:
-    """The sentences of the column ``text`` that have at least ``SENTENCE_CHARS`` characters."""
-    return F.regexp_extract_all(valid_text(text), F.lit(_SENTENCE.pattern), 0)
+
+def hashed_sentences(text: str) -> Column:
+    """The long sentences of the column ``text`` as a list of ``number, hash, size``."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        contents = texts.cast(pa.binary()).to_pylist()
+        content = b"\n".join(contents)
+        starts, ends, sentences = _long_sentences(content)
+        firsts = np.searchsorted(starts, offsets_of([len(one) + 1 for one in contents]))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, sentences), np.uint64, len(sentences))
+        numbers = np.arange(len(starts)) - np.repeat(firsts[:-1], np.diff(firsts))
+        sizes = ends - starts
+        fields = [numbers.astype(np.int32), hashes.view(np.int64), sizes.astype(np.int32)]
+        described = pa.StructArray.from_arrays(fields, ["number", "hash", "size"])
+        return lists_of(described, np.diff(firsts))
+
+    return map_texts(text, describe, "array<struct<number: int, hash: bigint, size: int>>")
 
 
 def sentences_and_gaps(text: str) -> Column:
     """The whole text in pieces, of which long sentence ``n`` is number ``2n + 1``."""
 
+    def pieces(content: bytes) -> list[bytes]:
+        fences = np.column_stack(_long_sentences(content)[:2]).ravel().tolist()
+        return [content[start:end] for start, end in pairwise([0, *fences, len(content)])]
+
     def split(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_SENTENCE.split, texts.to_pylist()), pa.list_(pa.string()))
+        return pa.array(map(pieces, texts.cast(pa.binary()).to_pylist()), pa.list_(pa.string()))
 
     return map_texts(text, split, "array<string>")
 
@@ -63,10 +83,10 @@ def without_passages(text: str, blocks: Column, least_words: int) -> Column:
     """
     prepare_session()
 
-    def shortened(whole: pa.Scalar, aligned: pa.Scalar) -> str | None:
+    def shortened(whole: pa.Scalar, aligned: pa.Scalar) -> bytes | None:
         if not aligned.is_valid:
             return None
-        whole = whole.as_py()
+        whole = whole.as_py().encode()
         ranges = sorted(_repeated_ranges(whole, aligned.as_py(), least_words))
         return _without_ranges(whole, ranges) if ranges else None
 
@@ -77,11 +97,22 @@ def without_passages(text: str, blocks: Column, least_words: int) -> Column:
     return F.coalesce(changed_texts(valid_text(text), blocks), text)
 
 
-def _repeated_ranges(text: str, blocks: list[dict], least_words: int) -> Iterator[tuple[int, int]]:
+def _long_sentences(content: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Their starts and ends, and their text without the white space around it."""
+    for mark in _ENDS:
+        content = content.replace(mark, b"\n" * len(mark))
+    parts = content.split(b"\n")
+    trimmed = list(map(bytes.strip, parts))
+    is_long = np.fromiter(map(len, trimmed), np.int64, len(parts)) >= SENTENCE_BYTES
+    fences = offsets_of(np.fromiter(map(len, parts), np.int64, len(parts)) + 1)
+    return fences[:-1][is_long], fences[1:][is_long] - 1, list(compress(trimmed, is_long.tolist()))
+
+
+def _repeated_ranges(text: bytes, blocks: list[dict], least_words: int) -> Iterator[Range]:
     # Long sentence n begins at fence n + 1.
-    fences = [0, *(match.start() for match in _SENTENCE.finditer(text)), len(text), len(text)]
+    fences = [0, *_long_sentences(text)[0].tolist(), len(text), len(text)]
     for block in blocks:
-        theirs = _WORD.findall(block["excerpt"])
+        theirs = block["excerpt"].encode().split()
         start, end = fences[block["first_line"]], fences[block["last_line"] + 3]
         ours = list(_WORD.finditer(text, start, end))
         if min(len(ours), len(theirs)) < least_words:
@@ -93,9 +124,9 @@ def _repeated_ranges(text: str, blocks: list[dict], least_words: int) -> Iterato
                 yield words[0].start(), words[-1].end()
 
 
-def _without_ranges(text: str, ranges: Iterable[tuple[int, int]]) -> str:
+def _without_ranges(text: bytes, ranges: Iterable[Range]) -> bytes:
     parts, copied = [], 0
     for start, end in ranges:
         parts.append(text[copied:start])
         copied = max(copied, end)
-    return "".join(parts) + text[copied:]
+    return b"".join(parts) + text[copied:]
