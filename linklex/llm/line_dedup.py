@@ -62,8 +62,8 @@ def remove_repeated_blocks(
 ) -> DataFrame:
     """Cut the blocks of ``find_repeated_blocks`` from ``text``. Other columns stay as they are.
 
-    Parts of lines go too, where ``passage_words`` or more words in a row are those of an earlier
-    document and hold one whole sentence of 40 characters. ``None`` keeps to whole lines.
+    Part of a line goes too, if its ``passage_words`` or more words stand in a row in an earlier
+    document and hold one whole sentence of 40 bytes. ``None`` keeps to whole lines.
 
     The least id that holds a block keeps it. With ``drop_emptied``, rows that are left with only
     white space by a cut go. A null or empty text and a row with a null id stay as they are. Rows
@@ -78,7 +78,8 @@ def remove_repeated_blocks(
         docs = materialize(cut).union(untouched).select("row.*")
         excerpts = F.collect_set(F.struct("first_line", "last_line", "excerpt"))
         shortened = passages.without_passages("row.text", F.col("cut"), passage_words)
-        cut, untouched = _cut(docs, _sentence_blocks(docs), excerpts, shortened, drop_emptied)
+        blocks = _sentence_blocks(docs, passage_words)
+        cut, untouched = _cut(docs, blocks, excerpts, shortened, drop_emptied)
     return cut.select("row.*").union(untouched.select("row.*"))
 
 
@@ -101,10 +102,13 @@ def _cut(
     return rows.select("row"), untouched.select("row")
 
 
-def _sentence_blocks(docs: DataFrame) -> DataFrame:
-    """The aligned runs of long sentences, each with an ``excerpt`` of the earlier document."""
-    least, sentences = passages.SENTENCE_BYTES, passages.hashed_sentences("text")
-    blocks = materialize(_aligned_blocks(docs, sentences, F.lit(least), least))
+def _sentence_blocks(docs: DataFrame, least_words: int) -> DataFrame:
+    """The aligned runs of long sentences, each with an ``excerpt`` of the earlier document.
+
+    Runs whose lines have no room for ``least_words`` words, such as short notices, are left out.
+    """
+    sentences = passages.hashed_sentences("text")
+    blocks = materialize(_aligned_blocks(docs, sentences, F.lit(least_words), least_words))
     quoted = materialize(blocks.select(F.col("earlier_id").alias("doc_id")).distinct())
     texts = sift(docs.select("doc_id", "text"), quoted)[0].join(quoted, "doc_id", "left_semi")
     version, pieces = _version(F.col("text")), passages.sentences_and_gaps("text")

@@ -34,16 +34,19 @@ Range = tuple[int, int]
 
 
 def hashed_sentences(text: str) -> Column:
-    """The long sentences of the column ``text`` as a list of ``number, hash, size``."""
+    """The long sentences of the column ``text`` as a list of ``number, hash, size``.
+
+    ``size`` is the most words that the sentence's line can hold, and so any passage within it.
+    """
 
     def describe(texts: pa.Array) -> pa.Array:
         contents = texts.cast(pa.binary()).to_pylist()
         content = b"\n".join(contents)
-        starts, ends, sentences = _long_sentences(content)
+        starts, _, sentences = _long_sentences(content)
         firsts = np.searchsorted(starts, offsets_of([len(one) + 1 for one in contents]))
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, sentences), np.uint64, len(sentences))
         numbers = np.arange(len(starts)) - np.repeat(firsts[:-1], np.diff(firsts))
-        sizes = ends - starts
+        sizes = _words_in_lines(content, starts)
         fields = [numbers.astype(np.int32), hashes.view(np.int64), sizes.astype(np.int32)]
         described = pa.StructArray.from_arrays(fields, ["number", "hash", "size"])
         return lists_of(described, np.diff(firsts))
@@ -108,6 +111,15 @@ def _long_sentences(content: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]
     return fences[:-1][is_long], fences[1:][is_long] - 1, list(compress(trimmed, is_long.tolist()))
 
 
+def _words_in_lines(content: bytes, offsets: np.ndarray) -> np.ndarray:
+    """For each offset, one more than the number of blanks in its line."""
+    codes = np.frombuffer(content, np.uint8)
+    blanks = np.flatnonzero(codes <= ord(" "))
+    breaks = np.flatnonzero(codes[blanks] == ord("\n"))
+    words = np.diff(breaks, prepend=-1, append=len(blanks))
+    return words[np.searchsorted(blanks[breaks], offsets)]
+
+
 def _repeated_ranges(text: bytes, blocks: list[dict], least_words: int) -> Iterator[Range]:
     # Long sentence n begins at fence n + 1.
     fences = [0, *_long_sentences(text)[0].tolist(), len(text), len(text)]
