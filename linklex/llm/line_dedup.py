@@ -94,7 +94,9 @@ def _cut(
     cuts = materialize(blocks.groupBy("doc_id", "version").agg(gathered.alias("cut")))
     rows, untouched = sift(docs.select("doc_id", F.struct("*").alias("row")), cuts)
     text, is_cut = F.col("row.text"), F.col("cut").isNotNull()
-    rows = rows.withColumn("version", _version(text)).join(cuts, ["doc_id", "version"], "left")
+    # Lists of cuts compress too well for their size on disk to say if they could be broadcast.
+    rows = rows.withColumn("version", _version(text))
+    rows = rows.join(cuts.hint("merge"), ["doc_id", "version"], "left")
     new_text = F.when(is_cut, shortened).otherwise(text)
     rows = rows.withColumn("row", computed_once(F.col("row").withField("text", new_text)))
     if drop_emptied:
@@ -111,11 +113,13 @@ def _sentence_blocks(docs: DataFrame, least_words: int) -> DataFrame:
     blocks = materialize(_aligned_blocks(docs, sentences, F.lit(least_words), least_words))
     quoted = materialize(blocks.select(F.col("earlier_id").alias("doc_id")).distinct())
     texts = sift(docs.select("doc_id", "text"), quoted)[0].join(quoted, "doc_id", "left_semi")
-    version, pieces = _version(F.col("text")), passages.sentences_and_gaps("text")
-    sources = texts.select("text").distinct().select(version, pieces)
+    sources = (
+        texts.withColumn("earlier_version", _version(F.col("text")))
+        .dropDuplicates(["earlier_version"])
+        .select("earlier_version", passages.sentences_and_gaps("text").alias("pieces"))
+    )
     excerpt = passages.excerpt(*map(F.col, ["pieces", "earlier_first_line", "earlier_last_line"]))
-    found = salted_join(blocks, sources.toDF("earlier_version", "pieces"), "earlier_version")
-    return found.withColumn("excerpt", excerpt)
+    return salted_join(blocks, sources, "earlier_version").withColumn("excerpt", excerpt)
 
 
 def _aligned_blocks(docs: DataFrame, hashed: Column, needed: Column, least_size: int) -> DataFrame:
