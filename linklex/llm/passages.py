@@ -7,6 +7,7 @@ them only says where to look: the words in and around the run decide what is cut
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from itertools import compress, groupby, pairwise
 
@@ -121,12 +122,16 @@ def _words_in_lines(content: bytes, offsets: np.ndarray) -> np.ndarray:
 
 
 def _repeated_ranges(text: bytes, blocks: list[dict], least_words: int) -> Iterator[Range]:
-    # Long sentence n begins at fence n + 1.
-    fences = [0, *_long_sentences(text)[0].tolist(), len(text), len(text)]
+    starts, ends, _ = _long_sentences(text)
+    fences = [0, *starts.tolist(), len(text)]
     for block in blocks:
-        theirs = block["excerpt"].encode().split()
-        start, end = fences[block["first_line"]], fences[block["last_line"] + 3]
-        ours = list(_WORD.finditer(text, start, end))
+        quoted = block["excerpt"].encode()
+        start, end = starts[block["first_line"]], ends[block["last_line"]]
+        # Look as far to either side as the excerpt may go on, however this text is wrapped.
+        margin = max(len(quoted) - (end - start), 0)
+        start = fences[max(bisect_left(fences, start - margin) - 1, 0)]
+        end = fences[min(bisect_left(fences, end + margin) + 1, len(fences) - 1)]
+        ours, theirs = list(_WORD.finditer(text, start, end)), quoted.split()
         if min(len(ours), len(theirs)) < least_words:
             continue
         matches = enumerate(patience_matches([word[1] for word in ours], theirs))
