@@ -6,8 +6,8 @@
    So pairs are never more than lines, and no group of copies is too large to be found.
 3. Each pair is aligned by patience diff on the hashes.
 4. The aligned blocks are cut from the later document. Only such documents are shuffled.
-5. What is left is aligned once more with long sentences for lines, which finds the passages that
-   were pasted into the middle of a line. Those are confirmed and cut word by word.
+5. What is left is broken into lines anew by its words and aligned once more, which finds passages
+   that were pasted into a line or wrapped differently. Those are confirmed and cut word by word.
 """
 
 from __future__ import annotations
@@ -62,23 +62,26 @@ def remove_repeated_blocks(
 ) -> DataFrame:
     """Cut the blocks of ``find_repeated_blocks`` from ``text``. Other columns stay as they are.
 
-    Part of a line goes too, if its ``passage_words`` or more words stand in a row in an earlier
-    document and hold one whole sentence of 40 bytes. ``None`` keeps to whole lines.
+    Any other run of ``passage_words`` or more words goes too, if an earlier document has it,
+    whatever the white space between them. Such a run is looked for in the first holders of its
+    parts, so it stays if none of them has that many of its words. ``None`` keeps to whole lines.
 
     The least id that holds a block keeps it. With ``drop_emptied``, rows that are left with only
     white space by a cut go. A null or empty text and a row with a null id stay as they are. Rows
     with one id are not compared with each other, so repeated rows get equal results. An empty table
     gives no rows.
     """
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive or None")
     line_numbers = F.flatten(F.collect_set(F.sequence("first_line", "last_line")))
     shortened = _without_lines(F.col("row.text"), F.col("cut"))
     blocks = find_repeated_blocks(docs, **limits)
     cut, untouched = _cut(docs, blocks, line_numbers, shortened, drop_emptied)
     if passage_words is not None:
         docs = materialize(cut).union(untouched).select("row.*")
-        excerpts = F.collect_set(F.struct("first_line", "last_line", "excerpt"))
+        excerpts = F.flatten(F.collect_set("excerpt"))
         shortened = passages.without_passages("row.text", F.col("cut"), passage_words)
-        blocks = _sentence_blocks(docs, passage_words)
+        blocks = _passage_blocks(docs, passage_words)
         cut, untouched = _cut(docs, blocks, excerpts, shortened, drop_emptied)
     return cut.select("row.*").union(untouched.select("row.*"))
 
@@ -104,19 +107,16 @@ def _cut(
     return rows.select("row"), untouched.select("row")
 
 
-def _sentence_blocks(docs: DataFrame, least_words: int) -> DataFrame:
-    """The aligned runs of long sentences, each with an ``excerpt`` of the earlier document.
-
-    Runs whose lines have no room for ``least_words`` words, such as short notices, are left out.
-    """
-    sentences = passages.hashed_sentences("text")
-    blocks = materialize(_aligned_blocks(docs, sentences, F.lit(least_words), least_words))
+def _passage_blocks(docs: DataFrame, least_words: int) -> DataFrame:
+    """The aligned runs of stretches, each with the earlier document's windows as ``excerpt``."""
+    stretches = passages.hashed_stretches("text", least_words)
+    blocks = materialize(_aligned_blocks(docs, stretches, F.lit(1), 1))
     quoted = materialize(blocks.select(F.col("earlier_id").alias("doc_id")).distinct())
     texts = sift(docs.select("doc_id", "text"), quoted)[0].join(quoted, "doc_id", "left_semi")
     sources = (
         texts.withColumn("earlier_version", _version(F.col("text")))
         .dropDuplicates(["earlier_version"])
-        .select("earlier_version", passages.sentences_and_gaps("text").alias("pieces"))
+        .select("earlier_version", passages.windows_by_stretch("text", least_words).alias("pieces"))
     )
     excerpt = passages.excerpt(*map(F.col, ["pieces", "earlier_first_line", "earlier_last_line"]))
     return salted_join(blocks, sources, "earlier_version").withColumn("excerpt", excerpt)

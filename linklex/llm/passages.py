@@ -1,149 +1,150 @@
-"""Blocks that begin or end inside a line, as a pasted passage does.
+"""Blocks that begin or end inside a line, as a pasted or re-wrapped passage does.
 
-Such a block changes the hash of its line, so long sentences stand in for lines. An aligned run of
-them only says where to look: the words in and around the run decide what is cut.
+Such a block changes the hashes of its lines, so the text is broken anew, by its words alone. A
+*window* is a run of as many words as the shortest passage, and its *anchor* is the least hash among
+its runs of half that length (winnowing; Schleimer, Wilkerson and Aiken, 2003). Successive windows
+with one anchor form a *stretch*, which stands in for a line. Two texts that share a window
+therefore share the hash of a stretch, whatever their punctuation and line breaks.
+
+Aligned stretches only say where to look. The windows in them decide what is cut.
 """
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
-from itertools import compress, groupby, pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linklex.llm.patience import patience_matches
-from linklex.llm.workers import lists_of, map_texts, offsets_of, prepare_session, valid_text
-
-# A sentence of at least so many UTF-8 bytes is long. Shorter ones repeat by chance.
-SENTENCE_BYTES = 40
-
-# A run of sentences grows into the next long one on either side, by at most so many characters.
-REACH_CHARS = 4000
+from linklex.llm.words import Words, hash_together, mix
+from linklex.llm.workers import (
+    lists_of,
+    map_texts,
+    offsets_of,
+    prepare_session,
+    text_slices,
+    valid_text,
+)
 
-# The marks that end a sentence in Latin, Chinese and Japanese, Devanagari and Arabic script.
-_ENDS = [mark.encode() for mark in ".!?。！？।؟"]
+# Which bytes are part of a word: all but ASCII white space.
+_IN_WORD = np.array([not bytes([code]).isspace() for code in range(256)])
 
-_WORD = re.compile(rb"(\S+)[ \t]*")
 
-Range = tuple[int, int]
+def hashed_stretches(text: str, width: int) -> Column:
+    """The stretches of the column ``text`` as a list of ``number, hash, size``.
 
-
-def hashed_sentences(text: str) -> Column:
-    """The long sentences of the column ``text`` as a list of ``number, hash, size``.
-
-    ``size`` is the most words that the sentence's line can hold, and so any passage within it.
+    ``size`` counts a stretch's windows of ``width`` words. A text with fewer words has no stretch.
     """
 
     def describe(texts: pa.Array) -> pa.Array:
-        contents = texts.cast(pa.binary()).to_pylist()
-        content = b"\n".join(contents)
-        starts, _, sentences = _long_sentences(content)
-        firsts = np.searchsorted(starts, offsets_of([len(one) + 1 for one in contents]))
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, sentences), np.uint64, len(sentences))
-        numbers = np.arange(len(starts)) - np.repeat(firsts[:-1], np.diff(firsts))
-        sizes = _words_in_lines(content, starts)
-        fields = [numbers.astype(np.int32), hashes.view(np.int64), sizes.astype(np.int32)]
-        described = pa.StructArray.from_arrays(fields, ["number", "hash", "size"])
-        return lists_of(described, np.diff(firsts))
+        windows = _Windows(texts, width)
+        firsts, anchors = windows.stretches()
+        owners = windows.owners[firsts]
+        counts = np.bincount(owners, minlength=len(texts))
+        numbers = np.arange(len(firsts)) - offsets_of(counts)[owners]
+        sizes = np.diff(firsts, append=len(windows.owners))
+        fields = [numbers.astype(np.int32), anchors.view(np.int64), sizes.astype(np.int32)]
+        return lists_of(pa.StructArray.from_arrays(fields, ["number", "hash", "size"]), counts)
 
     return map_texts(text, describe, "array<struct<number: int, hash: bigint, size: int>>")
 
 
-def sentences_and_gaps(text: str) -> Column:
-    """The whole text in pieces, of which long sentence ``n`` is number ``2n + 1``."""
+def windows_by_stretch(text: str, width: int) -> Column:
+    """For each stretch of the column ``text``, the distinct hashes of its windows."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        windows = _Windows(texts, width)
+        firsts, hashes = windows.stretches()[0], windows.hashes()
+        stretch = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(hashes)))
+        # A word or phrase that is said over and over makes one long stretch of few windows.
+        distinct = np.sort(np.unique(hash_together(stretch, hashes), return_index=True)[1])
+        sizes = np.bincount(stretch[distinct], minlength=len(firsts))
+        stretches = lists_of(hashes[distinct].view(np.int64), sizes)
+        return lists_of(stretches, np.bincount(windows.owners[firsts], minlength=len(texts)))
 
-    def pieces(content: bytes) -> list[bytes]:
-        fences = np.column_stack(_long_sentences(content)[:2]).ravel().tolist()
-        return [content[start:end] for start, end in pairwise([0, *fences, len(content)])]
+    return map_texts(text, describe, "array<array<bigint>>")
 
-    def split(texts: pa.Array) -> pa.Array:
-        return pa.array(map(pieces, texts.cast(pa.binary()).to_pylist()), pa.list_(pa.string()))
 
-    return map_texts(text, split, "array<string>")
+def excerpt(stretches: Column, first: Column, last: Column) -> Column:
+    """From ``windows_by_stretch``, the windows of the stretches ``first`` to ``last``."""
+    return F.flatten(F.slice(stretches, (first + 1).cast("int"), (last - first + 1).cast("int")))
 
 
-def excerpt(pieces: Column, first: Column, last: Column) -> Column:
-    """From ``sentences_and_gaps``, the sentences ``first`` to ``last`` with their surroundings."""
+def without_passages(text: str, quoted: Column, width: int) -> Column:
+    """The column ``text`` less the words of each window whose hash is in the list ``quoted``."""
+    prepare_session()
 
-    def joined(start: Column, end: Column) -> Column:
-        start = F.greatest(start, F.lit(0))
-        return F.array_join(F.slice(pieces, (start + 1).cast("int"), (end - start).cast("int")), "")
+    @F.arrow_udf("string")
+    def changed_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, hashes in batches:
+            for rows in text_slices(texts):
+                shortened = _shortened(texts[rows].fill_null(""), hashes[rows], width)
+                yield pa.array(shortened, pa.string())
+            pa.default_memory_pool().release_unused()
 
-    start, end, reach = 2 * first + 1, 2 * last + 2, F.lit(REACH_CHARS)
-    before, after = F.right(joined(start - 2, start), reach), F.left(joined(end, end + 3), reach)
-    return F.concat(before, joined(start, end), after)
+    return F.coalesce(changed_texts(valid_text(text), quoted), text)
 
 
-def without_passages(text: str, blocks: Column, least_words: int) -> Column:
-    """The column ``text`` less each run of ``least_words`` or more words that an excerpt has too.
+class _Windows:
+    """The runs of ``width`` words in several texts.
 
-    ``blocks`` lists the ``first_line, last_line, excerpt`` of aligned runs of long sentences.
+    Window ``i`` lies in text ``owners[i]``, after ``places[i]`` of its words.
     """
-    prepare_session()
-
-    def shortened(whole: pa.Scalar, aligned: pa.Scalar) -> bytes | None:
-        if not aligned.is_valid:
-            return None
-        whole = whole.as_py().encode()
-        ranges = sorted(_repeated_ranges(whole, aligned.as_py(), least_words))
-        return _without_ranges(whole, ranges) if ranges else None
 
-    @F.arrow_udf("string")
-    def changed_texts(texts: pa.Array, aligned: pa.Array) -> pa.Array:
-        return pa.array(map(shortened, texts, aligned), pa.string())
-
-    return F.coalesce(changed_texts(valid_text(text), blocks), text)
-
-
-def _long_sentences(content: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Their starts and ends, and their text without the white space around it."""
-    for mark in _ENDS:
-        content = content.replace(mark, b"\n" * len(mark))
-    parts = content.split(b"\n")
-    trimmed = list(map(bytes.strip, parts))
-    is_long = np.fromiter(map(len, trimmed), np.int64, len(parts)) >= SENTENCE_BYTES
-    fences = offsets_of(np.fromiter(map(len, parts), np.int64, len(parts)) + 1)
-    return fences[:-1][is_long], fences[1:][is_long] - 1, list(compress(trimmed, is_long.tolist()))
-
-
-def _words_in_lines(content: bytes, offsets: np.ndarray) -> np.ndarray:
-    """For each offset, one more than the number of blanks in its line."""
-    codes = np.frombuffer(content, np.uint8)
-    blanks = np.flatnonzero(codes <= ord(" "))
-    breaks = np.flatnonzero(codes[blanks] == ord("\n"))
-    words = np.diff(breaks, prepend=-1, append=len(blanks))
-    return words[np.searchsorted(blanks[breaks], offsets)]
-
-
-def _repeated_ranges(text: bytes, blocks: list[dict], least_words: int) -> Iterator[Range]:
-    starts, ends, _ = _long_sentences(text)
-    fences = [0, *starts.tolist(), len(text)]
-    for block in blocks:
-        quoted = block["excerpt"].encode()
-        start, end = starts[block["first_line"]], ends[block["last_line"]]
-        # Look as far to either side as the excerpt may go on, however this text is wrapped.
-        margin = max(len(quoted) - (end - start), 0)
-        start = fences[max(bisect_left(fences, start - margin) - 1, 0)]
-        end = fences[min(bisect_left(fences, end + margin) + 1, len(fences) - 1)]
-        ours, theirs = list(_WORD.finditer(text, start, end)), quoted.split()
-        if min(len(ours), len(theirs)) < least_words:
-            continue
-        matches = enumerate(patience_matches([word[1] for word in ours], theirs))
-        for _, run in groupby(matches, lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
-            words = [ours[place] for _, (place, _) in run]
-            if len(words) >= least_words:
-                yield words[0].start(), words[-1].end()
-
-
-def _without_ranges(text: bytes, ranges: Iterable[Range]) -> bytes:
-    parts, copied = [], 0
-    for start, end in ranges:
-        parts.append(text[copied:start])
-        copied = max(copied, end)
-    return b"".join(parts) + text[copied:]
+    def __init__(self, texts: pa.Array, width: int):
+        words = Words(texts)
+        places = np.arange(len(words.owners)) - offsets_of(words.counts)[words.owners]
+        self._starts = np.flatnonzero(places + width <= words.counts[words.owners])
+        self._halves = _over_runs(words.hashes(), width - width // 2, _chained)
+        self._second_half = width // 2
+        self.owners, self.places = words.owners[self._starts], places[self._starts]
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each window's words."""
+        return _chained(self._halves[self._starts], self._halves[self._starts + self._second_half])
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first window of each stretch, and its anchor."""
+        anchors = _over_runs(self._halves, self._second_half + 1, np.minimum)[self._starts]
+        is_first = self.places == 0
+        is_first[1:] |= anchors[1:] != anchors[:-1]
+        return np.flatnonzero(is_first), anchors[is_first]
+
+
+def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(left) + right
+
+
+def _over_runs(
+    values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """One value for each run of ``length`` values, by doubling. The last two parts may overlap."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _shortened(texts: pa.Array, quoted: pa.ListArray, width: int) -> Iterator[bytes | None]:
+    """Each text without its quoted windows, or ``None`` if it has none of them."""
+    windows = _Windows(texts, width)
+    owners = np.repeat(np.arange(len(texts)), quoted.value_lengths().fill_null(0).to_numpy())
+    theirs = hash_together(owners, quoted.flatten().to_numpy())
+    is_quoted = np.isin(hash_together(windows.owners, windows.hashes()), theirs)
+    counts = np.bincount(windows.owners[is_quoted], minlength=len(texts))
+    for text, places in zip(texts, np.split(windows.places[is_quoted], np.cumsum(counts)[:-1])):
+        yield _without_windows(text.as_py().encode(), places, width) if len(places) else None
+
+
+def _without_windows(text: bytes, places: np.ndarray, width: int) -> bytes:
+    """Cut the windows at these ascending places, and the spaces and tabs that follow each cut."""
+    in_word = _IN_WORD[np.frombuffer(text, np.uint8)]
+    fences = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    is_apart = np.diff(places) > width
+    starts = fences[::2][places[np.r_[True, is_apart]]].tolist()
+    ends = fences[1::2][places[np.r_[is_apart, True]] + width - 1].tolist()
+    between = (text[end:start].lstrip(b" \t") for end, start in zip(ends, [*starts[1:], None]))
+    return text[: starts[0]] + b"".join(between)

@@ -3,6 +3,7 @@
 from itertools import combinations, pairwise
 from random import Random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -101,6 +102,45 @@ def test_a_passage_inside_a_line_goes_from_fifty_words_on(spark):
     assert bag(remove_repeated_blocks(docs, passage_words=None)) == bag(docs)
 
 
+def test_passages_without_sentences_or_in_other_lines(spark):
+    words = [f"w{n}" for n in range(3000)]
+    short_lines = "\n".join(" ".join(words[n : n + 4]) for n in range(100, 152, 4))
+    cases = [
+        (" ".join(words), None),
+        (f"a {' '.join(words[7:57])} b", "a b"),
+        (f"c {short_lines} d", "c d"),
+        ("e " + " \t".join(words[200:2900]) + "\nf", "e \nf"),
+        ("g " + "and " * 500 + "h", None),
+        ("i " + "and " * 70 + "j", "i j"),
+        ("k " + "and " * 49 + "l", None),
+    ]
+    docs = documents(spark, [before for before, _ in cases])
+    expected = {doc_id: after or before for doc_id, (before, after) in enumerate(cases)}
+    assert dict(remove_repeated_blocks(docs).collect()) == expected
+
+
+@pytest.mark.parametrize("width", [9, 50])
+def test_words_go_exactly_where_an_earlier_document_has_their_run(spark, width):
+    random = Random(width)
+    sources = [[f"s{source}ä{n}" for n in range(5 * width)] for source in range(6)]
+    corpus = list(sources)
+    for doc_id in range(len(sources), 120):
+        words = [f"d{doc_id}"]
+        for part, source in enumerate(random.choices(sources, k=random.randrange(4))):
+            start = random.randrange(3 * width)
+            words += source[start : start + random.randint(width - 3, 2 * width)]
+            words.append(f"d{doc_id}p{part}")
+        corpus.append(words)
+    expected, seen = {}, set()
+    for doc_id, words in enumerate(corpus):
+        runs = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+        gone = {at + n for at, run in enumerate(runs) if run in seen for n in range(width)}
+        expected[doc_id] = " ".join(word for at, word in enumerate(words) if at not in gone)
+        seen.update(runs)
+    docs = documents(spark, [" ".join(words) for words in corpus])
+    assert dict(remove_repeated_blocks(docs, passage_words=width).collect()) == expected
+
+
 def test_hot_passages_inside_lines_among_odd_rows(spark, as_if_large):
     hot, rare = passage(1, 60), passage(2, 90)
     unchanged = [(None, f"x {hot}"), (0, None), (1, f"a {hot} b"), (1, f"a {hot} b")]
