@@ -5,9 +5,9 @@
    licence notice, shows no overlap by itself and pairs only as part of a long run of known lines.
    So pairs are never more than lines, and no group of copies is too large to be found.
 3. Each pair is aligned by patience diff on the hashes.
-4. The aligned blocks are cut from the later document. Only such documents are shuffled.
-5. What is left is broken into lines anew by its words and aligned once more, which finds passages
-   that were pasted into a line or wrapped differently. Those are confirmed and cut word by word.
+4. The same whole texts are searched word by word for passages that were pasted into a line or
+   wrapped differently.
+5. Blocks and passages are cut from the later document at once, so neither hides part of the other.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from linklex.llm.workers import Batches, map_batches
 from linklex.operators.skew import salted_join
 from linklex.scratch import materialize
 
+_DOCUMENT = ["doc_id", "version"]
 _BLOCK_COLUMNS = [
     *("doc_id", "version", "first_line", "last_line"),
     *("earlier_id", "earlier_version", "earlier_first_line", "earlier_last_line"),
@@ -73,42 +74,38 @@ def remove_repeated_blocks(
     """
     if passage_words is not None and passage_words < 1:
         raise ValueError("passage_words must be positive or None")
-    line_numbers = F.flatten(F.collect_set(F.sequence("first_line", "last_line")))
-    shortened = _without_lines(F.col("row.text"), F.col("cut"))
-    blocks = find_repeated_blocks(docs, **limits)
-    cut, untouched = _cut(docs, blocks, line_numbers, shortened, drop_emptied)
+    found = find_repeated_blocks(docs, **limits).select(
+        *_DOCUMENT,
+        F.array("first_line", "last_line").alias("lines"),
+        F.lit(None).cast("array<bigint>").alias("windows"),
+    )
     if passage_words is not None:
-        docs = materialize(cut).union(untouched).select("row.*")
-        excerpts = F.flatten(F.collect_set("excerpt"))
-        shortened = passages.without_passages("row.text", F.col("cut"), passage_words)
-        blocks = _passage_blocks(docs, passage_words)
-        cut, untouched = _cut(docs, blocks, excerpts, shortened, drop_emptied)
-    return cut.select("row.*").union(untouched.select("row.*"))
-
-
-def _cut(
-    docs: DataFrame, blocks: DataFrame, gathered: Column, shortened: Column, drop_emptied: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that ``blocks`` may concern, with their texts ``shortened``, and all other rows.
-
-    A document's blocks are ``gathered`` in the column ``cut``. The caller's columns travel in the
-    struct ``row``, out of the way of the helper columns.
-    """
-    cuts = materialize(blocks.groupBy("doc_id", "version").agg(gathered.alias("cut")))
-    rows, untouched = sift(docs.select("doc_id", F.struct("*").alias("row")), cuts)
-    text, is_cut = F.col("row.text"), F.col("cut").isNotNull()
-    # Lists of cuts compress too well for their size on disk to say if they could be broadcast.
-    rows = rows.withColumn("version", _version(text))
-    rows = rows.join(cuts.hint("merge"), ["doc_id", "version"], "left")
+        found = found.unionByName(_repeated_windows(docs, passage_words), allowMissingColumns=True)
+    rows, untouched = _with_lists(docs, found, "left")
+    text, is_cut = F.col("row.text"), F.col("lines").isNotNull()
+    shortened = passages.without_repeats("row.text", "lines", "windows", passage_words)
     new_text = F.when(is_cut, shortened).otherwise(text)
     rows = rows.withColumn("row", computed_once(F.col("row").withField("text", new_text)))
     if drop_emptied:
         rows = rows.where(~is_cut | text.rlike(r"\S"))
-    return rows.select("row"), untouched.select("row")
+    return rows.select("row.*").union(untouched.select("row.*"))
+
+
+def _with_lists(docs: DataFrame, found: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``found`` may concern, each joined with all its lists, and all other rows.
+
+    The caller's columns travel in the struct ``row``, out of the way of the helper columns.
+    """
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in found.drop(*_DOCUMENT).columns)
+    gathered = materialize(found.groupBy(_DOCUMENT).agg(*lists))
+    rows, untouched = sift(docs.select("doc_id", F.struct("*").alias("row")), gathered)
+    rows = rows.withColumn("version", _version(F.col("row.text")))
+    # The lists compress too well for their size on disk to say if they could be broadcast.
+    return rows.join(gathered.hint("merge"), _DOCUMENT, how), untouched
 
 
-def _passage_blocks(docs: DataFrame, least_words: int) -> DataFrame:
-    """The aligned runs of stretches, each with the earlier document's windows as ``excerpt``."""
+def _repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
+    """The aligned runs of stretches, each with the earlier document's ``windows``."""
     stretches = passages.hashed_stretches("text", least_words)
     blocks = materialize(_aligned_blocks(docs, stretches, F.lit(1), 1))
     quoted = materialize(blocks.select(F.col("earlier_id").alias("doc_id")).distinct())
@@ -119,7 +116,8 @@ def _passage_blocks(docs: DataFrame, least_words: int) -> DataFrame:
         .select("earlier_version", passages.windows_by_stretch("text", least_words).alias("pieces"))
     )
     excerpt = passages.excerpt(*map(F.col, ["pieces", "earlier_first_line", "earlier_last_line"]))
-    return salted_join(blocks, sources, "earlier_version").withColumn("excerpt", excerpt)
+    quoting = salted_join(blocks, sources, "earlier_version")
+    return quoting.select(*_DOCUMENT, excerpt.alias("windows"))
 
 
 def _aligned_blocks(docs: DataFrame, hashed: Column, needed: Column, least_size: int) -> DataFrame:

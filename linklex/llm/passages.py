@@ -11,6 +11,7 @@ Aligned stretches only say where to look. The windows in them decide what is cut
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ from linklex.llm.workers import (
 
 # Which bytes are part of a word: all but ASCII white space.
 _IN_WORD = np.array([not bytes([code]).isspace() for code in range(256)])
+_PADDING = re.compile(rb"[ \t]*")
 
 
 def hashed_stretches(text: str, width: int) -> Column:
@@ -72,19 +74,18 @@ def excerpt(stretches: Column, first: Column, last: Column) -> Column:
     return F.flatten(F.slice(stretches, (first + 1).cast("int"), (last - first + 1).cast("int")))
 
 
-def without_passages(text: str, quoted: Column, width: int) -> Column:
-    """The column ``text`` less the words of each window whose hash is in the list ``quoted``."""
-    prepare_session()
+def without_repeats(text: str, lines: str, windows: str, width: int | None) -> Column:
+    """The column ``text`` less some ``lines`` and the words of the ``windows`` with these hashes.
 
-    @F.arrow_udf("string")
-    def changed_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, hashes in batches:
-            for rows in text_slices(texts):
-                shortened = _shortened(texts[rows].fill_null(""), hashes[rows], width)
-                yield pa.array(shortened, pa.string())
-            pa.default_memory_pool().release_unused()
+    ``lines`` lists ranges as ``first, last, first, last, ...``.
+    """
+
+    def shorten(texts: pa.Array, of_lines: pa.ListArray, of_windows: pa.ListArray) -> pa.Array:
+        quoted = _quoted(texts, of_windows, width) if width else _ranges(of_windows)
+        rows = zip(texts.cast(pa.binary()).to_pylist(), _ranges(of_lines), quoted)
+        return pa.array([_shortened(*row, width) for row in rows], pa.string())
 
-    return F.coalesce(changed_texts(valid_text(text), quoted), text)
+    return _map_with_lists(text, [lines, windows], shorten, "string")
 
 
 class _Windows:
@@ -128,23 +129,61 @@ def _over_runs(
     return values
 
 
-def _shortened(texts: pa.Array, quoted: pa.ListArray, width: int) -> Iterator[bytes | None]:
-    """Each text without its quoted windows, or ``None`` if it has none of them."""
+def _map_with_lists(
+    text: str, lists: list[str], compute: Callable[..., pa.Array], returns: str
+) -> Column:
+    """As ``map_texts``, for a function that also takes the columns ``lists``."""
+    prepare_session()
+
+    @F.arrow_udf(returns)
+    def over_texts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for texts, *others in batches:
+            for rows in text_slices(texts):
+                yield compute(texts[rows].fill_null(""), *(other[rows] for other in others))
+            pa.default_memory_pool().release_unused()
+
+    return over_texts(valid_text(text), *lists)
+
+
+def _quoted(texts: pa.Array, quoted: pa.ListArray, width: int) -> list[np.ndarray]:
+    """For each text, the ranges of its windows whose hashes are ``quoted``."""
     windows = _Windows(texts, width)
     owners = np.repeat(np.arange(len(texts)), quoted.value_lengths().fill_null(0).to_numpy())
     theirs = hash_together(owners, quoted.flatten().to_numpy())
     is_quoted = np.isin(hash_together(windows.owners, windows.hashes()), theirs)
     counts = np.bincount(windows.owners[is_quoted], minlength=len(texts))
-    for text, places in zip(texts, np.split(windows.places[is_quoted], np.cumsum(counts)[:-1])):
-        yield _without_windows(text.as_py().encode(), places, width) if len(places) else None
-
-
-def _without_windows(text: bytes, places: np.ndarray, width: int) -> bytes:
-    """Cut the windows at these ascending places, and the spaces and tabs that follow each cut."""
-    in_word = _IN_WORD[np.frombuffer(text, np.uint8)]
-    fences = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
-    is_apart = np.diff(places) > width
-    starts = fences[::2][places[np.r_[True, is_apart]]].tolist()
-    ends = fences[1::2][places[np.r_[is_apart, True]] + width - 1].tolist()
-    between = (text[end:start].lstrip(b" \t") for end, start in zip(ends, [*starts[1:], None]))
-    return text[: starts[0]] + b"".join(between)
+    return np.split(np.column_stack([windows.places[is_quoted]] * 2), np.cumsum(counts)[:-1])
+
+
+def _ranges(lists: pa.ListArray) -> list[np.ndarray]:
+    """Each list as rows of ``first, last``. A null list has none."""
+    counts = lists.value_lengths().fill_null(0).to_numpy() // 2
+    return np.split(lists.flatten().to_numpy().reshape(-1, 2), np.cumsum(counts)[:-1])
+
+
+def _merged(ranges: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Rows of ``first, last`` in order, joined where they overlap or touch."""
+    firsts, lasts = ranges[np.argsort(ranges[:, 0])].T
+    lasts = np.maximum.accumulate(lasts)
+    is_apart = firsts[1:] > lasts[:-1] + 1
+    return zip(firsts[np.append(True, is_apart)], lasts[np.append(is_apart, True)])
+
+
+def _shortened(text: bytes, lines: np.ndarray, windows: np.ndarray, width: int | None) -> bytes:
+    """Cut lines with their line breaks, and windows with the spaces and tabs that follow them."""
+    codes, spans = np.frombuffer(text, np.uint8), []
+    if len(lines):
+        breaks = [-1, *np.flatnonzero(codes == ord("\n")).tolist(), len(text)]
+        for first, last in _merged(lines):
+            before, after = breaks[first], breaks[last + 1]
+            # The last line has no break after it, and takes the one before it.
+            spans.append((before + 1, after + 1) if after < len(text) else (max(before, 0), after))
+    if len(windows):
+        fences = np.flatnonzero(np.diff(_IN_WORD[codes], prepend=False, append=False))
+        for first, last in _merged(windows + [0, width - 1]):
+            spans.append((fences[2 * first], _PADDING.match(text, fences[2 * last + 1]).end()))
+    kept, free_from = [], 0
+    for start, end in sorted(spans):
+        kept.append(text[free_from:start])
+        free_from = max(free_from, end)
+    return b"".join(kept) + text[free_from:]

@@ -167,3 +167,15 @@ def test_odd_rows_and_clashing_columns(spark):
     after = [(5, text(3)), (5, text(3)), (5, text(4)), (6, ""), (8, "A")]
     assert bag(result) == bag(documents(spark, unchanged + after).withColumns(extras))
     assert remove_repeated_blocks(documents(spark, [])).isEmpty()
+
+
+def test_a_passage_goes_whole_when_it_holds_a_repeated_line(spark):
+    head, middle, tail = passage(1, 20), line(2), passage(3, 20)
+    cases = [
+        (f"a {head}\n{middle}\n{tail} b\n{line(4)}", None),
+        (f"c {head}\n{middle}\n{tail} d", "c d"),
+        (f"{line(4)}\né {head} {middle} {tail} f\n{middle}", "é f"),
+    ]
+    docs = documents(spark, [before for before, _ in cases])
+    expected = {doc_id: after or before for doc_id, (before, after) in enumerate(cases)}
+    assert dict(remove_repeated_blocks(docs).collect()) == expected
