@@ -64,8 +64,7 @@ def remove_repeated_blocks(
     """Cut the blocks of ``find_repeated_blocks`` from ``text``. Other columns stay as they are.
 
     Any other run of ``passage_words`` or more words goes too, if an earlier document has it,
-    whatever the white space between them. Such a run is looked for in the first holders of its
-    parts, so it stays if none of them has that many of its words. ``None`` keeps to whole lines.
+    whatever the white space between them. ``None`` keeps to whole lines.
 
     The least id that holds a block keeps it. With ``drop_emptied``, rows that are left with only
     white space by a cut go. A null or empty text and a row with a null id stay as they are. Rows
@@ -104,20 +103,44 @@ def _with_lists(docs: DataFrame, found: DataFrame, how: str) -> tuple[DataFrame,
     return rows.join(gathered.hint("merge"), _DOCUMENT, how), untouched
 
 
-def _repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
-    """The aligned runs of stretches, each with the earlier document's ``windows``."""
-    stretches = passages.hashed_stretches("text", least_words)
-    blocks = materialize(_aligned_blocks(docs, stretches, F.lit(1), 1))
-    quoted = materialize(blocks.select(F.col("earlier_id").alias("doc_id")).distinct())
-    texts = sift(docs.select("doc_id", "text"), quoted)[0].join(quoted, "doc_id", "left_semi")
-    sources = (
-        texts.withColumn("earlier_version", _version(F.col("text")))
-        .dropDuplicates(["earlier_version"])
-        .select("earlier_version", passages.windows_by_stretch("text", least_words).alias("pieces"))
+def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
+    """The ranges of ``windows`` of ``width`` words that a document of a smaller id has too.
+
+    Equal windows have equal anchors. Where all stretches of an anchor are alike, the later ones go
+    whole. Where they differ, each of their windows is looked up by its own hash.
+    """
+    stretches = materialize(
+        _versions(docs).select(*_DOCUMENT, F.inline(passages.hashed_stretches("text", width)))
+    )
+    is_alike = (F.min("content") == F.max("content")).alias("is_alike")
+    is_known = F.col("first_holder") < F.col("doc_id")
+    shared = materialize(
+        _shared(stretches, is_alike)
+        .where(is_known | ~F.col("is_alike"))
+        .select(*_DOCUMENT, "is_alike", F.array("first", "last").alias("windows"))
+    )
+    alike, differing = (shared.where(c).drop("is_alike") for c in ("is_alike", "NOT is_alike"))
+    texts = _with_lists(docs.select("doc_id", "text"), differing, "inner")[0]
+    hashed = F.inline(passages.hashed_windows("row.text", "windows", width))
+    windows = materialize(texts.select(F.col("doc_id").cast("bigint"), "version", hashed))
+    repeated = _shared(windows).where(is_known)
+    return alike.union(repeated.select(*_DOCUMENT, F.array("place", "place")))
+
+
+def _versions(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, text`` of the rows that have an id."""
+    return docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("bigint"), _version(F.col("text")).alias("version"), "text"
     )
-    excerpt = passages.excerpt(*map(F.col, ["pieces", "earlier_first_line", "earlier_last_line"]))
-    quoting = salted_join(blocks, sources, "earlier_version")
-    return quoting.select(*_DOCUMENT, excerpt.alias("windows"))
+
+
+def _shared(parts: DataFrame, *aggregates: Column) -> DataFrame:
+    """The stored ``parts`` whose ``hash`` several ids hold, with its ``first_holder``."""
+    holders = parts.groupBy("hash").agg(
+        F.min("doc_id").alias("first_holder"), F.max("doc_id").alias("last_holder"), *aggregates
+    )
+    shared = holders.where(F.col("first_holder") < F.col("last_holder")).drop("last_holder")
+    return salted_join(parts, materialize(shared), "hash")
 
 
 def _aligned_blocks(docs: DataFrame, hashed: Column, needed: Column, least_size: int) -> DataFrame:
@@ -127,18 +150,11 @@ def _aligned_blocks(docs: DataFrame, hashed: Column, needed: Column, least_size:
     holders. Those of a block add up to ``least_size``. A line's ``place`` is that in the list.
     """
     lines = materialize(
-        docs.where(F.col("doc_id").isNotNull())
-        .select(F.col("doc_id").cast("bigint"), _version(F.col("text")).alias("version"), "text")
+        _versions(docs)
         .select("doc_id", "version", F.posexplode(hashed).alias("place", "line"))
         .select("doc_id", "version", "place", "line.*")
     )
-    holders = lines.groupBy("hash").agg(
-        F.min("doc_id").alias("first_holder"),
-        F.max("doc_id").alias("last_holder"),
-        needed.alias("needed"),
-    )
-    shared = holders.where(F.col("first_holder") < F.col("last_holder")).drop("last_holder")
-    outlines = materialize(_outlines(salted_join(lines, materialize(shared), "hash")))
+    outlines = materialize(_outlines(_shared(lines, needed.alias("needed"))))
 
     later = outlines.where(F.size("partners") > 0)
     pairs = later.select("doc_id", "version", F.explode("partners").alias("earlier_id"))

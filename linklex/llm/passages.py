@@ -3,10 +3,11 @@
 Such a block changes the hashes of its lines, so the text is broken anew, by its words alone. A
 *window* is a run of as many words as the shortest passage, and its *anchor* is the least hash among
 its runs of half that length (winnowing; Schleimer, Wilkerson and Aiken, 2003). Successive windows
-with one anchor form a *stretch*, which stands in for a line. Two texts that share a window
-therefore share the hash of a stretch, whatever their punctuation and line breaks.
+with one anchor form a *stretch*. Two texts that share a window therefore share the anchor of a
+stretch, whatever their punctuation and line breaks.
 
-Aligned stretches only say where to look. The windows in them decide what is cut.
+Shared anchors only say where to look. The windows under them decide what is cut. A window's *place*
+is the number of words before it, and a list of ranges runs ``first, last, first, last, ...``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linklex.llm.words import Words, hash_together, mix
+from linklex.llm.words import Words, mix
 from linklex.llm.workers import (
     lists_of,
     map_texts,
@@ -35,54 +36,50 @@ _PADDING = re.compile(rb"[ \t]*")
 
 
 def hashed_stretches(text: str, width: int) -> Column:
-    """The stretches of the column ``text`` as a list of ``number, hash, size``.
+    """The stretches of the column ``text`` as a list of ``first, last, hash, content``.
 
-    ``size`` counts a stretch's windows of ``width`` words. A text with fewer words has no stretch.
+    ``first`` and ``last`` are places of windows of ``width`` words, ``hash`` is their anchor, and
+    ``content`` a hash of them all. A text with fewer words has no stretch.
     """
 
     def describe(texts: pa.Array) -> pa.Array:
         windows = _Windows(texts, width)
         firsts, anchors = windows.stretches()
-        owners = windows.owners[firsts]
-        counts = np.bincount(owners, minlength=len(texts))
-        numbers = np.arange(len(firsts)) - offsets_of(counts)[owners]
-        sizes = np.diff(firsts, append=len(windows.owners))
-        fields = [numbers.astype(np.int32), anchors.view(np.int64), sizes.astype(np.int32)]
-        return lists_of(pa.StructArray.from_arrays(fields, ["number", "hash", "size"]), counts)
+        places, sizes = windows.places[firsts], np.diff(firsts, append=len(windows.owners))
+        fields = {
+            "first": places.astype(np.int32),
+            "last": (places + sizes - 1).astype(np.int32),
+            "hash": anchors.view(np.int64),
+            "content": np.add.reduceat(mix(windows.hashes()), firsts).view(np.int64),
+        }
+        counts = np.bincount(windows.owners[firsts], minlength=len(texts))
+        return lists_of(pa.StructArray.from_arrays(list(fields.values()), list(fields)), counts)
 
-    return map_texts(text, describe, "array<struct<number: int, hash: bigint, size: int>>")
+    returns = "array<struct<first: int, last: int, hash: bigint, content: bigint>>"
+    return map_texts(text, describe, returns)
 
 
-def windows_by_stretch(text: str, width: int) -> Column:
-    """For each stretch of the column ``text``, the distinct hashes of its windows."""
+def hashed_windows(text: str, ranges: str, width: int) -> Column:
+    """The windows of the column ``text`` in the list ``ranges``, as a list of ``place, hash``."""
 
-    def describe(texts: pa.Array) -> pa.Array:
+    def describe(texts: pa.Array, lists: pa.ListArray) -> pa.Array:
         windows = _Windows(texts, width)
-        firsts, hashes = windows.stretches()[0], windows.hashes()
-        stretch = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(hashes)))
-        # A word or phrase that is said over and over makes one long stretch of few windows.
-        distinct = np.sort(np.unique(hash_together(stretch, hashes), return_index=True)[1])
-        sizes = np.bincount(stretch[distinct], minlength=len(firsts))
-        stretches = lists_of(hashes[distinct].view(np.int64), sizes)
-        return lists_of(stretches, np.bincount(windows.owners[firsts], minlength=len(texts)))
-
-    return map_texts(text, describe, "array<array<bigint>>")
+        firsts, lasts = lists.flatten().to_numpy().reshape(-1, 2).T
+        owners = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy() // 2)
+        starts, sizes = np.searchsorted(windows.owners, owners) + firsts, lasts - firsts + 1
+        chosen = np.repeat(starts - offsets_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
+        fields = [windows.places[chosen].astype(np.int32), windows.hashes()[chosen].view(np.int64)]
+        counts = np.bincount(windows.owners[chosen], minlength=len(texts))
+        return lists_of(pa.StructArray.from_arrays(fields, ["place", "hash"]), counts)
 
-
-def excerpt(stretches: Column, first: Column, last: Column) -> Column:
-    """From ``windows_by_stretch``, the windows of the stretches ``first`` to ``last``."""
-    return F.flatten(F.slice(stretches, (first + 1).cast("int"), (last - first + 1).cast("int")))
+    return _map_with_lists(text, [ranges], describe, "array<struct<place: int, hash: bigint>>")
 
 
 def without_repeats(text: str, lines: str, windows: str, width: int | None) -> Column:
-    """The column ``text`` less some ``lines`` and the words of the ``windows`` with these hashes.
+    """The column ``text`` less the ranges in the lists ``lines`` and ``windows``."""
 
-    ``lines`` lists ranges as ``first, last, first, last, ...``.
-    """
-
-    def shorten(texts: pa.Array, of_lines: pa.ListArray, of_windows: pa.ListArray) -> pa.Array:
-        quoted = _quoted(texts, of_windows, width) if width else _ranges(of_windows)
-        rows = zip(texts.cast(pa.binary()).to_pylist(), _ranges(of_lines), quoted)
+    def shorten(texts: pa.Array, *lists: pa.ListArray) -> pa.Array:
+        rows = zip(texts.cast(pa.binary()).to_pylist(), *map(_ranges, lists))
         return pa.array([_shortened(*row, width) for row in rows], pa.string())
 
     return _map_with_lists(text, [lines, windows], shorten, "string")
@@ -145,16 +142,6 @@ def _map_with_lists(
     return over_texts(valid_text(text), *lists)
 
 
-def _quoted(texts: pa.Array, quoted: pa.ListArray, width: int) -> list[np.ndarray]:
-    """For each text, the ranges of its windows whose hashes are ``quoted``."""
-    windows = _Windows(texts, width)
-    owners = np.repeat(np.arange(len(texts)), quoted.value_lengths().fill_null(0).to_numpy())
-    theirs = hash_together(owners, quoted.flatten().to_numpy())
-    is_quoted = np.isin(hash_together(windows.owners, windows.hashes()), theirs)
-    counts = np.bincount(windows.owners[is_quoted], minlength=len(texts))
-    return np.split(np.column_stack([windows.places[is_quoted]] * 2), np.cumsum(counts)[:-1])
-
-
 def _ranges(lists: pa.ListArray) -> list[np.ndarray]:
     """Each list as rows of ``first, last``. A null list has none."""
     counts = lists.value_lengths().fill_null(0).to_numpy() // 2

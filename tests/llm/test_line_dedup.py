@@ -179,3 +179,13 @@ def test_a_passage_goes_whole_when_it_holds_a_repeated_line(spark):
     docs = documents(spark, [before for before, _ in cases])
     expected = {doc_id: after or before for doc_id, (before, after) in enumerate(cases)}
     assert dict(remove_repeated_blocks(docs).collect()) == expected
+
+
+def test_partial_quotes_do_not_shield_the_copies_of_a_passage(spark):
+    words = [f"w{n}" for n in range(52)]
+    quotes = [f"a{n} {' '.join(words[n : n + 49])} b{n}" for n in range(4)]
+    quotes += [f"{passage(n, 30)} {' '.join(words[n : n + 25])} c{n}" for n in range(28)]
+    copies = [f"p{n} {' '.join(words)} q{n}" for n in range(3)]
+    docs = documents(spark, [" ".join(quotes), *copies])
+    expected = [" ".join(quotes), copies[0], "p1 q1", "p2 q2"]
+    assert dict(remove_repeated_blocks(docs).collect()) == dict(enumerate(expected))
