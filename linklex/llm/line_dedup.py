@@ -1,9 +1,9 @@
 """Removing blocks of lines that an earlier document already has, by pairwise alignment.
 
 1. Lines are hashed and counted over the whole corpus. Only those in several documents go on.
-2. A document is paired with the first holder of each of its rare lines. A frequent line, such as a
-   licence notice, shows no overlap by itself and pairs only as part of a long run of known lines.
-   So pairs are never more than lines, and no group of copies is too large to be found.
+2. A *seed* is the shortest run of such lines, from or up to one of them, that makes a block. Every
+   block is covered by its seeds. A document is paired with the first holder of each of its seeds,
+   however many hold it. So there are at most two pairs per line, and no group is too large.
 3. Each pair is aligned by patience diff on the hashes.
 4. The same whole texts are searched word by word for passages that were pasted into a line or
    wrapped differently.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, product
 from operator import itemgetter
 
 import pyarrow as pa
@@ -40,22 +40,42 @@ _BLOCK_TYPE = pa.struct([(name, pa.int64()) for name in _BLOCK_COLUMNS])
 _ROWS_PER_BATCH = 256
 
 
-def find_repeated_blocks(
-    docs: DataFrame, block_chars: int = 50, rare_texts: int = 16, passage_chars: int = 200
-) -> DataFrame:
+def find_repeated_blocks(docs: DataFrame, block_chars: int = 50) -> DataFrame:
     """The blocks of ``doc_id, text`` rows that align with a document of a smaller id.
 
-    A block has at least ``block_chars`` characters. A line is rare if at most ``rare_texts``
-    different texts hold it. Other lines lead to a pair within runs of ``passage_chars`` characters.
+    A block has at least ``block_chars`` characters, however many texts hold it. Blocks may overlap.
     Lines are compared without the white space at their ends, and blank lines are passed over.
 
     The result has ``doc_id, version, first_line, last_line``, the same for the ``earlier_``
     document, and ``n_chars``. Lines count from 0, and ``version`` is a hash that tells apart
     different texts under one id.
     """
-    is_rare = F.count_distinct("version") <= rare_texts
-    needed = F.when(is_rare, block_chars).otherwise(passage_chars)
-    return _aligned_blocks(docs, _hashed_lines("text"), needed, block_chars)
+    least_size = max(block_chars, 1)
+    lines = materialize(
+        _versions(docs)
+        .select(*_DOCUMENT, F.posexplode(_hashed_lines("text")).alias("place", "line"))
+        .select(*_DOCUMENT, "place", "line.*")
+    )
+    outlines = materialize(_outlines(_shared(lines), least_size))
+    seeds = materialize(outlines.select(*_DOCUMENT, F.explode("seeds").alias("hash")))
+    pairs = materialize(
+        _shared(seeds)
+        .where(F.col("first_holder") < F.col("doc_id"))
+        .select(*_DOCUMENT, F.col("first_holder").alias("earlier_id"))
+        .distinct()
+    )
+
+    later = outlines.drop("seeds").join(pairs, _DOCUMENT, "left_semi")
+    earlier = outlines.drop("seeds").toDF("earlier_id", "earlier_version", "lines")
+    # A document's own outline comes first, then its partners' one by one.
+    in_turn = (
+        salted_join(pairs, earlier, "earlier_id")
+        .unionByName(later, allowMissingColumns=True)
+        .repartition(*_DOCUMENT)
+        .sortWithinPartitions(*_DOCUMENT, F.asc_nulls_first("earlier_id"))
+    )
+    schema = ", ".join(f"{name} bigint" for name in _BLOCK_COLUMNS)
+    return map_batches(in_turn, partial(_align, least_size=least_size), schema)
 
 
 def remove_repeated_blocks(
@@ -143,33 +163,6 @@ def _shared(parts: DataFrame, *aggregates: Column) -> DataFrame:
     return salted_join(parts, materialize(shared), "hash")
 
 
-def _aligned_blocks(docs: DataFrame, hashed: Column, needed: Column, least_size: int) -> DataFrame:
-    """Pair and align documents by their ``hashed`` lines, a list of ``number, hash, size``.
-
-    A line leads to a pair in a run whose sizes add up to ``needed``, an aggregate over the line's
-    holders. Those of a block add up to ``least_size``. A line's ``place`` is that in the list.
-    """
-    lines = materialize(
-        _versions(docs)
-        .select("doc_id", "version", F.posexplode(hashed).alias("place", "line"))
-        .select("doc_id", "version", "place", "line.*")
-    )
-    outlines = materialize(_outlines(_shared(lines, needed.alias("needed"))))
-
-    later = outlines.where(F.size("partners") > 0)
-    pairs = later.select("doc_id", "version", F.explode("partners").alias("earlier_id"))
-    earlier = outlines.drop("partners").toDF("earlier_id", "earlier_version", "lines")
-    # A document's own outline comes first, then its partners' one by one.
-    in_turn = (
-        salted_join(pairs, earlier, "earlier_id")
-        .unionByName(later.drop("partners"), allowMissingColumns=True)
-        .repartition("doc_id", "version")
-        .sortWithinPartitions("doc_id", "version", F.asc_nulls_first("earlier_id"))
-    )
-    schema = ", ".join(f"{name} bigint" for name in _BLOCK_COLUMNS)
-    return map_batches(in_turn, partial(_align, least_size=least_size), schema)
-
-
 def _version(text: Column) -> Column:
     return F.xxhash64(text.cast("string"))
 
@@ -185,20 +178,28 @@ def _hashed_lines(text: str) -> Column:
     return F.filter(F.transform(F.split(text, "\n"), describe), lambda line: line["size"] > 0)
 
 
-def _outlines(shared: DataFrame) -> DataFrame:
-    """Per document, its shared ``lines`` in order and the earlier ``partners`` to align it with."""
-    document = ["doc_id", "version"]
-    is_known = F.col("first_holder") < F.col("doc_id")
-    run = F.col("place") - F.count_if(is_known).over(Window.partitionBy(document).orderBy("place"))
-    run_size = F.sum(F.when(is_known, F.col("size"))).over(Window.partitionBy(*document, "run"))
-    leads_to_pair = is_known & (run_size >= F.col("needed"))
+def _outlines(shared: DataFrame, least_size: int) -> DataFrame:
+    """Per document, its shared ``lines`` in order and the hashes of its ``seeds``."""
+    run = F.col("place") - F.row_number().over(Window.partitionBy(_DOCUMENT).orderBy("place"))
+    in_run = Window.partitionBy(*_DOCUMENT, "run")
+
+    def seed(edge: str, low: int, high: int) -> Column:
+        near = in_run.orderBy(edge).rangeBetween(low, high)
+        hashed = F.xxhash64(F.collect_list("hash").over(near))
+        return F.when(F.sum("size").over(near) >= least_size, hashed)
+
+    reach = least_size - 1
     lines = F.sort_array(F.collect_list(F.struct("place", "number", "hash", "size")))
+    seeds = F.array_union(F.collect_set("opens"), F.collect_set("closes"))
     return (
-        shared.dropDuplicates([*document, "place"])
+        shared.repartition(*_DOCUMENT)
+        .dropDuplicates([*_DOCUMENT, "place"])
         .withColumn("run", run)
-        .withColumn("partner", F.when(leads_to_pair, F.col("first_holder")))
-        .groupBy(document)
-        .agg(lines.alias("lines"), F.collect_set("partner").alias("partners"))
+        .withColumn("end", F.sum("size").over(Window.partitionBy(_DOCUMENT).orderBy("place")))
+        .withColumn("start", F.col("end") - F.col("size"))
+        .withColumns({"opens": seed("start", 0, reach), "closes": seed("end", -reach, 0)})
+        .groupBy(_DOCUMENT)
+        .agg(lines.alias("lines"), seeds.alias("seeds"))
     )
 
 
@@ -215,11 +216,10 @@ def _align(batches: Batches, least_size: int) -> Batches:
                 by_hash[line["hash"]].append(line)
             for partner in outlines:
                 earlier = partner["earlier_id"], partner["earlier_version"]
-                for block in _common_blocks(by_hash, partner["lines"]):
-                    if (size := sum(line["size"] for line, _ in block)) >= least_size:
-                        ends = zip(block[0], block[-1])
-                        ours, theirs = ((first["number"], last["number"]) for first, last in ends)
-                        yield *document, *ours, *earlier, *theirs, size
+                for block in _common_blocks(by_hash, partner["lines"], least_size):
+                    ends = zip(block[0], block[-1])
+                    ours, theirs = ((first["number"], last["number"]) for first, last in ends)
+                    yield *document, *ours, *earlier, *theirs, _size(block)
 
     found = blocks()
     while portion := list(islice(found, _ROWS_PER_BATCH)):
@@ -227,7 +227,7 @@ def _align(batches: Batches, least_size: int) -> Batches:
 
 
 def _common_blocks(
-    later_by_hash: dict[int, list[dict]], earlier: list[dict]
+    later_by_hash: dict[int, list[dict]], earlier: list[dict], least_size: int
 ) -> Iterator[list[tuple[dict, dict]]]:
     """The runs of later lines that are aligned with consecutive earlier ones, as pairs of lines.
 
@@ -239,22 +239,37 @@ def _common_blocks(
         chain.from_iterable(map(later_by_hash.get, set(theirs))), key=itemgetter("place")
     )
     ours = [line["hash"] for line in later]
-    block, expected = [], None
+    blocks, expected = [], None
     for i, j in with_moves(ours, theirs, patience_matches(ours, theirs)):
         places = later[i]["place"], earlier[j]["place"]
-        if block and places != expected:
-            yield block
-            block = []
-        block.append((later[i], earlier[j]))
+        if places != expected:
+            blocks.append([])
+        blocks[-1].append((later[i], earlier[j]))
         expected = places[0] + 1, places[1] + 1
-    if block:
-        yield block
-
-
-def _without_lines(text: Column, numbers: Column) -> Column:
-    def rejoin(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers.cast("array<int>"))
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
-    # Passing the lines as an argument splits the text once, and not again for every kept line.
-    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
+    blocks = [block for block in blocks if _size(block) >= least_size]
+    yield from blocks
+
+    # A diff can match a line with the wrong one of its repeats, and so break a block apart.
+    covered = {line["place"] for block in blocks for line, _ in block}
+    if len(covered) < len(later) and len(set(theirs)) < len(theirs):
+        known = dict(_seeds(earlier, least_size))
+        for hashes, seed in _seeds(later, least_size):
+            if hashes in known and (missed := {line["place"] for line in seed} - covered):
+                covered |= missed
+                yield list(zip(seed, known[hashes]))
+
+
+def _size(block: list[tuple[dict, dict]]) -> int:
+    return sum(line["size"] for line, _ in block)
+
+
+def _seeds(lines: list[dict], least_size: int) -> Iterator[tuple[tuple[int, ...], list[dict]]]:
+    """The hashes and the lines of each seed of an outline."""
+    by_place = {line["place"]: line for line in lines}
+    for place, step in product(by_place, (1, -1)):
+        run, size = [], 0
+        while size < least_size and (line := by_place.get(place + step * len(run))):
+            run.append(line)
+            size += line["size"]
+        if size >= least_size:
+            yield tuple(line["hash"] for line in run[::step]), run[::step]

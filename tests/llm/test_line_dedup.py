@@ -80,14 +80,15 @@ def test_long_lines_go_exactly_where_an_earlier_document_has_them(spark):
     assert dict(remove_repeated_blocks(docs).collect()) == expected
 
 
-def test_hot_copies_and_passages_go_but_a_frequent_notice_stays(spark, as_if_large):
+def test_hot_copies_passages_and_notices_stay_only_in_their_first_holder(spark, as_if_large):
     copies = [text(1)] * 150
     passages = [text(1000 + n, 2, 3, 4, 2000 + n) for n in range(100)]
     notices = [text(3000 + n, 5) for n in range(100)]
     docs = documents(spark, copies + passages + notices)
     result = remove_repeated_blocks(docs, drop_emptied=True).orderBy("doc_id").collect()
     shortened = [text(1000 + n, 2000 + n) for n in range(1, 100)]
-    assert [row.text for row in result] == [text(1), passages[0], *shortened, *notices]
+    shortened += [notices[0], *(text(3000 + n) for n in range(1, 100))]
+    assert [row.text for row in result] == [text(1), passages[0], *shortened]
 
 
 def test_a_passage_inside_a_line_goes_from_fifty_words_on(spark):
@@ -189,3 +190,25 @@ def test_partial_quotes_do_not_shield_the_copies_of_a_passage(spark):
     docs = documents(spark, [" ".join(quotes), *copies])
     expected = [" ".join(quotes), copies[0], "p1 q1", "p2 q2"]
     assert dict(remove_repeated_blocks(docs).collect()) == dict(enumerate(expected))
+
+
+def test_a_line_goes_however_many_texts_hold_it(spark):
+    holders = [(size, n) for size in (16, 17, 60) for n in range(size)]
+    docs = documents(spark, [text(100 * size + n, size) for size, n in holders])
+    expected = [text(100 * size + n) if n else text(100 * size, size) for size, n in holders]
+    result = remove_repeated_blocks(docs, passage_words=None)
+    assert dict(result.collect()) == dict(enumerate(expected))
+
+
+def test_short_lines_go_exactly_where_an_earlier_document_has_their_block(spark):
+    random = Random(0)
+    choices = [letter * size for letter, size in zip("abcdefgh", (4, 9, 12, 15, 18, 21, 25, 49))]
+    corpus = [*([item] for item in choices), *(random.choices(choices, k=16) for _ in range(15))]
+    expected, seen = {}, set()
+    for doc_id, lines in enumerate(corpus):
+        runs = [(i, tuple(lines[i:j])) for i, j in combinations(range(len(lines) + 1), 2)]
+        gone = {at + n for at, run in runs if run in seen for n in range(len(run))}
+        expected[doc_id] = text(*(item for at, item in enumerate(lines) if at not in gone))
+        seen.update(run for _, run in runs if sum(map(len, run)) >= 50)
+    docs = documents(spark, [text(*lines) for lines in corpus])
+    assert dict(remove_repeated_blocks(docs, passage_words=None).collect()) == expected
