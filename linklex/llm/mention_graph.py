@@ -1,7 +1,7 @@
 """From texts to the tokens, features and edges on which personal data is tagged.
 
-A token is a run of letters and digits. Only those that start with a capital or a digit can be part
-of a mention, so only they are variables; all others are fixed as background and serve as context.
+A token is a run of letters and digits. It is a variable unless it starts with a small letter, and
+even then if it repeats a variable of its text. The others are fixed as background and give context.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from linklex.llm.skip_chain import TokenGraph
 from linklex.llm.words import GOLDEN_GAMMA, hash_together, mix
@@ -42,7 +44,7 @@ _FENCE = "\nx\nx\nx\nx\n"
 _MOST_FILLERS = 2
 _SHORTEST_LINKED_TOKEN = 3
 
-_GAP, _LOWER, _UPPER, _DIGIT = range(4)
+_GAP, _LOWER, _UPPER, _DIGIT, _CASELESS = range(5)
 
 
 class Mentions(NamedTuple):
@@ -60,13 +62,21 @@ def mention_graph(texts: list[str]) -> Mentions:
     cues = np.zeros(len(tokens.words), np.int8)
     for number, words in enumerate(CUES.values(), 1):
         cues[_is_among(tokens.words, words.split())] = number
-    at = np.flatnonzero((tokens.initials >= _UPPER) & (cues == 0))
     text_starts = offsets_of([len(text) + len(_FENCE) for text in texts]) + len(_FENCE)
-    owners = np.searchsorted(text_starts, tokens.starts[at], "right") - 1
+    owners = np.searchsorted(text_starts, tokens.starts, "right") - 1
+    stands_out = (tokens.initials >= _UPPER) & (cues == 0)
+    is_linked = tokens.ends - tokens.starts >= _SHORTEST_LINKED_TOKEN
+    is_linked |= tokens.initials == _CASELESS
+    uses = hash_together(tokens.words, owners)
+    is_echo = pc.is_in(uses, pa.array(uses[stands_out])).to_numpy(zero_copy_only=False)
+    at = np.flatnonzero(stands_out | (is_linked & is_echo))
+    owners = owners[at]
     starts, ends = (edges[at] - text_starts[owners] for edges in (tokens.starts, tokens.ends))
     words, shapes, initials = tokens.words[at], tokens.shapes[at], tokens.initials[at]
 
     continues = (np.diff(at, prepend=0) == 1) & _is_among(tokens.gaps[at], _INNER_GAPS)
+    continues &= (initials == _LOWER) == (tokens.initials[at - 1] == _LOWER)
+    continues &= (initials == _CASELESS) == (tokens.initials[at - 1] == _CASELESS)
     # The capital of a sentence's first word does not make it part of a name that follows.
     is_given = _is_among(words, GIVEN_NAMES.split())
     after_opener = (tokens.initials[at - 1] == _UPPER) & ~_is_among(tokens.gaps[at - 1], [" "])
@@ -79,10 +89,10 @@ def mention_graph(texts: list[str]) -> Mentions:
     is_street = (np.bincount(runs, _is_among(words, STREET_WORDS.split())) > 0)[runs]
 
     # Sorted like this, the uses of a word in a text are neighbours, in reading order.
-    order = np.argsort(hash_together(words, owners), kind="stable")
+    order = np.argsort(uses[at], kind="stable")
     repeats = np.zeros(len(at), bool)
     repeats[1:] = (np.diff(words[order]) == 0) & (np.diff(owners[order]) == 0)
-    repeats &= (ends - starts)[order] >= _SHORTEST_LINKED_TOKEN
+    repeats &= is_linked[at][order]
     skips = np.stack([order[np.flatnonzero(repeats) - 1], order[repeats]])
     # All uses of a word share the potential of the strongest cue that any of them has.
     groups, shared = np.empty(len(at), np.int64), np.zeros(len(at), np.int8)
@@ -121,7 +131,7 @@ class _Tokens:
         self.gaps, self.words = hashes[::2].copy(), hashes[1::2].copy()
         self.initials, finals = classes[self.starts], classes[self.ends - 1]
         lengths = np.minimum(self.ends - self.starts, np.where(finals == _DIGIT, 7, 2))
-        self.shapes = 16 * lengths + 4 * self.initials + finals
+        self.shapes = 25 * lengths + 5 * self.initials + finals
 
 
 def _introductions(tokens: _Tokens, cues: np.ndarray, heads: np.ndarray) -> np.ndarray:
@@ -163,5 +173,7 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
         _DIGIT if "0" <= c <= "9" else _UPPER if c.isupper() else _LOWER if c.isalpha() else _GAP
         for c in characters
     ]
+    is_caseless = [c.isalpha() and not (c.isupper() or c.islower()) for c in characters]
+    classes = np.where(is_caseless, _CASELESS, classes)
     plain = [ord(unicodedata.normalize("NFD", c.lower())[0]) + 1 for c in characters]
     return np.array(classes, np.int8), mix(np.array(plain, np.uint64))

@@ -24,6 +24,9 @@ _HARMLESS_NUMBERS = (
     "#", "##", "###", "####", "#.#", "20##-0#-1#", "#" * 6, "#" * 16, "## ###", "@#"
 )
 
+# Ranges of code points in scripts without case: Hebrew, Arabic, Han and Hangul.
+_CASELESS_LETTERS = ((0x5D0, 0x5EA), (0x627, 0x63A), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
+
 # A stretch of a sentence, and the kind of mention that it is, if any.
 _Part = tuple[str, str | None]
 
@@ -52,6 +55,10 @@ def _sentences(random: Random) -> Iterator[list[_Part]]:
         pairs = (random.choice("bdfgklmnprstvw") + random.choice("aeiou") for _ in range(3))
         return "".join(pairs).title()
 
+    def caseless(words: int) -> str:
+        script, sizes = random.choice(_CASELESS_LETTERS), random.choices(range(2, 6), k=words)
+        return " ".join("".join(chr(random.randint(*script)) for _ in range(n)) for n in sizes)
+
     def cue(kind: str) -> str:
         return random.choice([str.lower, str.title])(random.choice(CUES[kind].split()))
 
@@ -75,7 +82,15 @@ def _sentences(random: Random) -> Iterator[list[_Part]]:
         opening = cue("person") + random.choice([" ", ": ", ",\n", " is "])
         yield [*bare(opening, None), (full_name, "name")]
     for _ in range(random.randrange(3)):
-        yield bare(random.choice([family, family, family.upper()]), "name")
+        yield bare(random.choice([family, family, family.upper(), family.lower()]), "name")
+    if random.random() < 0.3:
+        name = caseless(random.randint(1, 2))
+        title = cue("title").title() + random.choice([" ", ". "])
+        opening = random.choice([title, cue("person") + random.choice([" ", ": ", " is "])])
+        yield [*bare(opening, None), (name, "name")]
+        yield bare(name.split()[-1], "name")
+        for _ in range(2):
+            yield bare(caseless(random.randint(1, 5)), None)
 
     street = f"{invented()} {random.choice(STREET_WORDS.split()).title()}"
     address = f"{filled(_HOUSE_NUMBERS)} {street}"

@@ -101,6 +101,13 @@ def test_a_label_reaches_distant_mentions_of_its_document_only(tagger):
     assert tagger.skip[0, 1] < -1
 
 
+@pytest.mark.parametrize("name", ["Solvang", "王明", "كمال"])
+def test_a_label_reaches_mentions_without_a_capital(tagger, name):
+    later = f"{prose(100)}\nThen {name.lower()} left."
+    assert found(tagger, f"We met Dr. {name}.\n{later}") == [("name", name), ("name", name.lower())]
+    assert personal_data.scan(pa.array([f"Dr. {name}", later]), tagger)[1] == []
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
