@@ -48,6 +48,24 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file, or all of a shorter one."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def join_files(spark: SparkSession, sources: list[str], target: str, prefix: bytes = b"") -> None:
+    """Stream ``prefix`` and then the ``sources``, in order, into a new file."""
+    system, location = _resolve(spark, target)
+    with closing(system.create(location, False)) as joined:
+        joined.write(prefix)
+        for source in sources:
+            source_system, source_location = _resolve(spark, source)
+            with closing(source_system.open(source_location)) as stream:
+                stream.transferTo(joined)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one is there already."""
     system, location = _resolve(spark, path)

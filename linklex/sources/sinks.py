@@ -57,11 +57,17 @@ def top_list_sink(top: DataFrame, path: str, key: str) -> None:
 def ranking_sink(ranking: DataFrame, path: str, *, replace: bool = False, parts: int = 1) -> None:
     """Write ``page<TAB>rank`` lines in rank order, as one file or as up to ``parts`` ordered files.
 
-    Each file is written by one task, so ask for parts where a ranking is very long.
+    Ranges of ranks are sorted and written in parallel. For one file, their bytes are then joined.
     """
     if parts < 1:
         raise ValueError(f"a ranking needs at least one part, got {parts}")
-    counts_sink(ranking, path, "page", "rank", order=["rank"], file_count=parts, replace=replace)
+    ordered = _in_order(ranking, ["rank"], parts if parts > 1 else None)
+    lines = ordered.select(count_line("page", "rank"))
+    if parts > 1:
+        write_lines(lines, path, replace=replace)
+    else:
+        writer = lines.write.format("text").option("compression", "none")
+        _publish(ranking.sparkSession, writer, path, replace, as_one_file=True)
 
 
 def keys_sink(keys: DataFrame, path: str, key: str, *, replace: bool = False) -> None:
@@ -146,13 +152,35 @@ def _in_order(rows: DataFrame, order: Sequence[str | Column], file_count: int |
     return rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
 
 
-def _publish(spark: SparkSession, writer: DataFrameWriter, path: str, replace: bool) -> None:
+def _save_as_one_file(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Write text files and join them in task order. Only the very first line needs protecting."""
+    ranges = files.OwnedFolder(spark, folder, "ranges")
+    writer.save(ranges.path)
+    names = [name for name in files.list_names(spark, ranges.path) if name.startswith("part-")]
+    names.sort(key=lambda name: int(name.split("-")[1]))
+    parts, mark = [f"{ranges.path}/{name}" for name in names], BYTE_ORDER_MARK.encode()
+    openings = (files.first_bytes(spark, part, len(mark)) for part in parts)
+    prefix = mark if next(filter(None, openings), None) == mark else b""
+    files.join_files(spark, parts, f"{folder}/part-00000.txt", prefix)
+    ranges.discard()
+
+
+def _publish(
+    spark: SparkSession,
+    writer: DataFrameWriter,
+    path: str,
+    replace: bool,
+    as_one_file: bool = False,
+) -> None:
     require_free(spark, path, replace)
     parent, name = files.parent_and_name(spark, path)
     staging = files.OwnedFolder(spark, parent, f".{name}.staging")
     try:
         unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        unmarked.mode("append").save(staging.path)
+        if as_one_file:
+            _save_as_one_file(spark, unmarked.mode("append"), staging.path)
+        else:
+            unmarked.mode("append").save(staging.path)
         files.create_marker(spark, f"{staging.path}/{_PUBLISHING_MARKER}")
         if replace or _is_half_published(spark, path):
             set_aside(spark, path)

@@ -1,6 +1,7 @@
 """What the sinks write, and what they leave behind when they fail."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -44,6 +45,23 @@ def test_only_an_option_decides_the_files_of_a_ranking(spark, tmp_path, size, op
     assert output_lines(tmp_path / "out") == [f"{-rank}\t{rank}" for rank in range(size)]
 
 
+def test_one_ranking_file_is_joined_from_several_ranges(spark, tmp_path, as_if_large, monkeypatch):
+    path, join = str(tmp_path / "out"), Mock(wraps=files.join_files)
+    monkeypatch.setattr(files, "join_files", join)
+    # Made-up names that all start like a byte order mark, which only the file's first line doubles.
+    ranking = [(f"\ufeff{rank}", rank) for rank in range(200)]
+    sinks.ranking_sink(spark.createDataFrame(ranking[::-1], "page STRING, rank BIGINT"), path)
+    assert len(join.call_args.args[1]) > 1
+    (written,) = (tmp_path / "out").rglob("part-*")
+    lines = "".join(f"{page}\t{rank}\n" for page, rank in ranking)
+    assert written.read_bytes() == f"\ufeff{lines}".encode()
+
+
+def test_an_empty_ranking_is_one_empty_file(spark, tmp_path):
+    sinks.ranking_sink(spark.createDataFrame([], "page STRING, rank BIGINT"), str(tmp_path / "out"))
+    assert [part.read_bytes() for part in (tmp_path / "out").rglob("part-*")] == [b""]
+
+
 def test_an_existing_folder_is_refused_even_if_empty(spark, tmp_path):
     with pytest.raises(FileExistsError):
         sinks.keys_sink(spark.range(1), str(tmp_path), "id")
