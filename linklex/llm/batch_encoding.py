@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -11,7 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from linklex.llm.workers import lists_of, offsets_of
+from linklex.llm.workers import Batches, lists_of, offsets_of, text_slices
+
+# Tokens are stored as little-endian unsigned 32-bit integers.
+TOKEN_TYPE = np.dtype("<u4")
 
 # A worker remembers the ids of this many words, which takes about 30 MB.
 REMEMBERED_WORDS = 600_000
@@ -22,6 +28,20 @@ _LONGEST_REMEMBERED_BYTES = 64
 # The library returns a large object for each input, so it gets only so many at once.
 _INPUTS_PER_CALL = 20_000
 
+# Steps of a tokenizer file that are known to treat each word on its own: normalizers, and a
+# pre-tokenizer that keeps contractions, letters, single digits and marks, and drops white space.
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
@@ -84,6 +104,46 @@ class BatchEncoder:
         return lists_of(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids)))
 
 
+@lru_cache(maxsize=1)
+def load_encoder(definition: str, threads: int) -> BatchEncoder:
+    """A worker's encoder for the content of a tokenizer file, without truncation or padding."""
+    use_threads(threads)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return BatchEncoder(tokenizer, by_word=_splits_before_spaces(json.loads(definition)))
+
+
+def tokenized_documents(
+    batches: Batches, encoder: BatchEncoder, end_id: int
+) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Each ``doc_id`` with the ids of its ``text`` and then ``end_id``. A null text is empty."""
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            encoded = encoder.encode(batch["text"][rows].fill_null(""))
+            lengths = encoded.value_lengths().to_numpy()
+            ended = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
+            documents = np.split(ended.astype(TOKEN_TYPE), np.cumsum(lengths + 1)[:-1])
+            yield from zip(batch["doc_id"][rows].to_pylist(), documents)
+
+
+def _splits_before_spaces(definition: dict) -> bool:
+    """Whether a tokenizer is of a kind whose tokens never span two words."""
+    if any(
+        token["lstrip"] or token["rstrip"] or " " in token["content"]
+        for token in definition["added_tokens"]
+    ):
+        return False
+    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
+    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    first, *later = splitter.get("pretokenizers") or [splitter]
+    if any(step["type"] != "ByteLevel" for step in later):
+        return False
+    if first == _WORD_SPLITTER:
+        return all(step in _WORDWISE_NORMALIZERS for step in normalizers)
+    return not normalizers and first.get("type") == "ByteLevel" and first.get("use_regex", True)
+
+
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts in pieces, and the place of each text's first piece followed by their number.
 

@@ -6,10 +6,7 @@ is bounded by the open windows.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +14,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from linklex.llm.batch_encoding import BatchEncoder, use_threads
+from linklex.llm.batch_encoding import TOKEN_TYPE, load_encoder, tokenized_documents
 from linklex.llm.sum_of_squares import Piece, Window, pack
-from linklex.llm.workers import Batches, map_batches, text_slices, valid_text
-
-# Tokens are stored as little-endian unsigned 32-bit integers.
-TOKEN_TYPE = np.dtype("<u4")
+from linklex.llm.workers import Batches, in_batches, map_batches, valid_text
 
 _NUMBERS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 _PIECES = ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary"
@@ -59,11 +52,11 @@ def pack_documents(
     threads = int(docs.sparkSession.conf.get("spark.task.cpus", "1"))
 
     def pack_partition(batches: Batches) -> Batches:
-        documents = _tokenized(batches, _encoder(definition, threads), end_id)
+        tokenized = tokenized_documents(batches, load_encoder(definition, threads), end_id)
+        documents = (Piece(doc_id, len(ids), 0, ids) for doc_id, ids in tokenized)
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
         rows = _piece_rows(pack(documents, capacity, slack, max_open), first_id)
-        while portion := list(islice(rows, 1 + _TOKENS_PER_BATCH // capacity)):
-            yield pa.RecordBatch.from_struct_array(pa.array(portion, _PIECE_TYPE))
+        return in_batches(rows, _PIECE_TYPE, 1 + _TOKENS_PER_BATCH // capacity)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
     # In a fixed order, a task that runs again after a loss builds the same sequences.
@@ -91,40 +84,6 @@ def padded_length(tokens: Column, capacity: int) -> Column:
     return F.when(F.bit_count(tokens) == 1, tokens).otherwise(capacity)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, threads: int) -> BatchEncoder:
-    use_threads(threads)
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return BatchEncoder(tokenizer, by_word=_splits_before_spaces(json.loads(definition)))
-
-
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose tokens never span two words."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in definition["added_tokens"]
-        )
-    )
-
-
-def _tokenized(batches: Batches, encoder: BatchEncoder, end_id: int) -> Iterator[Piece]:
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            encoded = encoder.encode(batch["text"][rows].fill_null(""))
-            lengths = encoded.value_lengths().to_numpy()
-            ended = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
-            documents = np.split(ended.astype(TOKEN_TYPE), np.cumsum(lengths + 1)[:-1])
-            for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), documents):
-                yield Piece(doc_id, len(ids), 0, ids)
-
-
 def _piece_rows(windows: Iterator[Window], first_id: int) -> Iterator[tuple]:
     for sequence_id, window in enumerate(windows, first_id):
         offset = 0

@@ -30,6 +30,12 @@ def hash_together(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     return mix(combined)
 
 
+def hash_spellings(strings: pa.Array) -> np.ndarray:
+    """A hash of each string that is the same in every task."""
+    spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 class Words:
     """The runs of characters other than ASCII white space, in order, over several texts.
 
@@ -47,7 +53,5 @@ class Words:
         self.counts = np.bincount(self.owners, minlength=len(texts))
 
     def hashes(self) -> np.ndarray:
-        """A hash of each word that is the same in every task."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return distinct[self.ids]
+        """The hash of each word."""
+        return hash_spellings(self.vocabulary)[self.ids]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,12 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(compute, schema)
 
 
+def in_batches(rows: Iterator[tuple], row_type: pa.StructType, size: int) -> Batches:
+    """A stream of rows as batches of at most ``size``."""
+    while portion := list(islice(rows, size)):
+        yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between texts, into runs of about ``SLICE_BYTES``."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
