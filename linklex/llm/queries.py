@@ -1,16 +1,22 @@
 """Ready-made queries: each operator over a whole table of a corpus folder.
 
-The folder holds ``documents`` (``doc_id, text`` and more), ``labels`` (``doc_id, quality``) and
-``embeddings`` (``vec_id, embedding``), each as ``<name>.parquet``.
+The folder holds ``documents`` (``doc_id, text, lang, source``), ``labels`` (``doc_id, quality``),
+``embeddings`` (``vec_id, embedding``) and ``benchmark`` (``item_id, text``), each as
+``<name>.parquet``. Where plain SQL can state a result, a constant does so in DuckDB's dialect.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklex.llm import (
+    best_fit,
     credentials,
+    divergence,
+    lexical_search,
     line_dedup,
     near_duplicates,
     nearest,
@@ -26,6 +32,7 @@ from linklex.sizing import spread_if_narrow
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+BEST_FIT_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -111,3 +118,74 @@ def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
+
+
+def best_fit_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where each document lies in sequences of 2,048 tokens; only longer ones are cut."""
+    docs = read_table(spark, corpus_dir, "documents")
+    pieces = best_fit.pack_whole_documents(docs, tokenizer_file(BEST_FIT_TOKENIZER))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "is_dominant"
+    )
+
+
+def source_divergences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the ten terms it overuses."""
+    return divergence.audit_sources(read_table(spark, corpus_dir, "documents"))
+
+
+_LOWERED_SQL = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+SOURCE_DIVERGENCES_SQL = rf"""
+WITH docs AS (
+  SELECT row_number() OVER () AS row, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+         regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+  FROM documents),
+uses AS (SELECT row, lang, source, unnest(terms) AS term FROM docs),
+kept AS (
+  SELECT lang, term,
+         1 + 1000000000 * (count(*) + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+  FROM uses GROUP BY lang, term HAVING count(DISTINCT row) >= 10),
+shares AS (
+  SELECT lang, source, term, q, count(row) AS cnt,
+         1 + 1000000000 * (cnt + 2) // sum(cnt + 2) OVER (PARTITION BY lang, source) AS p
+  FROM (SELECT DISTINCT lang, source FROM docs) JOIN kept USING (lang)
+  LEFT JOIN uses USING (lang, source, term) GROUP BY lang, source, term, q),
+sums AS (
+  SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+  FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+parts AS (
+  SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+  FROM (SELECT DISTINCT lang, source FROM docs)
+  JOIN (SELECT DISTINCT lang, source AS item FROM docs) USING (lang)
+  LEFT JOIN sums USING (lang, source, item) WHERE source <> item
+  UNION ALL
+  SELECT lang, source, 'term', term, ((p - q) * (p - q) // (p + q))::BIGINT
+  FROM shares WHERE cnt > 0 AND p > q)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 10"""
+
+
+def benchmark_matches(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents with the highest BM25 score."""
+    index = lexical_search.SignatureIndex(read_table(spark, corpus_dir, "documents"))
+    return index.search(read_table(spark, corpus_dir, "benchmark"), k=10)
+
+
+_TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_TERM_SQL = f"unnest(regexp_extract_all({_LOWERED_SQL}, '{_TERM_PATTERN}'))"
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH uses AS (SELECT doc_id, {_TERM_SQL} AS term FROM documents),
+corpus AS (SELECT count(DISTINCT doc_id) AS docs, count(*) AS terms FROM uses),
+postings AS (
+  SELECT doc_id, term, tf, 25 + 75 * sum(tf) OVER (PARTITION BY doc_id) * docs // terms AS m,
+         floor(1000 * ln((2 * docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w
+  FROM (SELECT doc_id, term, count(*) AS tf FROM uses GROUP BY ALL), corpus),
+scores AS (
+  SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+  FROM (SELECT item_id, {_TERM_SQL} AS term FROM benchmark) JOIN postings USING (term) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""
