@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
@@ -34,17 +35,30 @@ def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
     return absolute.getParent().toString().rstrip("/"), absolute.getName()
 
 
-def matching_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The files, and not the folders, that a path or glob names."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob names."""
     system, location = _resolve(spark, pattern)
-    return [
-        found.getPath().toString() for found in system.globStatus(location) or [] if found.isFile()
-    ]
+    return [found.getPath().toString() for found in system.globStatus(location) or []]
+
+
+def escape_glob(path: str) -> str:
+    """The glob that matches only ``path``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, which may go from one file system to another."""
-    ends = (*_resolve(spark, source), *_resolve(spark, target))
+    system, location = _resolve(spark, source)
+    if ":" in location.getName() and system.getUri().getScheme() == "file":
+        # The local file system cannot form the name of such a file's checksum.
+        system = system.getRawFileSystem()
+    ends = system, location, *_resolve(spark, target)
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 

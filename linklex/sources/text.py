@@ -13,9 +13,11 @@ from linklex.scratch import scratch_folder
 
 Paths = str | Sequence[str]
 
-# Spark passes over a file with such a name, even if it is asked for that very file.
-_HIDDEN_NAME = re.compile(r"[._].*|.*\._COPYING_")
-_UNHIDDEN = "unhidden~"
+# Spark passes over or cannot open a file with such a name, even if asked for that very file.
+_UNREADABLE_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_|.*:.*", re.DOTALL)
+
+# Such a file is read from a copy, whose name is this mark and the true name in hexadecimal.
+_COPY_MARK = "copy~of~"
 
 
 def as_list(paths: Paths) -> list[str]:
@@ -28,13 +30,16 @@ def text_scan(spark: SparkSession, paths: Paths) -> DataFrame:
 
     A folder is read with all its subfolders. Names in it that start with ``_`` or ``.`` are markers
     or work in progress and are left out, but a file that is asked for is read whatever its name.
+    A path is taken as a glob only if nothing has that very name.
     """
     return _read_lines(spark, paths).select(F.col("value").alias("line"))
 
 
 def text_scan_by_file(spark: SparkSession, paths: Paths) -> DataFrame:
     """As ``text_scan``, with the ``file_name`` that each line comes from."""
-    file_name = F.regexp_replace("_metadata.file_name", f"^{_UNHIDDEN}", "").alias("file_name")
+    name = F.col("_metadata.file_name")
+    true_name = F.unhex(F.regexp_extract(name, f"^{_COPY_MARK}([0-9a-f]+)", 1)).cast("string")
+    file_name = F.when(true_name != "", true_name).otherwise(name).alias("file_name")
     return _read_lines(spark, paths).select(file_name, F.col("value").alias("line"))
 
 
@@ -55,17 +60,26 @@ def delimiter_set(lines: DataFrame) -> str:
 
 
 def _read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    copies = [copy for path in as_list(paths) for copy in _visible_copies(spark, path)]
-    return spark.read.text(as_list(paths) + copies, recursiveFileLookup=True)
-
-
-def _visible_copies(spark: SparkSession, path: str) -> list[str]:
-    """Scratch copies of the hidden files that ``path`` asks for by name."""
-    copies = []
-    if _HIDDEN_NAME.fullmatch(path.rpartition("/")[2]):
-        for hidden in files.matching_files(spark, path):
-            name = hidden.rpartition("/")[2].removesuffix("._COPYING_")
-            folder = scratch_folder(spark, "input").path
-            files.copy_file(spark, hidden, f"{folder}/{_UNHIDDEN}{name}")
-            copies.append(folder)
-    return copies
+    readable = [found for path in as_list(paths) for found in _readable_paths(spark, path)]
+    return spark.read.text(readable, recursiveFileLookup=True)
+
+
+def _readable_paths(spark: SparkSession, path: str) -> list[str]:
+    """The globs under which Spark reads each file that ``path`` asks for, once."""
+    if files.exists(spark, path):
+        return [_readable_path(spark, path)]
+    if path.rpartition("/")[2].startswith((".", "_")) or path.endswith("._COPYING_"):
+        matches = files.matching_paths(spark, path)
+        return [_readable_path(spark, match) for match in matches] or [path]
+    return [path]
+
+
+def _readable_path(spark: SparkSession, path: str) -> str:
+    name = path.rpartition("/")[2]
+    if _UNREADABLE_NAME.fullmatch(name) and files.is_file(spark, path):
+        # The ending tells Spark how a file is compressed.
+        ending = "".join(re.findall(r"\.[a-z0-9]+$", name[1:]))
+        copy = f"{scratch_folder(spark, 'input').path}/{_COPY_MARK}{name.encode().hex()}{ending}"
+        files.copy_file(spark, path, copy)
+        return copy
+    return files.escape_glob(path)
