@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklex.graph.forest import climb
 from linklex.graph.iteration import is_own, own, settle
 from linklex.graph.structure import LinkGraph
-from linklex.operators.skew import salted_join
-from linklex.scratch import LoopState, materialize
+from linklex.scratch import materialize
 
 
 def click_distance(graph: LinkGraph, league: DataFrame) -> DataFrame:
@@ -60,32 +62,10 @@ def forwarding_chains(graph: LinkGraph) -> DataFrame:
     The destination is the first page along the way that does not forward. Both columns are null
     if the way runs into a loop.
     """
-    return follow_pointers(
+    pointers = (
         graph.simple_links.groupBy(F.col("src").alias("page"))
-        .agg(F.when(F.count("*") == 1, F.min("dst")).alias("destination"))
+        .agg(F.when(F.count("*") == 1, F.min("dst")).alias("parent"))
         .dropna()
     )
-
-
-def follow_pointers(pointers: DataFrame) -> DataFrame:
-    """Follow ``page, destination`` rows to a page without a pointer, counting the ``hops``.
-
-    Every step doubles the length of each pointer. Once a step brings no page to its end, those
-    that remain run into loops, and get nulls.
-    """
-    saved = LoopState()
-    start = {"hops": F.lit(1).cast("bigint"), "ended": F.lit(False)}
-    state = saved.save(pointers.withColumns(start))
-    doubled = [
-        F.coalesce("next_destination", "destination").alias("destination"),
-        (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
-        F.coalesce("next_ended", F.lit(True)).alias("ended"),
-    ]
-    under_way, before = state.count(), None
-    while under_way not in (0, before):
-        onward = state.toDF("destination", "next_destination", "next_hops", "next_ended")
-        moved = salted_join(state.where(~F.col("ended")), onward, "destination", "left")
-        state = saved.save(state.where("ended").unionByName(moved.select("page", *doubled)))
-        under_way, before = state.where(~F.col("ended")).count(), under_way
-    outcome = [F.when(F.col("ended"), F.col(name)).alias(name) for name in ("destination", "hops")]
-    return state.select("page", *outcome)
+    followed = climb(pointers.withColumn("hops", F.lit(1).cast("bigint")), hops=add)
+    return followed.select("page", F.col("root").alias("destination"), "hops")

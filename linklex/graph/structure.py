@@ -30,6 +30,10 @@ class LinkGraph:
         """Every source and target, once, as ``page``."""
         return materialize(end_points(self._pairs).dropna().distinct())
 
+    def members(self, league: DataFrame) -> DataFrame:
+        """Each ``page`` of the graph that a league lists, once, materialized."""
+        return materialize(self.pages.join(league, "page", "left_semi"))
+
     @property
     def sources(self) -> DataFrame:
         """Every ``src`` with its number of distinct ``targets`` and of listed ``out_links``."""
@@ -95,6 +99,12 @@ def with_loops(edges: DataFrame, pages: DataFrame) -> DataFrame:
     return edges.unionByName(loops, allowMissingColumns=True)
 
 
+def without_edges_at(edges: DataFrame, **pages: DataFrame) -> DataFrame:
+    """The edges whose ``src`` or ``dst`` is not among the pages given for it, materialized."""
+    ends = {end: listed.select(F.col("page").alias(end)) for end, listed in pages.items()}
+    return materialize(salted_lookups(edges, ends, "left_anti").select(*edges.columns))
+
+
 def edges_within_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges whose two ends have equal values in ``groups`` (page, value), materialized."""
     ends = {end: groups.toDF(end, f"{end}_group") for end in ("src", "dst")}

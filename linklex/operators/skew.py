@@ -34,7 +34,7 @@ class Salting:
 
     def __init__(self, rows: DataFrame, key: str):
         hot_values = _hot_values_by_width(rows, key)
-        self._has_hot_values = bool(hot_values)
+        self.has_hot_values = bool(hot_values)
         self._width = F.lit(1)
         for width, values in hot_values.items():
             self._width = F.when(F.col(key).isin(values), width).otherwise(self._width)
@@ -46,13 +46,13 @@ class Salting:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt, from its content, so that a retried task deals the same way."""
-        if not self._has_hot_values:
+        if not self.has_hot_values:
             return rows
         return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._width))
 
     def copy(self, lookup: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once for each of its salts."""
-        if not self._has_hot_values:
+        if not self.has_hot_values:
             return lookup
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._width - 1)))
 

@@ -63,15 +63,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 class LoopState:
-    """The successive states of an iteration, of which only the newest takes up space."""
+    """The successive states of an iteration, of which only the newest takes up space.
+
+    They belong to the scope that the iteration began in, so a step may open a scope of its own.
+    """
 
     def __init__(self) -> None:
+        self._scope = _scope_folder.get()
         self._folder: OwnedFolder | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Materialize the next state. The one saved before can no longer be read."""
-        superseded, self._folder = self._folder, scratch_folder(rows.sparkSession, "state")
-        saved = _write_and_scan(rows, self._folder, rows.sparkSession)
+        spark = rows.sparkSession
+        home = self._scope or _application_folder(spark)
+        superseded, self._folder = self._folder, OwnedFolder(spark, home.path, "state")
+        saved = _write_and_scan(rows, self._folder, spark)
         if superseded is not None:
             superseded.discard()
         return saved
