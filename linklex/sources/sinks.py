@@ -8,7 +8,8 @@ complete, and nothing that blocks the next run.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,6 +118,26 @@ def write_table(
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+@contextmanager
+def staged_folder(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
+    """A hidden folder for a block to fill, which is published as ``path`` if the block succeeds."""
+    require_free(spark, path, replace)
+    parent, name = files.parent_and_name(spark, path)
+    staging = files.OwnedFolder(spark, parent, f".{name}.staging")
+    try:
+        yield staging.path
+        files.create_marker(spark, f"{staging.path}/{_PUBLISHING_MARKER}")
+        if replace or _is_half_published(spark, path):
+            set_aside(spark, path)
+        files.rename(spark, staging.path, path)
+    except Exception:
+        staging.discard()
+        raise
+    # Some committers write a success marker of their own, whatever they are told.
+    final_name = "_PUBLISHED" if is_complete(spark, path) else SUCCESS_MARKER
+    files.rename(spark, f"{path}/{_PUBLISHING_MARKER}", f"{path}/{final_name}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds the whole output of a finished job."""
     return files.exists(spark, f"{path}/{SUCCESS_MARKER}")
@@ -172,22 +193,9 @@ def _publish(
     replace: bool,
     as_one_file: bool = False,
 ) -> None:
-    require_free(spark, path, replace)
-    parent, name = files.parent_and_name(spark, path)
-    staging = files.OwnedFolder(spark, parent, f".{name}.staging")
-    try:
-        unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    with staged_folder(spark, path, replace) as folder:
         if as_one_file:
-            _save_as_one_file(spark, unmarked.mode("append"), staging.path)
+            _save_as_one_file(spark, unmarked.mode("append"), folder)
         else:
-            unmarked.mode("append").save(staging.path)
-        files.create_marker(spark, f"{staging.path}/{_PUBLISHING_MARKER}")
-        if replace or _is_half_published(spark, path):
-            set_aside(spark, path)
-        files.rename(spark, staging.path, path)
-    except Exception:
-        staging.discard()
-        raise
-    # Some committers write a success marker of their own, whatever they are told.
-    final_name = "_PUBLISHED" if is_complete(spark, path) else SUCCESS_MARKER
-    files.rename(spark, f"{path}/{_PUBLISHING_MARKER}", f"{path}/{final_name}")
+            unmarked.mode("append").save(folder)

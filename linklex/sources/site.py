@@ -30,8 +30,9 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, source STRING",
 }
 
-# The league that single-league reports are about.
+# The league that single-league reports are about, and the one that it should be kept apart from.
 FEATURED_LEAGUE = "featured"
+DISPUTED_LEAGUE = "disputed"
 
 
 class Site:
@@ -41,9 +42,13 @@ class Site:
         self.spark = spark
         self.folder = folder
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def titles(self) -> DataFrame:
         """One row per existing page, with its title in ``line``."""
@@ -53,6 +58,10 @@ class Site:
         """One row per line of page text."""
         return spread_if_narrow(self.table("prose_lines"))
 
+    def page_lines(self) -> DataFrame:
+        """All that is written on the pages, titles and text alike, as ``page_id, line``."""
+        return self.titles().select("page_id", "line").union(self.prose().select("page_id", "line"))
+
     def documents(self) -> DataFrame:
         """Whole documents of many lines, each from a ``source``."""
         return spread_if_narrow(self.table("documents"))

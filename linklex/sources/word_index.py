@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linklex.operators.skew import Salting
+from linklex.scratch import materialize
 from linklex.sizing import task_count
 from linklex.sources.sinks import write_table
 
 _FOLDERS = ["shards", "shard"]
-_SCHEMA = (
-    "word STRING, page_id BIGINT, cnt BIGINT, first_line BIGINT, page_count BIGINT, "
-    "shards INT, shard INT"
-)
+_ADDED_COLUMNS = "page_count BIGINT, shards INT, shard INT"
+_SCHEMA = f"word STRING, page_id BIGINT, cnt BIGINT, first_line BIGINT, {_ADDED_COLUMNS}"
 
 
 def index_sink(postings: DataFrame, path: str, shards: int | None = None) -> DataFrame:
@@ -48,5 +47,18 @@ def index_lookup(spark: SparkSession, path: str, word: str) -> DataFrame:
     return index.where(wanted).drop(*_FOLDERS)
 
 
+def index_scan(spark: SparkSession, path: str, schema: str, words: DataFrame) -> DataFrame:
+    """The postings of each ``word`` of a table, from only the folders that hold any of them.
+
+    ``schema`` is that of the postings that were given to ``index_sink``.
+    """
+    index = spark.read.schema(f"{schema}, {_ADDED_COLUMNS}").parquet(path)
+    wanted = materialize(words.select("word").distinct())
+    placed = wanted.withColumn("shards", index.select("shards").limit(1).scalar())
+    shards = [shard for (shard,) in placed.select(_shard(F.col("word"))).distinct().collect()]
+    opened = index.where(F.col("shard").isin(shards)).drop(*_FOLDERS)
+    return opened.join(wanted, "word", "left_semi")
+
+
 def _shard(word: Column) -> Column:
     return F.pmod(F.hash(word), F.col("shards"))
