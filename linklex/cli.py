@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from linklex.jobs import counts, dumps, links, stores, words
+from linklex.jobs import counts, dumps, graph, links, search, stores, words
 from linklex.jobs.suite import SiteExport, run_all_jobs
 from linklex.operators.ranking import DEFAULT_TOP_N
 from linklex.plans.catalog import QUERIES
@@ -38,6 +38,16 @@ FILE_JOBS = (
     words.word_count,
     links.link_count,
     counts.top_saved_counts,
+    words.spelling_corrections,
+    words.repeated_phrases,
+    words.title_word_bursts,
+    search.index_pages,
+    search.search_index,
+    search.page_search,
+    graph.league_gateways,
+    graph.league_path_load,
+    graph.league_min_cut,
+    graph.link_backbone,
     dumps.validate_dump,
     dumps.load_dump,
     dumps.league_links,
@@ -66,6 +76,9 @@ _OPTIONS = {
     "stopwords": {"required": True, "help": "the stop list, one entry per line"},
     "delimiters": {"required": True, "help": "a file whose characters separate title words"},
     "league": {"required": True, "help": "the file that lists the league's members"},
+    "goals": {"required": True, "help": "the file of the league that must become unreachable"},
+    "index": {"required": True, "help": "the folder of the search index"},
+    "searches": {"required": True, "help": "the file with one search on each line"},
     "n": {"type": int, "default": DEFAULT_TOP_N, "help": "the length of a top list"},
     "batch": {"required": True, "help": "a name by which a repeat of this batch is recognized"},
     "named": {"action": "store_true", "help": "the dump has names for ids"},
@@ -122,7 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for job in FILE_JOBS:
         command = add_command(job.__name__, job, job, inspect.getfullargspec(job).kwonlyargs)
-        command.add_argument("source", nargs="+", help="text files, folders or globs")
+        command.add_argument("source", nargs="+", help="the files, folders or globs to read")
         command.add_argument("output", help="the folder to write")
 
     command = add_command("all_jobs", run_all_jobs, _run_suite, ["n", "on_error"])

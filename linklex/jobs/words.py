@@ -1,4 +1,4 @@
-"""The word jobs, each from text files to a folder of tab-separated lines.
+"""The word jobs, from text files to a folder of tab-separated lines unless they say otherwise.
 
 A job fails before it reads anything if its output folder exists.
 """
@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklex.operators import word_counts
+from linklex.operators import bursts, repeats, spelling, word_counts
 from linklex.operators.ranking import DEFAULT_TOP_N
-from linklex.operators.tokens import TitleRules
-from linklex.sources.sinks import counts_sink, require_free, top_list_sink
-from linklex.sources.text import Paths, delimiter_scan, stopword_scan, text_scan
+from linklex.operators.tokens import TitleRules, prose_words
+from linklex.scratch import materialize
+from linklex.sources.sinks import counts_sink, require_free, top_list_sink, write_table
+from linklex.sources.site import SCHEMAS
+from linklex.sources.text import Paths, as_list, delimiter_scan, stopword_scan, text_scan
 
 
 def read_title_rules(spark: SparkSession, stopwords: Paths, delimiters: Paths) -> TitleRules:
@@ -77,3 +79,34 @@ def word_count(spark: SparkSession, source: Paths, output: str) -> None:
     """Count every case-sensitive word of free text, in word order."""
     require_free(spark, output)
     counts_sink(word_counts.word_count(text_scan(spark, source)), output, "word")
+
+
+def spelling_corrections(spark: SparkSession, source: Paths, output: str) -> None:
+    """Propose a much more frequent spelling for the rare words of free text, as a Parquet table."""
+    require_free(spark, output)
+    counts = word_counts.count_words(prose_words(text_scan(spark, source)))
+    write_table(spelling.spelling_corrections(counts), output)
+
+
+def repeated_phrases(spark: SparkSession, source: Paths, output: str) -> None:
+    """Count the phrases of three or more words that recur in free text, in phrase order."""
+    require_free(spark, output)
+    prose = text_scan(spark, source).withColumn("page_id", F.lit(None).cast("bigint"))
+    publish_phrases(prose, output)
+
+
+def publish_phrases(prose: DataFrame, output: str) -> DataFrame:
+    """Write the repeated phrases of ``page_id, line`` rows as a count file, and return them."""
+    phrases = materialize(repeats.repeated_phrases(prose))
+    counts_sink(phrases, output, "phrase")
+    return phrases
+
+
+def title_word_bursts(
+    spark: SparkSession, source: Paths, output: str, *, stopwords: Paths, delimiters: Paths
+) -> DataFrame:
+    """Find the weeks in which a word was in fashion, from Parquet titles to a Parquet table."""
+    require_free(spark, output)
+    rules = read_title_rules(spark, stopwords, delimiters)
+    titles = spark.read.schema(SCHEMAS["page_titles"]).parquet(*as_list(source))
+    return write_table(bursts.title_word_bursts(titles, rules), output)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linklex.graph import communities, components, cores, paths, scores, triangles
 from linklex.graph.structure import LinkGraph
+from linklex.jobs import graph as jobs
 from linklex.plans import common_sql as sql
-from linklex.plans.workspace import publish_report, work_folder
+from linklex.plans.workspace import export_text, publish_report, work_folder
 from linklex.sources.site import Site
 
 
@@ -79,6 +80,33 @@ def league_click_distance(spark: SparkSession, site_dir: str) -> DataFrame:
     return paths.click_distance(LinkGraph(site.adjacency()), site.league())
 
 
+def league_gateways(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
+    """For each page that the featured league reaches, its gateway and how many it would cut off."""
+    dump, league = export_text(Site(spark, site_dir), "links", "league")
+    output = f"{work_folder(spark, work_dir)}/league_gateways"
+    return jobs.league_gateways(spark, dump, output, league=league)
+
+
+def league_path_load(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
+    """How much of the featured league's shortest paths each page that it reaches carries."""
+    dump, league = export_text(Site(spark, site_dir), "links", "league")
+    output = f"{work_folder(spark, work_dir)}/league_path_load"
+    return jobs.league_path_load(spark, dump, output, league=league)
+
+
+def league_min_cut(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The fewest links without which no path leads from the featured league to the disputed one."""
+    dump, league, goals = export_text(Site(spark, site_dir), "links", "league", "disputed_league")
+    output = f"{work_folder(spark, work_dir)}/league_min_cut"
+    return jobs.league_min_cut(spark, dump, output, league=league, goals=goals)
+
+
+def link_backbone(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The heaviest pairs of pages that keep all connected pages together, without cycles."""
+    (dump,) = export_text(Site(spark, site_dir), "links")
+    return jobs.link_backbone(spark, dump, f"{work_folder(spark, work_dir)}/link_backbone")
+
+
 def orphan_cascade(spark: SparkSession, site_dir: str) -> DataFrame:
     """The pages that would go, wave by wave, if orphans were deleted again and again."""
     return paths.orphan_cascade(LinkGraph(Site(spark, site_dir).adjacency()))

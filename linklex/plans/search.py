@@ -1,12 +1,13 @@
-"""Queries behind search and navigation: the word index, keywords, completions and mentions."""
+"""Queries behind search and navigation: indexes, ranked search, keywords and completions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linklex.jobs import search as jobs
 from linklex.operators import mentions, search
 from linklex.plans import common_sql as sql
-from linklex.plans.workspace import work_folder
+from linklex.plans.workspace import export_text, work_folder
 from linklex.sources.site import Site
 from linklex.sources.word_index import index_sink
 
@@ -24,6 +25,35 @@ SELECT word, page_id, count(*) AS cnt, min(line_no) AS first_line,
 FROM prose_words WHERE page_id IS NOT NULL GROUP BY word, page_id"""
 
 
+def page_search(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The ten most relevant pages for each line of the named league, from a stored index."""
+    (searches,) = export_text(Site(spark, site_dir), "named_league")
+    folder = work_folder(spark, work_dir)
+    output, index = f"{folder}/page_search", f"{folder}/search_index"
+    return jobs.page_search(spark, site_dir, output, index=index, searches=searches)
+
+
+PAGE_SEARCH_SQL = f"""
+WITH page_lines AS (
+  SELECT page_id, line FROM page_titles UNION ALL SELECT page_id, line FROM prose_lines),
+postings AS (
+  SELECT page_id, {sql.normalized("token")} AS word, count(*) AS c
+  FROM (SELECT page_id, unnest({sql.prose_runs("line")}) AS token FROM page_lines)
+  WHERE page_id IS NOT NULL AND word <> '' AND word NOT IN {sql.COMMON_WORDS} GROUP BY ALL),
+site AS (SELECT count(DISTINCT page_id) AS pages, sum(c) / pages AS mean_length FROM postings),
+weights AS (
+  SELECT page_id, word, count(*) OVER (PARTITION BY word) AS d,
+         ln(1 + (pages - d + 0.5) / (d + 0.5)) * 2.2 * c
+           / (c + 0.3 + 0.9 * sum(c) OVER (PARTITION BY page_id) / mean_length) AS weight
+  FROM postings, site),
+asked AS (
+  SELECT DISTINCT search, {sql.normalized("token")} AS word
+  FROM (SELECT line AS search, unnest({sql.prose_runs("line")}) AS token FROM named_league_lines))
+SELECT search, page_id, sum(weight) AS score,
+       row_number() OVER (PARTITION BY search ORDER BY round(score, 9) DESC, page_id DESC) AS place
+FROM asked JOIN weights USING (word) GROUP BY search, page_id QUALIFY place <= 10"""
+
+
 def page_keywords(spark: SparkSession, site_dir: str) -> DataFrame:
     """The five most distinctive words of every page."""
     return search.page_keywords(Site(spark, site_dir).prose())

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linklex.jobs import words as jobs
 from linklex.jobs.stores import WordCountStore
-from linklex.operators import phrases, ranking, tokens, topics, vocabulary, word_counts
+from linklex.operators import phrases, ranking, spelling, tokens, topics, vocabulary, word_counts
 from linklex.plans import common_sql as sql
-from linklex.plans.workspace import work_folder
+from linklex.plans.workspace import export_text, work_folder
 from linklex.scratch import materialize
 from linklex.sources.counts import counts_scan, parse_counts
 from linklex.sources.sinks import counts_sink
@@ -254,3 +255,23 @@ SELECT *, ((title_cnt + 1) / (sum(title_cnt) OVER () + count(*) OVER ()))
           / ((prose_cnt + 1) / (sum(prose_cnt) OVER () + count(*) OVER ())) AS ratio
 FROM (SELECT word, coalesce(t.cnt, 0) AS title_cnt, coalesce(p.cnt, 0) AS prose_cnt
       FROM title_counts t FULL JOIN ruled_prose_counts p USING (word))"""
+
+
+def spelling_corrections(spark: SparkSession, site_dir: str) -> DataFrame:
+    """Each prose word that is within two edits of one ten times as frequent, with the best such."""
+    words = tokens.prose_words(Site(spark, site_dir).prose())
+    return spelling.spelling_corrections(word_counts.count_words(words))
+
+
+def repeated_phrases(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The longest forms of the phrases that recur in the prose, also published as a count file."""
+    output = f"{work_folder(spark, work_dir)}/repeated_phrases"
+    return jobs.publish_phrases(Site(spark, site_dir).prose(), output)
+
+
+def title_word_bursts(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The runs of weeks in which a word was twice as common in new titles as usual."""
+    site, output = Site(spark, site_dir), f"{work_folder(spark, work_dir)}/title_word_bursts"
+    stopwords, delimiters = export_text(site, "stopwords", "delimiters")
+    titles = site.path("page_titles")
+    return jobs.title_word_bursts(spark, titles, output, stopwords=stopwords, delimiters=delimiters)

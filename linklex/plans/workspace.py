@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linklex.concurrency import side_by_side
 from linklex.scratch import scratch_folder
 from linklex.sources.sinks import write_lines, write_table
-from linklex.sources.site import Site
+from linklex.sources.site import DISPUTED_LEAGUE, Site
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,8 @@ def publish_report(figures: DataFrame, folder: str) -> None:
 def export_text(site: Site, *names: str) -> list[str]:
     """Write the named parts of a site as folders of text files, and return their paths.
 
-    The names are the fields of ``linklex.jobs.suite.SiteExport``. Null lines are left out.
+    The names are ``disputed_league`` and the fields of ``linklex.jobs.suite.SiteExport``. Null
+    lines are left out.
     """
     return side_by_side(site.spark, *(partial(_export, site, name) for name in names))
 
@@ -43,6 +44,8 @@ def _export(site: Site, name: str) -> str:
 def _raw_lines(site: Site, name: str) -> DataFrame:
     if name == "league":
         return site.league_lines()
+    if name == "disputed_league":
+        return site.league_lines(DISPUTED_LEAGUE)
     table, column = {
         "titles": ("page_titles", "line"),
         "stopwords": ("stop_words", "word"),
