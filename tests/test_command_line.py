@@ -218,3 +218,49 @@ def test_the_module_runs_as_a_program(arguments, out):
     command = [sys.executable, "-m", "linklex", *arguments("orphan_pages {links} {out}")]
     subprocess.run(command, cwd=Path(linklex.__file__).parents[1], check=True, timeout=600)
     assert output_lines(out) == ["4", "6"]
+
+
+@pytest.mark.parametrize(
+    ("name", "asked"),
+    [
+        ("_day=1.txt", "_day=1.txt"),
+        ("_day=1.txt", "_day*"),
+        ("_notes.txt", "_*.txt"),
+        ("_metadata", "_metadata"),
+        ("a.txt._COPYING_", "a.txt._COPYING_"),
+        ("{a,b}*?\\ 100%.txt", "{a,b}*?\\ 100%.txt"),
+        ("10:30.txt", "10:30.txt"),
+    ],
+)
+def test_a_named_file_is_read_exactly_once(tmp_path, out, name, asked):
+    text_file(tmp_path / name, ["cat"])
+    assert main(["top_words", str(tmp_path / asked), str(out)]) == 0
+    assert output_lines(out) == ["cat\t1"]
+
+
+def test_a_side_file_is_found_by_its_own_name_before_it_is_taken_as_a_glob(arguments, out):
+    league = text_file(out.with_name("l[1].txt"), support.LEAGUE)
+    text_file(out.with_name("l1.txt"), ["6"])
+    assert main([*arguments("league_rank {links} {out} --league"), league]) == 0
+    assert output_lines(out) == JOBS["league_rank"][1]
+
+
+def test_a_later_search_reads_only_the_index(spark, odd_site, tmp_path):
+    def answers(command, source, *options):
+        output = str(tmp_path / f"{command}-{Path(source).name}")
+        assert main([command, source, output, "--index", str(tmp_path / "index"), *options]) == 0
+        return support.rows(spark.read.parquet(output).select("search", "page_id"))
+
+    first, second = (text_file(tmp_path / f"_{word}", [word]) for word in ("FILM", "hat"))
+    assert answers("page_search", odd_site, "--searches", first) == [("FILM", 2)]
+    assert answers("page_search", str(tmp_path / "gone"), "--searches", second) == [("hat", 1)]
+    assert answers("search_index", second, "-D", "any.key=any value") == [("hat", 1)]
+
+
+def test_phrases_and_corrections_from_text_files(spark, tmp_path):
+    prose = text_file(tmp_path / "prose.txt", ["the red fox"] * 10 + ["foxx"])
+    for job in ("repeated_phrases", "spelling_corrections"):
+        assert main([job, prose, str(tmp_path / job)]) == 0
+    assert output_lines(tmp_path / "repeated_phrases") == ["the red fox\t10"]
+    corrections = spark.read.parquet(str(tmp_path / "spelling_corrections"))
+    assert support.rows(corrections) == [("foxx", 1, "fox", 10, 1)]
