@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -60,11 +60,15 @@ class BatchEncoder:
     """Gives the same ids as ``tokenizer.encode(text, add_special_tokens=False)``.
 
     ``by_word`` promises that no token reaches across the start of a space that follows a word. Each
-    distinct word is then encoded only once, which is several times faster on prose.
+    distinct word is then encoded only once, which is several times faster on prose. Whatever is
+    encoded first goes through ``normalise``, if given.
     """
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool):
+    def __init__(
+        self, tokenizer: Tokenizer, by_word: bool, normalise: Callable[[str], str] | None = None
+    ):
         self._tokenizer = tokenizer
+        self._normalise = normalise
         self._by_word = by_word
         self._known_words = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
@@ -99,6 +103,8 @@ class BatchEncoder:
         inputs, ids = texts.to_numpy(zero_copy_only=False).tolist(), []
         for first in range(0, len(inputs), _INPUTS_PER_CALL):
             portion = inputs[first : first + _INPUTS_PER_CALL]
+            if self._normalise is not None:
+                portion = list(map(self._normalise, portion))
             encodings = self._tokenizer.encode_batch_fast(portion, add_special_tokens=False)
             ids += [encoding.ids for encoding in encodings]
         return lists_of(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids)))

@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from linklex.llm.character_map import CharacterMap
+
 # The metaspace marker, which stands for a space inside pieces.
 MARKER = "\u2581"
 
@@ -87,8 +89,13 @@ class PieceModel:
             if kind != CONTROL and not (self.remove_extra_spaces and text == MARKER):
                 return
 
+    def build_character_map(self) -> CharacterMap | None:
+        """The rules that a text goes through before the tokenizer, if the model has any."""
+        symbols = (piece.text for piece in self.pieces if piece.kind == USER_DEFINED)
+        return CharacterMap(self.character_map, symbols) if self.character_map else None
+
     def build_tokenizer(self) -> Tokenizer:
-        """The equivalent tokenizer. The caller adds and removes the dummy prefix, a space."""
+        """The tokenizer for mapped text. The caller adds and removes the dummy prefix, a space."""
         names = [_name(piece, piece_id) for piece_id, piece in enumerate(self.pieces)]
         if self.algorithm == BPE:
             tokenizer = Tokenizer(self._merge_model(names))
@@ -126,7 +133,7 @@ class PieceModel:
         )
 
     def _normaliser(self) -> normalizers.Normalizer:
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+        steps = []
         if self.remove_extra_spaces:
             steps.append(normalizers.Replace(Regex(" {2,}"), " "))
             steps.append(normalizers.Replace(Regex(rf"(?<![ {MARKER}])[ {MARKER}]+\z"), ""))

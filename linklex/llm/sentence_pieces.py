@@ -77,7 +77,9 @@ class PieceCodec:
         self._content = content
         self._model = PieceModel.parse(content)
         self._tokenizer = self._model.build_tokenizer()
-        self._encoder = BatchEncoder(self._tokenizer, self._model.keeps_words_apart())
+        self._encoder = BatchEncoder(
+            self._tokenizer, self._model.keeps_words_apart(), self._model.build_character_map()
+        )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

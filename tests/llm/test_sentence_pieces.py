@@ -24,6 +24,9 @@ FRAGMENTS = [
     "a", "b", "ab", "the", "ing", " ", "  ", " " * 15, "\n", "\t", "-", "--", "=", "1", "é"
 ]
 FRAGMENTS += ["Ж", "漢", "😀", " ", "\0", MARKER, "<s>", "<unk>", "<0x41>", "<tag>", "ﬁ", "Ａ"]
+# Decomposed Latin, Hangul jamo and half-width kana, which normalisation joins up.
+DECOMPOSED = ["Vie\u0323\u0302t", "\u1112\u1161\u11ab", "\uff76\uff9e"]
+FRAGMENTS += [*DECOMPOSED, "\u0301", "\u0308", "\u1161", "\uff9f"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1)
 
 
@@ -62,6 +65,7 @@ MODELS = {
     "bpe_without_bytes": lambda: written_model(piece_model.BPE, byte_fallback=False, tidy=True),
     "bpe_nfkc": lambda: written_model(piece_model.BPE, tidy=True, nfkc=True),
     "unigram": lambda: written_model(piece_model.UNIGRAM),
+    "unigram_nfkc": lambda: written_model(piece_model.UNIGRAM, tidy=True, nfkc=True),
     "unigram_bare": lambda: written_model(piece_model.UNIGRAM, False, dummy_prefix=False),
     "unigram_tidy": lambda: written_model(piece_model.UNIGRAM, dummy_prefix=False, tidy=True),
 }
@@ -87,6 +91,12 @@ def test_encoding_and_decoding_have_parity(name, texts):
     ]
 
 
+def test_combining_sequences_are_normalised_whole():
+    codec, _ = both_libraries("unigram_nfkc")
+    decoded = codec.decode(codec.encode(pa.array(DECOMPOSED)))
+    assert decoded.to_pylist() == ["Vi\u1ec7t", "\ud55c", "\u30ac"]
+
+
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(st.lists(st.integers(0, 400) | st.integers(0, 31_999), max_size=12))
 def test_any_ids_decode_as_in_the_original(ids):
