@@ -33,6 +33,10 @@ _LEAST_KEY_ENTROPY_BITS = 3.5
 # A scope ends at a blank line, a section header such as [staging], a rule or a code fence.
 _SCOPE_BREAK = re.compile(r"\n(?=[ \t\r]*\n|\[[^\[\]\n]+\][ \t\r]*\n|---|```)")
 
+# Prose is full of plain words after a colon, and of links. Two of those do not confirm each other.
+_PLAIN_WORD = re.compile(r"[^\W\d_][^\W\d_A-Z]*(?:-[^\W\d_]+)*[.!?:)]*")
+_WEB_SCHEMES = ("http://", "https://")
+
 
 class Shape(NamedTuple):
     """How one kind of part looks. Its span is the group ``part``, or else the whole match.
@@ -169,15 +173,16 @@ def _link(text: str, candidates: list[Span], reach: int) -> list[Finding]:
         return max(first, span.start - reach), min(last, span.end + reach)
 
     def completed(spans: list[Span]) -> list[Span]:
-        by_role = {
-            role: Intervals(span for span in spans if SHAPES[span.kind].role == role)
-            for role in (IDENTIFIER, SECRET, ENDPOINT)
-        }
+        telling = [span for span in spans if not _is_everyday(text, span)]
+        partners = {False: _by_role(spans), True: _by_role(telling)}
         return [
             span
             for span in spans
             if span.kind in STRONG_KINDS
-            or any(by_role[role].overlap(*surroundings(span)) for role in SHAPES[span.kind].needs)
+            or any(
+                partners[_is_everyday(text, span)][role].overlap(*surroundings(span))
+                for role in SHAPES[span.kind].needs
+            )
         ]
 
     # The second join removes parts whose only partner did not survive the first.
@@ -187,3 +192,17 @@ def _link(text: str, candidates: list[Span], reach: int) -> list[Finding]:
         reached = max(reached, surroundings(span)[1])
         findings.append(Finding(*span, SHAPES[span.kind].role, credential))
     return findings
+
+
+def _by_role(spans: list[Span]) -> dict[str, Intervals]:
+    return {
+        role: Intervals(span for span in spans if SHAPES[span.kind].role == role)
+        for role in (IDENTIFIER, SECRET, ENDPOINT)
+    }
+
+
+def _is_everyday(text: str, span: Span) -> bool:
+    """Whether a part is a plain word, or the host of a web link that has no user."""
+    if span.kind == "urlhost":
+        return text.endswith(_WEB_SCHEMES, 0, span.start)
+    return span.kind == "passphrase" and bool(_PLAIN_WORD.fullmatch(text, span.start, span.end))

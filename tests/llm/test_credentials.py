@@ -54,6 +54,7 @@ def test_strong_spans_equal_plain_matching(text):
         "user=alice host=db.example.test",
         RANDOM_KEY,
         f"see https://example.test/ and {RANDOM_KEY}",
+        "The key: patience. More at https://example.test/tips",
         "user=alice pwd=${FROM_ENVIRONMENT}",
         "user=alice\n\npwd=hunter2",
         "[one]\nuser=alice\n[two]\npwd=hunter2",
@@ -70,6 +71,8 @@ def test_weak_parts_without_a_complement_in_scope_are_not_reported(text):
     [
         ("DB_USER=alice\nDB_PASS=hunter2", [("login", "alice"), ("passphrase", "hunter2")]),
         ("Server=db.test;Pwd=a!b?", [("host", "db.test"), ("passphrase", "a!b?")]),
+        ("https://a.test pwd=hunter2", [("urlhost", "a.test"), ("passphrase", "hunter2")]),
+        ("redis://a.test pwd=hunter", [("urlhost", "a.test"), ("passphrase", "hunter")]),
         (f"{ACCESS_ID} {RANDOM_KEY}", [("access", ACCESS_ID), ("key", RANDOM_KEY)]),
         (f"client_id: app7 then {HEX}", [("login", "app7"), ("hex", HEX)]),
         (
@@ -82,6 +85,27 @@ def test_complementary_parts_are_reported_together(text, expected):
     assert found(text) == expected
 
 
+PARTS = ["user=ann", "pwd=hunter2", "pwd=plain", "host=db.test", "https://web.test", HEX, ACCESS_ID]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*PARTS, RANDOM_KEY, "\n\n", "far " * 6]), max_size=12))
+def test_linking_equals_a_comparison_of_all_parts(parts):
+    text, shapes = " ".join(parts), credentials.SHAPES
+
+    def confirms(other, part):
+        between = text[min(part.end, other.end) : max(part.start, other.start)]
+        is_prose = {text[span.start : span.end] for span in (part, other)} == {"plain", "web.test"}
+        is_near = len(between) < 30 and "\n\n" not in between
+        return shapes[other.kind].role in shapes[part.kind].needs and is_near and not is_prose
+
+    kept = credentials._candidates(text, list(shapes))
+    for _ in parts:
+        kept = [p for p in kept if not shapes[p.kind].needs or any(confirms(o, p) for o in kept)]
+    [findings] = credentials.scan(pa.array([text]), reach=30)
+    assert {part[:3] for part in findings} == set(kept)
+
+
 def test_each_scope_has_its_own_credential():
     [findings] = credentials.scan(pa.array(["user=ann pwd=abcd\n\nuser=bob pwd=efgh"]))
     assert [part.credential for part in findings] == [0, 0, 1, 1]
