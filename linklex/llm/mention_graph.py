@@ -48,11 +48,17 @@ _GAP, _LOWER, _UPPER, _DIGIT, _CASELESS = range(5)
 
 
 class Mentions(NamedTuple):
-    """The variable tokens of some texts: which text each is in, where, and their graph."""
+    """The variable tokens of some texts: which text each is in, where, and their graph.
+
+    ``uses`` are equal for one word within one text. ``is_hinted`` marks the tokens that a cue, a
+    given name or a street word points to.
+    """
 
     owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    uses: np.ndarray
+    is_hinted: np.ndarray
     graph: TokenGraph
 
 
@@ -116,7 +122,8 @@ def mention_graph(texts: list[str]) -> Mentions:
     following = np.flatnonzero(continues)
     chain = np.stack([following - 1, following])
     distant = skips[:, runs[skips[0]] != runs[skips[1]]]
-    return Mentions(owners, starts, ends, TokenGraph(np.column_stack(features), chain, distant))
+    graph = TokenGraph(np.column_stack(features), chain, distant)
+    return Mentions(owners, starts, ends, uses[at], (introduced > 0) | is_given | is_street, graph)
 
 
 class _Tokens:

@@ -35,8 +35,6 @@ TAGGED_KINDS = ("name", "address", "telephone", "account")
 # A token is tagged if the field gives it at least this chance of not being background.
 DEFAULT_CONFIDENCE = 0.6
 
-_PASSAGE_CHARS = 1200
-
 _MAILBOX_CHARACTERS = ascii_letters + digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # The look-behind stops the search from starting over at every digit of a long number.
@@ -86,16 +84,19 @@ def train_tagger(
     annotated: Sequence[Example] = (),
     text: str = "text",
     sample_size: int = 400,
+    sample_chars: int = 4_000_000,
     seed: int = 0,
 ) -> SkipChainModel:
-    """Fit the field to mentions planted in the openings of at most ``sample_size`` documents.
+    """Fit the field to mentions planted in a sample of whole documents.
+
+    The sample has at most ``sample_size`` distinct texts, of at most ``sample_chars`` characters
+    together. Their own words are background, except those that something in their text hints at.
+    These may be real personal data, and are left out of the likelihood.
 
-    Texts that you have ``annotated`` with spans of ``TAGGED_KINDS`` are learned from as well.
+    Texts that you have ``annotated`` with spans of ``TAGGED_KINDS`` are learned from as well. Null
+    texts are passed over. An empty table gives a tagger that knows the planted sentences alone.
     """
-    openings = docs.select(F.left(valid_text(text), F.lit(_PASSAGE_CHARS)).alias("passage"))
-    sample = bounded_sample(openings.dropna(), sample_size, docs.count())
-    # A corpus smaller than the sample lends its passages several times.
-    passages = islice(cycle([row.passage for row in sample.collect()] or [""]), sample_size)
+    passages = _sample_texts(docs.select(valid_text(text).alias("text")), sample_size, sample_chars)
     random = Random(seed)
     examples = [*(plant_mentions(passage, random) for passage in passages), *annotated]
 
@@ -106,7 +107,10 @@ def train_tagger(
         for kind, start, end in spans:
             inside = (mentions.starts[own] >= start) & (mentions.ends[own] <= end)
             labels[own][inside] = TAGGED_KINDS.index(kind) + 1
-    return skip_chain.fit(mentions.graph, labels, len(TAGGED_KINDS) + 1)
+    unplanted = mention_graph(passages)
+    is_known = ~np.isin(mentions.uses, unplanted.uses[unplanted.is_hinted])
+    graph = mentions.graph.restricted(is_known)
+    return skip_chain.fit(graph, labels[is_known], len(TAGGED_KINDS) + 1)
 
 
 def scan(
@@ -148,6 +152,16 @@ def pattern_spans(text: str) -> Iterator[Span]:
             yield Span("phone", *match.span())
 
 
+def _sample_texts(texts: DataFrame, size: int, chars: int) -> list[str]:
+    """``size`` passages. A small corpus lends its texts several times, as far as ``chars`` go."""
+    sample = bounded_sample(texts.where(F.length("text") <= chars), size, texts.count())
+    passages = []
+    for (text,) in islice(cycle(sample.collect() or [("",)]), size):
+        passages.append(text if len(text) <= chars else "")
+        chars -= len(passages[-1])
+    return passages
+
+
 def _digits(text: str) -> list[int]:
     return [int(character) for character in text if character in digits]
 

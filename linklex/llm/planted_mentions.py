@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from random import Random
 from string import ascii_uppercase, digits
 
-from linklex.llm.mention_graph import CUES, GIVEN_NAMES, STREET_WORDS
+from linklex.llm.mention_graph import CUES, FILLERS, GIVEN_NAMES, STREET_WORDS
 from linklex.llm.spans import Span
 
 Example = tuple[str, list[Span]]
@@ -27,13 +28,20 @@ _HARMLESS_NUMBERS = (
 # Ranges of code points in scripts without case: Hebrew, Arabic, Han and Hangul.
 _CASELESS_LETTERS = ((0x5D0, 0x5EA), (0x627, 0x63A), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
 
+# A sentence ends at a full stop or a line break, unless that follows a cue, as in "Dr. ".
+_BREAK = re.compile(
+    rf"(?i)(?P<cue>\b(?:{'|'.join(' '.join(CUES.values()).split())})"
+    rf"(?:\W+(?:{'|'.join(FILLERS.split())}))*\W+)|\. |\n"
+)
+
 # A stretch of a sentence, and the kind of mention that it is, if any.
 _Part = tuple[str, str | None]
 
 
 def plant_mentions(passage: str, random: Random) -> Example:
     """A passage with invented sentences put between its own, and the spans of their mentions."""
-    own = re.split(r"(?<=\. )|(?<=\n)", passage)
+    breaks = [found.end() for found in _BREAK.finditer(passage) if not found["cue"]]
+    own = [passage[start:end] for start, end in pairwise([0, *breaks, len(passage)])]
     planted = list(_sentences(random))
     places = sorted(random.randrange(len(own)) for _ in planted)
     text, spans = "", []

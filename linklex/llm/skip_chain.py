@@ -27,6 +27,12 @@ class TokenGraph(NamedTuple):
     chain: np.ndarray
     skips: np.ndarray
 
+    def restricted(self, is_kept: np.ndarray) -> TokenGraph:
+        """The graph of some of the tokens, with the edges between those."""
+        numbers = np.cumsum(is_kept) - 1
+        edges = (numbers[e[:, is_kept[e].all(axis=0)]] for e in (self.chain, self.skips))
+        return TokenGraph(self.features[is_kept], *edges)
+
 
 @dataclass(frozen=True)
 class SkipChainModel:

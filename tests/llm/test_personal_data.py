@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linklex.llm import personal_data, skip_chain
+from linklex.llm import personal_data, queries, skip_chain
 from linklex.llm.mention_graph import mention_graph
 from linklex.llm.planted_mentions import plant_mentions
 from linklex.llm.spans import Span
@@ -134,6 +134,21 @@ def test_held_out_mentions_are_found_and_clean_texts_left_alone(tagger):
     assert not any(personal_data.scan(pa.array(passages), tagger))
 
 
+@pytest.mark.parametrize("every", [100, 10, 1])
+def test_real_mentions_in_the_training_corpus_are_not_learned_as_background(spark, tmp_path, every):
+    opening = "Dear Dr. Okafor, thanks. Contact Mr. Singh or Mrs. Rossi today, phone: 415-555-0134."
+    texts = [f"{opening}\n" * (n % every == 0) + prose(n, 60) for n in range(500)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.personal_data_report(spark, str(tmp_path)).select("doc_id", "spans")
+    spans = "name:9:15,name:37:42,name:51:56,telephone:71:83"
+    assert dict(report.collect()) == {n: spans * (n % every == 0) for n in range(500)}
+
+
+def test_training_reads_its_sample_whole_within_the_budget(spark):
+    texts = documents(spark, ["a" * 5000, "b" * 20_000, None]).select("text")
+    assert personal_data._sample_texts(texts, 3, 12_000) == ["a" * 5000, "a" * 5000, ""]
+
+
 def test_annotated_texts_teach_new_contexts(spark):
     annotated = [(f"the badge {n}", [Span("account", 10, 15)]) for n in range(10_000, 10_040)]
     taught = personal_data.train_tagger(documents(spark, []), annotated)
