@@ -2,7 +2,8 @@
 
 A list is a log of dated entries: ``pattern, action, dated_at`` and maybe ``expires_at``. A pattern
 is a host, which covers its subdomains, followed by any number of whole path segments. The action is
-``block``, ``allow`` or ``remove``.
+``block``, ``allow`` or ``remove``. A pattern with a query covers only its very path, with just
+those parameters in any order; if it has a single parameter, others may stand beside it.
 
 Captures are not range-joined to intervals, which would pair every capture of a busy host with the
 host's whole history. Both are sorted into one timeline per pattern, cut into slices of equal size,
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linklex.llm.addresses import with_address_parts
 from linklex.operators.skew import salted_join
 from linklex.operators.split_window import MAX, MIN, SplitWindow
 from linklex.scratch import materialize
@@ -21,12 +23,6 @@ from linklex.scratch import materialize
 # Of entries for one pattern at one instant, the later action in this list wins.
 ACTIONS = ["remove", "allow", "block"]
 
-# An optional scheme and user, the host (group 1), an optional port, and the path (group 2).
-_ADDRESS = (
-    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
-    r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
-)
-
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``pattern, action, valid_from, valid_to``: when each ``block`` or ``allow`` was in force.
@@ -36,12 +32,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ignored. Repeated entries count once, with the latest expiry.
     """
     expiry = F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)
-    dated = entries.select(
-        _key(_labels("pattern"), _segments("pattern")).alias("pattern"),
+    steps = F.array_append("segments", _query(F.col("parameters")))
+    dated = with_address_parts(entries, "pattern").select(
+        _key(F.col("labels"), steps).alias("pattern"),
         F.col("dated_at").cast("timestamp").alias("valid_from"),
         F.array_position(F.lit(ACTIONS), F.lower(F.trim("action"))).alias("priority"),
         expiry.cast("timestamp").alias("expires_at"),
-    ).where(
+    )
+    dated = dated.where(
         F.col("pattern").rlike("^[^/]") & F.col("valid_from").isNotNull() & (F.col("priority") > 0)
     )
     strongest = F.max(F.struct("priority", F.col("expires_at").isNull(), "expires_at"))
@@ -63,8 +61,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``blocked`` and the deciding ``listed_as, listed_since`` to rows of ``url, fetched_at``.
 
-    Of the entries in force, the one with the longest host decides, and then the longest path. Hosts
-    are compared in lower case; scheme, user, port, query and fragment are ignored.
+    Of the entries in force, the one with the longest host decides, and then the longest path and
+    query. Both sides are compared in the form of ``with_address_parts``, however long they are.
 
     A capture that no entry covers is not blocked and has null in the other two columns. That
     includes one with a null time or a null or hostless URL. Every row is returned, repeated ones
@@ -107,36 +105,41 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each distinct capture with every ``pattern`` of the list that covers its URL."""
     # No pattern is deeper than the deepest on the list, so an endless URL gives only a few keys.
-    depths = (F.zeroifnull(F.max(F.size(parts("pattern")))) for parts in (_labels, _segments))
-    most_labels, most_segments = intervals.agg(*depths).first()
-    labels, segments = F.col("labels"), F.col("segments")
+    outlines = F.split(F.substring_index("pattern", "/", 1), r"\."), F.split("pattern", "/")
+    depths = (F.zeroifnull(F.max(F.size(parts))) for parts in outlines)
+    most_labels, most_steps, has_queries = intervals.agg(
+        *depths, F.bool_or(F.col("pattern").contains("/?"))
+    ).first()
+    labels, segments, parameters = F.col("labels"), F.col("segments"), F.col("parameters")
+    singles = F.transform(parameters, lambda parameter: _query(F.array(parameter)))
+    no_query = F.array(F.lit(None).cast("string"))
+    queries = F.array_union(F.array_append(singles, _query(parameters)), no_query)
+    takes_queries = F.lit(bool(has_queries)) & (F.col("m") == F.size(segments))
 
     def counts(parts: Column, first: int, most: int) -> Column:
         return F.explode(F.sequence(F.lit(first), F.least(F.size(parts), F.lit(max(most, first)))))
 
     keys = (
-        captures.withColumns({"labels": _labels("url"), "segments": _segments("url")})
+        with_address_parts(captures, "url")
         .where(F.size(labels) > 0)
         .withColumn("n", counts(labels, 1, most_labels))
-        .withColumn("m", counts(segments, 0, most_segments))
-        .withColumn("pattern", _key(F.slice(labels, -F.col("n"), "n"), F.slice(segments, 1, "m")))
+        .withColumn("m", counts(segments, 0, most_steps - 1))
+        .withColumn("query", F.explode(F.when(takes_queries, queries).otherwise(no_query)))
+        .withColumn("steps", F.array_append(F.slice(segments, 1, "m"), F.col("query")))
+        .withColumn("pattern", _key(F.slice(labels, -F.col("n"), "n"), F.col("steps")))
         .select("pattern", "fetched_at", "url")
     )
     listed = materialize(intervals.select("pattern").distinct())
     return salted_join(keys, listed, "pattern", "left_semi").distinct()
 
 
-def _labels(address: str) -> Column:
-    labels = F.split(F.lower(F.regexp_extract(address, _ADDRESS, 1)), r"\.")
-    return F.array_remove(F.array_remove(labels, ""), "*")
-
-
-def _segments(address: str) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(address, _ADDRESS, 2), "/"), "")
+def _query(parameters: Column) -> Column:
+    """The parameters as one last step of a path, which is null if there are none."""
+    return F.when(F.size(parameters) > 0, F.concat(F.lit("?"), F.array_join(parameters, "&")))
 
 
-def _key(labels: Column, segments: Column) -> Column:
-    return F.concat_ws("/", F.array_join(labels, "."), segments)
+def _key(labels: Column, steps: Column) -> Column:
+    return F.concat_ws("/", F.array_join(labels, "."), steps)
 
 
 def _is_before(moment: str, end: str) -> Column:

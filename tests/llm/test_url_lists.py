@@ -101,6 +101,19 @@ def test_odd_captures_and_clashing_columns(spark):
     assert bag(judged.drop("listed_as", "listed_since")) == bag(expected)
 
 
+def test_queries_escapes_dot_segments_and_international_hosts(spark):
+    listed = ["blog.test/?p=123", "shop.test/x?b=2&a=1", "a.test/bad", "Bücher.test", "c.test/%FF"]
+    blocked = ["blog.test?p=123", "blog.test/?ref=x&p=%3123#top", "shop.test/x/?a=1&b=2"]
+    blocked += ["a.test/x/../bad", "a.test/../../bad/./y", "%61.test/%62ad/100%", "c.test/%FF/y"]
+    blocked += ["xn--bcher-kva.test", "www.BÜCHER.test./"]
+    passed = ["blog.test", "blog.test/about", "blog.test/?p=1234", "blog.test/about?p=123"]
+    passed += ["blog.test/%3Fp=123", "shop.test/x?a=1", "a.test/bad/..", "a.test/bad%2Fx"]
+    passed += ["bucher.test", "c.test/%FE"]
+    entries = dated_list(spark, [(pattern, "block", 0, None) for pattern in listed])
+    judged = judge_captures(captures(spark, [(url, 1) for url in blocked + passed]), entries)
+    assert sorted(row.url for row in judged.collect() if row.blocked) == sorted(blocked)
+
+
 def test_an_empty_list_or_no_captures(spark):
     judged = judge_captures(captures(spark, [("a.test", 1)]), dated_list(spark, []))
     assert rows(judged.select("blocked", "listed_as", "listed_since")) == [(False, None, None)]
