@@ -63,7 +63,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     ``component_id`` is the least id reachable by links, and only that document is ``kept``. A null
     or wordless text has no shingles and is linked with nothing. Rows that repeat an id are one
     document, with the links of all its texts and the size of the largest. Rows with a null id are
-    left out. Other columns are ignored, and an empty table gives no rows.
+    left out. Texts of any length are compared whole. Other columns are ignored, and an empty table
+    gives no rows.
     """
     return _groups(docs, similarity).drop("n_rows")
 
@@ -71,13 +72,15 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group of ``find_near_duplicates``, with all its columns.
 
-    Of rows that repeat an id, the one with the least text stays. Rows with a null id all stay.
+    Of rows that repeat an id, the one with the least text stays, and if their texts tie, that whose
+    other values come first when written out. Rows with a null id all stay.
     """
     losing_rows = ~F.col("kept") | (F.col("n_rows") > 1)
     affected = materialize(_groups(docs, similarity).where(losing_rows).select("doc_id", "kept"))
     # The caller's columns travel in a struct, out of the way of the helper columns.
     rows, untouched = sift(docs.select("doc_id", F.struct("*").alias("row")), affected)
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    least_first = Window.partitionBy("doc_id").orderBy("row.text", F.col("row").cast("string"))
+    place = F.row_number().over(least_first)
     firsts = rows.withColumn("place", place).where(F.col("place") == 1)
     survivors = firsts.join(affected.where(~F.col("kept")), "doc_id", "left_anti")
     return survivors.select("row.*").union(untouched.select("row.*"))

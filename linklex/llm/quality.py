@@ -103,7 +103,8 @@ def score_quality(
 ) -> DataFrame:
     """Add ``score`` and ``predicted``, which is 1 from ``threshold`` up, replacing such columns.
 
-    A score depends on the text alone, so equal texts tie and other columns may be null.
+    A score depends on the whole text alone, however long, so equal texts tie and other columns may
+    be null. A null text scores as an empty one, and an empty table gives no rows.
     """
     scored = docs.withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -112,7 +113,10 @@ def score_quality(
 def keep_good_documents(
     docs: DataFrame, model: QualityModel, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """The rows that ``score_quality`` predicts to be good, unchanged and without a shuffle."""
+    """The rows that ``score_quality`` predicts to be good, unchanged and without a shuffle.
+
+    Repeated rows stay or go together, and an empty table gives no rows.
+    """
     return docs.where(model.score() >= threshold)
 
 
