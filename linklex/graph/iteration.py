@@ -159,7 +159,8 @@ def _follow_frontier(
         )
         reached = resting.join(heard.select("page").distinct(), "page", "left_semi")
         own_rows = touched.unionByName(reached.join(touched, "page", "left_anti"))
-        heard = heard.unionByName(own_rows.withColumn("src", F.col("page")))
+        own_rows = own_rows.withColumn("src", F.col("page"))
+        heard = heard.unionByName(own_rows, allowMissingColumns=True)
         touched = saves.save(absorb(heard))
         tally = _Tally.of(touched)
         rewritten += tally.rows
