@@ -70,8 +70,8 @@ def recount(texts: DataFrame, min_documents: int, broadcast_bytes: int) -> Recou
 
     stored = shards.select("shard", F.posexplode("keys").alias("place", "key"))
     slot = F.lit(table.first_slots.tolist())[F.col("shard")] + F.col("place")
-    vocabulary = kept.join(stored, "key", "left").select(
-        F.coalesce(slot, "spare_slot").alias("slot"), "lang", "term", "occurrences"
+    vocabulary = kept.join(stored.select("key", slot.alias("slot")), "key", "left").select(
+        F.coalesce("slot", "spare_slot").alias("slot"), "lang", "term", "occurrences"
     )
     return Recount(materialize(vocabulary), materialize(counts))
 
