@@ -35,6 +35,11 @@ class MultiIndex:
         rows, columns = map(nearest_codewords, _halves(units), self.codebooks)
         return rows * self.size + columns
 
+    def shards(self, bands: int) -> np.ndarray:
+        """The shard of each cell, when each half's codewords form so many bands of near ones."""
+        rows, columns = (_in_bands(codebook, min(bands, self.size)) for codebook in self.codebooks)
+        return (rows[:, None] * bands + columns).ravel()
+
     def traverse(self, units: np.ndarray) -> Iterator[np.ndarray]:
         """The multi-sequence algorithm: yield each vector's nearest cell, the next, and so on.
 
@@ -74,5 +79,17 @@ class MultiIndex:
         return self.size**2
 
 
+def _in_bands(codewords: np.ndarray, bands: int) -> np.ndarray:
+    """Number equal groups of codewords, by cutting again and again across their longest axis."""
+    numbers = np.zeros(len(codewords), np.int64)
+    if bands > 1 and codewords.size:
+        centred, lower_bands = codewords - codewords.mean(axis=0), bands // 2
+        order = np.argsort(centred @ np.linalg.svd(centred, full_matrices=False)[2][0])
+        lower, upper = np.split(order, [len(order) * lower_bands // bands])
+        numbers[lower] = _in_bands(codewords[lower], lower_bands)
+        numbers[upper] = lower_bands + _in_bands(codewords[upper], bands - lower_bands)
+    return numbers
+
+
 def _halves(units: np.ndarray) -> list[np.ndarray]:
     return np.array_split(units, 2, axis=1)

@@ -3,22 +3,25 @@
 Every vector is stored in its cell of the grid and visits the nearest cells, as many as the wanted
 recall takes. What it meets there is verified by the exact cosine.
 
+Near cells lie together in large shards, and a vector is sent to a shard once for all its visits
+there. Of any two shards, only one sends its vectors to the other, so a pair is sought just once.
+
 Two things keep large families from being paired up. Exact copies are one vector with a weight. And
-a family that is frequent enough to show in the sample gets a *hub*: all vectors within half the
-link angle of it are linked with each other by the triangle inequality, so they are only counted.
+a family that shows in the sample or crowds a cell gets a *hub*: all vectors within half the link
+angle of it are linked with each other by the triangle inequality, so they are only counted.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.llm import vectors
@@ -32,9 +35,16 @@ from linklex.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A tile holds at most about this many visitors and stored vectors.
-TILE_VISITORS = 16_384
-TILE_VECTORS = 4096
+# A tile holds at most about this many visitors and stored vectors, and fewer of longer ones.
+TILE_VISITORS = 65_536
+TILE_VECTORS = 65_536
+_TILE_DIMENSION = 64
+
+# The fullest cells are searched for further hubs, if they hold more vectors than this. A family
+# that gets no hub is compared pair by pair.
+CROWDED_CELL = 1000
+_CELLS_SEARCHED = 512
+_SAMPLE_PER_CELL = 40
 
 _VECTORS_PER_CELL = 48
 _VISITORS_PER_PRODUCT = 128
@@ -51,7 +61,7 @@ _FINDINGS = "vec_id bigint, links bigint, joins bigint"
 class _Grid:
     index: MultiIndex
     visits: int
-    cells_per_shard: int
+    shards: np.ndarray
     hubs: np.ndarray
     angle: float
 
@@ -83,13 +93,13 @@ def find_near_duplicate_vectors(
     closer ones more. The codebooks are fitted on at most ``sample_size`` vectors; all are indexed.
     ``component_id`` is the least id reachable by links, and only that vector is ``kept``.
 
-    Vectors that are null, zero, of an uncommon length or hold a null or non-finite component link
-    with nothing. An id counts once, with its least usable vector, and rows with a null id are left
-    out. Other columns are ignored, and an empty table gives no rows.
+    Vectors that are null, zero or hold a null or non-finite component link with nothing, and the
+    others only with those of their own length. An id counts once, with its least usable vector, and
+    rows with a null id are left out. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < cosine <= 1:
         raise ValueError(f"the cosine must be above 0 and at most 1, got {cosine}")
-    rows = VectorTable.of(embeddings).rows.withColumn("digest", vectors.vector_digest())
+    rows = vectors.usable_vectors(embeddings).withColumn("digest", vectors.vector_digest())
     originals = materialize(
         rows.groupBy("digest").agg(
             F.min("vec_id").alias("vec_id"),
@@ -100,7 +110,10 @@ def find_near_duplicate_vectors(
     copies = salted_join(
         rows.drop("vector"), originals.select("digest", F.col("vec_id").alias("original")), "digest"
     )
-    findings = materialize(_findings(originals.drop("digest"), cosine, recall, sample_size, seed))
+    parts = [embeddings.sparkSession.createDataFrame([], _FINDINGS).limit(0)]
+    for table in VectorTable.by_length(originals.drop("digest")).values():
+        parts.append(_findings(table, cosine, recall, sample_size, seed))
+    findings = materialize(reduce(DataFrame.union, parts))
     groups = components(findings.select("vec_id", "joins")).withColumnRenamed("node", "vec_id")
     counts = findings.groupBy("vec_id").agg(F.sum("links").alias("links"))
     outcomes = counts.join(groups, "vec_id", "left")
@@ -118,21 +131,29 @@ def find_near_duplicate_vectors(
 
 
 def _findings(
-    originals: DataFrame, cosine: float, recall: float, sample_size: int, seed: int
+    table: VectorTable, cosine: float, recall: float, sample_size: int, seed: int
 ) -> DataFrame:
     """Rows that credit a ``vec_id`` with ``links`` and maybe name one id that it ``joins``."""
-    count = originals.count()
-    if not count:
-        return originals.sparkSession.createDataFrame([], _FINDINGS)
-    sample = vectors.directions(VectorTable(originals, count, 0).sample(sample_size)[1])[0]
-    grid = _fit_grid(sample, count, cosine, recall, np.random.default_rng(seed))
-
-    fields = vectors.with_fields(originals, "shard bigint, hub bigint, {}")
-    stored = materialize(
-        map_batches(originals, partial(_store, grid), fields.format("cell bigint"))
-    )
-    visitors = map_batches(originals, partial(_visit, grid), fields.format("cells array<bigint>"))
-    loads, verify = (F.lit(1 / TILE_VISITORS), F.lit(1 / TILE_VECTORS)), partial(_verify, cosine)
+    sample = vectors.directions(table.sample(sample_size)[1])[0]
+    bulk = max(1.0, table.dimension / _TILE_DIMENSION)
+    # Shards leave a tile some room to spare, and there is one for each core however few the rows.
+    cores = table.rows.sparkSession.sparkContext.defaultParallelism
+    shard_count = max(cores, 1.25 * table.count * bulk / TILE_VECTORS)
+    grid = _fit_grid(sample, table.count, shard_count, cosine, recall, np.random.default_rng(seed))
+    fields = vectors.with_fields(table.rows, "shard bigint, hub bigint, {}")
+
+    def store(grid: _Grid) -> DataFrame:
+        schema = fields.format("cell bigint")
+        return materialize(map_batches(table.rows, partial(_store, grid), schema))
+
+    stored = store(grid)
+    if len(hubs := _hubs_of_crowded_cells(stored, grid)) > len(grid.hubs):
+        grid = replace(grid, hubs=hubs)
+        stored = store(grid)
+    schema = fields.format("is_local boolean, cells array<bigint>")
+    visitors = map_batches(table.rows, partial(_visit, grid), schema)
+    loads = F.lit(bulk / TILE_VISITORS), F.lit(bulk / TILE_VECTORS)
+    verify = partial(_verify, cosine)
     verified = compare_in_tiles(visitors, stored, ["shard", "hub"], loads, verify, _FINDINGS)
 
     in_hubs = stored.where(F.col("hub") != _NO_HUB).groupBy("hub")
@@ -145,23 +166,43 @@ def _findings(
 
 
 def _fit_grid(
-    sample: np.ndarray, count: int, cosine: float, recall: float, random: np.random.Generator
+    sample: np.ndarray,
+    count: int,
+    shard_count: float,
+    cosine: float,
+    recall: float,
+    random: np.random.Generator,
 ) -> _Grid:
     angle = math.acos(cosine)
-    hubs = _find_hubs(sample[:_TRIAL_VECTORS], angle)
+    hubs = _add_hubs(sample[:0], sample[:_TRIAL_VECTORS], angle)
     # A hub's family counts once. It would otherwise take many codewords and crowd cells around it.
     sample = np.vstack([sample[(sample @ hubs.T <= math.cos(angle / 2)).all(axis=1)], hubs])
     size = max(1, min(math.isqrt(count // _VECTORS_PER_CELL), len(sample) // 10))
     index = MultiIndex.fit(sample, size, random)
     visits = index.visits_for_recall(sample[:_TRIAL_VECTORS], cosine, recall, random)
     log.info("visiting %d of %d cells finds %.2f of the hardest pairs", visits, size**2, recall)
-    cells_per_shard = max(1, size**2 * TILE_VECTORS // (2 * count))
-    return _Grid(index, visits, cells_per_shard, hubs, angle)
+    return _Grid(index, visits, index.shards(math.ceil(math.sqrt(shard_count))), hubs, angle)
+
+
+def _hubs_of_crowded_cells(stored: DataFrame, grid: _Grid) -> np.ndarray:
+    """The grid's hubs, followed by those that a few vectors from each crowded cell reveal."""
+    loose, hubs = stored.where(F.col("hub") == _NO_HUB), grid.hubs
+    sizes = loose.groupBy("cell").count().where(F.col("count") > CROWDED_CELL)
+    crowded = [cell for cell, _ in sizes.orderBy(F.desc("count"), "cell").take(_CELLS_SEARCHED)]
+    if crowded:
+        turn = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("vec_id")))
+        drawn = loose.where(F.col("cell").isin(crowded)).withColumn("turn", turn)
+        drawn = drawn.where(F.col("turn") <= _SAMPLE_PER_CELL).toArrow().sort_by("vec_id")
+        units = vectors.directions(as_matrix(drawn["vector"]))[0]
+        for cell in crowded:
+            hubs = _add_hubs(hubs, units[drawn["cell"].to_numpy() == cell], grid.angle)
+    return hubs
 
 
-def _find_hubs(units: np.ndarray, angle: float) -> np.ndarray:
-    """The mean directions of the crowds in a sample, the largest first."""
-    is_close, hubs = units @ units.T > math.cos(angle / 2), np.empty((0, units.shape[1]))
+def _add_hubs(hubs: np.ndarray, units: np.ndarray, angle: float) -> np.ndarray:
+    """Append the mean direction of each crowd in a sample that has no hub, the largest first."""
+    is_close = units @ units.T > math.cos(angle / 2)
+    is_close[:, (units @ hubs.T > math.cos(angle / 2)).any(axis=1)] = False
     while (crowd := is_close[is_close.sum(axis=1).argmax()].copy()).sum() >= _HUB_MEMBERS:
         hubs = np.vstack([hubs, vectors.directions(units[crowd].mean(axis=0, keepdims=True))[0]])
         is_close[:, crowd | (units @ hubs[-1] > math.cos(angle / 2))] = False
@@ -172,7 +213,7 @@ def _store(grid: _Grid, batches: Batches) -> Batches:
     for portion, points in vectors.portions(batches):
         units = vectors.directions(points)[0]
         cells = grid.index.cells(units)
-        shards = cells // grid.cells_per_shard
+        shards = grid.shards[cells]
         yield vectors.extended(portion, shard=shards, hub=grid.hub_of(units), cell=cells)
 
 
@@ -182,10 +223,17 @@ def _visit(grid: _Grid, batches: Batches) -> Batches:
         nearest = np.column_stack(list(islice(grid.index.traverse(units), grid.visits)))
         rows, hubs = np.nonzero(grid.hubs_to_visit(units))
         trips, cells = np.repeat(np.arange(len(rows)), grid.visits), nearest[rows].ravel()
-        trips, shards, cells = vectors.group_by_shard(trips, cells, cells // grid.cells_per_shard)
-        yield vectors.extended(
-            portion.take(rows[trips]), shard=shards, hub=hubs[trips] - 1, cells=cells
-        )
+        homes = grid.shards[nearest[rows, 0]]
+        is_made = (hubs[trips] > 0) | _sends_to(homes[trips], grid.shards[cells])
+        trips, cells = trips[is_made], cells[is_made]
+        trips, shards, cells = vectors.group_by_shard(trips, cells, grid.shards[cells])
+        route = {"shard": shards, "hub": hubs[trips] - 1, "is_local": shards == homes[trips]}
+        yield vectors.extended(portion.take(rows[trips]), **route, cells=cells)
+
+
+def _sends_to(home: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """True for a shard and itself, and one way round for two. Each sends to half of the others."""
+    return (home < other) == ((home + other) % 2 == 1)
 
 
 def _verify(cosine: float, visitors: pa.Table, stored: pa.Table) -> pa.Table:
@@ -195,7 +243,7 @@ def _verify(cosine: float, visitors: pa.Table, stored: pa.Table) -> pa.Table:
     )
     ids, copies = both["vec_id"].to_numpy(), both["copies"].to_numpy()
     units = vectors.directions(as_matrix(both["vector"]))[0]
-    is_mutual = visitors["hub"][0].as_py() == _NO_HUB
+    is_mutual = visitors["is_local"].to_numpy() & (visitors["hub"].to_numpy() == _NO_HUB)
     links, stars = np.zeros(len(both), np.int64), [np.empty((2, 0), np.int64)]
     for guests, hosts in vectors.visits(visitors["cells"], stored["cell"]):
         hosts = hosts + len(visitors)
@@ -203,8 +251,7 @@ def _verify(cosine: float, visitors: pa.Table, stored: pa.Table) -> pa.Table:
             guests, range(_VISITORS_PER_PRODUCT, len(guests), _VISITORS_PER_PRODUCT)
         ):
             is_linked = units[some] @ units[hosts].T >= cosine
-            if is_mutual:
-                is_linked &= ids[some][:, None] < ids[hosts]
+            is_linked &= ~is_mutual[some, None] | (ids[some, None] < ids[hosts])
             if is_linked.any():
                 links[some] += is_linked @ copies[hosts]
                 links[hosts] += copies[some] @ is_linked

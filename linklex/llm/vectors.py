@@ -28,6 +28,13 @@ class VectorTable:
     count: int
     dimension: int
 
+    @classmethod
+    def by_length(cls, rows: DataFrame) -> dict[int, VectorTable]:
+        """One table for each length of vector, as only those of one length can be compared."""
+        length = F.size("vector")
+        counts = rows.groupBy(length).count().collect()
+        return {size: cls(rows.where(length == size), count, size) for size, count in counts}
+
     @classmethod
     def of(cls, embeddings: DataFrame, dimension: int | None = None) -> VectorTable:
         """The usable rows of ``vec_id, embedding``, one per id: that with the least vector.
@@ -53,9 +60,24 @@ class VectorTable:
         return rows["vec_id"].to_numpy(), as_matrix(rows["vector"])
 
 
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """Each id of ``vec_id, embedding`` rows with its least usable ``vector``, materialized.
+
+    A usable vector has an id, is not zero, and has only finite components.
+    """
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    least, greatest = F.array_min(vector), F.array_max(vector)
+    # NaN counts as the greatest, and a fruitless search among nulls gives null.
+    is_finite = ~F.array_contains(vector, float("-inf")) & (greatest < float("inf"))
+    is_usable = F.col("vec_id").isNotNull() & is_finite & ((least != 0) | (greatest != 0))
+    by_id = embeddings.where(is_usable).groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
+    return materialize(by_id.agg(F.min(vector).alias("vector")))
+
+
 def vector_digest() -> Column:
-    """A short key that exact copies of a ``vector`` share."""
-    return F.md5(F.col("vector").cast("string"))
+    """A 128-bit key that exact copies of a ``vector`` share."""
+    return F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), "vector")) for seed in (1, 2)))
 
 
 def with_fields(rows: DataFrame, fields: str) -> str:
@@ -128,13 +150,14 @@ def visits(
     """For each cell of a tile that has both: the rows that visit it and the rows stored in it."""
     visited = visited.combine_chunks()
     owners = pc.list_parent_indices(visited).to_numpy()
-    stored = _places_by_value(homes.to_numpy())
-    for cell, places in _places_by_value(visited.flatten().to_numpy()).items():
+    stored = places_by_value(homes.to_numpy())
+    for cell, places in places_by_value(visited.flatten().to_numpy()).items():
         if cell in stored:
             yield owners[places], stored[cell]
 
 
-def _places_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+def places_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each of some numbers from 0 up occurs."""
     order = np.argsort(values, kind="stable")
     edges = np.flatnonzero(np.diff(values[order], prepend=-1, append=-1))
     return {int(values[order[start]]): order[start:end] for start, end in pairwise(edges)}

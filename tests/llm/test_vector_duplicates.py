@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linklex.llm import vector_duplicates
+from linklex.llm import queries, vector_duplicates
 from linklex.llm.multi_index import MultiIndex
 from linklex.llm.vector_duplicates import find_near_duplicate_vectors
 from linklex.llm.vectors import directions
@@ -51,14 +51,16 @@ def test_traversal_lists_all_cells_by_distance():
     assert 1 <= needed[0] < needed[1] < 36
 
 
-def test_pairs_just_above_the_limit_are_found_and_none_below(spark):
+def test_pairs_just_above_the_limit_are_found_and_none_below(spark, tmp_path):
     random = np.random.default_rng(1)
     units = random_units(random, 3000)
     points = np.vstack(
         [units, turned(random, units[:800], 0.901), turned(random, units[800:], 0.899)]
     )
     points *= random.uniform(0.1, 10, (len(points), 1))
-    n_links, true_links = found(spark, points)[0], brute_force(points)[0]
+    embeddings(spark, list(points), "DOUBLE").write.parquet(f"{tmp_path}/embeddings.parquet")
+    result = sorted(queries.near_duplicate_embeddings(spark, str(tmp_path)).collect())
+    n_links, true_links = np.array([row.n_links for row in result]), brute_force(points)[0]
     assert (n_links <= true_links).all()
     assert n_links.sum() >= 0.95 * true_links.sum() > 0
 
@@ -82,6 +84,31 @@ def test_hot_families_are_counted_in_full(spark, as_if_large, monkeypatch):
     assert (groups == true_groups).all()
 
 
+def test_a_family_too_rare_for_the_sample_gets_a_hub_from_its_cell(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "CROWDED_CELL", 150)
+    search, hub_counts = vector_duplicates._hubs_of_crowded_cells, []
+
+    def counting(stored, grid):
+        hubs = search(stored, grid)
+        hub_counts.extend([len(grid.hubs), len(hubs)])
+        return hubs
+
+    monkeypatch.setattr(vector_duplicates, "_hubs_of_crowded_cells", counting)
+    monkeypatch.setattr(vector_duplicates, "_TRIAL_VECTORS", 60)
+    random = np.random.default_rng(3)
+    units = random_units(random, 4000)
+    points = np.vstack([units, turned(random, np.repeat(units[:1], 250, axis=0), 0.99999)])
+    result = find_near_duplicate_vectors(embeddings(spark, list(points), "DOUBLE"), sample_size=60)
+    assert [row.n_links for row in sorted(result.collect())] == brute_force(points)[0].tolist()
+    assert hub_counts == [0, 1]
+
+
+def test_each_length_of_vector_is_compared_with_its_own_kind(spark):
+    table = embeddings(spark, [[1.0, 0.0], [2.0, 0.1], [0.0, 1.0], [1.0] * 3, [2.0, 2.0, 2.1]])
+    found = find_near_duplicate_vectors(table).select("vec_id", "component_id")
+    assert sorted(rows(found)) == list(enumerate([0, 0, 2, 3, 3]))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     usable = [
         (1, [1.0, 0.0]), (2, [1e300, 1e299]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 1.0])
