@@ -10,16 +10,28 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 # Rounding must never reject a candidate that ties with the bound.
 _TOLERANCE = 1e-9
 
+# Whole matrices are multiplied as long as more than this share of their pairs is alive.
+_DENSE_SHARE = 0.75
+
 _PAIRS_PER_PRODUCT = 8192
 _NO_ID = np.iinfo(np.int64).max
 
 
+class Survivors(NamedTuple):
+    """The pairs that a scan did not abandon, and how many block ``products`` it computed."""
+
+    queries: np.ndarray
+    stored: np.ndarray
+    products: int
+
+
 @dataclass(frozen=True)
 class DimensionScan:
     """A rotation, its blocks of columns, and the share of a limit that rejects after each block."""
@@ -49,27 +61,31 @@ class DimensionScan:
         stored_blocks: list[np.ndarray],
         stored: np.ndarray,
         limits: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> Survivors:
         """The pairs of rows ``queries`` and ``stored`` that pass every test of their limit.
 
-        A query or candidate with no live pair left takes no part in the later blocks.
+        A block is one matrix product while most pairs are alive, as that is far cheaper per pair.
+        From then on, only the live pairs are carried.
         """
-        partial, alive = np.zeros(limits.shape), np.ones(limits.shape, bool)
-        for ours, theirs, share in zip(query_blocks, stored_blocks, self.critical_shares):
+        tests = list(zip(query_blocks, stored_blocks, self.critical_shares))
+        partial, alive, products = np.zeros(limits.shape), np.ones(limits.shape, bool), 0
+        while tests and alive.mean() > _DENSE_SHARE:
+            ours, theirs, share = tests.pop(0)
             ours, theirs = ours[queries], theirs[stored]
             partial += (-2 * ours) @ theirs.T
-            partial += (ours**2).sum(axis=1)[:, None] - _TOLERANCE
-            partial += (theirs**2).sum(axis=1)
-            alive &= partial <= limits * share
-            rows, columns = alive.any(axis=1), alive.any(axis=0)
-            if not (rows.all() and columns.all()):
-                queries, stored = queries[rows], stored[columns]
-                partial, limits, alive = (
-                    matrix.compress(rows, 0).compress(columns, 1)
-                    for matrix in (partial, limits, alive)
-                )
+            partial += (ours**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1)
+            alive &= partial <= limits * share + _TOLERANCE
+            products += partial.size
+
         rows, columns = np.nonzero(alive)
-        return queries[rows], stored[columns]
+        live = queries[rows], stored[columns], partial[alive], limits[alive]
+        for ours, theirs, share in tests:
+            queries, stored, partial, limits = live
+            differences = ours.take(queries, axis=0) - theirs.take(stored, axis=0)
+            partial += np.einsum("ij,ij->i", differences, differences)
+            alive = partial <= limits * share + _TOLERANCE
+            live, products = [values[alive] for values in live], products + len(partial)
+        return Survivors(*live[:2], products)
 
 
 class BestScores:

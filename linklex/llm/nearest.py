@@ -1,18 +1,22 @@
 """Approximate nearest neighbours by inner product: inverted lists under an adaptive dimension scan.
 
-Every vector goes into the list of its nearest centroid, and lists are packed into shards. A query
-first scans its most promising list, which gives it a score to beat. It takes that bound to its
-other lists, where most candidates are abandoned after a part of their dimensions. How many lists it
-probes is measured: as many as a sample of queries needs to reach the wanted recall against brute
-force.
+Every vector goes into the list of its nearest centroid, and the lists are stored in order. Queries
+are broadcast in blocks of bounded size, and each task streams its stretch of the lists past them.
+So a search shuffles no vector, only each task's best hits.
+
+A query probes its lists in waves. The first is its most promising list, which gives it a score to
+beat. Each wave raises that bound for the next, in which candidates are abandoned after a part of
+their dimensions. How many lists it probes is measured: as many as a sample of queries needs to
+reach the wanted recall against brute force.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +26,19 @@ from pyspark.sql import functions as F
 from linklex.llm import vectors
 from linklex.llm.dimension_scan import BestScores, DimensionScan, inner_products
 from linklex.llm.vectors import VectorTable
-from linklex.llm.workers import Batches, as_matrix, map_batches, offsets_of
-from linklex.operators.tiles import compare_in_tiles
-from linklex.scratch import materialize
+from linklex.llm.workers import Batches, as_matrix, map_batches
+from linklex.operators.ranking import number_rows
+from linklex.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
 
-# A tile holds at most about this many queries and stored vectors.
-TILE_QUERIES = 2048
-TILE_VECTORS = 8192
+# After the opening lists, a wave ends at each of these shares of a query's probes.
+WAVE_ENDS = (1 / 8, 1)
 
+# The scan takes so many queries and so many stored vectors at a time.
+_QUERIES_PER_STEP = 1024
 _LONGEST_STRETCH = 256
+
 _HITS = "query_id bigint, vec_id bigint, score double"
 
 
@@ -41,7 +47,8 @@ class SearchSettings:
     """The wanted ``recall``, and the bounds of the two samples that the index is fitted on.
 
     Centroids are learned from ``sample_size`` vectors, and the number of probes from
-    ``trial_queries`` queries. Each test of the scan has the given ``significance``.
+    ``trial_queries`` queries. Each test of the scan has the given ``significance``. A block of
+    queries takes at most ``broadcast_bytes`` in a task.
     """
 
     recall: float = 0.97
@@ -49,6 +56,7 @@ class SearchSettings:
     trial_queries: int = 200
     block_width: int = 16
     significance: float = 0.002
+    broadcast_bytes: int = 2**26
     seed: int = 0
 
 
@@ -56,18 +64,63 @@ class SearchSettings:
 class _Lists:
     centroids: np.ndarray
     sizes: np.ndarray
-    shards: np.ndarray
 
     @classmethod
     def measure(cls, centroids: np.ndarray, stored: DataFrame) -> _Lists:
         counts = dict(stored.groupBy("list").count().collect())
-        sizes = np.array([counts.get(number, 0) for number in range(len(centroids))])
-        # Half a tile per shard leaves room for the list that runs over.
-        return cls(centroids, sizes, offsets_of(sizes)[:-1] // (TILE_VECTORS // 2))
+        return cls(centroids, np.array([counts.get(number, 0) for number in range(len(centroids))]))
 
     def probe_order(self, queries: np.ndarray) -> np.ndarray:
         return np.argsort(-(queries @ self.centroids.T), axis=1, kind="stable")
 
+    def waves(self, queries: np.ndarray, k: int, probes: int) -> np.ndarray:
+        """Per query and list, the wave that probes it, or one past the last.
+
+        The opening lists are the fewest that are sure to fill an answer.
+        """
+        order = self.probe_order(queries)
+        opens = np.cumsum(self.sizes[order], axis=1) - self.sizes[order] <= k
+        later = 1 + np.searchsorted(WAVE_ENDS, np.arange(len(self.sizes)) / probes, "right")
+        waves = np.empty(order.shape, np.uint8)
+        np.put_along_axis(waves, order, np.where(opens, 0, later), axis=1)
+        return waves
+
+
+@dataclass(frozen=True)
+class _QueryBlock:
+    """Queries as tasks use them, with the ``waves`` of ``_Lists`` and the scan to apply."""
+
+    ids: np.ndarray
+    points: np.ndarray
+    waves: np.ndarray
+    scan: DimensionScan
+    k: int
+
+    def search(self, batches: Batches, wave: int, given_bounds: np.ndarray) -> Batches:
+        """Each query's best hits among the ``vec_id, vector, list`` rows that a wave probes."""
+        query_units, query_lengths = vectors.directions(self.points)
+        ours, best = self.scan.column_blocks(query_units), BestScores(len(self.ids), self.k)
+        for portion, points in vectors.portions(batches):
+            ids, (units, lengths) = portion["vec_id"].to_numpy(), vectors.directions(points)
+            theirs = self.scan.column_blocks(units)
+            for visitors, stretch in self._steps(portion["list"].to_numpy(), wave):
+                bounds = np.maximum(given_bounds[visitors], best.bounds(visitors))
+                limits = 2 - (2 * bounds / query_lengths[visitors])[:, None] / lengths[stretch]
+                asking, found, _ = self.scan.survivors(ours, visitors, theirs, stretch, limits)
+                is_other = self.ids[asking] != ids[found]
+                asking, found = asking[is_other], found[is_other]
+                best.offer(asking, ids[found], inner_products(self.points, asking, points, found))
+        yield from _as_hits(best, self.ids).to_batches()
+
+    def _steps(self, lists: np.ndarray, wave: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        # In the opening wave, queries get their first bound from a short stretch.
+        first_stretch = 2 * self.k if wave == 0 else _LONGEST_STRETCH
+        for number, members in vectors.places_by_value(lists).items():
+            visitors = np.flatnonzero(self.waves[:, number] == wave)
+            for stretch in np.split(members, range(first_stretch, len(members), _LONGEST_STRETCH)):
+                for first in range(0, len(visitors), _QUERIES_PER_STEP):
+                    yield visitors[first : first + _QUERIES_PER_STEP], stretch
+
 
 def nearest_neighbours(
     embeddings: DataFrame,
@@ -77,39 +130,19 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` best found as ``query_id, rank, vec_id, score``, or all if fewer.
 
-    Both tables have ``vec_id, embedding``; a query never finds its own id. Scores are exact inner
-    products in double precision, and the smaller id wins a tie. Rows with a null id, and vectors
-    that are null, zero, of an uncommon length or hold a null or non-finite component take no part.
-    An id counts once, with its least vector. Other columns are ignored. An empty table gives no
-    rows.
+    Both tables have ``vec_id, embedding``. A query searches the vectors of its own length, and
+    never finds its own id. Scores are exact inner products in double precision, and the smaller id
+    wins a tie. Rows with a null id, and vectors that are null, zero or hold a null or non-finite
+    component take no part. An id counts once, with its least vector. Other columns are ignored. An
+    empty table gives no rows.
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
-    table = VectorTable.of(embeddings)
-    asked = VectorTable.of(queries, table.dimension)
-    if not table.count or not asked.count:
-        return _ranked(embeddings.sparkSession.createDataFrame([], _HITS), k)
-
-    random = np.random.default_rng(settings.seed)
-    sample = table.sample(settings.sample_size)[1]
-    n_lists = max(1, min(math.isqrt(table.count), len(sample) // 10))
-    centroids = vectors.k_means(sample, n_lists, random)
-    stored = materialize(_in_lists(_findable(table.rows, k), centroids))
-    lists = _Lists.measure(centroids, stored)
-    probes = _probes_for_recall(stored, asked, lists, k, settings)
-
-    scan = DimensionScan.draw(table.dimension, settings.block_width, settings.significance, random)
-    stored = stored.withColumn("shard", F.lit(lists.shards)[F.col("list")])
-
-    def hits(bounded: DataFrame, probes: int | None) -> DataFrame:
-        loads = F.lit(1 / TILE_QUERIES), F.lit(1 / TILE_VECTORS)
-        routed, compare = _route(bounded, lists, k, probes), partial(_scan_tile, scan=scan, k=k)
-        return compare_in_tiles(routed, stored, ["shard"], loads, compare, _HITS)
-
-    first = materialize(_ranked(hits(asked.rows.withColumn("bound", F.lit(-math.inf)), None), k))
-    bounds = first.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bound")
-    bounded = asked.rows.join(bounds, "vec_id", "left").fillna({"bound": -math.inf})
-    return _ranked(first.drop("rank").union(hits(materialize(bounded), probes)), k)
+    tables, asked = map(VectorTable.by_length, map(vectors.usable_vectors, (embeddings, queries)))
+    found = [_ranked(embeddings.sparkSession.createDataFrame([], _HITS).limit(0), k)]
+    for length in tables.keys() & asked.keys():
+        found += _search(tables[length], asked[length], k, settings)
+    return reduce(DataFrame.union, found)
 
 
 def exact_neighbours(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
@@ -127,6 +160,57 @@ def exact_neighbours(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: i
     return _ranked(map_batches(rows.select("vec_id", "vector"), best_of_partition, _HITS), k)
 
 
+def _search(
+    table: VectorTable, asked: VectorTable, k: int, settings: SearchSettings
+) -> Iterator[DataFrame]:
+    """Index a table, and answer the queries block by block."""
+    random = np.random.default_rng(settings.seed)
+    sample = table.sample(settings.sample_size)[1]
+    n_lists = max(1, min(math.isqrt(table.count), len(sample) // 10))
+    centroids = vectors.k_means(sample, n_lists, random)
+    stored = materialize(_in_lists(_findable(table.rows, k), centroids).orderBy("list", "vec_id"))
+    lists = _Lists.measure(centroids, stored)
+    probes = _probes_for_recall(stored, asked, lists, k, settings)
+    scan = DimensionScan.draw(table.dimension, settings.block_width, settings.significance, random)
+
+    # A task holds a query as it is, as a direction and rotated, with its waves and its best hits.
+    block_rows = max(1, settings.broadcast_bytes // (3 * 8 * table.dimension + n_lists + 16 * k))
+    for members in _blocks(asked, centroids, block_rows):
+        ids, points = members["vec_id"].to_numpy(), as_matrix(members["vector"])
+        parts = np.split(points, range(vectors.PORTION_ROWS, len(points), vectors.PORTION_ROWS))
+        waves = np.vstack([lists.waves(part, k, probes) for part in parts])
+        yield _search_block(stored, _QueryBlock(ids, points, waves, scan, k))
+
+
+def _blocks(asked: VectorTable, centroids: np.ndarray, size: int) -> Iterator[pa.Table]:
+    """At most ``size`` queries at a time. Like ones go together, so that they probe few lists."""
+    if asked.count <= size:
+        yield asked.rows.toArrow()
+        return
+    numbered = number_rows(_in_lists(asked.rows, centroids), "place", ["list", "vec_id"])
+    numbered = materialize(numbered)
+    for first in range(0, asked.count, size):
+        yield numbered.where(F.col("place").between(first, first + size - 1)).toArrow()
+
+
+def _search_block(stored: DataFrame, block: _QueryBlock) -> DataFrame:
+    shared = stored.sparkSession.sparkContext.broadcast(block)
+
+    def probe(wave: int, to_beat: dict[int, float]) -> DataFrame:
+        bounds = np.array([to_beat.get(query_id, -np.inf) for query_id in block.ids.tolist()])
+        wanted = np.flatnonzero((block.waves == wave).any(axis=0)).tolist()
+        probed = stored.where(F.col("list").isin(wanted))
+        return map_batches(probed, lambda rows: shared.value.search(rows, wave, bounds), _HITS)
+
+    saved = LoopState()
+    best = saved.save(_ranked(probe(0, {}), block.k))
+    for wave in range(1, 1 + len(WAVE_ENDS)):
+        to_beat = dict(best.where(F.col("rank") == block.k).select("query_id", "score").collect())
+        best = saved.save(_ranked(best.drop("rank").union(probe(wave, to_beat)), block.k))
+    shared.destroy()
+    return best
+
+
 def _findable(rows: DataFrame, k: int) -> DataFrame:
     """Copies of a vector always tie, so only the first ``k`` and a stand-in can be found."""
     place = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
@@ -158,49 +242,6 @@ def _probes_for_recall(
     return probes
 
 
-def _route(queries: DataFrame, lists: _Lists, k: int, probes: int | None) -> DataFrame:
-    """Send queries to the shards of their opening lists or, given ``probes``, of the ones after.
-
-    The opening lists are the fewest that are sure to fill an answer.
-    """
-
-    def route(batches: Batches) -> Batches:
-        shards = lists.shards
-        for portion, points in vectors.portions(batches):
-            order = lists.probe_order(points)
-            chosen = np.cumsum(lists.sizes[order], axis=1) - lists.sizes[order] <= k
-            if probes is not None:
-                chosen = ~chosen & (np.arange(len(shards)) < probes)
-            visited = order[chosen]
-            rows, to, there = vectors.group_by_shard(
-                np.nonzero(chosen)[0], visited, shards[visited]
-            )
-            yield vectors.extended(portion.take(rows), shard=to, lists=there)
-
-    return map_batches(
-        queries, route, vectors.with_fields(queries, "shard bigint, lists array<bigint>")
-    )
-
-
-def _scan_tile(asked: pa.Table, stored: pa.Table, scan: DimensionScan, k: int) -> pa.Table:
-    queries, points = as_matrix(asked["vector"]), as_matrix(stored["vector"])
-    query_ids, ids = asked["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
-    (query_units, query_lengths), (units, lengths) = map(vectors.directions, (queries, points))
-    query_blocks, blocks = scan.column_blocks(query_units), scan.column_blocks(units)
-    best, given_bounds = BestScores(len(asked), k), asked["bound"].to_numpy()
-    for visitors, members in vectors.visits(asked["lists"], stored["list"]):
-        # Queries that have no bound yet get one from a short first stretch.
-        length = 2 * k if np.isinf(given_bounds[visitors]).any() else _LONGEST_STRETCH
-        for stretch in np.split(members, range(length, len(members), _LONGEST_STRETCH)):
-            bounds = np.maximum(given_bounds[visitors], best.bounds(visitors))
-            limits = 2 - (2 * bounds / query_lengths[visitors])[:, None] / lengths[stretch]
-            asking, found = scan.survivors(query_blocks, visitors, blocks, stretch, limits)
-            is_other = query_ids[asking] != ids[found]
-            asking, found = asking[is_other], found[is_other]
-            best.offer(asking, ids[found], inner_products(queries, asking, points, found))
-    return _as_hits(best, query_ids)
-
-
 def _as_hits(best: BestScores, query_ids: np.ndarray) -> pa.Table:
     asking, ids, scores = best.entries()
     return pa.table({"query_id": query_ids[asking], "vec_id": ids, "score": scores})

@@ -35,25 +35,6 @@ class VectorTable:
         counts = rows.groupBy(length).count().collect()
         return {size: cls(rows.where(length == size), count, size) for size, count in counts}
 
-    @classmethod
-    def of(cls, embeddings: DataFrame, dimension: int | None = None) -> VectorTable:
-        """The usable rows of ``vec_id, embedding``, one per id: that with the least vector.
-
-        A usable vector has an id, is not zero, has only finite components, and has the given length
-        or else the most common one.
-        """
-        is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
-        vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
-        is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-        is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
-        by_id = embeddings.where(is_usable).groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        rows = materialize(by_id.agg(F.min(vector).alias("vector")))
-        lengths = rows.groupBy(F.size("vector").alias("length")).count()
-        if dimension is not None:
-            lengths = lengths.where(F.col("length") == dimension)
-        dimension, count = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
-        return cls(rows.where(F.size("vector") == dimension), count, dimension)
-
     def sample(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and vectors of at most ``size`` rows, in an arbitrary but repeatable order."""
         rows = bounded_sample(self.rows, size, self.count).toArrow()

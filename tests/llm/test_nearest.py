@@ -3,12 +3,13 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from linklex.llm import nearest
+from linklex.llm import queries
 from linklex.llm.dimension_scan import DimensionScan
-from linklex.llm.nearest import nearest_neighbours
+from linklex.llm.nearest import SearchSettings, nearest_neighbours
 from linklex.llm.vectors import directions
 from tests.llm.support import embeddings
 from tests.support import rows
@@ -43,13 +44,44 @@ def test_the_scan_abandons_far_candidates_early_and_spares_near_ones():
     assert 400 <= len(after_one_block) < 0.01 * 400**2
 
 
+@pytest.mark.parametrize(
+    ("make", "most"), [(scattered, 0.85), (clustered_with_uneven_lengths, 0.4)]
+)
+def test_abandoned_pairs_save_their_block_products(make, most):
+    random = np.random.default_rng(0)
+    points = make(random)
+    units, lengths = directions(points)
+    scan = DimensionScan.draw(points.shape[1], 16, 0.002, random)
+    bounds = np.sort(points[:200] @ points.T, axis=1)[:, -20]
+    limits, blocks = 2 - 2 * (bounds / lengths[:200])[:, None] / lengths, scan.column_blocks(units)
+    survivors = scan.survivors(blocks, np.arange(200), blocks, np.arange(3000), limits)
+    assert survivors.products < most * limits.size * len(blocks)
+    assert len(survivors.queries) >= 0.99 * 200 * 20
+
+
+def test_the_sample_corpus_against_brute_force(spark, small_site):
+    table = pq.read_table(f"{small_site}/embeddings.parquet").to_pydict()
+    ids, points = np.array(table["vec_id"]), np.array(table["embedding"])
+    scores = np.where(np.eye(len(ids)), -np.inf, points @ points.T)[ids % 20 == 0]
+    nearest = zip(ids[ids % 20 == 0], ids[np.argsort(-scores)[:, :20]])
+    wanted = {(query_id, vec_id) for query_id, best in nearest for vec_id in best}
+    found = rows(queries.nearest_embeddings(spark, small_site).select("query_id", "vec_id"))
+    assert len(wanted) == len(found) and len(wanted & set(found)) >= 0.95 * len(wanted)
+
+
+def test_a_query_searches_the_vectors_of_its_own_length(spark):
+    table = embeddings(spark, [[1.0, 0.0], [2.0, 0.0], [3.0, 0.0], [1.0], [5.0]])
+    found = nearest_neighbours(table, table.where("vec_id IN (0, 3)"), k=1)
+    assert sorted(rows(found)) == [(0, 1, 2, 3.0), (3, 1, 4, 5.0)]
+
+
 @pytest.mark.parametrize("make", [scattered, clustered_with_uneven_lengths, with_hot_families])
-def test_recall_and_exact_scores(spark, make, monkeypatch):
-    monkeypatch.setattr(nearest, "TILE_VECTORS", 600)
-    monkeypatch.setattr(nearest, "TILE_QUERIES", 200)
+def test_recall_and_exact_scores(spark, make):
+    in_two_blocks = SearchSettings(broadcast_bytes=600_000)
     points = make(np.random.default_rng(1)).astype(np.float32).astype(np.float64)
     table, answers = embeddings(spark, list(points)), defaultdict(list)
-    for hit in sorted(nearest_neighbours(table, table.where("vec_id % 5 = 0"), k=20).collect()):
+    found = nearest_neighbours(table, table.where("vec_id % 5 = 0"), 20, in_two_blocks)
+    for hit in sorted(found.collect()):
         answers[hit.query_id].append(hit)
 
     assert list(answers) == list(range(0, 3000, 5))
