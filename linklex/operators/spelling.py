@@ -2,7 +2,8 @@
 
 Two edits leave one of a word's three segments untouched (Li and others, PVLDB 5, 2011). So long
 words meet only in buckets named by a shared segment. Where such a bucket is crowded, as when many
-words have one beginning, the segment is cut out and the rest is split in the same way.
+words have one beginning, the segment is cut out, as is whatever all its corrections begin or end
+with. The rest is then split in the same way.
 
 Short words, and the short rests of long ones, meet on what is left after deleting two characters.
 Words that differ only in the deleted characters are equally good matches, so only the most frequent
@@ -76,11 +77,10 @@ def _meetings(suspects: DataFrame, corrections: DataFrame) -> Iterator[DataFrame
             corrections.where(length <= SHORT_LENGTH),
         )
         corrections = materialize(_cut_out_segments(corrections, "correction", edits=0))
-        crowded = (F.count("*") > BUCKET_CORRECTIONS).alias("is_crowded")
-        buckets = materialize(corrections.groupBy("bucket").agg(crowded))
-        suspects = _cut_out_segments(suspects, "suspect", MAX_EDITS)
-        suspects = materialize(salted_join(suspects, buckets, "bucket").distinct())
-        corrections = materialize(salted_join(corrections, buckets, "bucket"))
+        buckets = materialize(_describe_buckets(corrections))
+        suspects = salted_join(_cut_out_segments(suspects, "suspect", MAX_EDITS), buckets, "bucket")
+        suspects = materialize(_without_shared_ends(suspects).distinct())
+        corrections = materialize(_without_shared_ends(salted_join(corrections, buckets, "bucket")))
         met = salted_join(suspects.where(~is_crowded), corrections.where(~is_crowded), "bucket")
         yield met.select("suspect", "correction")
         suspects, corrections = suspects.where(is_crowded), corrections.where(is_crowded)
@@ -114,6 +114,36 @@ def _cut_out_segments(words: DataFrame, role: str, edits: int) -> DataFrame:
     )
 
 
+def _describe_buckets(corrections: DataFrame) -> DataFrame:
+    """Whether each bucket ``is_crowded``, and if so its rests' ``head`` and reversed ``tail``."""
+    is_crowded = F.count("*") > BUCKET_CORRECTIONS
+
+    def shared_start(text: Column) -> Column:
+        first, last = F.split(F.min(text), ""), F.split(F.max(text), "")
+        parting = F.array_position(F.zip_with(first, last, lambda a, b: a == b), False)
+        return F.when(is_crowded, F.left(F.min(text), parting.cast("int") - 1)).otherwise("")
+
+    return corrections.groupBy("bucket").agg(
+        is_crowded.alias("is_crowded"),
+        shared_start(F.col("rest")).alias("head"),
+        shared_start(F.reverse("rest")).alias("tail"),
+    )
+
+
+def _without_shared_ends(words: DataFrame) -> DataFrame:
+    """Cut ``head`` and ``tail`` off ``rest``, in several ways if they are misspelt there."""
+    for end in ("head", "tail"):
+        size = F.length(end)
+        near_sizes = F.sequence(F.greatest(size - MAX_EDITS, F.lit(0)), size + MAX_EDITS)
+        misspelt = F.filter(
+            near_sizes, lambda cut: F.levenshtein(F.left("rest", cut), end, MAX_EDITS) >= 0
+        )
+        cuts = F.when(F.startswith("rest", end), F.array(size)).otherwise(misspelt)
+        turned = F.reverse(F.substr("rest", F.col("cut") + 1))
+        words = words.withColumn("cut", F.explode(cuts)).withColumn("rest", turned).drop("cut", end)
+    return words
+
+
 def _meet_by_deletions(suspects: DataFrame, corrections: DataFrame) -> DataFrame:
     alike = _delete_two(corrections).groupBy("bucket", "remnant", "first_gap", "second_gap")
     champions = alike.agg(F.max("correction").alias("correction"))

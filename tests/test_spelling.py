@@ -1,6 +1,5 @@
 """Spelling corrections against the edit distances of all pairs. The misspellings are deliberate."""
 
-from functools import cache
 from random import Random
 
 import pytest
@@ -11,7 +10,6 @@ from linklex.plans.words import spelling_corrections
 from tests.support import rows, shuffle_meter, sql_rows
 
 
-@cache
 def is_within(one, other, edits):
     if edits == 0 or abs(len(one) - len(other)) > edits:
         return one == other
@@ -79,6 +77,15 @@ def test_very_long_words(spark):
     assert found == by_comparing_all_pairs(counts) and len(found) == 3
 
 
+def test_many_long_words_with_the_same_beginning_and_end(spark):
+    random, words = Random(0), [f"{'é' * 700}{n:03}{'ab' * 200}" for n in range(300)]
+    counts = {misspelt(random, word, "ab1"): 1 for word in words[:60]}
+    counts |= {word: 10 + n % 7 for n, word in enumerate(words)}
+    with shuffle_meter(spark) as shuffled:
+        found = corrections(spark, counts)
+    assert found == by_comparing_all_pairs(counts) and shuffled.rows < 100 * len(counts)
+
+
 def test_words_that_are_all_near_each_other_are_not_paired_up(spark):
     letters = [chr(0x4E00 + n) for n in range(70)]
     words = [first + second for first in letters for second in letters]
