@@ -39,9 +39,13 @@ def league_path_load(graph: LinkGraph, league: DataFrame) -> DataFrame:
     share = F.exp(F.col("to_src.log_count") - F.col("to_dst.log_count")).alias("weight")
     is_on_a_route = F.col("to_src.length") + 1 == F.col("to_dst.length")
     shares = salted_lookups(links, ends).where(is_on_a_route).select("src", "dst", share)
-    carried = _hand_back(materialize(shares), routes.select("page", F.lit(1.0).alias("amount")))
-    distance, load = F.col("routes.length").alias("distance"), (F.col("amount") - 1).alias("load")
-    return routes.join(carried, "page").select("page", distance, load)
+    shares = materialize(shares)
+    carried = _hand_back(shares, routes.select("page", F.lit(1.0).alias("amount")))
+    # Taking a page's own unit off what it carries would round a very small load to nothing.
+    handed = salted_join(shares, carried.withColumnRenamed("page", "dst"), "dst")
+    loads = handed.groupBy("src").agg(F.sum(F.col("weight") * F.col("amount"))).toDF("page", "load")
+    distances = routes.select("page", F.col("routes.length").alias("distance"))
+    return distances.join(loads, "page", "left").fillna({"load": 0.0})
 
 
 def _count_routes(edges: DataFrame, members: DataFrame) -> DataFrame:
