@@ -18,6 +18,7 @@ _UNREADABLE_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_|.*:.*", re.DOTALL)
 
 # Such a file is read from a copy, whose name is this mark and the true name in hexadecimal.
 _COPY_MARK = "copy~of~"
+_COPY_NAME_BYTES = 110
 
 
 def as_list(paths: Paths) -> list[str]:
@@ -78,8 +79,9 @@ def _readable_path(spark: SparkSession, path: str) -> str:
     name = path.rpartition("/")[2]
     if _UNREADABLE_NAME.fullmatch(name) and files.is_file(spark, path):
         # The ending tells Spark how a file is compressed.
-        ending = "".join(re.findall(r"\.[a-z0-9]+$", name[1:]))
-        copy = f"{scratch_folder(spark, 'input').path}/{_COPY_MARK}{name.encode().hex()}{ending}"
+        ending = "".join(re.findall(r"\.[a-z0-9]{1,8}$", name[1:]))
+        spelt = name.encode()[:_COPY_NAME_BYTES].hex()
+        copy = f"{scratch_folder(spark, 'input').path}/{_COPY_MARK}{spelt}{ending}"
         files.copy_file(spark, path, copy)
         return copy
     return files.escape_glob(path)
