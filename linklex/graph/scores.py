@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import cycle
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklex.functions.vectors import component_names
-from linklex.graph.iteration import STEPS_PER_SAVE, Network, repeat
-from linklex.graph.structure import LinkGraph, reverse, with_loops
+from linklex.graph.iteration import Network, repeat
+from linklex.graph.structure import LinkGraph, reverse
 from linklex.operators.skew import salted_join
 from linklex.scratch import materialize
 
@@ -18,8 +16,7 @@ DAMPING = 0.85
 PAGE_RANK_ITERATIONS = 20
 HITS_ITERATIONS = 10
 
-# Where a cohort of readers is now, was one click ago, and so on back to the last save.
-_TRAIL = component_names("ago", STEPS_PER_SAVE)
+_SMALLEST_ID = -(2**63)
 
 
 def page_rank(
@@ -31,26 +28,27 @@ def page_rank(
     page without links, the reader starts afresh on a random page. Given a ``league``, fresh starts
     land only on its members, and there are no rows if none of them is a page.
 
-    The readers on a page are those who started 0, 1, 2, ... clicks ago. So one cohort is followed
-    click by click, which is a plain weighted sum over the links. How many start afresh in each
-    iteration follows from the cohort's dwindling total, and weighs the clicks at the end.
+    An iteration carries one score per page, and one more value: the readers who are about to start
+    afresh. They wait in an extra node, the lobby, so no total has to be computed between steps.
     """
-    starts = graph.pages if league is None else graph.pages.join(league, "page", "left_semi")
+    pages = materialize(graph.out_links)
+    starts = pages if league is None else materialize(pages.join(league, "page", "left_semi"))
     start_count = starts.count()
     if start_count == 0:
-        return starts.withColumn("score", F.lit(0.0))
-    chance = (DAMPING * F.col("cnt") / F.col("out_links")).alias("weight")
-    moves = salted_join(graph.links, graph.sources, "src").select("src", "dst", chance)
-    with Network(with_loops(materialize(moves), graph.pages)) as network:
-        cohort = _follow(network, starts, 1 / start_count, iterations)
+        return starts.select("page", F.lit(0.0).alias("score"))
+    lobby = next(n for n in count(_SMALLEST_ID) if pages.where(F.col("page") == n).isEmpty())
+    entrances = starts.select(F.lit(lobby), "page", F.lit(1 / start_count))
+    tired = F.when(F.col("page") == lobby, 1 - DAMPING).otherwise(0.0)
+
+    with Network(_reader_moves(graph.links, pages, entrances, lobby)) as network:
+
+        def step(scores: DataFrame) -> DataFrame:
+            return _weighted_sums(network, scores).withColumn("score", F.col("score") + tired)
 
-    remaining, restarts = dict(cohort.groupBy("clicks").sum("score").collect()), [1.0]
-    for _ in range(iterations):
-        under_way = (share * remaining.get(n, 0.0) for n, share in enumerate(restarts, 1))
-        restarts.insert(0, 1 - sum(under_way))
-    score = F.sum(F.col("score") * F.lit(restarts)[F.col("clicks")]).alias("score")
-    scores = cohort.groupBy("page").agg(score)
-    return graph.pages.join(scores, "page", "left").fillna({"score": 0.0})
+        # The first step only spreads the readers over their starting pages.
+        waiting = pages.sparkSession.range(1, numPartitions=1).select(F.lit(lobby), F.lit(1.0))
+        scores = repeat(step, waiting.toDF("page", "score"), iterations + 1)
+    return pages.select("page").join(scores, "page", "left").fillna({"score": 0.0})
 
 
 def hubs_and_authorities(graph: LinkGraph, iterations: int = HITS_ITERATIONS) -> DataFrame:
@@ -79,21 +77,22 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = HITS_ITERATIONS) ->
     )
 
 
-def _follow(network: Network, starts: DataFrame, share: float, clicks: int) -> DataFrame:
-    """``page, clicks, score``: where readers from ``starts`` are after each number of clicks.
+def _reader_moves(
+    links: DataFrame, pages: DataFrame, entrances: DataFrame, lobby: int
+) -> DataFrame:
+    """Edges whose ``weight`` is the share of the readers at ``src`` who next count at ``dst``.
 
-    A page hands its recent scores to itself along its loop, the one edge without a weight.
+    Those who come to a dead end count in the lobby as well. So only the pages that link to one get
+    an edge there, and the lobby itself, which keeps its row.
     """
-    arrivals = F.sum(F.col(_TRAIL[0]) * F.col("weight"))
-    memories = [F.sum(F.when(F.col("weight").isNull(), F.col(name))) for name in _TRAIL[:-1]]
-    state, saved = starts.withColumns(dict.fromkeys(_TRAIL, F.lit(share))), []
-    for click in range(clicks + 1):
-        if (clicks - click) % len(_TRAIL) == 0:
-            state = materialize(state)
-            trail = F.posexplode(F.array(*_TRAIL[: click + 1])).alias("ago", "score")
-            saved.append(state.select("page", trail).withColumn("clicks", click - F.col("ago")))
-        state = network.send(state).groupBy("page").agg(arrivals, *memories).toDF("page", *_TRAIL)
-    return reduce(DataFrame.unionByName, saved).dropna()
+    chance = (DAMPING * F.col("cnt") / F.col("out_links")).alias("weight")
+    followed = salted_join(links, pages.withColumnRenamed("page", "src"), "src")
+    moves = materialize(followed.select("src", "dst", chance).union(entrances))
+    dead_ends = pages.where(F.col("out_links") == 0).select(F.col("page").alias("dst"))
+    stranding = salted_join(moves, dead_ends, "dst", "left_semi").select("src", "weight")
+    idle = moves.sparkSession.range(1, numPartitions=1).select(F.lit(lobby), F.lit(0.0))
+    exits = stranding.union(idle).groupBy("src").agg((DAMPING * F.sum("weight")).alias("weight"))
+    return moves.unionByName(exits.withColumn("dst", F.lit(lobby)))
 
 
 def _weighted_sums(network: Network, scores: DataFrame) -> DataFrame:

@@ -41,6 +41,13 @@ class LinkGraph:
         by_source = self._pairs.groupBy("src")
         return by_source.agg(F.count("dst").alias("targets"), listed.alias("out_links"))
 
+    @property
+    def out_links(self) -> DataFrame:
+        """Every ``page`` with its number of listed ``out_links``, which may be 0."""
+        ends = self._pairs.select("*", F.posexplode(F.array("src", "dst")).alias("end", "page"))
+        listed = F.when((F.col("end") == 0) & F.col("dst").isNotNull(), F.col("cnt")).otherwise(0)
+        return ends.dropna(subset="page").groupBy("page").agg(F.sum(listed).alias("out_links"))
+
     @property
     def links(self) -> DataFrame:
         """Each distinct link, self-links included, as ``src, dst`` with its listings in ``cnt``."""
