@@ -128,3 +128,60 @@ class TestEachQuery:
             )
             for row in sorted(EXPECTED[name])
         ]
+
+
+# The same dump with titles for four of its pages. Pages 1, 2, 3 and 4 have 1, 2, 5 and 1 links.
+TITLED_TABLES = TABLES | {
+    "page_titles": [(1, "Ox_ox", None), (2, "the", None), (3, "Oz", None), (5, None, None)],
+    "page_topics": [(1, "farm"), (2, None), (3, "farm"), (77, "void")],
+    "prose_lines": [*[(1, 1, "ox")] * 2, (None, 1, "OX_ant_bee"), (2, 1, "the"), (3, 1, None)],
+    "league_lines": [("featured", "1 001 3 4 x 99")],
+    "documents": [(1, "Ox\nox ant", "web"), (2, "bee", None), (3, "the", "mute"), (4, None, "web")],
+}
+
+TITLED_EXPECTED = {
+    "title_tokens": [
+        *[(1, 0, "Ox", "ox", False), (1, 1, "ox", "ox", False)],
+        *[(2, 0, "the", "the", True), (3, 0, "Oz", "oz", False)],
+    ],
+    "top_titles_per_topic": [("farm", "ox", 2, 1, 2 / 3), ("farm", "oz", 1, 2, 1 / 3)],
+    "top_statistics_per_source": [("unknown", 1, 1, 1, 1, 0), ("web", 1, 3, 1, 2, 1)],
+    "word_count_statistics": [(scope, 2, 3, 1, 2, 1, 1.5, 0.25, 1.5) for scope in ("all", "top")],
+    "vocabulary_coverage": [("ant", 1, 3, 5, 1.0), ("bee", 1, 2, 4, 0.8), ("ox", 3, 1, 3, 0.6)],
+    "case_variants": [("ox", 2, 3, "ox", 2)],
+    "title_prose_contrast": [
+        *((word, 0, 1, (1 / 7) / (2 / 9)) for word in ("ant", "bee")),
+        *[("ox", 2, 3, (3 / 7) / (4 / 9)), ("oz", 1, 0, (2 / 7) / (1 / 9))],
+    ],
+    "link_weighted_words": [("ox", 1, 1, 0), ("oz", 1, 5, 0)],
+    "title_completions": [
+        *[("o", 1, "Ox_ox", 1, 2), ("o", 3, "Oz", 5, 1), ("oz", 3, "Oz", 5, 1)],
+        *((prefix, 1, "Ox_ox", 1, 1) for prefix in ("ox", "ox_", "ox_o")),
+        *((prefix, 2, "the", 2, 1) for prefix in ("t", "th", "the")),
+    ],
+    "page_degrees": [
+        *[(1, 1, 3, 0, 1, 2), (2, 2, 2, 1, 1, 1), (3, 5, 2, 0, 3, 2)],
+        *[(4, 1, 0, 0, 1, 0), (5, 0, 0, 0, 0, 0), (6, 0, 2, 0, 0, 1)],
+    ],
+    "unlinked_titles": [(5, None, "orphan")],
+    "wanted_pages": [(4, 1, 1, 3)],
+    "mutual_links": [(1, 3, 2, 1)],
+    "top_pages_per_topic": [
+        *[("farm", 1, "Ox_ox", 1, 2), ("farm", 3, "Oz", 5, 1)],
+        *[("unlabelled", 2, "the", 2, 1), ("unlabelled", 5, None, 0, 2)],
+    ],
+    "league_member_rank": [(1, 1, 1), (3, 5, 3), (4, 1, 1), (99, 0, 0)],
+}
+
+
+@pytest.fixture(scope="class")
+def titled_results(spark, tmp_path_factory, compute_ahead):
+    site = awkward_site.write(tmp_path_factory.mktemp("titled_site"), TITLED_TABLES)
+    return compute_ahead(lambda name: rows(QUERIES[name](spark, site)))
+
+
+@pytest.mark.parametrize("name", TITLED_EXPECTED)
+class TestEachQueryOnTitledPages:
+    def test_gives_the_worked_rows(self, titled_results, name):
+        expected = [pytest.approx(row) for row in sorted(TITLED_EXPECTED[name])]
+        assert sorted(titled_results[name].result()) == expected
