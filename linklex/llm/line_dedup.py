@@ -1,106 +1,72 @@
-"""Removing blocks of lines that an earlier document already has, by pairwise alignment.
+"""Removing from each document the blocks of text that an earlier document already has.
 
-1. Lines are hashed and counted over the whole corpus. Only those in several documents go on.
-2. A *seed* is the shortest run of such lines, from or up to one of them, that makes a block. Every
-   block is covered by its seeds. A document is paired with the first holder of each of its seeds,
-   however many hold it. So there are at most two pairs per line, and no group is too large.
-3. Each pair is aligned by patience diff on the hashes.
-4. The same whole texts are searched word by word for passages that were pasted into a line or
-   wrapped differently.
-5. Blocks and passages are cut from the later document at once, so neither hides part of the other.
+Blocks of whole lines are found by pairwise alignment. The same whole texts are searched word by
+word for passages that were pasted into a line or wrapped differently. Blocks and passages are then
+cut from the later document at once, so neither hides part of the other.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby, islice, product
-from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklex.functions.evaluation import computed_once
 from linklex.llm import passages
-from linklex.llm.patience import patience_matches, with_moves
+from linklex.llm.line_blocks import (
+    DOCUMENT,
+    find_repeated_blocks,
+    shared_parts,
+    text_version,
+    versions,
+)
 from linklex.llm.sieve import sift
 from linklex.llm.workers import Batches, map_batches
-from linklex.operators.skew import salted_join
+from linklex.operators.skew import Salting, salted_join
 from linklex.scratch import materialize
 
-_DOCUMENT = ["doc_id", "version"]
-_BLOCK_COLUMNS = [
-    *("doc_id", "version", "first_line", "last_line"),
-    *("earlier_id", "earlier_version", "earlier_first_line", "earlier_last_line"),
-    "n_chars",
-]
-_BLOCK_TYPE = pa.struct([(name, pa.int64()) for name in _BLOCK_COLUMNS])
-_ROWS_PER_BATCH = 256
-
-
-def find_repeated_blocks(docs: DataFrame, block_chars: int = 50) -> DataFrame:
-    """The blocks of ``doc_id, text`` rows that align with a document of a smaller id.
-
-    A block has at least ``block_chars`` characters, however many texts hold it. Blocks may overlap.
-    Lines are compared without the white space at their ends, and blank lines are passed over.
-
-    The result has ``doc_id, version, first_line, last_line``, the same for the ``earlier_``
-    document, and ``n_chars``. Lines count from 0, and ``version`` is a hash that tells apart
-    different texts under one id.
-    """
-    least_size = max(block_chars, 1)
-    lines = materialize(
-        _versions(docs)
-        .select(*_DOCUMENT, F.posexplode(_hashed_lines("text")).alias("place", "line"))
-        .select(*_DOCUMENT, "place", "line.*")
-    )
-    outlines = materialize(_outlines(_shared(lines), least_size))
-    seeds = materialize(outlines.select(*_DOCUMENT, F.explode("seeds").alias("hash")))
-    pairs = materialize(
-        _shared(seeds)
-        .where(F.col("first_holder") < F.col("doc_id"))
-        .select(*_DOCUMENT, F.col("first_holder").alias("earlier_id"))
-        .distinct()
-    )
-
-    later = outlines.drop("seeds").join(pairs, _DOCUMENT, "left_semi")
-    earlier = outlines.drop("seeds").toDF("earlier_id", "earlier_version", "lines")
-    # A document's own outline comes first, then its partners' one by one.
-    in_turn = (
-        salted_join(pairs, earlier, "earlier_id")
-        .unionByName(later, allowMissingColumns=True)
-        .repartition(*_DOCUMENT)
-        .sortWithinPartitions(*_DOCUMENT, F.asc_nulls_first("earlier_id"))
-    )
-    schema = ", ".join(f"{name} bigint" for name in _BLOCK_COLUMNS)
-    return map_batches(in_turn, partial(_align, least_size=least_size), schema)
+# An edited copy is told by its runs of so many words.
+_COPY_SHINGLE_WORDS = 5
 
 
 def remove_repeated_blocks(
-    docs: DataFrame, drop_emptied: bool = False, passage_words: int | None = 50, **limits: int
+    docs: DataFrame,
+    drop_emptied: bool = False,
+    passage_words: int | None = 50,
+    copy_percent: int | None = None,
+    **limits: int,
 ) -> DataFrame:
     """Cut the blocks of ``find_repeated_blocks`` from ``text``. Other columns stay as they are.
 
     Any other run of ``passage_words`` or more words goes too, if an earlier document has it,
     whatever the white space between them. ``None`` keeps to whole lines.
 
+    Of an edited copy, such cuts would leave the scraps around its edits. With ``copy_percent``, a
+    document is cut whole if it and the partner that it loses most blocks to each have that share
+    of their five-word runs in the other.
+
     The least id that holds a block keeps it. With ``drop_emptied``, rows that are left with only
-    white space by a cut go. A null or empty text and a row with a null id stay as they are. Rows
-    with one id are not compared with each other, so repeated rows get equal results. An empty table
-    gives no rows.
+    white space by a cut go. Texts of any length are searched whole. A null or empty text and a row
+    with a null id stay as they are. Rows with one id are not compared with each other, so repeated
+    rows get equal results. An empty table gives no rows.
     """
     if passage_words is not None and passage_words < 1:
         raise ValueError("passage_words must be positive or None")
     found = find_repeated_blocks(docs, **limits).select(
-        *_DOCUMENT,
+        *DOCUMENT,
+        "earlier_id",
         F.array("first_line", "last_line").alias("lines"),
         F.lit(None).cast("array<bigint>").alias("windows"),
     )
     if passage_words is not None:
         found = found.unionByName(_repeated_windows(docs, passage_words), allowMissingColumns=True)
-    rows, untouched = _with_lists(docs, found, "left")
+    if copy_percent is not None:
+        found = materialize(found)
+        copies = _edited_copies(versions(docs), found, copy_percent)
+        found = found.unionByName(copies, allowMissingColumns=True)
+    rows, untouched = _with_lists(docs, found.drop("earlier_id"), "left")
     text, is_cut = F.col("row.text"), F.col("lines").isNotNull()
     shortened = passages.without_repeats("row.text", "lines", "windows", passage_words)
     new_text = F.when(is_cut, shortened).otherwise(text)
@@ -115,12 +81,12 @@ def _with_lists(docs: DataFrame, found: DataFrame, how: str) -> tuple[DataFrame,
 
     The caller's columns travel in the struct ``row``, out of the way of the helper columns.
     """
-    lists = (F.flatten(F.collect_set(name)).alias(name) for name in found.drop(*_DOCUMENT).columns)
-    gathered = materialize(found.groupBy(_DOCUMENT).agg(*lists))
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in found.drop(*DOCUMENT).columns)
+    gathered = materialize(found.groupBy(DOCUMENT).agg(*lists))
     rows, untouched = sift(docs.select("doc_id", F.struct("*").alias("row")), gathered)
-    rows = rows.withColumn("version", _version(F.col("row.text")))
+    rows = rows.withColumn("version", text_version(F.col("row.text")))
     # The lists compress too well for their size on disk to say if they could be broadcast.
-    return rows.join(gathered.hint("merge"), _DOCUMENT, how), untouched
+    return rows.join(gathered.hint("merge"), DOCUMENT, how), untouched
 
 
 def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
@@ -130,146 +96,61 @@ def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     whole. Where they differ, each of their windows is looked up by its own hash.
     """
     stretches = materialize(
-        _versions(docs).select(*_DOCUMENT, F.inline(passages.hashed_stretches("text", width)))
+        versions(docs).select(*DOCUMENT, F.inline(passages.hashed_stretches("text", width)))
     )
     is_alike = (F.min("content") == F.max("content")).alias("is_alike")
+    earlier_id = F.col("first_holder").alias("earlier_id")
     is_known = F.col("first_holder") < F.col("doc_id")
     shared = materialize(
-        _shared(stretches, is_alike)
+        shared_parts(stretches, is_alike)
         .where(is_known | ~F.col("is_alike"))
-        .select(*_DOCUMENT, "is_alike", F.array("first", "last").alias("windows"))
+        .select(*DOCUMENT, "is_alike", earlier_id, F.array("first", "last").alias("windows"))
     )
     alike, differing = (shared.where(c).drop("is_alike") for c in ("is_alike", "NOT is_alike"))
-    texts = _with_lists(docs.select("doc_id", "text"), differing, "inner")[0]
+    texts = _with_lists(docs.select("doc_id", "text"), differing.drop("earlier_id"), "inner")[0]
     hashed = F.inline(passages.hashed_windows("row.text", "windows", width))
     windows = materialize(texts.select(F.col("doc_id").cast("bigint"), "version", hashed))
-    repeated = _shared(windows).where(is_known)
-    return alike.union(repeated.select(*_DOCUMENT, F.array("place", "place")))
-
-
-def _versions(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, text`` of the rows that have an id."""
-    return docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint"), _version(F.col("text")).alias("version"), "text"
-    )
-
-
-def _shared(parts: DataFrame, *aggregates: Column) -> DataFrame:
-    """The stored ``parts`` whose ``hash`` several ids hold, with its ``first_holder``."""
-    holders = parts.groupBy("hash").agg(
-        F.min("doc_id").alias("first_holder"), F.max("doc_id").alias("last_holder"), *aggregates
-    )
-    shared = holders.where(F.col("first_holder") < F.col("last_holder")).drop("last_holder")
-    return salted_join(parts, materialize(shared), "hash")
-
-
-def _version(text: Column) -> Column:
-    return F.xxhash64(text.cast("string"))
+    repeated = shared_parts(windows).where(is_known)
+    return alike.union(repeated.select(*DOCUMENT, earlier_id, F.array("place", "place")))
 
 
-def _hashed_lines(text: str) -> Column:
-    """``number, hash, size`` for each line that is not blank. ``number`` counts all lines."""
+def _edited_copies(texts: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """The range of all ``lines`` of each document that is nearly the same as its main partner.
 
-    def describe(line: Column, number: Column) -> Column:
-        trimmed = F.btrim(line, F.lit(" \t\r\f\v"))
-        hashed, size = F.xxhash64(trimmed), F.length(trimmed)
-        return F.struct(number.alias("number"), hashed.alias("hash"), size.alias("size"))
-
-    return F.filter(F.transform(F.split(text, "\n"), describe), lambda line: line["size"] > 0)
-
-
-def _outlines(shared: DataFrame, least_size: int) -> DataFrame:
-    """Per document, its shared ``lines`` in order and the hashes of its ``seeds``."""
-    run = F.col("place") - F.row_number().over(Window.partitionBy(_DOCUMENT).orderBy("place"))
-    in_run = Window.partitionBy(*_DOCUMENT, "run")
-
-    def seed(edge: str, low: int, high: int) -> Column:
-        near = in_run.orderBy(edge).rangeBetween(low, high)
-        hashed = F.xxhash64(F.collect_list("hash").over(near))
-        return F.when(F.sum("size").over(near) >= least_size, hashed)
-
-    reach = least_size - 1
-    lines = F.sort_array(F.collect_list(F.struct("place", "number", "hash", "size")))
-    seeds = F.array_union(F.collect_set("opens"), F.collect_set("closes"))
-    return (
-        shared.repartition(*_DOCUMENT)
-        .dropDuplicates([*_DOCUMENT, "place"])
-        .withColumn("run", run)
-        .withColumn("end", F.sum("size").over(Window.partitionBy(_DOCUMENT).orderBy("place")))
-        .withColumn("start", F.col("end") - F.col("size"))
-        .withColumns({"opens": seed("start", 0, reach), "closes": seed("end", -reach, 0)})
-        .groupBy(_DOCUMENT)
-        .agg(lines.alias("lines"), seeds.alias("seeds"))
-    )
-
-
-def _align(batches: Batches, least_size: int) -> Batches:
-    def blocks() -> Iterator[tuple]:
-        rows = chain.from_iterable(
-            batch.slice(first, _ROWS_PER_BATCH).to_pylist()
-            for batch in batches
-            for first in range(0, len(batch), _ROWS_PER_BATCH)
-        )
-        for document, outlines in groupby(rows, itemgetter("doc_id", "version")):
-            by_hash = defaultdict(list)
-            for line in next(outlines)["lines"]:
-                by_hash[line["hash"]].append(line)
-            for partner in outlines:
-                earlier = partner["earlier_id"], partner["earlier_version"]
-                for block in _common_blocks(by_hash, partner["lines"], least_size):
-                    ends = zip(block[0], block[-1])
-                    ours, theirs = ((first["number"], last["number"]) for first, last in ends)
-                    yield *document, *ours, *earlier, *theirs, _size(block)
-
-    found = blocks()
-    while portion := list(islice(found, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_struct_array(pa.array(portion, _BLOCK_TYPE))
-
-
-def _common_blocks(
-    later_by_hash: dict[int, list[dict]], earlier: list[dict], least_size: int
-) -> Iterator[list[tuple[dict, dict]]]:
-    """The runs of later lines that are aligned with consecutive earlier ones, as pairs of lines.
-
-    Lines that only one side has are left out of the diff. Their places still end a block.
+    Only partners of a like size count, so a long text is not sent to all who quote from it.
     """
-    earlier = [line for line in earlier if line["hash"] in later_by_hash]
-    theirs = [line["hash"] for line in earlier]
-    later = sorted(
-        chain.from_iterable(map(later_by_hash.get, set(theirs))), key=itemgetter("place")
+    sizes = materialize(texts.groupBy(DOCUMENT).agg(F.max(F.octet_length("text")).alias("size")))
+    losses = found.groupBy(*DOCUMENT, "earlier_id").count().join(sizes, DOCUMENT)
+    earlier_sizes = sizes.toDF("earlier_id", "earlier_version", "earlier_size")
+    main_partner = F.min(F.struct(-F.col("count"), "earlier_id"))["earlier_id"]
+    pairs = materialize(
+        salted_join(materialize(losses), earlier_sizes, "earlier_id")
+        .where(2 * F.least("size", "earlier_size") >= F.greatest("size", "earlier_size"))
+        .groupBy(DOCUMENT)
+        .agg(main_partner.alias("earlier_id"))
     )
-    ours = [line["hash"] for line in later]
-    blocks, expected = [], None
-    for i, j in with_moves(ours, theirs, patience_matches(ours, theirs)):
-        places = later[i]["place"], earlier[j]["place"]
-        if places != expected:
-            blocks.append([])
-        blocks[-1].append((later[i], earlier[j]))
-        expected = places[0] + 1, places[1] + 1
-    blocks = [block for block in blocks if _size(block) >= least_size]
-    yield from blocks
-
-    # A diff can match a line with the wrong one of its repeats, and so break a block apart.
-    covered = {line["place"] for block in blocks for line, _ in block}
-    if len(covered) < len(later) and len(set(theirs)) < len(theirs):
-        known = dict(_seeds(earlier, least_size))
-        for hashes, seed in _seeds(later, least_size):
-            if hashes in known and (missed := {line["place"] for line in seed} - covered):
-                covered |= missed
-                yield list(zip(seed, known[hashes]))
-
-
-def _size(block: list[tuple[dict, dict]]) -> int:
-    return sum(line["size"] for line, _ in block)
-
-
-def _seeds(lines: list[dict], least_size: int) -> Iterator[tuple[tuple[int, ...], list[dict]]]:
-    """The hashes and the lines of each seed of an outline."""
-    by_place = {line["place"]: line for line in lines}
-    for place, step in product(by_place, (1, -1)):
-        run, size = [], 0
-        while size < least_size and (line := by_place.get(place + step * len(run))):
-            run.append(line)
-            size += line["size"]
-        if size >= least_size:
-            yield tuple(line["hash"] for line in run[::step]), run[::step]
+    later = sift(texts, pairs)[0].join(pairs, DOCUMENT)
+    earlier = sift(texts, pairs.select(F.col("earlier_id").alias("doc_id")))[0].drop("version")
+    earlier = earlier.distinct().toDF("earlier_id", "earlier_text").hint("merge")
+    compared = Salting(pairs, "earlier_id").join(later, earlier)
+    schema = "doc_id bigint, version bigint, lines array<bigint>"
+    return map_batches(compared, partial(_whole_cuts, percent=percent), schema)
+
+
+def _whole_cuts(batches: Batches, percent: int) -> Batches:
+    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
+        words = text.lower().split()
+        return set(zip(*(words[n:] for n in range(_COPY_SHINGLE_WORDS)))) or {tuple(words)}
+
+    def is_copy(text: bytes, earlier: bytes) -> bool:
+        if text == earlier:
+            return True
+        ours, theirs = shingles(text), shingles(earlier)
+        return 100 * len(ours & theirs) >= percent * max(len(ours), len(theirs))
+
+    for batch in batches:
+        sides = (batch[name].cast(pa.binary()).fill_null(b"") for name in ("text", "earlier_text"))
+        texts, earlier = (side.to_pylist() for side in sides)
+        lines = pa.array([[0, text.count(b"\n")] for text in texts], pa.list_(pa.int64()))
+        cuts = batch.select(DOCUMENT).append_column("lines", lines)
+        yield cuts.filter(pa.array(map(is_copy, texts, earlier), pa.bool_()))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -38,24 +38,26 @@ def patience_matches(later: Sequence[int], earlier: Sequence[int]) -> list[Match
     return sorted(matches)
 
 
-def with_moves(later: Sequence[int], earlier: Sequence[int], matches: list[Match]) -> list[Match]:
-    """Also match the runs that a diff must leave out, because they were moved or repeated."""
-    aligned, everything, following = dict(matches), [], len(earlier)
-    counts = Counter(earlier)
-    first_places = {line: at for at, line in reversed(list(enumerate(earlier)))}
-    first_pairs = {pair: at for at, pair in reversed(list(enumerate(pairwise(earlier))))}
-    for at, line in enumerate(later):
-        if at in aligned and counts[line] == 1:
-            place = aligned[at]
-        elif following < len(earlier) and earlier[following] == line:
-            place = following
-        else:
-            place = first_pairs.get(tuple(later[at : at + 2]), first_places.get(line))
-            place = aligned.get(at, place)
-        following = len(earlier) if place is None else place + 1
-        if place is not None:
-            everything.append((at, place))
-    return everything
+def matches_with_moves(later: Sequence[int], earlier: Sequence[int]) -> list[Match]:
+    """Also align what one diff must leave out, because it was moved or repeated.
+
+    The diff is run again on what is unmatched, one half at a time against the earlier lines that
+    it could match. Halving keeps the work near linear even for lines in reverse order.
+    """
+    places = defaultdict(list)
+    for place, line in enumerate(earlier):
+        places[line].append(place)
+    aligned, waiting = {}, [[at for at, line in enumerate(later) if line in places]]
+    while waiting:
+        ours = waiting.pop()
+        lines = [later[at] for at in ours]
+        theirs = sorted(place for line in set(lines) for place in places[line])
+        for i, j in patience_matches(lines, [earlier[place] for place in theirs]):
+            aligned[ours[i]] = theirs[j]
+        unmatched = [at for at in ours if at not in aligned]
+        if unmatched and len(ours) > 1:
+            waiting += unmatched[: len(unmatched) // 2], unmatched[len(unmatched) // 2 :]
+    return sorted(aligned.items())
 
 
 def longest_rising(matches: Sequence[Match]) -> list[Match]:

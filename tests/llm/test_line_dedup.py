@@ -8,10 +8,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linklex.llm.line_dedup import find_repeated_blocks, remove_repeated_blocks
-from linklex.llm.patience import longest_rising, patience_matches, with_moves
-from tests.llm.support import documents, prose
-from tests.support import bag
+from linklex.llm import line_blocks, patience
+from linklex.llm.line_blocks import find_repeated_blocks
+from linklex.llm.line_dedup import remove_repeated_blocks
+from linklex.llm.patience import longest_rising, matches_with_moves, patience_matches
+from tests.llm.support import documents, prose, with_edits
+from tests.support import bag, rows
 
 SEQUENCES = st.lists(st.integers(0, 7), max_size=14)
 
@@ -39,7 +41,7 @@ def test_patience_sorting_finds_a_longest_rising_run(places):
 def test_matches_are_equal_lines_in_order_and_moves_cover_the_rest(later, earlier):
     matches = patience_matches(later, earlier)
     assert all(i < next_i and j < next_j for (i, j), (next_i, next_j) in pairwise(matches))
-    everything = with_moves(later, earlier, matches)
+    everything = matches_with_moves(later, earlier)
     assert all(later[i] == earlier[j] for i, j in matches + everything)
     assert [i for i, _ in everything] == [i for i, item in enumerate(later) if item in earlier]
 
@@ -48,6 +50,38 @@ def test_unique_lines_decide_which_of_the_repeated_ones_match():
     assert patience_matches("x}a}y", "}b}a}c}") == [(1, 2), (2, 3), (3, 4)]
 
 
+def test_only_what_the_diff_aligns_becomes_a_block(monkeypatch):
+    later, earlier = (
+        [line_blocks._Seed(place, place, place, place, line) for place, line in enumerate(lines)]
+        for lines in ("cdeab", "abcde")
+    )
+    assert line_blocks._common_blocks(later, earlier) == [[0, 2, 2, 4], [3, 4, 0, 1]]
+    monkeypatch.setattr(patience, "patience_matches", lambda later, earlier: [])
+    assert line_blocks._common_blocks(later, earlier) == []
+
+
+def test_the_rarest_line_of_a_run_chooses_its_partner(spark):
+    docs = documents(spark, [text(1), text(2, 1), text(3, 1, 4), text(3, 1, 4, 5, 1)])
+    blocks = find_repeated_blocks(docs).where("doc_id = 3")
+    places = blocks.select("earlier_id", "first_line", "last_line")
+    assert sorted(rows(places)) == [(0, 4, 4), (2, 0, 2)]
+
+
+def test_a_long_first_holder_is_not_sent_to_all_who_quote_it(spark, monkeypatch):
+    monkeypatch.setattr(line_blocks, "map_batches", lambda to_align, *_: to_align)
+    docs = documents(spark, [text(*range(500)), *(text(n, 1000 + n) for n in range(500))])
+    assert [len(numbers) for (numbers,) in rows(find_repeated_blocks(docs))] == [13] * 500
+
+
+def test_an_edited_copy_can_go_whole_while_a_long_quote_keeps_its_frame(spark, as_if_large):
+    original, quote = prose(1, 600, 60), passage(2, 200)
+    copies = [with_edits(original, 1 + seed % 12, seed) for seed in range(40)]
+    quoting = [f"{passage(seed, 70)}\n{quote}" for seed in (3, 4)]
+    docs = documents(spark, [original, *copies, *quoting, (0, None)])
+    result = remove_repeated_blocks(docs, drop_emptied=True, copy_percent=80)
+    assert set(rows(result)) == {(0, original), (0, None), (41, quoting[0]), (42, passage(4, 70))}
+
+
 def test_hand_worked_blocks(spark):
     short_lines = [f"x{n} = f({n})" for n in range(9)]
     cases = [
