@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before it kept, and all but the last return them with
 their own columns. A stage that changes texts brings ``n_chars`` up to date. How a stage treats
 nulls, repeated rows and empty input is said by the operator that it calls. Extra columns are
-carried along whatever their names.
+carried along whatever their names. Every stage reads whole texts of any length, and where documents
+tie, the smaller id stays.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the blocks that an earlier document has. A document of nothing else goes."""
-    return _remeasured(remove_repeated_blocks(docs, drop_emptied=True))
+    """Cut the blocks that an earlier document has. A document of nothing else goes.
+
+    So does an edited copy, as no later stage could tell its scraps for what they are.
+    """
+    return _remeasured(remove_repeated_blocks(docs, drop_emptied=True, copy_percent=80))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
