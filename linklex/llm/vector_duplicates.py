@@ -232,7 +232,7 @@ def _visit(grid: _Grid, batches: Batches) -> Batches:
 
 
 def _sends_to(home: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """True for a shard and itself, and one way round for two. Each sends to half of the others."""
+    """True for a shard and itself, and in one order for two. Each sends to half of the others."""
     return (home < other) == ((home + other) % 2 == 1)
 
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linklex.llm import near_duplicates, superminhash
+from linklex.llm import near_duplicates, queries, superminhash
 from linklex.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.llm.support import documents, least_reachable_ids, prose, with_edits
 from tests.support import bag, rows
@@ -117,3 +117,11 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_the_ready_made_query_links_from_85_percent_of_three_word_shingles(spark, tmp_path):
+    sizes = {"a": (102, 87), "b": (102, 86)}
+    texts = [" ".join(f"{stem}{n}" for n in range(size)) for stem in sizes for size in sizes[stem]]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(rows(queries.near_duplicate_groups(spark, str(tmp_path))))
+    assert found == [(0, 100, 0, True), (1, 85, 0, False), (2, 100, 2, True), (3, 84, 3, True)]

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from linklex.llm.batch_encoding import tokenizer_file
-from linklex.llm.packing import TOKEN_TYPE
+from linklex.llm.batch_encoding import TOKEN_TYPE, tokenizer_file
 from linklex.llm.queries import PACKING_TOKENIZER
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, prose, with_edits
 
 CLEAN = {doc_id: prose(doc_id, 60 + 3 * doc_id, 15 + doc_id % 40) for doc_id in range(80)}
+CLEAN[80] = prose(80, 100_000, 30)
 JUNK = {doc_id: prose(doc_id).upper().replace(" ", "!! ") for doc_id in range(100, 130)}
 PLANTED = {
     200: CLEAN[20],
@@ -22,6 +22,7 @@ PLANTED = {
     203: f"{prose(203)} token=abcdef123",
     204: CLEAN[22].replace(" the ", " The ").replace(" of ", "  of "),
     205: f"{prose(205)} {CLEAN[3].replace(chr(10), ' ')} {prose(206)}",
+    206: with_edits(CLEAN[45], 3, seed=0),
 }
 
 
@@ -52,7 +53,7 @@ def test_each_stage_catches_its_own_cases(spark, corpus, tmp_path):
         affected[name], before = {row.doc_id for row in before - after}, after
     assert affected == {
         "quality_classifier": set(JUNK),
-        "line_dedup": {200, 201, 202, 205},
+        "line_dedup": {200, 201, 202, 205, 206},
         "minhash_near_dedup": {204},
         "secret_scan": {203},
     }

@@ -1,5 +1,6 @@
 """The quality classifier."""
 
+import zlib
 from random import Random
 
 import numpy as np
@@ -110,6 +111,32 @@ def test_without_both_labels_all_texts_score_alike(spark, labels, score):
     assert rows(quality.score_quality(docs, model).select("score")) == [(score,)] * 3
 
 
+def test_calibration_uses_the_scores_of_fits_that_each_leave_one_example_out(spark):
+    texts, labels = list(map(sample_text, range(40))), np.random.default_rng(0).integers(0, 2, 40)
+    labels[::3] = 0
+    labelled = spark.createDataFrame(enumerate(labels.tolist()), LABELS)
+    fitted = quality.fit_quality_model(documents(spark, texts), labelled, n_features=16)
+    points, steps = fitted.features(text_statistics(pa.array(texts))), []
+    for point, others in zip(points, ~np.eye(40, dtype=bool)):
+        gram = points[others].T @ points[others] + 0.05 * np.eye(16)
+        weights = np.linalg.solve(gram, points[others].T @ (labels[others] - labels.mean()))
+        steps.append(round((point @ weights + labels.mean()) / quality._CALIBRATION_STEP))
+    bins = [
+        (step * quality._CALIBRATION_STEP, labels[np.equal(steps, step)].sum(), steps.count(step))
+        for step in sorted(set(steps))
+    ]
+    assert np.array(fitted.curve) == pytest.approx(np.array(quality.isotonic_curve(bins)))
+
+
+def test_held_out_labels_teach_nothing(spark, tmp_path):
+    is_held_out = [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in range(40)]
+    labels = spark.createDataFrame(enumerate(int(not held) for held in is_held_out), LABELS)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    documents(spark, map(sample_text, range(40))).write.parquet(f"{tmp_path}/documents.parquet")
+    scores = sorted(rows(queries.quality_scores(spark, str(tmp_path))))
+    assert scores == [(doc_id, held, 1.0, 1) for doc_id, held in enumerate(is_held_out)]
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_site):
     scores = queries.quality_scores(spark, medium_site).where("held_out")
     judged = scores.join(queries.read_table(spark, medium_site, "labels"), "doc_id")
