@@ -108,7 +108,7 @@ def _guess_guards(ways: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _last_true_guards(ways: DataFrame, guesses: DataFrame) -> DataFrame:
-    """``page, parent`` for each junction with a guard that no way at all gets round."""
+    """``page, parent`` for each junction with a guard that no way at all avoids."""
     ends = {
         "dst": guesses.where(F.size("guards") > 0).toDF("dst", "claimed"),
         "src": guesses.toDF("src", "guards"),

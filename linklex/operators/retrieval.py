@@ -4,6 +4,9 @@ The index stores each word's *champions*, its best few pages. They bound what th
 any score, and they give a search a floor that its last place is sure to reach. Only the rarer words
 of a search are then scanned. Common words whose bounds together stay under the floor cannot bring
 in a page by themselves, so they are only looked up for the pages found (Turtle and Flood, 1995).
+
+Where many searches would scan the same common words, that *stem* is searched once by itself. A page
+with no other word of a search can only be in its top list if it is in that of the stem.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ from linklex.sources.word_index import index_scan, index_sink
 K1 = 1.2
 B = 0.75
 
+# A stem is searched by itself if so many searches share it, and its words are on so many pages.
+STEM_SEARCHES = 4
+STEM_PAGES = 500
+
 # Scores that agree to this many decimals are tied. Bounds give way by more, so no tie is lost.
 _SCORE_DECIMALS = 9
 _SLACK = 1e-8
@@ -70,17 +77,13 @@ class SearchIndex:
         same known words are answered together.
         """
         require_top_size(n)
-        searches = lines.select(F.col("line").alias("search"), "line")
-        asked = materialize(prose_words(searches).select("search", "word").distinct())
+        words = prose_words(lines.select(F.col("line").alias("search"), "line"))
+        asked = materialize(words.select("search", "word").distinct())
         champions = materialize(self._champions(asked, n))
-        word_sets, queries = _distinct_queries(asked, champions)
-        terms = materialize(_plan_terms(queries, champions, n))
+        searches = _with_known_words(asked, champions)
         # The champions alone answer a search of one word.
-        postings = materialize(self._postings(terms.where(F.col("words") > 1)))
-        best = _best(_score_contenders(terms, champions, postings), "query", n)
-        answers = materialize(best.join(queries.select("query", "word_set"), "query"))
-        answered = salted_join(word_sets.select("search", "word_set"), answers, "word_set")
-        return answered.select("search", "page_id", "score", "place")
+        longer = searches.where(F.size("terms") > 1).select(F.inline("terms"))
+        return _answer(searches, champions, materialize(self._postings(longer)), n)
 
     def _champions(self, words: DataFrame, n: int) -> DataFrame:
         if n > self._champions_per_word:
@@ -106,61 +109,95 @@ def _best(scores: DataFrame, group: str, n: int) -> DataFrame:
     return top_per_group(scores, [group], [F.round("score", _SCORE_DECIMALS), "page_id"], n)
 
 
-def _distinct_queries(asked: DataFrame, champions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each search's ``word_set``, and each such set as a ``query`` with its ``terms``."""
+def _with_known_words(asked: DataFrame, champions: DataFrame) -> DataFrame:
+    """Each ``search`` with its ``terms``, the commonest first, and their ``word_set``."""
     ceiling = (F.col("score") + _SLACK).alias("ceiling")
     lexicon = champions.where(F.col("place") == 1).select("word", "page_count", ceiling)
     commonest_first = F.sort_array(F.collect_list(F.struct("page_count", "word", "ceiling")), False)
-    word_sets = materialize(
+    return materialize(
         salted_join(asked, lexicon, "word")
         .groupBy("search")
         .agg(commonest_first.alias("terms"))
         .withColumn("word_set", F.array_join("terms.word", " "))
     )
-    queries = word_sets.drop("search").dropDuplicates(["word_set"])
-    return word_sets, materialize(queries.withColumn("query", F.monotonically_increasing_id()))
+
+
+def _answer(searches: DataFrame, champions: DataFrame, postings: DataFrame, n: int) -> DataFrame:
+    """The top list of each ``search``. Each distinct word set is worked on once, as a ``query``."""
+    distinct = searches.select("word_set", "terms").dropDuplicates(["word_set"])
+    queries = materialize(distinct.withColumn("query", F.monotonically_increasing_id()))
+    terms = materialize(_plan_terms(queries, champions, n))
+    # The commonest word is a stem whose top list is stored.
+    leaders = salted_join(terms.where(F.col("pos") == 0), champions.drop("page_count"), "word")
+    answered = leaders.where(F.col("words") == 1).select("query", "page_id", "score")
+    hopefuls = leaders.where(F.col("words") > 1).select("query", "page_id")
+    terms = terms.where(F.col("words") > 1)
+
+    if not (stems := _shared_stems(queries, terms)).isEmpty():
+        stem_lists = _answer(stems, champions, postings, n)
+        hopefuls = hopefuls.union(stem_lists.select("search", "page_id"))
+        stem_sizes = stems.select("search", F.size("terms")).toDF("query", "stem_size")
+        is_scanned = F.col("is_scanned") & (F.col("pos") >= F.zeroifnull("stem_size"))
+        terms = terms.join(stem_sizes, "query", "left").withColumn("is_scanned", is_scanned)
+
+    best = _best(answered.union(_score_contenders(terms, hopefuls, postings)), "query", n)
+    answers = materialize(best.join(queries.select("query", "word_set"), "query"))
+    by_search = salted_join(searches.select("search", "word_set"), answers, "word_set")
+    return by_search.select("search", "page_id", "score", "place")
 
 
 def _plan_terms(queries: DataFrame, champions: DataFrame, n: int) -> DataFrame:
-    """Per ``query`` and ``word``, whether it ``is_scanned``, and the score ``needed`` of those."""
+    """A row for each ``word`` of each ``query``, with its ``floor`` and if it ``is_scanned``."""
     terms = queries.select("query", F.size("terms").alias("words"), F.posexplode("terms"))
     terms = terms.select("query", "words", "pos", "col.*")
     sure_scores = _totals(salted_join(terms, champions.drop("page_count"), "word"))
     floor = (F.col("score") - _SLACK).alias("floor")
     floors = _best(sure_scores, "query", n).where(F.col("place") == n).select("query", floor)
 
-    in_query, is_commonest = Window.partitionBy("query"), F.col("pos") == 0
-    may_reach_floor = F.sum("ceiling").over(in_query.orderBy("pos")) >= F.zeroifnull("floor")
+    in_query, is_rarer = Window.partitionBy("query"), F.col("pos") > 0
+    may_reach_floor = F.sum("ceiling").over(in_query.orderBy("pos")) >= F.col("floor")
     # Looking a word up for every page found costs more than scanning it, if it is on fewer pages.
     pages_found = F.sum(F.when(F.col("is_vital"), F.col("page_count")).otherwise(0)).over(in_query)
-    unscanned = F.sum(F.when(~F.col("is_scanned"), F.col("ceiling"))).over(in_query)
     return (
         terms.join(floors, "query", "left")
-        .withColumn("is_vital", ~is_commonest & may_reach_floor)
-        .withColumn("is_scanned", ~is_commonest & (F.col("page_count") <= pages_found))
-        .withColumns({"needed": F.zeroifnull("floor") - unscanned, "is_commonest": is_commonest})
-        .select("query", "words", "word", "is_commonest", "is_scanned", "needed")
+        .fillna({"floor": 0.0})
+        .withColumn("is_vital", is_rarer & may_reach_floor)
+        .withColumn("is_scanned", is_rarer & (F.col("page_count") <= pages_found))
     )
 
 
-def _score_contenders(terms: DataFrame, champions: DataFrame, postings: DataFrame) -> DataFrame:
-    """``query, page_id, score``, with the full score of every page that can be in a top list.
-
-    A query's commonest word is never scanned: a page with no other word must be its champion.
-    """
-    leaders = salted_join(terms.where("is_commonest"), champions, "word")
-    scanned = salted_join(postings, terms.where("is_scanned"), "word")
-    unscored = leaders.where(F.col("words") > 1).withColumn("score", F.lit(0.0))
-    found = _totals(scanned.unionByName(unscored.drop("place")), "needed")
-    contenders = materialize(found.where(F.col("score") >= F.col("needed")).drop("needed"))
-
-    unscanned = terms.where(~F.col("is_scanned")).select("query", "word")
-    wanted = salted_join(contenders.drop("score"), unscanned, "query")
-    parts = wanted.join(postings, ["word", "page_id"]), leaders.where(F.col("words") == 1)
-    for part in parts:
-        contenders = contenders.union(part.select(contenders.columns))
-    return _totals(contenders)
-
-
-def _totals(scores: DataFrame, *carried: str) -> DataFrame:
-    return scores.groupBy("query", "page_id", *carried).agg(F.sum("score").alias("score"))
+def _shared_stems(queries: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each query's longest stem that is worth a ``search``, which is named after the query."""
+    is_costly = F.col("is_scanned") & (F.col("page_count") >= STEM_PAGES)
+    ends = terms.where(is_costly & (F.col("pos") + 1 < F.col("words")))
+    if ends.isEmpty():
+        return ends
+    stems = materialize(
+        ends.join(queries, "query")
+        .select("query", F.slice("terms", 1, F.col("pos") + 1).alias("terms"))
+        .withColumn("word_set", F.array_join("terms.word", " "))
+    )
+    popular = stems.groupBy("word_set").count().where(F.col("count") >= STEM_SEARCHES)
+    shared = salted_join(stems, popular, "word_set", "left_semi")
+    longest = (F.max(name).alias(name) for name in ("word_set", "terms"))
+    return materialize(shared.groupBy(F.col("query").alias("search")).agg(*longest))
+
+
+def _score_contenders(terms: DataFrame, hopefuls: DataFrame, postings: DataFrame) -> DataFrame:
+    """The full ``score`` of the hopefuls and the scanned pages, where it can reach the floor."""
+    unscanned = F.sum(F.when(~F.col("is_scanned"), F.col("ceiling")))
+    needs = terms.groupBy("query").agg((F.max("floor") - unscanned).alias("needed"))
+    scanned = salted_join(postings, terms.where("is_scanned").select("query", "word"), "word")
+    unscored = hopefuls.withColumn("score", F.lit(0.0))
+    found = materialize(_totals(unscored.union(scanned.select(unscored.columns))))
+    contenders = salted_join(found, needs, "query").where(F.col("score") >= F.col("needed"))
+    contenders = materialize(contenders.select(found.columns))
+
+    looked_up = terms.where(~F.col("is_scanned")).select("query", "word")
+    wanted = salted_join(contenders.drop("score"), looked_up, "query")
+    others = wanted.join(postings, ["word", "page_id"]).select(found.columns)
+    return _totals(contenders.union(others))
+
+
+def _totals(scores: DataFrame) -> DataFrame:
+    return scores.groupBy("query", "page_id").agg(F.sum("score").alias("score"))

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from linklex.operators import retrieval
 from linklex.operators.retrieval import SearchIndex, build_search_index
 from tests.support import lines, rows, shuffle_meter
 
@@ -47,23 +48,25 @@ def site(spark, tmp_path_factory):
     return texts, path
 
 
-@pytest.mark.parametrize("n", [1, 10, 25])
-def test_equals_plain_bm25_with_ties(spark, site, as_if_large, n):
+@pytest.mark.parametrize(("n", "stem_pages"), [(1, 1000), (10, 20), (25, 1000)])
+def test_equals_plain_bm25_with_ties(spark, site, as_if_large, monkeypatch, n, stem_pages):
+    monkeypatch.setattr(retrieval, "STEM_PAGES", stem_pages)
     random, (texts, path) = Random(n), site
     searches = [phrase(random, 5) for _ in range(150)] + [phrase(random, 300), "", "unknown"]
     searches += ["all", "ALL unknown all", "all w0", "w0 all", "w0 all", "all w199 w198"]
+    searches += [f"all w0 w{1 + rare % 5} w{rare}" for rare in range(160, 200)]
     found = SearchIndex(spark, path).search(lines(spark, [*searches, None]), n)
     assert sorted(rows(found)) == plain_bm25(texts, searches, n)
 
 
-def test_a_common_word_is_not_scanned_for_each_search(spark, tmp_path):
-    texts = [f"list of pages name{page % 1000}" for page in range(3000)]
-    searches = [f"list name{number}" for number in range(500)]
+def test_common_words_are_not_scanned_for_each_search(spark, tmp_path):
+    texts, stems = [f"list of all pages name{n % 1000}" for n in range(3000)], ["list", "all pages"]
+    searches = [f"{stem} name{number}" for stem in stems for number in range(500)]
     index = build_search_index(pages(spark, texts), str(tmp_path / "index"))
     with shuffle_meter(spark) as shuffled:
         found = rows(index.search(lines(spark, searches)).select("search", "place", "page_id"))
-    last_pages = [page for search, _, page in sorted(found) if search == "list name7"]
-    assert last_pages == [2007, 1007, 7, *range(2999, 2992, -1)]
+    answers = [page for search, _, page in sorted(found) if search.endswith(" name7")]
+    assert answers == 2 * [2007, 1007, 7, *range(2999, 2992, -1)]
     assert shuffled.rows < len(texts) * len(searches) / 20
 
 
