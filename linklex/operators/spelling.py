@@ -71,7 +71,7 @@ def spelling_corrections(counts: DataFrame, ratio: int = FREQUENCY_RATIO) -> Dat
 def _meetings(suspects: DataFrame, corrections: DataFrame) -> Iterator[DataFrame]:
     """``suspect, correction`` pairs, among which is the best one of every suspect."""
     length, is_crowded = F.length("rest"), F.col("is_crowded")
-    while not corrections.isEmpty():
+    while True:
         yield _meet_by_deletions(
             suspects.where(length <= SHORT_LENGTH + MAX_EDITS),
             corrections.where(length <= SHORT_LENGTH),
@@ -84,6 +84,8 @@ def _meetings(suspects: DataFrame, corrections: DataFrame) -> Iterator[DataFrame
         met = salted_join(suspects.where(~is_crowded), corrections.where(~is_crowded), "bucket")
         yield met.select("suspect", "correction")
         suspects, corrections = suspects.where(is_crowded), corrections.where(is_crowded)
+        if suspects.isEmpty():
+            return
 
 
 def _cut_out_segments(words: DataFrame, role: str, edits: int) -> DataFrame:

@@ -69,6 +69,10 @@ def test_families_of_words_of_every_length(spark, as_if_large, monkeypatch, buck
     assert corrections(spark, counts) == by_comparing_all_pairs(counts)
 
 
+def test_no_word_is_frequent_enough(spark):
+    assert corrections(spark, {"cat": 9, "cot": 1}) == []
+
+
 def test_very_long_words(spark):
     word = "".join(Random(0).choices("abcü", k=6000))
     variants = ["x" + word + "x", word[1:3000] + word[3001:], "xxx" + word[3:], word[:-1]]

@@ -9,6 +9,7 @@ from unittest import mock
 
 import pytest
 
+from linklex.concurrency import side_by_side
 from linklex.graph import forest
 from linklex.graph.backbone import link_backbone
 from linklex.graph.cuts import league_min_cut
@@ -147,15 +148,33 @@ def expected(name, *site):
     return sorted(ANALYSES[name][2](*site), key=lambda row: row[:2])
 
 
+def sample_site(folder):
+    def table(query):
+        return sql_rows(folder, f"WITH {common_sql.LEAGUES} {query}")
+
+    listed = table("FROM members WHERE page IN (FROM dump_pages)")
+    leagues = ({p for name, p in listed if name == league} for league in ("featured", "disputed"))
+    return table("FROM links"), *leagues
+
+
 @pytest.mark.parametrize("name", ANALYSES)
-class TestOnHardShapes:
+class TestEachAnalysis:
     @pytest.fixture(scope="class")
     @staticmethod
-    def results(spark, compute_ahead):
-        return compute_ahead(lambda name: analyse(spark, name, *shapes()))
+    def results(spark, small_site, compute_ahead):
+        return compute_ahead(
+            lambda name: side_by_side(
+                spark,
+                lambda: analyse(spark, name, *shapes()),
+                lambda: sorted(rows(QUERIES[name](spark, small_site))),
+            )
+        )
 
-    def test_equals_the_definition(self, results, name):
-        assert results[name].result() == expected(name, *shapes())
+    def test_on_hard_shapes(self, results, name):
+        assert results[name].result()[0] == expected(name, *shapes())
+
+    def test_on_the_sample_site(self, results, small_site, name):
+        assert results[name].result()[1] == expected(name, *sample_site(small_site))
 
 
 @pytest.mark.parametrize("name", ANALYSES)
@@ -170,22 +189,6 @@ class TestOnRandomGraphsSpreadOverManyTasks:
         assert results[name].result() == expected(name, *random_tangles())
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-class TestOnTheSampleSite:
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def results(spark, small_site, compute_ahead):
-        return compute_ahead(lambda name: sorted(rows(QUERIES[name](spark, small_site))))
-
-    def test_equals_the_definition(self, results, small_site, name):
-        def table(query):
-            return sql_rows(small_site, f"WITH {common_sql.LEAGUES} {query}")
-
-        listed = table("FROM members WHERE page IN (FROM dump_pages)")
-        leagues = ({p for n, p in listed if n == league} for league in ("featured", "disputed"))
-        assert results[name].result() == expected(name, table("FROM links"), *leagues)
-
-
 @pytest.mark.parametrize("name", ["league_gateways", "league_path_load"])
 class TestOnAVeryDeepSite:
     """A chain of 1,000 pages leads to 1,100 diamonds in a row, which have 2**1100 routes."""
