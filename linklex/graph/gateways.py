@@ -4,7 +4,7 @@ A page *guards* another if it lies on every path from the league to that one.
 
 1. A page with one way in is guarded by the page before it. Such pages form trees, which are folded
    into their roots by pointer doubling, again and again while that uncovers new chains. So long
-   chains, rings and rows of diamonds take a logarithmic number of steps.
+   chains, rings, two-way streets and rows of diamonds take a logarithmic number of steps.
 2. A breadth-first search over the remaining junctions gives each the guards that its shortest ways
    have in common. On a well-linked site, most have none and are done.
 3. Each remaining guard is a claim that every link into its page must bear out. Refutations spread
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from linklex.graph.forest import climb, has_chain, sole_ways_in, subtree_sums
 from linklex.graph.iteration import own, settle
+from linklex.graph.streets import as_nodes, as_pages, page_of, with_lanes
 from linklex.graph.structure import LinkGraph, without_edges_at
 from linklex.operators.skew import salted_join, salted_lookups
 from linklex.scratch import materialize
@@ -37,16 +38,27 @@ def league_gateways(graph: LinkGraph, league: DataFrame) -> DataFrame:
     a guard, such as a member. ``cut_off`` counts the pages that a page guards.
     """
     members = graph.members(league)
-    trees, ways = _fold_trees(without_edges_at(graph.simple_links, dst=members))
-    guesses = _guess_guards(ways, members)
-    junctions = guesses.select("page").join(_last_true_guards(ways, guesses), "page", "left")
-    folded = salted_join(trees, guesses.select(F.col("page").alias("root")), "root", "left_semi")
-    gateways = materialize(junctions.unionByName(folded.select("page", "parent")))
+    links = with_lanes(without_edges_at(graph.simple_links, dst=members)).drop("length")
+    tree = _dominator_tree(links, as_nodes(members, links))
+    # A page guards whatever one of its lanes does. Its own gateway lies above any such lane.
+    owners = tree.select(page_of("page"), "page", page_of("parent")).toDF("page", "parent", "above")
+    gateway = F.coalesce("above", page_of("parent")).alias("parent")
+    gateways = as_pages(tree).join(owners, ["page", "parent"], "left").select("page", gateway)
+    gateways = materialize(gateways)
     cut_off = (F.col("size") - 1).alias("cut_off")
     sized = gateways.join(_subtree_sizes(gateways), "page")
     return sized.select("page", F.col("parent").alias("gateway"), cut_off)
 
 
+def _dominator_tree(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``page`` that is reached, with its last guard for its ``parent``."""
+    trees, ways = _fold_trees(links)
+    guesses = _guess_guards(ways, starts)
+    junctions = guesses.select("page").join(_last_true_guards(ways, guesses), "page", "left")
+    folded = salted_join(trees, guesses.select(F.col("page").alias("root")), "root", "left_semi")
+    return materialize(junctions.unionByName(folded.select("page", "parent")))
+
+
 def _fold_trees(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pages whose gateway is plain to see, and the ``src, dst, via`` ways between the others.
 
@@ -135,7 +147,8 @@ def _last_true_guards(ways: DataFrame, guesses: DataFrame) -> DataFrame:
         materialize(claims.withColumn("changed", F.lit(True))),
         absorb=lambda heard: heard.groupBy("page").agg(*outcome),
     ).where(F.col("last.level") > _REFUTED_LEVEL)
-    holder, place = (F.split("page", " ")[part].cast("bigint") for part in (0, 1))
+    holder = F.split("page", " ")[0].cast(ways.schema["dst"].dataType)
+    place = F.split("page", " ")[1].cast("int")
     return upheld.groupBy(holder.alias("page")).agg(F.max_by("last.page", place).alias("parent"))
 
 

@@ -2,7 +2,7 @@
 
 A forward pass counts each page's shortest routes. A backward pass then hands one unit from every
 page up those routes, in proportion to the counts. Both passes first fold the pages that have only
-one way in, so their steps follow the junctions on the longest route and not its links.
+one way in or lie on a two-way street, so their steps follow only the junctions of a route.
 
 Counts double with every diamond in a row, and would soon overflow any number. So they are kept as
 logarithms: a *bundle* of routes is their ``length`` and the ``log_count`` of them.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linklex.graph.forest import Folding, has_chain, sole_ways_in, subtree_sums
 from linklex.graph.iteration import is_own, own, settle
+from linklex.graph.streets import as_nodes, as_pages, with_lanes
 from linklex.graph.structure import LinkGraph, reverse, without_edges_at
 from linklex.operators.skew import salted_join, salted_lookups
 from linklex.scratch import materialize
@@ -33,7 +34,8 @@ def league_path_load(graph: LinkGraph, league: DataFrame) -> DataFrame:
     """
     members = graph.members(league)
     links = without_edges_at(graph.simple_links, dst=members)
-    routes = _count_routes(links.withColumn("weight", _single_route(1)), members)
+    edges = with_lanes(links).select("src", "dst", _single_route(F.col("length")).alias("weight"))
+    routes = as_pages(_count_routes(edges, as_nodes(members, edges)))
 
     ends = {end: routes.toDF(end, f"to_{end}") for end in ("src", "dst")}
     share = F.exp(F.col("to_src.log_count") - F.col("to_dst.log_count")).alias("weight")
@@ -113,7 +115,7 @@ def _bundle(length: Column, log_count: Column) -> Column:
     return F.struct(length.cast("bigint").alias("length"), log_count.alias("log_count"))
 
 
-def _single_route(length: int) -> Column:
+def _single_route(length: Column | int) -> Column:
     return _bundle(F.lit(length), F.lit(0.0))
 
 

@@ -96,6 +96,10 @@ def chain(*pages):
     return list(pairwise(pages))
 
 
+def street(*pages):
+    return chain(*pages) + chain(*pages[::-1])
+
+
 def layers(*groups):
     return [link for upper, lower in pairwise(groups) for link in product(upper, lower)]
 
@@ -106,14 +110,17 @@ def diamonds(first, count):
 
 
 def shapes():
-    """Rings, diamonds, a ladder, a two-way street, late detours, and pages that nobody reaches."""
+    """Rings, diamonds, a ladder, two-way streets, late detours, and pages that nobody reaches."""
     links = [
         *chain(1, *range(100, 140), 105, 105),
         *chain(120, 200),
         *diamonds(200, 6),
         *layers([218], [300, 301], [302, 303], [304, 305], [306], [307, 308]),
-        *chain(2, 400, 401, 402, 403, 404, 403, 402, 401, 400),
-        *chain(3, 404, 2),
+        *street(2, *range(400, 405), 3),
+        *street(130, *range(410, 420), 130),
+        *street(402, *range(420, 430)),
+        *layers([423, 426], [440]),
+        *layers([412, 413], [441]),
         *chain(2, 500, 501, 502, 503),
         *chain(500, *range(510, 520), 502),
         *chain(*range(600, 610), 600, 501),
@@ -124,13 +131,16 @@ def shapes():
 
 
 def random_tangles():
-    """Small sparse graphs side by side, each a tree with a few more links, under shuffled ids."""
+    """Small sparse graphs side by side, each a tree with more links and a damaged street."""
     random, links, members, goals = Random(5), [], set(), set()
     ids = random.sample(range(-2000, 2000), 1000)
     for pages in (ids[first : first + 20] for first in range(0, 1000, 20)):
         links += [(random.choice(pages[max(n - 5, 0) : n]), pages[n]) for n in range(1, 20)]
         links += [tuple(random.choices(pages, k=2)) for _ in range(random.randrange(2, 25))]
         links += random.choices(links[-30:], k=10)
+        lane = range(10_000 + 10 * pages[0], 10_004 + 10 * pages[0])
+        links += street(random.choice(pages), *lane, random.choice(pages))
+        links[random.randrange(-10, 0)] = random.choice(lane), random.choice(pages)
         members.update(random.sample(pages[:3], random.randint(1, 2)))
         goals.update(random.sample(pages[12:], 2))
     return links + [(page, ids[19]) for page in ids[::9]], members, goals
@@ -191,14 +201,14 @@ class TestOnRandomGraphsSpreadOverManyTasks:
 
 @pytest.mark.parametrize("name", ["league_gateways", "league_path_load"])
 class TestOnAVeryDeepSite:
-    """A chain of 1,000 pages leads to 1,100 diamonds in a row, which have 2**1100 routes."""
+    """A chain and a street of 500 pages each lead to 1,100 diamonds, with 2**1100 routes."""
 
     LAST = 1000 + 3 * 1100
 
     @pytest.fixture(scope="class")
     @staticmethod
     def results(spark, compute_ahead):
-        links = chain(*range(1001)) + diamonds(1000, 1100)
+        links = chain(*range(501)) + street(*range(500, 1001)) + diamonds(1000, 1100)
         with mock.patch.object(Network, "send", autospec=True, side_effect=Network.send) as steps:
             return compute_ahead(lambda name: analyse(spark, name, links, {0})), steps.call_count
 
