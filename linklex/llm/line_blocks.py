@@ -58,7 +58,7 @@ def find_repeated_blocks(docs: DataFrame, block_chars: int = 50) -> DataFrame:
     )
     rarest_first = Window.partitionBy(*DOCUMENT, "extent").orderBy("choice")
     paired = (
-        salted_join(materialize(_wishes(seeds)), offers, "wanted")
+        salted_join(materialize(_wishes(seeds)), materialize(offers), "wanted")
         .repartition(*DOCUMENT)
         .withColumn("turn", F.row_number().over(rarest_first))
         .where(F.col("turn") == 1)
