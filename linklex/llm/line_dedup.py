@@ -24,12 +24,15 @@ from linklex.llm.line_blocks import (
 )
 from linklex.llm.sieve import sift
 from linklex.llm.workers import Batches, map_batches
-from linklex.operators.skew import Salting, salted_join
+from linklex.operators.skew import salted_join
 from linklex.scratch import materialize
 
 # An edited copy is told by its runs of so many words.
 _COPY_SHINGLE_WORDS = 5
 
+# The suspected copies of one document are compared with it in portions of about this size.
+_COPY_PORTION_BYTES = 2**18
+
 
 def remove_repeated_blocks(
     docs: DataFrame,
@@ -122,17 +125,28 @@ def _edited_copies(texts: DataFrame, found: DataFrame, percent: int) -> DataFram
     sizes = materialize(texts.groupBy(DOCUMENT).agg(F.max(F.octet_length("text")).alias("size")))
     losses = found.groupBy(*DOCUMENT, "earlier_id").count().join(sizes, DOCUMENT)
     earlier_sizes = sizes.toDF("earlier_id", "earlier_version", "earlier_size")
-    main_partner = F.min(F.struct(-F.col("count"), "earlier_id"))["earlier_id"]
+    main_partner = F.min(F.struct(-F.col("count"), "earlier_id"))["earlier_id"].alias("earlier_id")
+    is_same = F.bool_or(F.col("version") == F.col("earlier_version")).alias("is_same")
     pairs = materialize(
         salted_join(materialize(losses), earlier_sizes, "earlier_id")
         .where(2 * F.least("size", "earlier_size") >= F.greatest("size", "earlier_size"))
-        .groupBy(DOCUMENT)
-        .agg(main_partner.alias("earlier_id"))
+        .groupBy(*DOCUMENT, "size")
+        .agg(main_partner, is_same)
+        # The ordinary cuts leave nothing of an exact copy.
+        .where(~F.col("is_same"))
     )
-    later = sift(texts, pairs)[0].join(pairs, DOCUMENT)
-    earlier = sift(texts, pairs.select(F.col("earlier_id").alias("doc_id")))[0].drop("version")
-    earlier = earlier.distinct().toDF("earlier_id", "earlier_text").hint("merge")
-    compared = Salting(pairs, "earlier_id").join(later, earlier)
+    portions = F.least(F.ceil(F.sum("size") / _COPY_PORTION_BYTES), F.count("*")).alias("portions")
+    partners = materialize(pairs.groupBy("earlier_id").agg(portions))
+    portion = F.pmod(F.xxhash64(*DOCUMENT), "portions").alias("portion")
+    dealt = salted_join(pairs, partners, "earlier_id").select(*DOCUMENT, "earlier_id", portion)
+    later = sift(texts, pairs)[0].join(materialize(dealt), DOCUMENT)
+
+    partners = partners.withColumnRenamed("earlier_id", "doc_id")
+    earlier = sift(texts, partners)[0].join(partners, "doc_id").distinct()
+    every_portion = F.explode(F.sequence(F.lit(0), F.col("portions") - 1))
+    earlier = earlier.select("doc_id", every_portion, "text")
+    earlier = earlier.toDF("earlier_id", "portion", "earlier_text").hint("merge")
+    compared = later.join(earlier, ["earlier_id", "portion"])
     schema = "doc_id bigint, version bigint, lines array<bigint>"
     return map_batches(compared, partial(_whole_cuts, percent=percent), schema)
 
@@ -143,8 +157,6 @@ def _whole_cuts(batches: Batches, percent: int) -> Batches:
         return set(zip(*(words[n:] for n in range(_COPY_SHINGLE_WORDS)))) or {tuple(words)}
 
     def is_copy(text: bytes, earlier: bytes) -> bool:
-        if text == earlier:
-            return True
         ours, theirs = shingles(text), shingles(earlier)
         return 100 * len(ours & theirs) >= percent * max(len(ours), len(theirs))
 
