@@ -39,15 +39,15 @@ def page_rank(
     lobby = next(n for n in count(_SMALLEST_ID) if pages.where(F.col("page") == n).isEmpty())
     entrances = starts.select(F.lit(lobby), "page", F.lit(1 / start_count))
     tired = F.when(F.col("page") == lobby, 1 - DAMPING).otherwise(0.0)
-
+    score = (F.sum(F.col("score") * F.col("weight")) + tired).alias("score")
+    waiting = pages.sparkSession.range(1, numPartitions=1).select(F.lit(lobby), F.lit(1.0))
     with Network(_reader_moves(graph.links, pages, entrances, lobby)) as network:
-
-        def step(scores: DataFrame) -> DataFrame:
-            return _weighted_sums(network, scores).withColumn("score", F.col("score") + tired)
-
-        # The first step only spreads the readers over their starting pages.
-        waiting = pages.sparkSession.range(1, numPartitions=1).select(F.lit(lobby), F.lit(1.0))
-        scores = repeat(step, waiting.toDF("page", "score"), iterations + 1)
+        scores = repeat(
+            lambda scores: network.send(scores).groupBy("page").agg(score),
+            waiting.toDF("page", "score"),
+            # The first step only spreads the readers over their starting pages.
+            times=iterations + 1,
+        )
     return pages.select("page").join(scores, "page", "left").fillna({"score": 0.0})
 
 
@@ -92,7 +92,7 @@ def _reader_moves(
     stranding = salted_join(moves, dead_ends, "dst", "left_semi").select("src", "weight")
     idle = moves.sparkSession.range(1, numPartitions=1).select(F.lit(lobby), F.lit(0.0))
     exits = stranding.union(idle).groupBy("src").agg((DAMPING * F.sum("weight")).alias("weight"))
-    return moves.unionByName(exits.withColumn("dst", F.lit(lobby)))
+    return moves.unionByName(materialize(exits).withColumn("dst", F.lit(lobby)))
 
 
 def _weighted_sums(network: Network, scores: DataFrame) -> DataFrame:
