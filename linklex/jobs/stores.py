@@ -2,7 +2,7 @@
 
 Every update takes a batch name. An update that is stopped can be run again under the same name,
 and one that has finished changes nothing when it is repeated and returns the same report. A batch
-looks up only its own keys, so a small one shuffles none of the stored rows.
+looks up only its own keys. It shuffles no large snapshot, and reads only the buckets that it needs.
 """
 
 from __future__ import annotations

@@ -22,6 +22,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` come from. Unlike an estimate, no join inflates it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    scans = (source for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(scan.relation().sizeInBytes() for scan in scans)
+
+
 def task_count(rows: DataFrame) -> int:
     """The width for a shuffle of ``rows`` that adaptive execution is not allowed to narrow.
 

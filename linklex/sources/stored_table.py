@@ -6,11 +6,12 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linklex import files
+from linklex.sources.buckets import Watch, scan_by_key, write_by_key
 
 # Once this many change sets have piled up, the next upsert folds them into a new snapshot.
 MAX_CHANGE_SETS = 16
@@ -21,6 +22,9 @@ COMMITS_PER_FOLDER = 50
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
+# The first batch is named after the first table's rows, from which any others follow.
+_LOAD_NAME = "load of {count} rows with checksum {checksum}"
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -43,6 +47,9 @@ class Store:
     own, and counts from the moment an empty marker file in ``commits`` names that folder and the
     batch. A stop at any point thus leaves all tables old or all new, and a batch offered again is
     recognized. A store has one writer at a time.
+
+    A large snapshot is bucketed by its key. No batch shuffles it, and a small one reads only the
+    buckets of its own keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, layouts: Mapping[str, Layout]):
@@ -62,8 +69,8 @@ class Store:
     def read(self, table: str, keys: DataFrame | None = None) -> DataFrame:
         """A table's current rows, or only those with the given ``keys``.
 
-        Few keys are broadcast to the scan, so that the stored rows are not shuffled. Spark goes by
-        their size, so they should be materialized.
+        The keys are read more than once, and broadcast if Spark knows them to be few. So they
+        should be materialized.
         """
         return self._merge(table, _live_folders(self._commits()), keys)
 
@@ -81,13 +88,16 @@ class Store:
 
     def load(self, tables: Tables) -> None:
         """Start the store. Loading the same rows again changes nothing; others are refused."""
+        first, columns = next(iter(self._columns.items()))
         if commits := self._commits():
-            if commits[0].batch != self._load_name(tables):
+            offered = tables[first].agg(*_fingerprint(columns)).first()
+            if commits[0].batch != _LOAD_NAME.format_map(offered):
                 raise FileExistsError(f"{self._path} holds a store that began with other rows")
             return
-        folder = self._write_snapshot(tables)
-        written = {name: self._merge(name, [folder.name]) for name in tables}
-        self._commit(folder, self._load_name(written))
+        written = Observation()
+        watches = {first: lambda rows: rows.observe(written, *_fingerprint(columns))}
+        folder = self._write_snapshot(tables, watches)
+        self._commit(folder, _LOAD_NAME.format_map(written.get))
 
     def replace(self, tables: Tables, batch: str) -> None:
         """Make these rows the whole tables, unless ``batch`` is in the store already."""
@@ -122,26 +132,23 @@ class Store:
             report.write.parquet(f"{self._path}/reports/{folder.name}")
         self._commit(folder, batch)
 
-    def _load_name(self, tables: Tables) -> str:
-        """A batch name made from the first table's rows, from which any others follow."""
-        name, columns = next(iter(self._columns.items()))
-        count, checksum = tables[name].agg(F.count("*"), F.bit_xor(F.xxhash64(*columns))).first()
-        return f"load of {count} rows with checksum {checksum}"
-
     def _merge(
         self, table: str, folders: Sequence[str], keys: DataFrame | None = None
     ) -> DataFrame:
         schema, key = self._layouts[table].schema, list(self._layouts[table].key)
+        paths = [f"{self._path}/{name}/{table}" for name in folders]
 
-        def scan(kind: str, fields: str) -> DataFrame:
-            paths = (f"{self._path}/{name}/{table}" for name in folders if name.startswith(kind))
-            rows = self._spark.read.schema(fields).parquet(*paths)
+        def asked_for(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys, key, "left_semi").select(*rows.columns)
 
-        snapshot = scan(_SNAPSHOT, schema)
-        if not any(name.startswith(_CHANGES) for name in folders):
+        if has_snapshot := any(name.startswith(_SNAPSHOT) for name in folders):
+            snapshot = asked_for(scan_by_key(self._spark, paths.pop(0), schema, key, keys))
+        else:
+            snapshot = self._spark.read.schema(schema).parquet()
+        if not paths:
             return snapshot
-        changes = scan(_CHANGES, f"{schema}, _live BOOLEAN, _version INT")
+        reader = self._spark.read.schema(f"{schema}, _live BOOLEAN, _version INT")
+        changes = asked_for(reader.parquet(*paths))
         values = [name for name in snapshot.columns if name not in key]
         changed = (
             changes.groupBy(*key)
@@ -149,7 +156,7 @@ class Store:
             .select(*key, "newest.*")
             .where("_live")
         )
-        if folders[0].startswith(_SNAPSHOT):
+        if has_snapshot:
             untouched = snapshot.join(changes, key, "left_anti")
             changed = changed.unionByName(untouched, allowMissingColumns=True)
         return changed.select(*snapshot.columns)
@@ -158,10 +165,13 @@ class Store:
         self._written.append(files.OwnedFolder(self._spark, self._path, kind))
         return self._written[-1]
 
-    def _write_snapshot(self, tables: Tables) -> files.OwnedFolder:
+    def _write_snapshot(
+        self, tables: Tables, watches: Mapping[str, Watch] | None = None
+    ) -> files.OwnedFolder:
         folder = self._new_folder(_SNAPSHOT)
-        for name, columns in self._columns.items():
-            tables[name].select(*columns).write.parquet(f"{folder.path}/{name}")
+        for name, layout in self._layouts.items():
+            rows = tables[name].select(*self._columns[name])
+            write_by_key(rows, f"{folder.path}/{name}", layout.key, (watches or {}).get(name))
         return folder
 
     def _commits(self) -> list[_Commit]:
@@ -211,6 +221,10 @@ class StoredTable:
         self.store.upsert({"rows": rows}, batch, None if deletes is None else {"rows": deletes})
 
 
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    return [F.count("*").alias("count"), F.bit_xor(F.xxhash64(*columns)).alias("checksum")]
+
+
 def _live_folders(commits: Sequence[_Commit]) -> list[str]:
     """The newest snapshot and the change sets that follow it, oldest first."""
     folders = [commit.folder for commit in commits]

@@ -2,12 +2,14 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from linklex.jobs.stores import CountedLinkStore, LinkStore, WordCountStore
 from linklex.plans.catalog import QUERIES
 from linklex.plans.edits import LINK_DUMP_UPSERT_SQL
-from linklex.sources import stored_table
+from linklex.scratch import materialize
+from linklex.sources import buckets, stored_table
 from linklex.sources.site import SCHEMAS, Site
 from linklex.sources.stored_table import StoredTable
 from tests.awkward_site import at, edit
@@ -35,6 +37,16 @@ def open_table(spark, tmp_path):
     return lambda: StoredTable(spark, str(tmp_path), SCHEMA, ["word"])
 
 
+@pytest.fixture
+def small_buckets(monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(buckets, "MIN_BUCKETS", 4)
+
+
+def numbered_words(spark, count, step=1):
+    return materialize(spark.range(0, count, step).selectExpr("string(id) AS word", "id AS cnt"))
+
+
 def test_upserts_insert_update_and_delete(open_table, counts):
     table = open_table()
     assert rows(table.read()) == []
@@ -137,3 +149,52 @@ def test_a_small_batch_shuffles_no_store_that_is_too_large_to_broadcast(
             assert rows(links.apply(feed, str(number))) == [(9, number, number + 1, "up")]
             assert words.merge(counts(**{"7": 1}), str(number)).first()["cnt"] == 7 + number
     assert shuffled.rows < 100
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_no_bucketed_snapshot(
+    spark, tmp_path, configure, small_buckets
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    words = WordCountStore(spark, str(tmp_path / "it's 100% a store"))
+    words.load(numbered_words(spark, 50_000))
+    batch = numbered_words(spark, 60_000, step=100)
+    with shuffle_meter(spark) as shuffled:
+        words.merge(batch, "monday")
+        merged = dict(rows(words.counts()))
+    expected = Counter({str(number): number for number in range(50_000)})
+    expected.update(dict(rows(batch)))
+    assert merged == dict(expected) and shuffled.rows < 10_000
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_look_up_opens_only_the_bucket_of_its_key(spark, tmp_path, small_buckets):
+    table = StoredTable(spark, str(tmp_path), "src BIGINT, dst BIGINT, cnt BIGINT", ["src", "dst"])
+    links = spark.range(20_000).selectExpr("7L AS src", "id AS dst", "-id AS cnt")
+    table.replace(materialize(links), "first")
+    parts = {part: pq.read_table(part)["dst"].to_pylist() for part in tmp_path.glob("*/*/part-*")}
+    assert max(map(len, parts.values())) < 5000
+    for part in (part for part, targets in parts.items() if 42 not in targets):
+        part.write_bytes(b"spoilt for the test, so that opening it fails")
+    narrow_key = spark.createDataFrame([(7, 42)], "src INT, dst INT")
+    assert rows(table.read(narrow_key)) == [(7, 42, -42)]
+    assert rows(table.read(narrow_key.limit(0))) == []
+
+
+def test_a_bucketed_snapshot_is_folded_into_another(
+    spark, open_table, counts, tmp_path, monkeypatch, small_buckets
+):
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 1)
+    table = open_table()
+    table.replace(numbered_words(spark, 20_000), "first")
+    table.upsert(counts(new=1, **{"5": 50}), "second", deletes=counts(**{"6": 0}))
+    asked = counts(new=0, **dict.fromkeys("567", 0))
+    assert dict(rows(open_table().read(asked))) == {"new": 1, "5": 50, "7": 7}
+    assert table.read().count() == 20_000 and len(list(tmp_path.glob("*/*/_BUCKETS"))) == 2
+
+
+@pytest.mark.parametrize("count", [0, 3, 20_000])
+def test_a_store_knows_the_rows_that_it_began_with(spark, tmp_path, small_buckets, count):
+    for _ in range(2):
+        WordCountStore(spark, str(tmp_path)).load(numbered_words(spark, count))
+    with pytest.raises(FileExistsError):
+        WordCountStore(spark, str(tmp_path)).load(numbered_words(spark, count + 1))
