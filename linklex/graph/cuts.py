@@ -5,7 +5,8 @@ lie between it and a goal. In each pulse, all pages push their excess one level
 rise to just above their lowest open neighbour. Nothing can cross a level without pages, so all
 pages above one leave the search. When nothing moves any more, those left are the goals' side.
 
-The links stay where they are. A pulse writes the heights, and the flows of the links in use.
+Links in series and in parallel are joined first, so pulses follow only true junctions. The links
+stay where they are. A pulse writes the heights, and the flows of the links in use.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linklex.graph.forest import Folding, sole_ways_in
 from linklex.graph.iteration import Network
+from linklex.graph.pipes import Pipes
 from linklex.graph.structure import LinkGraph, reverse, without_edges_at
 from linklex.operators.ranking import sum_preceding
 from linklex.operators.skew import Salting, salted_join
@@ -32,24 +33,11 @@ def league_min_cut(graph: LinkGraph, starts: DataFrame, goals: DataFrame) -> Dat
     goals = graph.members(goals)
     starts = graph.members(starts.join(goals, "page", "left_anti"))
     links = graph.links.where(F.col("src") != F.col("dst"))
-    pipes = _join_relays(without_edges_at(links, src=goals, dst=starts))
-    arcs = materialize(_both_ways(pipes, F.col("link.cnt"), F.lit(0), "capacity"))
+    pipes = Pipes(without_edges_at(links, src=goals, dst=starts), starts.union(goals))
+    arcs = materialize(_both_ways(pipes.links, F.col("cnt"), F.lit(0), "capacity"))
     goal_side = _goal_side(arcs, starts, goals)
-    entering = salted_join(pipes, goal_side.toDF("dst"), "dst", "left_semi")
-    return without_edges_at(materialize(entering), src=goal_side).select("link.*")
-
-
-def _join_relays(links: DataFrame) -> DataFrame:
-    """Replace each run of pages with one link in and one out by its last cheapest ``link``."""
-
-    def cheaper(earlier: Column, later: Column) -> Column:
-        return F.when(earlier["cnt"] < later["cnt"], earlier).otherwise(later)
-
-    edges = links.select("src", "dst", F.struct("src", "dst", "cnt").alias("weight"))
-    one_way_out = links.groupBy(F.col("src").alias("page")).count().where(F.col("count") == 1)
-    relays = sole_ways_in(edges).join(one_way_out, "page", "left_semi")
-    exits = Folding.of(edges, relays, cheaper).exits
-    return materialize(exits.select("src", "dst", F.col("weight").alias("link")))
+    entering = salted_join(pipes.links, goal_side.toDF("dst"), "dst", "left_semi")
+    return pipes.narrowest_links(without_edges_at(materialize(entering), src=goal_side))
 
 
 def _goal_side(arcs: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFrame:

@@ -232,6 +232,23 @@ def test_a_cut_through_a_long_chain_is_its_last_cheapest_link(spark):
     assert analyse(spark, "league_min_cut", links, {0}, {999}) == [(600, 601, 2)]
 
 
+def test_a_cut_through_a_very_deep_site_takes_few_pulses(spark):
+    side_pages = [link for page in range(1, 300) for link in street(page, -page)]
+    deep = chain(*range(301)) + street(*range(300, 601)) + diamonds(600, 300)
+    links = 5 * deep + side_pages
+    # Each of these places lets four listings through, and the second diamond comes last.
+    in_diamonds = [(900, 901), (900, 902), (999, 1000), (1001, 1002)]
+    for weaker in [(100, 101), (400, 401), *3 * in_diamonds]:
+        links.remove(weaker)
+    # No path to the goal takes a street backwards.
+    links = [link for link in links if link != (500, 499)] + [(500, 499)]
+    with mock.patch.object(Network, "send", autospec=True, side_effect=Network.send) as pulses:
+        cut = analyse(spark, "league_min_cut", links, {0}, {1500})
+    assert cut == [(999, 1000, 2), (1001, 1002, 2)]
+    assert cut == expected("league_min_cut", links, {0}, {1500})
+    assert pulses.call_count <= 4
+
+
 def test_trees_are_climbed_and_summed_and_loops_end(spark):
     pointers = [(2, 1, 5), (3, 2, 7), (4, 2, 1), (8, 9, 1), (9, 8, 1), (10, 9, 1)]
     parents = spark.createDataFrame(pointers, "page LONG, parent LONG, amount LONG")
