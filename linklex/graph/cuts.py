@@ -53,12 +53,15 @@ def _goal_side(arcs: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFram
         while True:
             pages = saved_pages.save(_relabel(network, pages.select("page", "height"), flows))
             is_active = (F.col("excess") > 0) & (F.col("height") > 0)
-            stirring = F.bool_or(is_active | F.col("has_risen"))
+            stirring = F.bool_or(is_active).alias("pushes"), F.bool_or("has_risen").alias("rose")
             # Levels have no gaps, and a pulse adds at most one.
-            levels = dict(pages.groupBy("height").agg(stirring).collect())
-            pages = pages.where(F.col("height") < next(n for n in count() if n not in levels))
-            if not any(levels.values()):
+            levels = {row.height: row for row in pages.groupBy("height").agg(*stirring).collect()}
+            gap = next(height for height in count() if height not in levels)
+            pages = pages.where(F.col("height") < gap)
+            if not any(level.pushes or level.rose for level in levels.values()):
                 return pages.select("page")
+            if not any(levels[height].pushes for height in range(gap)):
+                continue
             with scratch_scope(arcs.sparkSession):
                 pushes = _push(arcs, pages, materialize(pages.where(is_active)), flows, has_hubs)
                 moved = flows.where(F.col("flow") > 0).unionByName(pushes)
