@@ -1,6 +1,6 @@
-"""Trees given as ``page, parent`` rows, walked by pointer doubling.
+"""Trees given as ``page, parent`` rows, walked by pointer jumping.
 
-A tree of depth d takes about log2(d) steps, so a chain of a million pages takes twenty. A root is a
+A tree of depth d takes about log4(d) steps, so a chain of a million pages takes ten. A root is a
 page without a row. Graph analyses use this to *fold* the pages that have only one way in into the
 page above them, which leaves their step-by-step work only the junctions.
 """
@@ -13,9 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklex.operators.skew import salted_join, salted_lookups
+from linklex.operators.skew import Salting, salted_lookups
 from linklex.scratch import LoopState, materialize
 
+# A step joins so many pointers end to end. More of them would save writes, but add shuffles.
+JUMP = 4
+
+# Folding takes about as many jobs as walking a chain of this length does. It is a power of two.
+LONG_CHAIN = 16
+
 # How the value of a stretch of links and that of the stretch which follows it combine.
 Extend = Callable[[Column, Column], Column]
 
@@ -26,45 +32,63 @@ def climb(parents: DataFrame, **extend: Extend) -> DataFrame:
     Other columns are kept. Once a step brings no page to its root, those that remain run into
     loops. Their root and their named columns are null.
     """
-    saved, above = LoopState(), F.col("above")
-    state = saved.save(parents.withColumns({"root": F.col("parent"), "ended": F.lit(False)}))
-    doubled = {
+    saved, above, is_under_way = LoopState(), F.col("above"), ~F.col("ended")
+    hop = {
         name: F.when(above.isNull(), F.col(name)).otherwise(combine(above[name], F.col(name)))
         for name, combine in extend.items()
     }
-    doubled["root"] = F.coalesce(above["root"], "root")
-    doubled["ended"] = F.coalesce(above["ended"], F.lit(True))
-    under_way, before = state.count(), None
+    hop["root"] = F.coalesce(above["root"], "root")
+    hop["ended"] = F.coalesce(above["ended"], F.lit(True))
+    pointer = F.when(is_under_way, F.col("root"))
+    start = parents.withColumns({"root": F.col("parent"), "ended": F.lit(False)})
+    (state, under_way), before = saved.save_and_count(start, is_under_way), None
     while under_way not in (0, before):
-        onward = state.select("page", F.struct(*doubled)).toDF("root", "above")
-        moved = salted_join(state.where(~F.col("ended")), onward, "root", "left")
-        moved = moved.withColumns(doubled).drop("above")
-        state = saved.save(state.where("ended").unionByName(moved))
-        under_way, before = state.where(~F.col("ended")).count(), under_way
+        moved = _jump(state.where(is_under_way), pointer, state.select("page", *hop), hop)
+        advanced, before = state.where("ended").unionByName(moved), under_way
+        state, under_way = saved.save_and_count(advanced, is_under_way)
     outcome = {name: F.when(F.col("ended"), F.col(name)) for name in ("root", *extend)}
     return state.withColumns(outcome).drop("ended")
 
 
 def subtree_sums(parents: DataFrame, amounts: DataFrame) -> DataFrame:
     """Add up ``page, amount`` rows over each page and all below it. Sums on a loop mean nothing."""
-    saved = LoopState()
+    saved, pointer = LoopState(), F.col("parent")
 
-    def save(pointers: DataFrame, parts: DataFrame) -> DataFrame:
-        rows = pointers.select("page", "parent").unionByName(parts, allowMissingColumns=True)
+    def save(some: DataFrame, others: DataFrame) -> tuple[DataFrame, int]:
+        rows = some.unionByName(others, allowMissingColumns=True)
         merged = F.max("parent").alias("parent"), F.sum("amount").alias("amount")
-        return saved.save(rows.groupBy("page").agg(*merged))
-
-    state, before = save(parents, amounts.select("page", "amount")), None
-    # After k steps, a page has summed 2**k levels of its subtree, and points 2**k levels up.
-    while (pointing := state.dropna(subset="parent").count()) not in (0, before):
-        pointers = state.dropna(subset="parent").select("page", "parent")
-        further = salted_join(pointers, pointers.toDF("parent", "further"), "parent")
-        handed_up = state.select(F.explode(F.array("page", "parent")).alias("page"), "amount")
-        state = save(further.withColumn("parent", F.col("further")), handed_up.dropna())
+        return saved.save_and_count(rows.groupBy("page").agg(*merged), pointer.isNotNull())
+
+    hop = {"parent": F.col("above.parent"), "passed": F.array_append("passed", pointer)}
+    state, pointing = save(parents.select("page", "parent"), amounts.select("page", "amount"))
+    before = None
+    # After k steps, a page has summed JUMP**k levels of its subtree, and points as many levels up.
+    while pointing not in (0, before):
+        climbing = state.where(pointer.isNotNull()).withColumn("passed", F.array("page"))
+        handed_up = (
+            _jump(climbing, pointer, climbing.select("page", "parent"), hop)
+            .select(F.posexplode("passed").alias("hops", "page"), "parent", "amount")
+            .select("page", F.when(F.col("hops") == 0, pointer).alias("parent"), "amount")
+            .dropna(subset="page")
+        )
         before = pointing
+        state, pointing = save(state.where(pointer.isNull()), handed_up)
     return state.select("page", "amount")
 
 
+def _jump(rows: DataFrame, pointer: Column, pages: DataFrame, hop: dict[str, Column]) -> DataFrame:
+    """Update ``rows`` by ``hop`` again and again. It sees as ``above`` the page pointed to."""
+    # Null pointers would all meet in one task, so those rows travel under their own page.
+    target, above = F.coalesce(pointer, "page"), F.when(pointer.isNotNull(), F.col("above"))
+    onward = pages.select("page", F.struct(*pages.drop("page").columns)).toDF("target", "above")
+    salting = Salting(rows.withColumn("target", target), "target")
+    # Both sides come straight from a shuffle, so Spark splits a page that turns hot on the way.
+    for _ in range(JUMP - 1):
+        joined = salting.join(rows.withColumn("target", target), onward, "left")
+        rows = joined.withColumn("above", above).withColumns(hop).drop("target", "above")
+    return rows
+
+
 def sole_ways_in(edges: DataFrame) -> DataFrame:
     """The edges that are the only ones into their ``page``, from its ``parent``, materialized."""
     others = (F.min(name).alias(name) for name in edges.columns if name != "dst")
@@ -74,9 +98,9 @@ def sole_ways_in(edges: DataFrame) -> DataFrame:
 
 
 def has_chain(parents: DataFrame) -> bool:
-    """Whether four pointers follow each other. Folding less would cost more steps than it saves."""
+    """Whether ``LONG_CHAIN`` pointers follow each other, so that folding them saves steps."""
     pointers = parents.select("page", "parent")
-    for _ in range(2):
+    for _ in range(LONG_CHAIN.bit_length() - 1):
         further = pointers.join(pointers.toDF("parent", "further"), "parent")
         pointers = further.select("page", F.col("further").alias("parent"))
     return not pointers.isEmpty()

@@ -3,7 +3,7 @@
 A page *guards* another if it lies on every path from the league to that one.
 
 1. A page with one way in is guarded by the page before it. Such pages form trees, which are folded
-   into their roots by pointer doubling, again and again while that uncovers new chains. So long
+   into their roots by pointer jumping, again and again while that uncovers new chains. So long
    chains, rings, two-way streets and rows of diamonds take a logarithmic number of steps.
 2. A breadth-first search over the remaining junctions gives each the guards that its shortest ways
    have in common. On a well-linked site, most have none and are done.

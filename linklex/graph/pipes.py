@@ -2,7 +2,7 @@
 
 A *pipe* stands for links that can only be used together. In series it is as wide as the narrowest
 of them, and in parallel as wide as all. Each round drops the pages that lead nowhere new, joins all
-runs by pointer doubling, and adds up the pipes with equal ends, which may uncover further runs. So
+runs by pointer jumping, and adds up the pipes with equal ends, which may uncover further runs. So
 chains, two-way streets and rows of diamonds of any length become one pipe in few steps.
 """
 
@@ -30,7 +30,8 @@ class Pipes:
             blind = _blind_ends(links, terminals)
             self.links = without_edges_at(links, src=blind, dst=blind)
             turns = _turns(self.links)
-            if not has_chain(turns):
+            # The first round is always made, as a row of diamonds shows no chain before it.
+            if self._rounds and not has_chain(turns):
                 return
             self._rounds.append(_join_runs(self.links, turns))
             links = materialize(self._rounds[-1].groupBy(_ENDS).agg(F.sum("link.cnt").alias("cnt")))

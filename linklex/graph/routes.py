@@ -52,11 +52,13 @@ def league_path_load(graph: LinkGraph, league: DataFrame) -> DataFrame:
 
 def _count_routes(edges: DataFrame, members: DataFrame) -> DataFrame:
     """Each reached ``page`` with the bundle of its shortest ``routes``. Edges weigh a bundle."""
-    foldings = []
-    while has_chain(parents := sole_ways_in(edges)):
+    foldings, parents = [], sole_ways_in(edges)
+    # The first fold is always made, as a row of diamonds shows no chain before it.
+    while not foldings or has_chain(parents):
         foldings.append(Folding.of(edges, parents, _in_series))
         parallel = _pool(foldings[-1].exits, ["src", "dst"], F.col("weight")).groupBy("src", "dst")
         edges = materialize(parallel.agg(_shortest(F.col("bundle")).alias("weight")))
+        parents = sole_ways_in(edges)
 
     def absorb(heard: DataFrame) -> DataFrame:
         arrived = _in_series(F.col("fresh"), F.col("weight"))
@@ -84,14 +86,15 @@ def _count_routes(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 def _hand_back(shares: DataFrame, amounts: DataFrame) -> DataFrame:
     """Add to each page's ``amount`` its ``weight`` of what each of its successors ends up with."""
-    levels = []
-    while has_chain(parents := sole_ways_in(shares)):
+    levels, parents = [], sole_ways_in(shares)
+    while not levels or has_chain(parents):
         trees, exits = Folding.of(shares, parents, mul)
         exits = materialize(exits)
         levels.append((trees, exits, amounts))
         shares = materialize(exits.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         moved = amounts.join(trees, "page", "left").withColumn("page", F.coalesce("root", "page"))
         amounts = materialize(moved.groupBy("page").agg(F.sum("amount").alias("amount")))
+        parents = sole_ways_in(shares)
 
     fresh = F.sum(F.col("fresh") * F.col("weight"))
     outcome = [

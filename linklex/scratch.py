@@ -12,7 +12,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from linklex.files import OwnedFolder
 
@@ -82,6 +83,12 @@ class LoopState:
             superseded.discard()
         return saved
 
+    def save_and_count(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        """As ``save``, with the number of rows that meet a condition, taken during the write."""
+        tally = Observation()
+        saved = self.save(rows.observe(tally, F.count_if(condition).alias("rows")))
+        return saved, tally.get["rows"]
+
 
 def _application_folder(spark: SparkSession) -> OwnedFolder:
     root = shared_root(spark)

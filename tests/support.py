@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from linklex import files
-from linklex.graph import iteration
+from linklex.graph import forest, iteration
 from linklex.operators import skew
 from linklex.operators.tokens import TitleRules
 from linklex.session import temporary_settings
@@ -80,6 +80,11 @@ def output_lines(folder):
     return text.split("\n")[:-1]
 
 
+def eager_folding():
+    """Fold even the short chains and streets of a small graph."""
+    return mock.patch.object(forest, "LONG_CHAIN", 4)
+
+
 @contextmanager
 def large_data_paths(spark):
     """Treat a few rows as a large table: salt hot keys, broadcast nothing, keep many partitions."""
@@ -90,6 +95,7 @@ def large_data_paths(spark):
     with (
         mock.patch.multiple(skew, SMALL_TABLE_BYTES=0, HOT_KEY_ROWS=2, PROBE_FRACTION=1.0),
         mock.patch.multiple(iteration, FRONTIER_SHARE=0.1, FRONTIER_GRAPH_PAGES=0),
+        eager_folding(),
         temporary_settings(spark, settings),
     ):
         yield

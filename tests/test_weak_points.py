@@ -8,6 +8,7 @@ from random import Random
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from linklex.concurrency import side_by_side
 from linklex.graph import forest
@@ -19,7 +20,8 @@ from linklex.graph.routes import league_path_load
 from linklex.graph.structure import LinkGraph
 from linklex.plans import common_sql
 from linklex.plans.catalog import QUERIES
-from tests.support import large_data_paths, rows, sql_rows
+from linklex.scratch import LoopState
+from tests.support import eager_folding, large_data_paths, rows, sql_rows
 
 
 def distances(starts, links):
@@ -172,13 +174,14 @@ class TestEachAnalysis:
     @pytest.fixture(scope="class")
     @staticmethod
     def results(spark, small_site, compute_ahead):
-        return compute_ahead(
-            lambda name: side_by_side(
-                spark,
-                lambda: analyse(spark, name, *shapes()),
-                lambda: sorted(rows(QUERIES[name](spark, small_site))),
+        with eager_folding():
+            return compute_ahead(
+                lambda name: side_by_side(
+                    spark,
+                    lambda: analyse(spark, name, *shapes()),
+                    lambda: sorted(rows(QUERIES[name](spark, small_site))),
+                )
             )
-        )
 
     def test_on_hard_shapes(self, results, name):
         assert results[name].result()[0] == expected(name, *shapes())
@@ -225,6 +228,25 @@ class TestOnAVeryDeepSite:
         assert results[1] <= 16
 
 
+@pytest.mark.parametrize("name", ["league_path_load", "league_min_cut"])
+class TestOnDiamondsAlone:
+    """No chain shows in a row of diamonds until it has been folded once."""
+
+    LINKS, LAST = diamonds(0, 12), 36
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, spark, compute_ahead):
+        with mock.patch.object(Network, "send", autospec=True, side_effect=Network.send) as steps:
+            with eager_folding():
+                found = compute_ahead(lambda name: analyse(spark, name, cls.LINKS, {0}, {cls.LAST}))
+            return found, steps.call_count
+
+    def test_takes_fewer_steps_than_one_walk_along_the_row(self, results, name):
+        assert results[0][name].result() == expected(name, self.LINKS, {0}, {self.LAST})
+        assert results[1] <= 16
+
+
 def test_a_cut_through_a_long_chain_is_its_last_cheapest_link(spark):
     links = 3 * chain(*range(1000))
     for weaker in (10, 11), (600, 601):
@@ -257,3 +279,26 @@ def test_trees_are_climbed_and_summed_and_loops_end(spark):
     assert sorted(rows(climbed)) == [(2, 1, 5), (3, 1, 12), (4, 1, 6), *looping]
     sums = forest.subtree_sums(parents, parents).where("page < 8")
     assert sorted(rows(sums)) == [(1, 13), (2, 13), (3, 7), (4, 1)]
+
+
+def test_jumps_keep_the_order_of_a_way_and_count_each_page_once(spark, as_if_large):
+    """A chain of 70 pages has every depth around a jump's length, and a hub hangs from it."""
+    random = Random(3)
+    parent_of = {page: page - 1 for page in range(1, 71)} | dict.fromkeys(range(71, 150), 30)
+    parent_of |= {page: random.randrange(page) for page in range(150, 250)}
+    ways = {0: []}
+    for page, parent in parent_of.items():
+        ways[page] = [*ways[parent], page]
+    sizes = Counter(page for way in ways.values() for page in way) + Counter({0: len(parent_of)})
+
+    parents = spark.createDataFrame(parent_of.items(), "page LONG, parent LONG").coalesce(1)
+    steps, ones = parents.withColumn("way", F.array("page")), parents.withColumn("amount", F.lit(1))
+    with mock.patch.object(LoopState, "save", autospec=True, side_effect=LoopState.save) as saves:
+        climbed, summed = side_by_side(
+            spark,
+            lambda: rows(forest.climb(steps, way=F.concat).select("page", "root", "way")),
+            lambda: rows(forest.subtree_sums(parents, ones)),
+        )
+    assert sorted(climbed) == [(page, 0, ways[page]) for page in parent_of]
+    assert sorted(summed) == sorted(sizes.items())
+    assert saves.call_count <= 10
