@@ -87,6 +87,33 @@ def league_gateways(spark: SparkSession, site_dir: str, work_dir: str | None = N
     return jobs.league_gateways(spark, dump, output, league=league)
 
 
+_REACHED = f"""{sql.LEAGUES},
+reached(page, distance, routes, one_route) USING KEY (page) AS (
+  SELECT page, 0::BIGINT, 1::DOUBLE, []::BIGINT[] FROM featured WHERE page IN (FROM dump_pages)
+  UNION ALL
+  SELECT dst, min(distance) + 1, sum(routes), min(list_append(one_route, page))
+  FROM reached JOIN simple_links ON src = page
+  WHERE dst NOT IN (SELECT page FROM recurring.reached) GROUP BY dst)"""
+
+# Only the pages of any one route can be guards. Those are struck out that some path gets around.
+LEAGUE_GATEWAYS_SQL = f"""
+WITH RECURSIVE {_REACHED},
+suspects AS (SELECT page, unnest(one_route) AS guard FROM reached),
+avoided(page, guard) AS (
+  SELECT s.page, s.guard FROM suspects s JOIN simple_links ON dst = s.page AND src <> s.guard
+  SEMI JOIN reached r ON r.page = src
+  ANTI JOIN suspects o ON o.page = src AND o.guard = s.guard
+  UNION
+  SELECT s.page, s.guard FROM avoided a JOIN simple_links ON src = a.page
+  JOIN suspects s ON s.page = dst AND s.guard = a.guard),
+guards AS (FROM suspects EXCEPT FROM avoided),
+gateways AS (
+  SELECT g.page, arg_max(guard, distance) AS gateway
+  FROM guards g JOIN reached r ON r.page = guard GROUP BY g.page)
+SELECT page, gateway, (SELECT count(*) FROM guards WHERE guard = reached.page) AS cut_off
+FROM reached LEFT JOIN gateways USING (page)"""
+
+
 def league_path_load(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
     """How much of the featured league's shortest paths each page that it reaches carries."""
     dump, league = export_text(Site(spark, site_dir), "links", "league")
@@ -94,6 +121,20 @@ def league_path_load(spark: SparkSession, site_dir: str, work_dir: str | None =
     return jobs.league_path_load(spark, dump, output, league=league)
 
 
+LEAGUE_PATH_LOAD_SQL = f"""
+WITH RECURSIVE {_REACHED},
+shares AS (
+  SELECT src, dst, a.routes / b.routes AS share
+  FROM simple_links JOIN reached a ON a.page = src JOIN reached b ON b.page = dst
+  WHERE a.distance + 1 = b.distance),
+handed(page, amount) AS (
+  SELECT src, sum(share) FROM shares GROUP BY src
+  UNION ALL
+  SELECT src, sum(share * amount) FROM handed JOIN shares ON dst = page GROUP BY src)
+SELECT page, distance, coalesce(sum(amount), 0) AS load
+FROM reached LEFT JOIN handed USING (page) GROUP BY page, distance"""
+
+
 def league_min_cut(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
     """The fewest links without which no path leads from the featured league to the disputed one."""
     dump, league, goals = export_text(Site(spark, site_dir), "links", "league", "disputed_league")
@@ -107,6 +148,32 @@ def link_backbone(spark: SparkSession, site_dir: str, work_dir: str | None = Non
     return jobs.link_backbone(spark, dump, f"{work_folder(spark, work_dir)}/link_backbone")
 
 
+# Of all paths between two pages, the backbone's has the best worst pair, then the best second
+# worst, and so on. So it is the union of the best paths from the least page of each island.
+LINK_BACKBONE_SQL = f"""
+WITH RECURSIVE {sql.LINKS},
+pairs AS (
+  SELECT *, row_number() OVER (ORDER BY weight DESC, page_a DESC, page_b DESC) AS place
+  FROM (SELECT least(src, dst) AS page_a, greatest(src, dst) AS page_b, count(*) AS weight
+        FROM links WHERE src <> dst GROUP BY ALL)),
+ways AS MATERIALIZED (
+  SELECT unnest([page_a, page_b]) AS src, unnest([page_b, page_a]) AS dst, place FROM pairs),
+islands(page, origin) USING KEY (page) AS (
+  SELECT page, page FROM dump_pages
+  UNION ALL
+  SELECT dst, min(i.origin) FROM islands i JOIN ways ON src = i.page
+  JOIN recurring.islands known ON known.page = dst WHERE i.origin < known.origin GROUP BY dst),
+best(page, places) USING KEY (page) AS (
+  SELECT page, []::BIGINT[] FROM islands WHERE page = origin
+  UNION ALL
+  SELECT dst, min(offer)
+  FROM (SELECT dst, list_reverse_sort(list_append(places, place)) AS offer
+        FROM best JOIN ways ON src = page)
+  LEFT JOIN recurring.best known ON known.page = dst
+  WHERE known.page IS NULL OR offer < known.places GROUP BY dst)
+SELECT page_a, page_b, weight FROM pairs WHERE place IN (SELECT unnest(places) FROM best)"""
+
+
 def orphan_cascade(spark: SparkSession, site_dir: str) -> DataFrame:
     """The pages that would go, wave by wave, if orphans were deleted again and again."""
     return paths.orphan_cascade(LinkGraph(Site(spark, site_dir).adjacency()))

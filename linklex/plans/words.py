@@ -263,15 +263,97 @@ def spelling_corrections(spark: SparkSession, site_dir: str) -> DataFrame:
     return spelling.spelling_corrections(word_counts.count_words(words))
 
 
+# DuckDB counts edits of bytes. So pairs are first sought with all wide letters taken for the same
+# one, and then measured with each of their letters, up to 127, respelt as a byte of its own.
+SPELLING_CORRECTIONS_SQL = rf"""
+WITH {sql.PROSE_WORDS},
+blurred AS (SELECT *, regexp_replace(word, '[^\x00-\x7F]', '?', 'g') AS blur FROM prose_counts),
+pairs AS MATERIALIZED (
+  SELECT a.word, a.cnt, b.word AS correction, b.cnt AS correction_cnt,
+         array_to_string(list_distinct(string_split(a.word || b.word, '')), '') AS letters,
+         array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS bytes
+  FROM blurred a JOIN blurred b ON b.cnt >= 10 * a.cnt
+  WHERE if(abs(strlen(a.blur) - strlen(b.blur)) <= 2, levenshtein(a.blur, b.blur) <= 2, false))
+SELECT word, cnt, correction, correction_cnt,
+       levenshtein(translate(word, letters, bytes), translate(correction, letters, bytes))::INT
+         AS distance
+FROM pairs WHERE distance <= 2
+QUALIFY row_number() OVER (
+  PARTITION BY word ORDER BY distance, correction_cnt DESC, correction DESC) = 1"""
+
+
 def repeated_phrases(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
     """The longest forms of the phrases that recur in the prose, also published as a count file."""
     output = f"{work_folder(spark, work_dir)}/repeated_phrases"
     return jobs.publish_phrases(Site(spark, site_dir).prose(), output)
 
 
+# Phrases grow word by word for as long as they recur, and not always after the same word.
+REPEATED_PHRASES_SQL = f"""
+WITH RECURSIVE
+lines AS (
+  SELECT row_number() OVER () AS line_id, page_id, {sql.prose_runs("line")} AS runs
+  FROM prose_lines),
+tokens AS (
+  SELECT line_id, page_id, place, {sql.normalized("token")} AS word
+  FROM (SELECT *, generate_subscripts(runs, 1) AS place, unnest(runs) AS token FROM lines)),
+spots AS MATERIALIZED (
+  SELECT line_id, page_id, row_number() OVER line AS pos, lag(word) OVER line AS word_before,
+         lead(word) OVER line AS word_after, word
+  FROM tokens WHERE word <> '' WINDOW line AS (PARTITION BY line_id ORDER BY place)),
+grown(line_id, page_id, pos, word_before, word_after, phrase, words) AS (
+  SELECT *, 1::BIGINT FROM spots
+  UNION ALL
+  SELECT s.line_id, s.page_id, s.pos, g.word_before, s.word_after, phrase || ' ' || word, words + 1
+  FROM (FROM grown QUALIFY count(*) OVER (PARTITION BY phrase)
+          > greatest(1, count(word_before) OVER (PARTITION BY phrase, word_before))) g
+  JOIN spots s ON s.line_id = g.line_id AND s.pos = g.pos + 1)
+SELECT phrase, words, count(*) AS cnt, count(DISTINCT page_id) AS page_count
+FROM grown WHERE words >= 3 GROUP BY phrase, words
+HAVING cnt >= 2 AND (count(word_before) < cnt OR count(DISTINCT word_before) > 1)
+                AND (count(word_after) < cnt OR count(DISTINCT word_after) > 1)"""
+
+
 def title_word_bursts(spark: SparkSession, site_dir: str, work_dir: str | None = None) -> DataFrame:
     """The runs of weeks in which a word was twice as common in new titles as usual."""
     site, output = Site(spark, site_dir), f"{work_folder(spark, work_dir)}/title_word_bursts"
     stopwords, delimiters = export_text(site, "stopwords", "delimiters")
     titles = site.path("page_titles")
     return jobs.title_word_bursts(spark, titles, output, stopwords=stopwords, delimiters=delimiters)
+
+
+# Week by week, each word keeps its cheapest marking that ends calm and that ends bursting.
+TITLE_WORD_BURSTS_SQL = f"""
+WITH RECURSIVE {sql.TITLE_WORDS},
+dated AS (
+  SELECT page_id, date_trunc('week', make_timestamp(epoch_us(created_at)))::DATE AS week
+  FROM page_titles WHERE created_at IS NOT NULL),
+weeks AS (SELECT week, count(*) AS d, rank() OVER (ORDER BY week) AS t FROM dated GROUP BY week),
+hits AS (
+  SELECT word, week, count(DISTINCT page_id) AS pages
+  FROM title_words JOIN dated USING (page_id) GROUP BY word, week),
+rates AS (
+  SELECT word, sum(pages) / (SELECT sum(d) FROM weeks) AS p FROM hits GROUP BY word HAVING p < 0.5),
+series AS MATERIALIZED (
+  SELECT word, week, t, coalesce(pages, 0) AS r,
+         r * ln(2) + (d - r) * ln((1 - 2 * p) / (1 - p)) AS saving
+  FROM rates CROSS JOIN weeks LEFT JOIN hits USING (word, week)),
+markings(word, t, cost, marked) AS (
+  SELECT word, 0::BIGINT, 0::DOUBLE, []::BIGINT[] FROM rates
+  UNION ALL
+  SELECT s.word, s.t,
+         cost + bursts::INT * ((m.t NOT IN marked)::INT * burst_cost - saving) AS total,
+         if(bursts, list_append(marked, s.t), marked) AS extended
+  FROM markings m JOIN series s ON s.word = m.word AND s.t = m.t + 1,
+       (SELECT unnest([false, true]) AS bursts, ln(max(t)) AS burst_cost FROM weeks)
+  QUALIFY row_number() OVER (
+    PARTITION BY s.word, bursts ORDER BY round(total, 9), len(extended)) = 1),
+cheapest AS (
+  FROM markings WHERE t = (SELECT max(t) FROM weeks)
+  QUALIFY row_number() OVER (PARTITION BY word ORDER BY round(cost, 9), len(marked)) = 1),
+bursting AS (
+  SELECT *, t - row_number() OVER (PARTITION BY word ORDER BY t) AS burst
+  FROM (SELECT word, unnest(marked) AS t FROM cheapest) JOIN series USING (word, t))
+SELECT word, min(week) AS first_week, max(week) AS last_week, sum(r)::BIGINT AS page_count,
+       sum(saving) AS weight
+FROM bursting GROUP BY word, burst"""
