@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from linklex import files
-from linklex.graph import forest, iteration
+from linklex.graph import blocks, forest, iteration
 from linklex.operators import skew
 from linklex.operators.tokens import TitleRules
 from linklex.session import temporary_settings
@@ -95,6 +95,7 @@ def large_data_paths(spark):
     with (
         mock.patch.multiple(skew, SMALL_TABLE_BYTES=0, HOT_KEY_ROWS=2, PROBE_FRACTION=1.0),
         mock.patch.multiple(iteration, FRONTIER_SHARE=0.1, FRONTIER_GRAPH_PAGES=0),
+        mock.patch.object(blocks, "LEAST_BLOCK_SIZE", 20),
         eager_folding(),
         temporary_settings(spark, settings),
     ):
