@@ -1,25 +1,21 @@
 """Core numbers: how deep each page sits in the densely linked centre of a site.
 
 The k-core is what is left after peeling off, again and again, every page with fewer than k
-neighbours. Peeling for each k in turn would take far too many steps, so a page's core number is
-found one digit at a time, highest first. One pass peels for all values of a digit at once, with a
-counter for each. Only pages that agree in the digits so far can still affect each other, so later
-passes run on fewer edges. A page's state has a fixed size, however many neighbours it has.
+neighbours. Peeling for each k in turn would take far too many steps, so all k are peeled at once.
+Each page holds a bound on its core number, at first its number of neighbours. It keeps lowering
+that to the largest k for which k neighbours have a bound of k or more. Once no bound falls, all are
+exact (Montresor, De Pellegrini and Miorandi, 2013). A page's state is that one number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklex.functions.vectors import add_up, component_names
-from linklex.graph.iteration import is_own, own, settle
-from linklex.graph.structure import LinkGraph, both_directions, edges_within_groups
-
-RADIX = 16
-
-# For each value of the digit, the neighbours that may still reach that value.
-_SUPPORT = component_names("support", RADIX)
+from linklex.graph.blocks import STEPS_PER_SAVE, Blocks, Heard, Rule, in_any_block
+from linklex.graph.structure import LinkGraph
+from linklex.scratch import LoopState
 
 
 def core_numbers(graph: LinkGraph) -> DataFrame:
@@ -27,54 +23,35 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
 
     Direction, repeats and self-links are ignored, so a page without neighbours gets 0.
     """
-    pairs = graph.neighbour_pairs
-    known = graph.degrees.withColumn("core", F.lit(0).cast("bigint"))
-    for place_value in _place_values(graph.degrees):
-        known = _add_digit(both_directions(pairs), known, place_value)
-        if place_value > 1:
-            pairs = edges_within_groups(pairs, known.select("page", "core"))
-    return graph.pages.join(known.select("page", "core"), "page", "left").fillna({"core": 0})
-
-
-def _place_values(degrees: DataFrame) -> list[int]:
-    """The powers of the radix that a core number can reach, largest first."""
-    values = [1]
-    # A k-core has more than k pages, each with k neighbours or more.
-    while degrees.where(F.col("neighbours") >= values[0] * RADIX).count() > values[0] * RADIX:
-        values.insert(0, values[0] * RADIX)
-    return values
-
-
-def _add_digit(edges: DataFrame, known: DataFrame, place_value: int) -> DataFrame:
-    """Refine ``page, core, neighbours`` by one digit.
-
-    ``core`` holds the digits found so far, and ``neighbours`` counts the neighbours whose digits
-    so far are no smaller. ``edges`` join the pages whose digits so far are equal.
-    """
-
-    def is_supported(value: int) -> Column:
-        return F.col(_SUPPORT[value]) >= F.col("core") + value * place_value
-
-    def remaining_support(value: int) -> Column:
-        withdrawn = (F.col("digit") < value) & (F.col("previous") >= value)
-        kept = F.when(is_own(), F.col(_SUPPORT[value])).otherwise(-withdrawn.cast("int"))
-        return F.sum(kept).alias(_SUPPORT[value])
-
-    digit = add_up(is_supported(value).cast("int") for value in range(1, RADIX))
-    changed = F.col("digit") < F.col("previous")
-    carried = [own("core").alias("core"), own("digit").alias("previous")]
-    recounted = [remaining_support(value) for value in range(RADIX)]
-
-    def decide(counted: DataFrame) -> DataFrame:
-        return counted.withColumn("digit", digit).withColumn("changed", changed)
-
-    def absorb(heard: DataFrame) -> DataFrame:
-        return decide(heard.groupBy("page").agg(*carried, *recounted))
-
-    hopeful = {"previous": F.lit(RADIX - 1), **dict.fromkeys(_SUPPORT, F.col("neighbours"))}
-    settled = settle(edges, decide(known.withColumns(hopeful)), absorb)
-    return settled.select(
-        "page",
-        (F.col("core") + F.col("digit") * place_value).alias("core"),
-        F.array(*_SUPPORT)[F.col("digit")].alias("neighbours"),
-    )
+    lowering = Rule(_lower_bounds, say=lambda own: own[:, 0], combine=Heard.tallied)
+    counting = lowering._replace(update=_count_neighbours)
+    rules, saved = [lowering] * STEPS_PER_SAVE, LoopState()
+    with Blocks(graph.neighbours.withColumn("weight", F.lit(1)), graph.pages) as blocks:
+        start = blocks.pack(graph.pages.withColumn("core", F.lit(0)))
+        state = blocks.run([counting, *rules[1:]], start, saved)
+        while in_any_block(state, lambda own: own[:, 1].any()):
+            state = blocks.run(rules, state, saved)
+    return blocks.unpack(state, ["core"], "bigint")
+
+
+def _count_neighbours(own: np.ndarray, heard: Heard, _: int) -> np.ndarray:
+    return _as_state(np.bincount(heard.receivers, heard.weights, len(own)), np.ones(len(own)))
+
+
+def _lower_bounds(own: np.ndarray, heard: Heard, _: int) -> np.ndarray:
+    bounds, (receivers, slots, weights, values) = own[:, 0], heard
+    support = np.bincount(receivers, weights * (values[slots] >= bounds[receivers]), len(own))
+    falls = support < bounds
+    edges = np.flatnonzero(falls[receivers])
+    highest_first = -values[slots[edges]].astype(np.int64)
+    tally = Heard(receivers[edges], np.arange(len(edges)), weights[edges], highest_first).tallied()
+    so_far = np.cumsum(tally.weights)
+    as_high = so_far - (so_far - tally.weights)[np.searchsorted(tally.receivers, tally.receivers)]
+    lowered = np.where(falls, 0.0, bounds)
+    np.maximum.at(lowered, tally.receivers, np.minimum(as_high, -tally.values[tally.slots]))
+    return _as_state(lowered, falls)
+
+
+def _as_state(bounds: np.ndarray, has_fallen: np.ndarray) -> np.ndarray:
+    """Most bounds soon fit in a byte, which is then all that is sent for them."""
+    return np.column_stack([bounds, has_fallen]).astype(np.min_scalar_type(int(bounds.max())))

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from linklex.graph.cores import core_numbers
 from linklex.graph.structure import LinkGraph
 from linklex.models.embeddings import page_vectors
 from tests.support import rows, shuffle_meter
+from tests.test_graph import BruteForce
 
 PAGES, LINKS = 5_000, 20_000
 
@@ -24,3 +26,11 @@ def test_page_vectors_send_no_row_per_link_and_step(spark, graph):
     with shuffle_meter(spark) as shuffled:
         assert len(rows(page_vectors(graph, dimensions=9))) == PAGES
     assert shuffled.rows < 4 * LINKS
+
+
+def test_core_numbers_send_no_row_per_page_and_step(spark, graph):
+    with shuffle_meter(spark) as shuffled:
+        found = rows(core_numbers(graph))
+    truth = BruteForce([(src, [dst]) for src, dst, _ in rows(graph.links)])
+    assert sorted(found) == sorted(truth.cores())
+    assert shuffled.rows < 4 * LINKS
