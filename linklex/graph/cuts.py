@@ -2,26 +2,55 @@
 
 The starts fill all their links. A page's *height* never exceeds the number of links with room that
 lie between it and a goal. In each pulse, all pages push their excess one level down, and all then
-rise to just above their lowest open neighbour. Nothing can cross a level without pages, so all
+rise toward just above their lowest open neighbour. Nothing can cross a level without pages, so all
 pages above one leave the search. When nothing moves any more, those left are the goals' side.
 
 Links in series and in parallel are joined first, so pulses follow only true junctions. The links
-stay where they are. A pulse writes the heights, and the flows of the links in use.
+stay where they are, in blocks. A pulse is one shuffle of the heights and of the flows in use.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklex.graph.iteration import Network
+from linklex.graph.blocks import OWN, STEPS_PER_SAVE, Blocks, Layout, Parcels, in_any_block
 from linklex.graph.pipes import Pipes
-from linklex.graph.structure import LinkGraph, reverse, without_edges_at
-from linklex.operators.ranking import sum_preceding
-from linklex.operators.skew import Salting, salted_join
-from linklex.scratch import LoopState, materialize, scratch_scope
+from linklex.graph.structure import LinkGraph, end_points, without_edges_at
+from linklex.operators.skew import salted_join
+from linklex.scratch import LoopState, materialize, releasing_shuffles
+
+# The height of a page that cannot reach a goal.
+_OUT = 2**30
+
+# A push that is under way opens an arc back to the level above, so a page may rise no further.
+_GREATEST_RISE = 2
+
+# Joining the links often leaves little to do, so the first check for the end comes early.
+_FIRST_PULSES = 3
+
+
+class _Preflow(NamedTuple):
+    """A block's pages, and those of their ``arcs`` that have ``flows``."""
+
+    heights: np.ndarray
+    excess: np.ndarray
+    arcs: np.ndarray
+    flows: np.ndarray
+    is_stirring: bool
+
+
+class _News(NamedTuple):
+    """What a block tells another. The ends of a push are numbered as in ``Layout.wanted``."""
+
+    levels: np.ndarray
+    heights: np.ndarray
+    pushers: np.ndarray
+    takers: np.ndarray
+    amounts: np.ndarray
 
 
 def league_min_cut(graph: LinkGraph, starts: DataFrame, goals: DataFrame) -> DataFrame:
@@ -33,89 +62,112 @@ def league_min_cut(graph: LinkGraph, starts: DataFrame, goals: DataFrame) -> Dat
     goals = graph.members(goals)
     starts = graph.members(starts.join(goals, "page", "left_anti"))
     links = graph.links.where(F.col("src") != F.col("dst"))
-    pipes = Pipes(without_edges_at(links, src=goals, dst=starts), starts.union(goals))
-    arcs = materialize(_both_ways(pipes.links, F.col("cnt"), F.lit(0), "capacity"))
-    goal_side = _goal_side(arcs, starts, goals)
-    entering = salted_join(pipes.links, goal_side.toDF("dst"), "dst", "left_semi")
-    return pipes.narrowest_links(without_edges_at(materialize(entering), src=goal_side))
+    with releasing_shuffles(links.sparkSession):
+        pipes = Pipes(without_edges_at(links, src=goals, dst=starts), starts.union(goals))
+        goal_side = _goal_side(pipes.links, starts, goals)
+        entering = salted_join(pipes.links, goal_side.toDF("dst"), "dst", "left_semi")
+        return pipes.narrowest_links(without_edges_at(materialize(entering), src=goal_side))
 
 
-def _goal_side(arcs: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFrame:
+def _goal_side(links: DataFrame, starts: DataFrame, goals: DataFrame) -> DataFrame:
     """The pages from which a goal can still be reached once no more can flow."""
-    saved_flows, saved_pages = LoopState(), LoopState()
-    has_hubs = Salting(arcs, "src").has_hot_values
-    filled = salted_join(arcs, starts.toDF("src"), "src", "left_semi")
-    flows = saved_flows.save(_as_flows(filled, F.col("capacity")))
-    others = arcs.select(F.col("src").alias("page")).distinct().join(starts, "page", "left_anti")
-    pages = others.join(goals.withColumn("height", F.lit(0)), "page", "left").fillna({"height": 1})
-
-    with Network(reverse(arcs)) as network:
-        while True:
-            pages = saved_pages.save(_relabel(network, pages.select("page", "height"), flows))
-            is_active = (F.col("excess") > 0) & (F.col("height") > 0)
-            stirring = F.bool_or(is_active).alias("pushes"), F.bool_or("has_risen").alias("rose")
-            # Levels have no gaps, and a pulse adds at most one.
-            levels = {row.height: row for row in pages.groupBy("height").agg(*stirring).collect()}
-            gap = next(height for height in count() if height not in levels)
-            pages = pages.where(F.col("height") < gap)
-            if not any(level.pushes or level.rose for level in levels.values()):
-                return pages.select("page")
-            if not any(levels[height].pushes for height in range(gap)):
-                continue
-            with scratch_scope(arcs.sparkSession):
-                pushes = _push(arcs, pages, materialize(pages.where(is_active)), flows, has_hubs)
-                moved = flows.where(F.col("flow") > 0).unionByName(pushes)
-                flows = saved_flows.save(_as_flows(moved, F.col("flow")))
-
-
-def _relabel(network: Network, heights: DataFrame, flows: DataFrame) -> DataFrame:
-    """Each page's ``excess`` and new ``height``, which is null if it has no open neighbour."""
-    neighbours = network.send(heights).select("page", "src", "capacity", "height")
-    within_reach = _with_room(neighbours.toDF("src", "dst", "capacity", "below"), flows)
-    rows = within_reach.select("src", "below")
-    for more in flows.select("src", "flow"), heights.toDF("src", "before"):
-        rows = rows.unionByName(more, allowMissingColumns=True)
-    height = F.when(F.max("before") == 0, 0).otherwise(F.min("below") + 1).alias("height")
-    has_risen = (~F.col("height").eqNullSafe(F.col("before"))).alias("has_risen")
-    return (
-        rows.groupBy(F.col("src").alias("page"))
-        .agg(height, F.max("before").alias("before"), (-F.sum("flow")).alias("excess"))
-        .dropna(subset="before")
-        .select("page", "height", "excess", has_risen)
+    terminals = goals.withColumn("height", F.lit(0)).union(starts.withColumn("height", F.lit(_OUT)))
+    pages = end_points(links).distinct().join(terminals, "page", "left").fillna({"height": 1})
+    pages, saved = materialize(pages), LoopState()
+    with Blocks(materialize(_arcs(links)), pages, is_hub=F.lit(False)) as blocks:
+
+        def after(pulses: int, state: DataFrame) -> DataFrame:
+            for _ in range(pulses):
+                state = blocks.exchange(state, _pulse)
+            return saved.save(state)
+
+        state = after(_FIRST_PULSES, blocks.exchange(blocks.pack(pages), _fill_from_starts))
+        while in_any_block(state, lambda own: own.is_stirring):
+            state = after(STEPS_PER_SAVE, state)
+        heights = blocks.merge(lambda own: own.heights[:, None], state.where(f"sender = {OWN}"))
+        settled = blocks.unpack(heights, ["height"], "bigint")
+        return materialize(settled.where(F.col("height") < _OUT).select("page"))
+
+
+def _arcs(links: DataFrame) -> DataFrame:
+    """Edges that bring a page its neighbours' heights, and weigh as much as it can send to them."""
+    along = F.struct("src", "dst", F.lit(0).alias("weight"))
+    against = F.struct(
+        F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("cnt").alias("weight")
     )
-
-
-def _push(
-    arcs: DataFrame, pages: DataFrame, active: DataFrame, flows: DataFrame, has_hubs: bool
-) -> DataFrame:
-    """``src, dst, flow``: each active page fills its arcs to the level below, one after another."""
-    senders = active.select("page", "excess", F.col("height") - 1).toDF("src", "excess", "height")
-    receivers = pages.select(F.col("page").alias("dst"), "height")
-    downhill = arcs.join(senders, "src").join(receivers, ["dst", "height"], "left_semi")
-    # In the order of their ids, all pages would crowd into the same few neighbours.
-    offers, order = _with_room(downhill, flows), [F.xxhash64("src", "dst"), "dst"]
-    if has_hubs:
-        offers = sum_preceding(offers, "given", F.col("room"), order, ["src"])
-    else:
-        so_far = F.sum("room").over(Window.partitionBy("src").orderBy(*order))
-        offers = offers.withColumn("given", so_far - F.col("room"))
-    flow = F.least("room", F.col("excess") - F.col("given")).alias("flow")
-    return offers.select("src", "dst", flow).where(F.col("flow") > 0)
-
-
-def _with_room(arcs: DataFrame, flows: DataFrame) -> DataFrame:
-    room = F.col("capacity") - F.zeroifnull("flow")
-    return arcs.join(flows, ["src", "dst"], "left").withColumn("room", room).where(room > 0)
-
-
-def _as_flows(edges: DataFrame, amount: Column) -> DataFrame:
+    arcs = links.select(F.inline(F.array(along, against)))
+    return arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def _fill_from_starts(layout: Layout, got: Parcels) -> Parcels:
+    heights = got[OWN][:, 0].astype(np.int32)
+    arcs = np.flatnonzero((heights[layout.receivers] == _OUT) & (layout.weights > 0))
+    flows = layout.weights[arcs].astype(np.int64)
+    own = _Preflow(heights, np.zeros(len(heights), np.int64), arcs, flows, True)
+    return _announce(layout, own, arcs, flows)
+
+
+def _pulse(layout: Layout, got: Parcels) -> Parcels:
+    """Take in the pushes of the last pulse, drop what lies above a gap, push, and rise."""
+    own = got.pop(OWN)
+    excess, flows = _take_in(layout, own, got)
+    levels = np.unique(np.concatenate([news.levels for news in got.values()]))
+    gap = np.count_nonzero(levels == np.arange(len(levels)))
+    beyond = np.concatenate([news.levels[news.heights] for news in got.values()])
+    heights, beyond = (np.where(some < gap, some, _OUT) for some in (own.heights, beyond))
+
+    room = layout.weights.astype(np.int64) - flows
+    arcs = np.flatnonzero((room > 0) & (heights < _OUT)[layout.receivers])
+    pages, below = layout.receivers[arcs], beyond[layout.slots[arcs]]
+    downhill = arcs[(excess > 0)[pages] & (heights[pages] == below + 1)]
+    pushed, amounts = _share_out(downhill, layout.receivers, room, excess)
+    flows[pushed] += amounts
+    room[pushed] -= amounts
+    np.subtract.at(excess, layout.receivers[pushed], amounts)
+
+    risen = np.where(heights == 0, 0, np.minimum(heights + _GREATEST_RISE, _OUT))
+    is_open = room[arcs] > 0
+    np.minimum.at(risen, pages[is_open], below[is_open] + 1)
+    used, is_stirring = np.flatnonzero(flows), len(pushed) > 0 or (risen != own.heights).any()
+    own = _Preflow(risen, excess, used, flows[used], is_stirring)
+    return _announce(layout, own, pushed, amounts)
+
+
+def _take_in(layout: Layout, own: _Preflow, got: Parcels) -> tuple[np.ndarray, np.ndarray]:
     """A flow is also a negative flow the other way, which gives that arc room to send it back."""
-    return _both_ways(edges, amount, -amount, "flow").where(F.col("flow") != 0)
-
-
-def _both_ways(edges: DataFrame, forward: Column, backward: Column, name: str) -> DataFrame:
-    """Sum one value along each edge and another against it, by ordered pair of pages."""
-    along = F.struct("src", "dst", forward.alias(name))
-    against = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), backward.alias(name))
-    arcs = edges.select(F.inline(F.array(along, against)))
-    return arcs.groupBy("src", "dst").agg(F.sum(name).alias(name))
+    pages = np.concatenate([layout.wanted[block][news.takers] for block, news in got.items()])
+    slots = np.concatenate([layout.first_slots[block] + got[block].pushers for block in got])
+    amounts = np.concatenate([news.amounts for news in got.values()])
+    excess, flows = own.excess.copy(), np.zeros(len(layout.slots), np.int64)
+    np.add.at(excess, pages, amounts)
+    flows[own.arcs] = own.flows
+    keys = layout.slots.astype(np.int64) * len(excess) + layout.receivers
+    flows[np.searchsorted(keys, slots * len(excess) + pages)] -= amounts
+    return excess, flows
+
+
+def _share_out(
+    arcs: np.ndarray, owners: np.ndarray, room: np.ndarray, excess: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each page fills its ``arcs`` one after another. Gives the arcs used, with their amounts."""
+    # In the order of their ids, all pages would crowd into the same few neighbours.
+    arcs = np.random.default_rng(0).permutation(arcs)
+    arcs = arcs[np.argsort(owners[arcs], kind="stable")]
+    pages, before = owners[arcs], np.cumsum(room[arcs]) - room[arcs]
+    given = before - before[np.searchsorted(pages, pages)]
+    amounts = np.minimum(room[arcs], excess[pages] - given)
+    return arcs[amounts > 0], amounts[amounts > 0]
+
+
+def _announce(layout: Layout, own: _Preflow, pushed: np.ndarray, amounts: np.ndarray) -> Parcels:
+    """Heights are sent as places among the levels in use, which mostly fit in a byte."""
+    levels, heights = np.unique(own.heights, return_inverse=True)
+    heights, order = heights.astype(np.min_scalar_type(len(levels))), np.argsort(pushed)
+    pushed, amounts = pushed[order], amounts[order]
+    cuts, parcels = np.searchsorted(layout.slots[pushed], layout.first_slots), {OWN: own}
+    for block, wanted in enumerate(layout.wanted):
+        some = slice(*cuts[block : block + 2])
+        pushers = np.searchsorted(wanted, layout.receivers[pushed[some]])
+        takers = layout.slots[pushed[some]] - layout.first_slots[block]
+        parcels[block] = _News(levels, heights[wanted], pushers, takers, amounts[some])
+    return parcels

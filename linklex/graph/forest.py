@@ -97,12 +97,17 @@ def sole_ways_in(edges: DataFrame) -> DataFrame:
     return materialize(sole.withColumnsRenamed({"dst": "page", "src": "parent"}))
 
 
-def has_chain(parents: DataFrame) -> bool:
-    """Whether ``LONG_CHAIN`` pointers follow each other, so that folding them saves steps."""
+def has_chain(parents: DataFrame, *, rooted: bool = False) -> bool:
+    """Whether ``LONG_CHAIN`` pointers follow each other, so that folding them saves steps.
+
+    Even the smallest loop counts, unless the chain has to be ``rooted``.
+    """
     pointers = parents.select("page", "parent")
     for _ in range(LONG_CHAIN.bit_length() - 1):
         further = pointers.join(pointers.toDF("parent", "further"), "parent")
         pointers = further.select("page", F.col("further").alias("parent"))
+    if rooted:
+        pointers = pointers.join(parents.select("page").toDF("parent"), "parent", "left_anti")
     return not pointers.isEmpty()
 
 

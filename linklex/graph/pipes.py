@@ -31,7 +31,7 @@ class Pipes:
             self.links = without_edges_at(links, src=blind, dst=blind)
             turns = _turns(self.links)
             # The first round is always made, as a row of diamonds shows no chain before it.
-            if self._rounds and not has_chain(turns):
+            if self._rounds and not has_chain(turns, rooted=True):
                 return
             self._rounds.append(_join_runs(self.links, turns))
             links = materialize(self._rounds[-1].groupBy(_ENDS).agg(F.sum("link.cnt").alias("cnt")))
@@ -45,14 +45,22 @@ class Pipes:
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
     """Each ``page`` with its numbers of ways in and out, and up to two links of each kind."""
-    ends = links.select(_link().alias("link"), F.posexplode(F.array(_ENDS)).alias("end", "page"))
-    figures = []
+    ends = links.select("*", F.posexplode(F.array(_ENDS)).alias("end", "page"))
+    # Spark sorts all rows to aggregate structs, so the links are put together from plain numbers.
+    figures, kept = [], {}
     for end, way in enumerate(("out", "in")):
-        link = F.when(F.col("end") == end, F.col("link"))
-        outermost = F.array_distinct(F.array(F.min(link), F.max(link)))
-        figures += [F.count(link).alias(f"ways_{way}"), outermost.alias(f"links_{way}")]
-    sides = F.size(F.array_union("links_in.src", "links_out.dst"))
-    return ends.groupBy("page").agg(*figures).withColumn("sides", sides)
+        near, far = _ENDS[end], _ENDS[1 - end]
+        other, outermost = F.when(F.col("end") == end, F.col(far)), []
+        figures.append(F.count(other).alias(f"ways_{way}"))
+        for pick, pick_by in (F.min, F.min_by), (F.max, F.max_by):
+            name = f"{pick.__name__}_{way}"
+            figures += [pick(other).alias(name), pick_by("cnt", other).alias(f"{name}_cnt")]
+            fields = {near: "page", far: name, "cnt": f"{name}_cnt"}
+            link = F.struct(*(F.col(fields[field]).alias(field) for field in (*_ENDS, "cnt")))
+            outermost.append(F.when(F.col(name).isNotNull(), link))
+        kept[f"links_{way}"] = F.array_distinct(F.array(*outermost))
+    sides = F.size(F.array_distinct(F.array("min_in", "max_in", "min_out", "max_out")))
+    return ends.groupBy("page").agg(*figures).withColumns({**kept, "sides": sides})
 
 
 def _blind_ends(links: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -83,14 +91,11 @@ def _join_runs(links: DataFrame, turns: DataFrame) -> DataFrame:
     narrowest = _narrower(F.col("before"), F.col("link")).alias("link")
     steps = turns.select("page", "parent", "before.src", "link.dst", narrowest)
     runs = climb(steps, src=lambda earlier, later: earlier, link=_narrower)
-    single = links.select(_name(_link()).alias("page"), *_ENDS, _link().alias("link"))
-    return materialize(
-        single.join(turns, "page", "left_anti")
-        .union(runs.select(single.columns))
-        .join(turns.select(F.col("parent").alias("page")), "page", "left_anti")
-        .where(F.col("src") != F.col("dst"))
-        .drop("page")
-    )
+    in_runs = turns.select(F.inline(F.array("before", "link")))
+    single = links.join(in_runs, _ENDS, "left_anti").select(*_ENDS, _link().alias("link"))
+    whole = runs.join(turns.select(F.col("parent").alias("page")), "page", "left_anti")
+    joined = single.union(whole.select(single.columns))
+    return materialize(joined.where(F.col("src") != F.col("dst")))
 
 
 def _narrower(earlier: Column, later: Column) -> Column:

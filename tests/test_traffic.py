@@ -1,13 +1,18 @@
 """Iterations and searches shuffle their input a few times, however many steps or pairs follow."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from linklex.graph.blocks import Blocks
 from linklex.graph.cores import core_numbers
 from linklex.graph.structure import LinkGraph
 from linklex.models.embeddings import page_vectors
+from linklex.scratch import LoopState
 from tests.support import rows, shuffle_meter
 from tests.test_graph import BruteForce
+from tests.test_weak_points import analyse, expected, layers
 
 PAGES, LINKS = 5_000, 20_000
 
@@ -34,3 +39,19 @@ def test_core_numbers_send_no_row_per_page_and_step(spark, graph):
     truth = BruteForce([(src, [dst]) for src, dst, _ in rows(graph.links)])
     assert sorted(found) == sorted(truth.cores())
     assert shuffled.rows < 4 * LINKS
+
+
+def test_a_cut_through_a_ladder_is_not_written_at_every_pulse(spark):
+    links = 2 * layers([0], *([page, page + 1] for page in range(1, 21, 2)), [21])
+    links.remove((0, 1))
+    with mock.patch.object(LoopState, "save", autospec=True, side_effect=LoopState.save) as saves:
+        cut = analyse(spark, "league_min_cut", links, {0}, {21})
+    assert cut == expected("league_min_cut", links, {0}, {21}) == [(0, 1, 1), (0, 2, 2)]
+    assert saves.call_count < 10
+
+
+def test_a_cut_through_a_long_chain_takes_few_exchanges(spark):
+    links = layers(*([page] for page in range(60)))
+    with mock.patch.object(Blocks, "exchange", autospec=True, side_effect=Blocks.exchange) as steps:
+        assert analyse(spark, "league_min_cut", links, {0}, {59}) == [(58, 59, 1)]
+    assert 0 < steps.call_count <= 4
