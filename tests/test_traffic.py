@@ -2,14 +2,16 @@
 
 from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linklex.graph.blocks import Blocks
 from linklex.graph.cores import core_numbers
 from linklex.graph.structure import LinkGraph
+from linklex.models import neighbours
 from linklex.models.embeddings import page_vectors
-from linklex.scratch import LoopState
+from linklex.scratch import LoopState, materialize
 from tests.support import rows, shuffle_meter
 from tests.test_graph import BruteForce
 from tests.test_weak_points import analyse, expected, layers
@@ -55,3 +57,14 @@ def test_a_cut_through_a_long_chain_takes_few_exchanges(spark):
     with mock.patch.object(Blocks, "exchange", autospec=True, side_effect=Blocks.exchange) as steps:
         assert analyse(spark, "league_min_cut", links, {0}, {59}) == [(58, 59, 1)]
     assert 0 < steps.call_count <= 4
+
+
+def test_neighbours_are_the_same_in_any_number_of_waves(spark, monkeypatch):
+    matrix = np.random.default_rng(2).normal(size=(300, 4))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(enumerate(matrix.tolist()), "id BIGINT, vector ARRAY<DOUBLE>")
+    monkeypatch.setattr(neighbours, "GROUPS_PER_WAVE", 5)
+    monkeypatch.setattr(neighbours, "CIRCLES_PER_GROUP", 40)
+    found = neighbours.nearest_neighbours(materialize(vectors), "id", n=3, block_size=100)
+    closest = np.argsort(3 * np.eye(len(matrix)) - matrix @ matrix.T, axis=1)[:, :3]
+    assert [row.neighbour for row in found.orderBy("id", "place").collect()] == [*closest.ravel()]
