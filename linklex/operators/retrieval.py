@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linklex.operators.ranking import DEFAULT_TOP_N, require_top_size, top_per_group
+from linklex.operators.shelves import best_on_shelves
 from linklex.operators.skew import salted_join
 from linklex.operators.tokens import prose_words
-from linklex.scratch import materialize
+from linklex.scratch import materialize, releasing_shuffles, scratch_scope
 from linklex.sources.sinks import is_complete, staged_folder, write_table
 from linklex.sources.word_index import index_scan, index_sink
 
@@ -45,7 +46,7 @@ def build_search_index(lines: DataFrame, path: str, champions: int = DEFAULT_TOP
     are the cheapest to answer.
     """
     spark = lines.sparkSession
-    with staged_folder(spark, path) as folder:
+    with staged_folder(spark, path) as folder, scratch_scope(spark), releasing_shuffles(spark):
         words = prose_words(lines.where(F.col("page_id").isNotNull()))
         counts = materialize(words.groupBy("word", "page_id").agg(F.count("*").alias("cnt")))
         lengths = materialize(counts.groupBy("page_id").agg(F.sum("cnt").alias("length")))
@@ -83,7 +84,8 @@ class SearchIndex:
         searches = _with_known_words(asked, champions)
         # The champions alone answer a search of one word.
         longer = searches.where(F.size("terms") > 1).select(F.inline("terms"))
-        return _answer(searches, champions, materialize(self._postings(longer)), n)
+        with releasing_shuffles(self._spark):
+            return _answer(searches, champions, materialize(self._postings(longer)), n)
 
     def _champions(self, words: DataFrame, n: int) -> DataFrame:
         if n > self._champions_per_word:
@@ -140,7 +142,8 @@ def _answer(searches: DataFrame, champions: DataFrame, postings: DataFrame, n: i
         is_scanned = F.col("is_scanned") & (F.col("pos") >= F.zeroifnull("stem_size"))
         terms = terms.join(stem_sizes, "query", "left").withColumn("is_scanned", is_scanned)
 
-    best = _best(answered.union(_score_contenders(terms, hopefuls, postings)), "query", n)
+    contenders = best_on_shelves(terms, hopefuls, postings, n, _SCORE_DECIMALS)
+    best = _best(answered.union(contenders), "query", n)
     answers = materialize(best.join(queries.select("query", "word_set"), "query"))
     by_search = salted_join(searches.select("search", "word_set"), answers, "word_set")
     return by_search.select("search", "page_id", "score", "place")
@@ -183,21 +186,5 @@ def _shared_stems(queries: DataFrame, terms: DataFrame) -> DataFrame:
     return materialize(shared.groupBy(F.col("query").alias("search")).agg(*longest))
 
 
-def _score_contenders(terms: DataFrame, hopefuls: DataFrame, postings: DataFrame) -> DataFrame:
-    """The full ``score`` of the hopefuls and the scanned pages, where it can reach the floor."""
-    unscanned = F.sum(F.when(~F.col("is_scanned"), F.col("ceiling")))
-    needs = terms.groupBy("query").agg((F.max("floor") - unscanned).alias("needed"))
-    scanned = salted_join(postings, terms.where("is_scanned").select("query", "word"), "word")
-    unscored = hopefuls.withColumn("score", F.lit(0.0))
-    found = materialize(_totals(unscored.union(scanned.select(unscored.columns))))
-    contenders = salted_join(found, needs, "query").where(F.col("score") >= F.col("needed"))
-    contenders = materialize(contenders.select(found.columns))
-
-    looked_up = terms.where(~F.col("is_scanned")).select("query", "word")
-    wanted = salted_join(contenders.drop("score"), looked_up, "query")
-    others = wanted.join(postings, ["word", "page_id"]).select(found.columns)
-    return _totals(contenders.union(others))
-
-
 def _totals(scores: DataFrame) -> DataFrame:
     return scores.groupBy("query", "page_id").agg(F.sum("score").alias("score"))

@@ -1,5 +1,6 @@
 """Iterations and searches shuffle their input a few times, however many steps or pairs follow."""
 
+from random import Random
 from unittest import mock
 
 import numpy as np
@@ -11,9 +12,11 @@ from linklex.graph.cores import core_numbers
 from linklex.graph.structure import LinkGraph
 from linklex.models import neighbours
 from linklex.models.embeddings import page_vectors
+from linklex.operators.retrieval import build_search_index
 from linklex.scratch import LoopState, materialize
-from tests.support import rows, shuffle_meter
+from tests.support import lines, rows, shuffle_meter
 from tests.test_graph import BruteForce
+from tests.test_retrieval import pages, plain_bm25
 from tests.test_weak_points import analyse, expected, layers
 
 PAGES, LINKS = 5_000, 20_000
@@ -68,3 +71,15 @@ def test_neighbours_are_the_same_in_any_number_of_waves(spark, monkeypatch):
     found = neighbours.nearest_neighbours(materialize(vectors), "id", n=3, block_size=100)
     closest = np.argsort(3 * np.eye(len(matrix)) - matrix @ matrix.T, axis=1)[:, :3]
     assert [row.neighbour for row in found.orderBy("id", "place").collect()] == [*closest.ravel()]
+
+
+def test_searches_of_two_common_words_shuffle_no_row_per_page(spark, tmp_path):
+    random, words = Random(4), [f"w{number}" for number in range(40)]
+    texts = [" ".join(random.sample(words, random.randint(15, 25))) for _ in range(2000)]
+    searches = [f"{one} {other}" for one in words for other in words if one < other]
+    index = build_search_index(pages(spark, texts), str(tmp_path / "index"))
+    with shuffle_meter(spark) as shuffled:
+        found = sorted(rows(index.search(lines(spark, searches))))
+    assert len(found) == 10 * len(searches)
+    assert [row for row in found if row[0] in searches[:30]] == plain_bm25(texts, searches[:30], 10)
+    assert shuffled.rows < len(texts) * len(searches) / 5
