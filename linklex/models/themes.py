@@ -3,19 +3,23 @@
 The model is a mixture of word distributions, fitted by collapsed variational updates (Asuncion,
 Welling, Smyth and Teh, UAI 2009). Pages start in random themes. In each iteration a page moves
 toward the themes in which *other* pages use its words; leaving out its own part keeps it from
-clinging to its start. Pages and words are both tables, so neither has a size limit.
+clinging to its start. Pages and words are both kept in blocks, so neither has a size limit. Which
+page uses which word stays with the page, and an iteration shuffles a line per word and block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklex.functions.vectors import add_up, component_names
+from linklex.functions.vectors import component_names
+from linklex.graph.blocks import Blocks, Heard, Rule
+from linklex.graph.structure import reverse
 from linklex.operators.ranking import DEFAULT_TOP_N, top_per_group
-from linklex.operators.skew import Salting
 from linklex.operators.word_counts import prose_count
 from linklex.scratch import LoopState, materialize
 
@@ -63,77 +67,65 @@ class ThemeModel:
 def fit_themes(prose: DataFrame, themes: int = THEMES, iterations: int = ITERATIONS) -> ThemeModel:
     """Learn ``themes`` themes from the lines that have a ``page_id``."""
     paged = prose.where(F.col("page_id").isNotNull())
-    fitter = _Fitter(materialize(prose_count(paged, by=["page_id"])), themes)
-    for _ in range(iterations):
-        fitter.move_pages()
-    return ThemeModel(materialize(fitter.page_mixes()), fitter.word_weights())
-
-
-class _Fitter:
-    """How far each page belongs to each theme, and how many pages of each theme use each word."""
-
-    def __init__(self, uses: DataFrame, themes: int):
-        self._uses = uses
-        self._by_page = Salting(uses, "page_id")
-        self._by_word = Salting(uses, "word")
-        self._belonging = component_names("belonging", themes)
-        self._usage = component_names("usage", themes)
-        self._saved_pages, self._saved_words = LoopState(), LoopState()
-        drawn = F.pmod(F.xxhash64("page_id"), F.lit(themes))
-        start = [(drawn == k).cast("double").alias(name) for k, name in enumerate(self._belonging)]
-        self._adopt(uses.select("page_id").distinct().select("page_id", *start))
-
-    def move_pages(self) -> None:
-        """Weigh each page's themes by how well they explain its words."""
-        log_likelihoods = [
-            F.sum(F.log(_PRIOR_PAGES + (F.col(usage) - F.col(own)) / share)).alias(own)
-            for usage, own, share in zip(self._usage, self._belonging, self._theme_shares())
+    counts = prose_count(paged, by=["page_id"]).select("word", "page_id", "cnt")
+    uses = materialize(counts.toDF("src", "dst", "weight"))
+    words, pages = (materialize(uses.select(end).distinct().toDF("page")) for end in ("src", "dst"))
+    names, drawn = component_names("theme", themes), F.pmod(F.xxhash64("page"), F.lit(themes))
+    start = [(drawn == k).cast("double").alias(name) for k, name in enumerate(names)]
+    counting = Rule(lambda own, heard, _: heard.sums(len(own)))
+    moving = Rule(_move_pages, part=lambda usage: usage.sum(axis=0))
+    saved_pages, saved_words = LoopState(), LoopState()
+    sightings = reverse(uses).withColumn("weight", F.lit(1))
+    with (
+        Blocks(uses, pages, words, is_hub=F.lit(False)) as to_pages,
+        Blocks(sightings, words, pages, is_hub=F.lit(True)) as to_words,
+    ):
+        # How far each page belongs to each theme, and how many pages of each theme use each word.
+        belonging = saved_pages.save(to_pages.pack(pages.select("page", *start)))
+        unused = materialize(to_words.pack(words.withColumn("usage", F.lit(False))))
+        usage = saved_words.save(to_words.step(counting, unused, belonging))
+        for _ in range(iterations):
+            belonging = saved_pages.save(to_pages.step(moving, belonging, usage))
+            usage = saved_words.save(to_words.step(counting, unused, belonging))
+        mixes = to_pages.step(moving._replace(update=_page_mixes), belonging, usage)
+        mixes = materialize(to_pages.unpack(mixes, names))
+        usage = materialize(to_words.unpack(usage, names))
+    sizes = usage.agg(*map(F.sum, names)).first()
+    shares = [F.col(name) / max(size or 0.0, 1.0) for name, size in zip(names, sizes)]
+    return ThemeModel(
+        mixes.select("page", F.posexplode(F.array(*names))).toDF("page_id", "theme", "weight"),
+        usage.select("page", F.posexplode(F.array(*shares))).toDF("word", "theme", "weight"),
+    )
+
+
+def _move_pages(belonging: np.ndarray, uses: Heard, sizes: np.ndarray) -> np.ndarray:
+    """Weigh each page's themes by how well they explain its words."""
+    log_likelihoods = np.column_stack(
+        [
+            np.bincount(uses.receivers, np.log(_PRIOR_PAGES + (usage - own) / share))
+            for usage, own, share in _by_theme(belonging, uses, sizes)
         ]
-        best = F.array_max(F.array(*self._belonging))
-        odds = (
-            self._with_words(self._with_pages(self._uses))
-            .groupBy("page_id")
-            .agg(*log_likelihoods)
-            .select("page_id", *(F.exp(F.col(name) - best).alias(name) for name in self._belonging))
-        )
-        self._adopt(self._normalized(odds))
-
-    def page_mixes(self) -> DataFrame:
-        """Share out each occurrence of a word by its usage, leaning to the page's own theme."""
-        themes = len(self._belonging)
-        claims = {
-            own: F.col(usage) * (F.col(own) + 1 / themes) / share
-            for usage, own, share in zip(self._usage, self._belonging, self._theme_shares())
-        }
-        claimed = self._with_words(self._with_pages(self._uses)).withColumns(claims)
-        sums = [F.sum(F.col("cnt") * F.col(name)).alias(name) for name in self._belonging]
-        mixes = self._normalized(self._normalized(claimed).groupBy("page_id").agg(*sums))
-        weights = F.posexplode(F.array(*self._belonging)).alias("theme", "weight")
-        return mixes.select("page_id", weights)
-
-    def word_weights(self) -> DataFrame:
-        """Each word's share of each theme."""
-        shares = [F.col(usage) / size for usage, size in zip(self._usage, self._theme_sizes)]
-        return self._words.select("word", F.posexplode(F.array(*shares)).alias("theme", "weight"))
-
-    def _adopt(self, pages: DataFrame) -> None:
-        self._pages = self._saved_pages.save(pages)
-        usage = [F.sum(own).alias(name) for own, name in zip(self._belonging, self._usage)]
-        words = self._with_pages(self._uses).groupBy("word").agg(*usage)
-        self._words = self._saved_words.save(words)
-        sizes = self._words.agg(*map(F.sum, self._usage)).first()
-        self._theme_sizes = [max(size or 0.0, 1.0) for size in sizes]
-
-    def _theme_shares(self) -> list[float]:
-        return [size / sum(self._theme_sizes) for size in self._theme_sizes]
-
-    def _with_pages(self, uses: DataFrame) -> DataFrame:
-        return self._by_page.join(uses, self._pages)
-
-    def _with_words(self, uses: DataFrame) -> DataFrame:
-        return self._by_word.join(uses, self._words)
-
-    def _normalized(self, rows: DataFrame) -> DataFrame:
-        shares = {name: F.col(name) / F.col("total") for name in self._belonging}
-        total = add_up(map(F.col, self._belonging))
-        return rows.withColumn("total", total).withColumns(shares).drop("total")
+    )
+    return _normalized(np.exp(log_likelihoods - log_likelihoods.max(axis=1, keepdims=True)))
+
+
+def _page_mixes(belonging: np.ndarray, uses: Heard, sizes: np.ndarray) -> np.ndarray:
+    """Share out each occurrence of a word by its usage, leaning to the page's own theme."""
+    claims = [
+        usage * (own + 1 / len(sizes)) / share
+        for usage, own, share in _by_theme(belonging, uses, sizes)
+    ]
+    per_claim = uses.weights / sum(claims)
+    sums = [np.bincount(uses.receivers, claim * per_claim) for claim in claims]
+    return _normalized(np.column_stack(sums))
+
+
+def _by_theme(belonging: np.ndarray, uses: Heard, sizes: np.ndarray) -> Iterator[tuple]:
+    """For each theme: the word's usage and the page's belonging at every use, and its share."""
+    sizes = np.maximum(sizes, 1.0)
+    for usage, own, share in zip(uses.values.T, belonging.T, sizes / sizes.sum()):
+        yield usage.copy()[uses.slots], own.copy()[uses.receivers], share
+
+
+def _normalized(matrix: np.ndarray) -> np.ndarray:
+    return matrix / matrix.sum(axis=1, keepdims=True)

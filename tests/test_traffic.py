@@ -12,6 +12,7 @@ from linklex.graph.cores import core_numbers
 from linklex.graph.structure import LinkGraph
 from linklex.models import neighbours
 from linklex.models.embeddings import page_vectors
+from linklex.models.themes import fit_themes
 from linklex.operators.retrieval import build_search_index
 from linklex.scratch import LoopState, materialize
 from tests.support import lines, rows, shuffle_meter
@@ -83,3 +84,11 @@ def test_searches_of_two_common_words_shuffle_no_row_per_page(spark, tmp_path):
     assert len(found) == 10 * len(searches)
     assert [row for row in found if row[0] in searches[:30]] == plain_bm25(texts, searches[:30], 10)
     assert shuffled.rows < len(texts) * len(searches) / 5
+
+
+def test_themes_send_no_row_per_use_and_iteration(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    uses = spark.range(30_000).selectExpr("id div 60 page_id", "concat('w', hash(id) % 500) line")
+    with shuffle_meter(spark) as shuffled:
+        assert len(rows(fit_themes(uses).pages)) == 8 * 500
+    assert shuffled.rows < 5 * 30_000
