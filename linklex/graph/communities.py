@@ -8,12 +8,17 @@ move to where they raise the modularity most, until that gains nothing (Blondel
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklex.functions.hashing import xxhash64
 from linklex.functions.vectors import hashed_uniform
+from linklex.graph.blocks import Blocks, Heard, Rule
 from linklex.graph.components import name_groups
-from linklex.graph.iteration import Network, is_own, own, repeat
+from linklex.graph.iteration import Network, is_own, own
 from linklex.graph.structure import WEIGHT_GRAIN, LinkGraph, with_loops
 from linklex.operators.skew import salted_join, salted_lookups
 from linklex.scratch import materialize
@@ -61,19 +66,32 @@ def modularity(graph: LinkGraph, communities: DataFrame) -> DataFrame:
 
 
 def _propagated_labels(graph: LinkGraph) -> DataFrame:
-    resting = F.pmod(F.xxhash64("page", "turn"), F.lit(100)) < _RESTING_PERCENT
-    vote = F.when(~is_own(), F.col("weight")).when(resting, float("inf")).otherwise(0.0)
-    tie_break = hashed_uniform("page", "label", "turn") * (WEIGHT_GRAIN / 2)
-    winner = F.max_by("label", F.col("votes") + tie_break).alias("label")
-    start = graph.pages.withColumns({"label": F.col("page"), "turn": F.lit(0)})
-    with Network(with_loops(graph.damped_neighbours, graph.pages)) as network:
-
-        def step(state: DataFrame) -> DataFrame:
-            ballots = network.send(state).groupBy("page", "label", "turn")
-            tallies = ballots.agg(F.sum(vote).alias("votes"))
-            return tallies.groupBy("page").agg(winner, (F.max("turn") + 1).alias("turn"))
-
-        return repeat(step, start, PROPAGATION_STEPS).select("page", "label")
+    has_ids = graph.pages.schema["page"].dataType.simpleString() == "bigint"
+    key = F.col("page") if has_ids else F.xxhash64("page")
+    rules = [
+        Rule(partial(_vote, turn), say=lambda own: own[:, 0], combine=Heard.tallied)
+        for turn in range(PROPAGATION_STEPS)
+    ]
+    # A loop without weight keeps a page's own label on its ballot.
+    edges = with_loops(graph.damped_neighbours, graph.pages).fillna({"weight": 0.0})
+    with Blocks(edges, graph.pages) as blocks:
+        start = blocks.pack(graph.pages.withColumns({"label": key, "key": key}))
+        return materialize(blocks.unpack(blocks.run(rules, start), ["label"], "bigint"))
+
+
+def _vote(turn: int, own: np.ndarray, heard: Heard, _: int) -> np.ndarray:
+    (labels, keys), (voters, slots, votes, offered) = own.T, heard.tallied()
+    lots = xxhash64(keys[voters], offered[slots], np.full(len(voters), turn, np.int32))
+    winners = offered[slots[_last_best(voters, votes + lots / 2.0**63 * (WEIGHT_GRAIN / 2))]]
+    rests = xxhash64(keys, np.full(len(keys), turn, np.int32)) % 100 < _RESTING_PERCENT
+    return np.column_stack([np.where(rests, labels, winners), keys])
+
+
+def _last_best(nodes: np.ndarray, merits: np.ndarray) -> np.ndarray:
+    """Each node's last row of greatest merit. Rows are in order of ``nodes``, and none lacks."""
+    firsts = np.flatnonzero(np.diff(nodes, prepend=-1))
+    is_best = merits == np.maximum.reduceat(merits, firsts)[nodes]
+    return np.maximum.reduceat(np.where(is_best, np.arange(len(nodes)), 0), firsts)
 
 
 def _move_and_merge(edges: DataFrame, labels: DataFrame, ends: int) -> DataFrame:

@@ -3,17 +3,18 @@
 A page is likely to link to what the rest of its community links to, and otherwise to what the whole
 site links to. All pages of a community thus share one chart of targets, and a page's suggestions
 are the first entries that it does not link to yet. The search is exact: a page with d targets finds
-its n suggestions within the first d + n + 1 entries.
+its n suggestions within the first d + n + 1 entries. For most pages that is the head of the chart,
+which is searched within one row. Only *busy* pages, with many targets, are joined entry by entry.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.graph.communities import close_circles
 from linklex.graph.structure import LinkGraph
-from linklex.operators.ranking import DEFAULT_TOP_N, number_rows, top_per_group
+from linklex.operators.ranking import DEFAULT_TOP_N, number_rows, require_top_size, top_per_group
 from linklex.operators.skew import salted_join
 from linklex.scratch import materialize
 from linklex.sizing import task_count
@@ -21,6 +22,9 @@ from linklex.sizing import task_count
 # The site's overall taste counts as this many links made by each community.
 SITE_WIDE_LINKS = 200
 
+# So many entries of a chart are kept together in one row.
+CHART_HEAD = 256
+
 _SLOTS_PER_ROW = 4_096
 
 
@@ -28,14 +32,23 @@ class LinkSuggester:
     """Suggestions of ``src, place, dst``: ``n`` for every source of a graph, best first."""
 
     def __init__(self, graph: LinkGraph, n: int = DEFAULT_TOP_N):
+        require_top_size(n)
         self._graph = graph
         self._n = n
+        sources, is_busy = materialize(graph.sources), F.col("targets") + n >= CHART_HEAD
+        self._busy = materialize(sources.where(is_busy))
+        links = graph.links.select("src", "dst")
+        self._busy_links = materialize(salted_join(links, self._busy, "src", "left_semi"))
+        others = salted_join(links, self._busy, "src", "left_anti").repartition("src")
+        linked = others.groupBy("src").agg(F.collect_list("dst").alias("linked"))
+        self._ordinary = materialize(sources.where(~is_busy).join(linked, "src", "left"))
         self._slots = materialize(self._chart_slots())
         self._site_chart = materialize(self._rank_site_wide())
 
     def by_popularity(self) -> DataFrame:
         """The baseline: the pages with the most distinct sources, larger id first on ties."""
-        return self._best_eligible(self._site_wide_offers())
+        busy = self._best_eligible(self._site_wide_offers())
+        return self._from_heads(self._ordinary).union(busy)
 
     def by_community(self) -> DataFrame:
         """The pages that the source's community links to most."""
@@ -46,16 +59,34 @@ class LinkSuggester:
             "community", "dst", (F.col("votes") + F.col("score")).alias("score")
         )
         charts = number_rows(votes, "pos", [F.desc("score"), F.desc("dst")], ["community"])
+        charts = materialize(charts)
+        heads = charts.where(F.col("pos") < CHART_HEAD).groupBy("community").agg(_head("own_head"))
+        housed = materialize(self._ordinary.join(homes, "src"))
+        ordinary = self._from_heads(salted_join(housed, heads, "community", "left"), "own_head")
         local = salted_join(self._slots, homes, "src").join(charts, ["community", "pos"])
         offers = local.select("src", "dst", "score").unionByName(self._site_wide_offers())
-        return self._best_eligible(offers.groupBy("src", "dst").agg(F.max("score").alias("score")))
+        offers = offers.groupBy("src", "dst").agg(F.max("score").alias("score"))
+        return ordinary.union(self._best_eligible(offers))
+
+    def _from_heads(self, sources: DataFrame, *heads: str) -> DataFrame:
+        """Suggestions from the head of the site's chart and those in the named columns."""
+        site_head = self._site_chart.where(F.col("pos") < CHART_HEAD).agg(_head("site_head"))
+        needed = (F.col("targets") + self._n + 1).cast("int")
+        offers = [F.coalesce(F.slice(head, 1, needed), F.array()) for head in ("site_head", *heads)]
+        barred = F.array_append(F.coalesce("linked", F.array()), F.col("src"))
+        eligible = F.array_except(F.sort_array(F.concat(*offers), asc=False)["dst"], barred)
+        return (
+            sources.withColumn("site_head", site_head.scalar())
+            .select("src", F.posexplode(F.slice(eligible, 1, self._n)).alias("pos", "dst"))
+            .select("src", (F.col("pos") + 1).cast("bigint").alias("place"), "dst")
+        )
 
     def _chart_slots(self) -> DataFrame:
-        """``src, pos`` for each chart entry that a source may have to look at."""
+        """``src, pos`` for each chart entry that a busy source may have to look at."""
         last = F.col("targets") + self._n
         firsts = F.sequence(F.lit(0), last, F.lit(_SLOTS_PER_ROW))
         slots = F.sequence("first", F.least(F.col("first") + _SLOTS_PER_ROW - 1, last))
-        stretches = self._graph.sources.withColumn("first", F.explode(firsts))
+        stretches = self._busy.withColumn("first", F.explode(firsts))
         # A source with very many targets has its slots made by many tasks.
         spread = stretches.repartition(task_count(self._graph.links), "src", "first")
         return spread.select("src", F.explode(slots).alias("pos"))
@@ -72,11 +103,15 @@ class LinkSuggester:
 
     def _best_eligible(self, offers: DataFrame) -> DataFrame:
         others = offers.where(F.col("src") != F.col("dst"))
-        eligible = others.join(self._graph.links, ["src", "dst"], "left_anti")
+        eligible = others.join(self._busy_links, ["src", "dst"], "left_anti")
         best = top_per_group(eligible, ["src"], ["score", "dst"], self._n)
         return best.select("src", "place", "dst")
 
 
+def _head(name: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("score", "dst")), asc=False).alias(name)
+
+
 def mark_later_added(suggestions: DataFrame, feed: DataFrame) -> DataFrame:
     """Add ``later_added``: whether some row of the raw edit feed adds the suggested link."""
     added = feed.where(F.col("edit_kind") == "add").select("src", "dst").distinct()

@@ -7,15 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linklex.functions.hashing import xxhash64
 from linklex.graph.blocks import Blocks
 from linklex.graph.cores import core_numbers
 from linklex.graph.structure import LinkGraph
-from linklex.models import neighbours
+from linklex.models import neighbours, suggestions
 from linklex.models.embeddings import page_vectors
 from linklex.models.themes import fit_themes
 from linklex.operators.retrieval import build_search_index
 from linklex.scratch import LoopState, materialize
-from tests.support import lines, rows, shuffle_meter
+from tests.support import bag, lines, rows, shuffle_meter
 from tests.test_graph import BruteForce
 from tests.test_retrieval import pages, plain_bm25
 from tests.test_weak_points import analyse, expected, layers
@@ -92,3 +93,22 @@ def test_themes_send_no_row_per_use_and_iteration(spark, configure):
     with shuffle_meter(spark) as shuffled:
         assert len(rows(fit_themes(uses).pages)) == 8 * 500
     assert shuffled.rows < 5 * 30_000
+
+
+def test_the_head_of_a_chart_suggests_what_the_whole_chart_does(spark, graph, monkeypatch):
+    circles = suggestions.close_circles(graph)
+    monkeypatch.setattr(suggestions, "close_circles", lambda _: circles)
+    by_heads = suggestions.LinkSuggester(graph)
+    with shuffle_meter(spark) as shuffled:
+        found = bag(by_heads.by_community()), bag(by_heads.by_popularity())
+    assert shuffled.rows < 4 * LINKS
+    monkeypatch.setattr(suggestions, "CHART_HEAD", 0)
+    by_entries = suggestions.LinkSuggester(graph)
+    assert found == (bag(by_entries.by_community()), bag(by_entries.by_popularity()))
+
+
+def test_tasks_draw_the_same_lots_as_columns(spark):
+    keys = spark.range(-50, 50).selectExpr("xxhash64(id) wide", "int(id) narrow")
+    drawn = keys.withColumn("lot", F.xxhash64("wide", "narrow")).toArrow()
+    wide, narrow, lots = (column.to_numpy() for column in drawn.columns)
+    assert [*xxhash64(wide, narrow)] == [*lots]
