@@ -18,7 +18,6 @@ from linklex.functions.hashing import xxhash64
 from linklex.functions.vectors import hashed_uniform
 from linklex.graph.blocks import Blocks, Heard, Rule
 from linklex.graph.components import name_groups
-from linklex.graph.iteration import Network, is_own, own
 from linklex.graph.structure import WEIGHT_GRAIN, LinkGraph, with_loops
 from linklex.operators.skew import salted_join, salted_lookups
 from linklex.scratch import materialize
@@ -118,26 +117,32 @@ def _move(edges: DataFrame, labels: DataFrame, ends: int) -> tuple[DataFrame, fl
     Moves made side by side can undo each other, so a step also measures the labels that it starts
     from.
     """
-    degrees = materialize(edges.groupBy("dst").agg(F.sum("weight").alias("degree")))
-    tie = F.zeroifnull(F.sum(F.when(~is_own(), F.col("weight")))).alias("tie")
-    is_home, share = F.col("inner").isNotNull(), F.col("degree") / ends
-    worth = F.col("tie") - share * (F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0))
-    part = F.sum(F.col("tie") + F.col("inner") - share * F.col("volume")) / ends
-    state = materialize(labels.join(degrees.withColumnRenamed("dst", "page"), "page"))
-    tried = []
-    with Network(materialize(salted_join(edges, degrees, "dst"))) as network:
+    inner = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))).alias("inner")
+    by_page = edges.groupBy(F.col("dst").alias("page"))
+    state = materialize(labels.join(by_page.agg(F.sum("weight").alias("degree"), inner), "page"))
+    carried, tried = ["label", "volume", "degree", "inner"], []
+    part = F.sum((F.col("at_home") - F.col("degree") / ends * F.col("volume")) / ends)
+    choosing = Rule(partial(_choose, ends), say=lambda own: own[:, :2], combine=Heard.tallied)
+    with Blocks(edges, state) as blocks:
         while len(tried) < 2 or tried[-1][0] - tried[-2][0] >= _LEAST_GAIN:
             volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-            stays = is_home & (hashed_uniform("page", F.lit(len(tried))) < 0)
-            choice = F.max(F.struct(stays, worth, is_home, "label"))["label"].alias("label")
-            moved = materialize(
-                network.send(salted_join(state.select("page", "label"), volumes, "label"))
-                .groupBy("page", "degree", "label", "volume")
-                .agg(tie, own("weight").alias("inner"))
-                .groupBy("page", "degree")
-                .agg(choice, part.alias("part"))
-            )
-            tried.append((round(moved.agg(F.sum("part")).first()[0], 9), state))
+            stays = (hashed_uniform("page", F.lit(len(tried))) < 0).alias("stays")
+            nodes = salted_join(state.drop("volume"), volumes, "label")
+            chosen = blocks.step(choosing, blocks.pack(nodes.select("page", *carried, stays)))
+            moved = materialize(blocks.unpack(chosen, [*carried, "at_home"], "bigint"))
+            tried.append((round(moved.agg(part).first()[0], 9), state))
             state = moved
     reached, best = max(tried, key=lambda attempt: attempt[0])
     return best.select("page", "label"), reached - tried[0][0]
+
+
+def _choose(ends: int, own: np.ndarray, heard: Heard, _: int) -> np.ndarray:
+    """Each node's best label, its own on a tie, and the weight that it had at its old home."""
+    (homes, volumes, degrees, inner, stays), (nodes, slots, ties, offers) = own.T, heard.tallied()
+    labels, offered_volumes = offers[slots].T
+    is_home = labels == homes[nodes]
+    by_chance = (degrees / ends)[nodes] * (offered_volumes - is_home * degrees[nodes])
+    worth = ties - is_home * inner[nodes] - by_chance
+    best = _last_best(nodes, worth)
+    chosen = np.where((stays > 0) | (worth[is_home] >= worth[best]), homes, labels[best])
+    return np.column_stack([chosen, volumes, degrees, inner, ties[is_home].astype(np.int64)])

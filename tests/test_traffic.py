@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linklex.functions.hashing import xxhash64
 from linklex.graph.blocks import Blocks
+from linklex.graph.communities import link_communities
 from linklex.graph.cores import core_numbers
 from linklex.graph.structure import LinkGraph
 from linklex.models import neighbours, suggestions
@@ -112,3 +113,10 @@ def test_tasks_draw_the_same_lots_as_columns(spark):
     drawn = keys.withColumn("lot", F.xxhash64("wide", "narrow")).toArrow()
     wide, narrow, lots = (column.to_numpy() for column in drawn.columns)
     assert [*xxhash64(wide, narrow)] == [*lots]
+
+
+def test_communities_send_no_row_per_link_and_step(spark, graph):
+    with shuffle_meter(spark) as shuffled:
+        found = rows(link_communities(graph))
+    assert len(found) == PAGES and all(page // 100 == home // 100 for page, home, _ in found)
+    assert shuffled.rows < 12 * LINKS
