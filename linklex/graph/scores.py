@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import count, cycle
+from itertools import cycle
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklex.graph.blocks import Blocks, Heard, Rule
 from linklex.graph.iteration import Network, repeat
 from linklex.graph.structure import LinkGraph, reverse
-from linklex.operators.skew import salted_join
 from linklex.scratch import materialize
 
 DAMPING = 0.85
 PAGE_RANK_ITERATIONS = 20
 HITS_ITERATIONS = 10
 
-_SMALLEST_ID = -(2**63)
-
 
 def page_rank(
     graph: LinkGraph, league: DataFrame | None = None, iterations: int = PAGE_RANK_ITERATIONS
@@ -28,27 +27,23 @@ def page_rank(
     page without links, the reader starts afresh on a random page. Given a ``league``, fresh starts
     land only on its members, and there are no rows if none of them is a page.
 
-    An iteration carries one score per page, and one more value: the readers who are about to start
-    afresh. They wait in an extra node, the lobby, so no total has to be computed between steps.
+    An iteration carries one score per page. With them, each block tells all others how many of
+    its readers are at a dead end, so no total has to be computed between steps.
     """
-    pages = materialize(graph.out_links)
-    starts = pages if league is None else materialize(pages.join(league, "page", "left_semi"))
+    pages = graph.out_links.withColumn("is_start", F.lit(1.0))
+    if league is not None:
+        members = league.select("page", F.lit(1.0).alias("is_start")).distinct()
+        pages = graph.out_links.join(members, "page", "left").fillna({"is_start": 0.0})
+    pages = materialize(pages)
+    starts = pages.where(F.col("is_start") > 0)
     start_count = starts.count()
     if start_count == 0:
         return starts.select("page", F.lit(0.0).alias("score"))
-    lobby = next(n for n in count(_SMALLEST_ID) if pages.where(F.col("page") == n).isEmpty())
-    entrances = starts.select(F.lit(lobby), "page", F.lit(1 / start_count))
-    tired = F.when(F.col("page") == lobby, 1 - DAMPING).otherwise(0.0)
-    score = (F.sum(F.col("score") * F.col("weight")) + tired).alias("score")
-    waiting = pages.sparkSession.range(1, numPartitions=1).select(F.lit(lobby), F.lit(1.0))
-    with Network(_reader_moves(graph.links, pages, entrances, lobby)) as network:
-        scores = repeat(
-            lambda scores: network.send(scores).groupBy("page").agg(score),
-            waiting.toDF("page", "score"),
-            # The first step only spreads the readers over their starting pages.
-            times=iterations + 1,
-        )
-    return pages.select("page").join(scores, "page", "left").fillna({"score": 0.0})
+    base = F.col("is_start") / start_count
+    start = pages.select("page", base.alias("score"), base.alias("base"), "out_links")
+    moving = Rule(_move_readers, say=_readers_per_link, part=_readers_at_dead_ends)
+    with Blocks(graph.links.withColumnRenamed("cnt", "weight"), pages) as blocks:
+        return blocks.unpack(blocks.run([moving] * iterations, blocks.pack(start)), ["score"])
 
 
 def hubs_and_authorities(graph: LinkGraph, iterations: int = HITS_ITERATIONS) -> DataFrame:
@@ -77,22 +72,20 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = HITS_ITERATIONS) ->
     )
 
 
-def _reader_moves(
-    links: DataFrame, pages: DataFrame, entrances: DataFrame, lobby: int
-) -> DataFrame:
-    """Edges whose ``weight`` is the share of the readers at ``src`` who next count at ``dst``.
+def _readers_per_link(own: np.ndarray) -> np.ndarray:
+    score, _, out_links = own.T
+    return (score / np.maximum(out_links, 1))[:, None]
 
-    Those who come to a dead end count in the lobby as well. So only the pages that link to one get
-    an edge there, and the lobby itself, which keeps its row.
-    """
-    chance = (DAMPING * F.col("cnt") / F.col("out_links")).alias("weight")
-    followed = salted_join(links, pages.withColumnRenamed("page", "src"), "src")
-    moves = materialize(followed.select("src", "dst", chance).union(entrances))
-    dead_ends = pages.where(F.col("out_links") == 0).select(F.col("page").alias("dst"))
-    stranding = salted_join(moves, dead_ends, "dst", "left_semi").select("src", "weight")
-    idle = moves.sparkSession.range(1, numPartitions=1).select(F.lit(lobby), F.lit(0.0))
-    exits = stranding.union(idle).groupBy("src").agg((DAMPING * F.sum("weight")).alias("weight"))
-    return moves.unionByName(materialize(exits).withColumn("dst", F.lit(lobby)))
+
+def _readers_at_dead_ends(own: np.ndarray) -> float:
+    score, _, out_links = own.T
+    return score[out_links == 0].sum()
+
+
+def _move_readers(own: np.ndarray, heard: Heard, stranded: float) -> np.ndarray:
+    _, base, out_links = own.T
+    received = heard.sums(len(own))[:, 0] + stranded * base
+    return np.column_stack([(1 - DAMPING) * base + DAMPING * received, base, out_links])
 
 
 def _weighted_sums(network: Network, scores: DataFrame) -> DataFrame:

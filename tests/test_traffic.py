@@ -11,6 +11,7 @@ from linklex.functions.hashing import xxhash64
 from linklex.graph.blocks import Blocks
 from linklex.graph.communities import link_communities
 from linklex.graph.cores import core_numbers
+from linklex.graph.scores import page_rank
 from linklex.graph.structure import LinkGraph
 from linklex.models import neighbours, suggestions
 from linklex.models.embeddings import page_vectors
@@ -120,3 +121,9 @@ def test_communities_send_no_row_per_link_and_step(spark, graph):
         found = rows(link_communities(graph))
     assert len(found) == PAGES and all(page // 100 == home // 100 for page, home, _ in found)
     assert shuffled.rows < 12 * LINKS
+
+
+def test_page_rank_sends_no_row_per_link_and_step(spark, graph):
+    with shuffle_meter(spark) as shuffled:
+        assert sum(score for _, score in rows(page_rank(graph))) == pytest.approx(1)
+    assert shuffled.rows < 4 * LINKS
