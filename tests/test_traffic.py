@@ -127,3 +127,11 @@ def test_page_rank_sends_no_row_per_link_and_step(spark, graph):
     with shuffle_meter(spark) as shuffled:
         assert sum(score for _, score in rows(page_rank(graph))) == pytest.approx(1)
     assert shuffled.rows < 4 * LINKS
+
+
+def test_a_leagues_page_rank_sends_no_row_per_link_and_step(spark, graph):
+    league = spark.range(2 * PAGES).select((F.col("id") % (PAGES - 100)).alias("page"))
+    with shuffle_meter(spark) as shuffled:
+        scores = dict(rows(page_rank(graph, league)))
+    assert sum(scores.values()) == pytest.approx(1) and scores[PAGES - 1] == 0
+    assert shuffled.rows < 4 * LINKS
