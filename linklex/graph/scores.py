@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklex.graph.blocks import Blocks, Heard, Rule
-from linklex.graph.iteration import Network, repeat
+from linklex.graph.iteration import repeat
 from linklex.graph.structure import LinkGraph, reverse
 from linklex.scratch import materialize
 
@@ -55,20 +55,21 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = HITS_ITERATIONS) ->
     if iterations < 1:
         raise ValueError(f"iterations must be positive, got {iterations}")
     links = graph.simple_links.withColumn("weight", F.lit(1.0))
-    with Network(links) as forward, Network(reverse(links)) as backward:
+    # Scaling commutes with summing, so each step scales what it hears, and nothing overflows.
+    summing = Rule(lambda own, heard, total: heard.sums(len(own)) / (total or 1.0), part=np.sum)
+    with Blocks(links, graph.pages) as forward, Blocks(reverse(links), graph.pages) as backward:
         ways = cycle([forward, backward])
         authorities = repeat(
-            lambda scores: _weighted_sums(next(ways), scores),
-            graph.pages.withColumn("score", F.lit(1.0)),
+            lambda scores: next(ways).step(summing, scores),
+            forward.pack(graph.pages.withColumn("score", F.lit(1.0))),
             times=2 * iterations - 1,
-            # Scaling commutes with summing, and the few steps between saves cannot overflow.
-            after_save=lambda scores: _scaled(scores, "score"),
         )
-        hubs = materialize(_weighted_sums(backward, authorities))
-    return (
-        graph.pages.join(_scaled(hubs, "hub"), "page", "left")
-        .join(authorities.toDF("page", "authority"), "page", "left")
-        .fillna({"hub": 0.0, "authority": 0.0})
+        hubs = backward.step(summing, authorities)
+        both = forward.merge(lambda *scores: np.hstack(scores), hubs, authorities)
+        scores = materialize(forward.unpack(both, ["hub", "authority"]))
+    totals = scores.agg(F.sum("hub").alias("hub"), F.sum("authority").alias("authority")).first()
+    return scores.withColumns(
+        {name: F.col(name) / (total or 1.0) for name, total in totals.asDict().items()}
     )
 
 
@@ -86,12 +87,3 @@ def _move_readers(own: np.ndarray, heard: Heard, stranded: float) -> np.ndarray:
     _, base, out_links = own.T
     received = heard.sums(len(own))[:, 0] + stranded * base
     return np.column_stack([(1 - DAMPING) * base + DAMPING * received, base, out_links])
-
-
-def _weighted_sums(network: Network, scores: DataFrame) -> DataFrame:
-    total = F.sum(F.col("score") * F.col("weight")).alias("score")
-    return network.send(scores).groupBy("page").agg(total)
-
-
-def _scaled(scores: DataFrame, name: str) -> DataFrame:
-    return scores.select("page", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias(name))

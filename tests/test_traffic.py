@@ -11,7 +11,7 @@ from linklex.functions.hashing import xxhash64
 from linklex.graph.blocks import Blocks
 from linklex.graph.communities import link_communities
 from linklex.graph.cores import core_numbers
-from linklex.graph.scores import page_rank
+from linklex.graph.scores import hubs_and_authorities, page_rank
 from linklex.graph.structure import LinkGraph
 from linklex.models import neighbours, suggestions
 from linklex.models.embeddings import page_vectors
@@ -135,3 +135,10 @@ def test_a_leagues_page_rank_sends_no_row_per_link_and_step(spark, graph):
         scores = dict(rows(page_rank(graph, league)))
     assert sum(scores.values()) == pytest.approx(1) and scores[PAGES - 1] == 0
     assert shuffled.rows < 4 * LINKS
+
+
+def test_hubs_and_authorities_send_no_row_per_link_and_step(spark, graph):
+    with shuffle_meter(spark) as shuffled:
+        _, hubs, authorities = zip(*rows(hubs_and_authorities(graph)))
+    assert (sum(hubs), sum(authorities)) == pytest.approx((1, 1))
+    assert shuffled.rows < 4 * LINKS
