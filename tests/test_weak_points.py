@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linklex.concurrency import side_by_side
 from linklex.graph import forest
 from linklex.graph.backbone import link_backbone
+from linklex.graph.blocks import Blocks
 from linklex.graph.cuts import league_min_cut
 from linklex.graph.gateways import league_gateways
 from linklex.graph.iteration import Network
@@ -160,6 +161,10 @@ def expected(name, *site):
     return sorted(ANALYSES[name][2](*site), key=lambda row: row[:2])
 
 
+def counted_exchanges():
+    return mock.patch.object(Blocks, "exchange", autospec=True, side_effect=Blocks.exchange)
+
+
 def sample_site(folder):
     def table(query):
         return sql_rows(folder, f"WITH {common_sql.LEAGUES} {query}")
@@ -238,9 +243,9 @@ class TestOnDiamondsAlone:
     @classmethod
     def results(cls, spark, compute_ahead):
         with mock.patch.object(Network, "send", autospec=True, side_effect=Network.send) as steps:
-            with eager_folding():
+            with eager_folding(), counted_exchanges() as exchanges:
                 found = compute_ahead(lambda name: analyse(spark, name, cls.LINKS, {0}, {cls.LAST}))
-            return found, steps.call_count
+            return found, steps.call_count + exchanges.call_count
 
     def test_takes_fewer_steps_than_one_walk_along_the_row(self, results, name):
         assert results[0][name].result() == expected(name, self.LINKS, {0}, {self.LAST})
@@ -265,10 +270,11 @@ def test_a_cut_through_a_very_deep_site_takes_few_pulses(spark):
     # No path to the goal takes a street backwards.
     links = [link for link in links if link != (500, 499)] + [(500, 499)]
     with mock.patch.object(Network, "send", autospec=True, side_effect=Network.send) as pulses:
-        cut = analyse(spark, "league_min_cut", links, {0}, {1500})
+        with counted_exchanges() as exchanges:
+            cut = analyse(spark, "league_min_cut", links, {0}, {1500})
     assert cut == [(999, 1000, 2), (1001, 1002, 2)]
     assert cut == expected("league_min_cut", links, {0}, {1500})
-    assert pulses.call_count <= 4
+    assert pulses.call_count + exchanges.call_count <= 4
 
 
 def test_trees_are_climbed_and_summed_and_loops_end(spark):
