@@ -2,12 +2,14 @@
 
 A page *guards* another if it lies on every path from the league to that one.
 
-1. A page with one way in is guarded by the page before it. Such pages form trees, which are folded
+1. A search divides the well-linked part of the site into one tree for each member. A page that is
+   linked from two of them has no guard. It counts as a member from then on, so its links in go.
+2. A page with one way in is guarded by the page before it. Such pages form trees, which are folded
    into their roots by pointer jumping, again and again while that uncovers new chains. So long
    chains, rings, two-way streets and rows of diamonds take a logarithmic number of steps.
-2. A breadth-first search over the remaining junctions gives each the guards that its shortest ways
-   have in common. On a well-linked site, most have none and are done.
-3. Each remaining guard is a claim that every link into its page must bear out. Refutations spread
+3. A breadth-first search over the remaining junctions gives each the guards that its shortest ways
+   have in common.
+4. Each remaining guard is a claim that every link into its page must bear out. Refutations spread
    along the links until none is left.
 
 A list of guards stays short however deep the trees are. Each tree is cut into *strands* that follow
@@ -17,15 +19,17 @@ the ``strand``, named by its top page, and the ``last`` guard on it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.graph.forest import climb, has_chain, sole_ways_in, subtree_sums
-from linklex.graph.iteration import own, settle
+from linklex.graph.iteration import own, settle, wide_levels
 from linklex.graph.streets import as_nodes, as_pages, page_of, with_lanes
 from linklex.graph.structure import LinkGraph, without_edges_at
 from linklex.operators.skew import salted_join, salted_lookups
-from linklex.scratch import materialize
+from linklex.scratch import materialize, small_broadcasts
 
 # A refuted claim ends here, above every page of its strand.
 _REFUTED_LEVEL = -(2**63)
@@ -37,9 +41,29 @@ def league_gateways(graph: LinkGraph, league: DataFrame) -> DataFrame:
     The gateway is the guard that comes last on the way to the page. It is null for a page without
     a guard, such as a member. ``cut_off`` counts the pages that a page guards.
     """
-    members = graph.members(league)
-    links = with_lanes(without_edges_at(graph.simple_links, dst=members)).drop("length")
-    tree = _dominator_tree(links, as_nodes(members, links))
+    with small_broadcasts(league.sparkSession):
+        unguarded = _plainly_unguarded(graph, graph.members(league))
+        links = without_edges_at(graph.simple_links, dst=unguarded)
+        sources = links.select(F.col("src").alias("page")).distinct()
+        starts = materialize(unguarded.join(sources, "page", "left_semi"))
+        others = unguarded.join(starts, "page", "left_anti").withColumn("cut_off", F.lit(0))
+        return materialize(_gateways(links, starts).unionByName(others, allowMissingColumns=True))
+
+
+def _plainly_unguarded(graph: LinkGraph, members: DataFrame) -> DataFrame:
+    """The members, and each ``page`` that two of them were seen to reach by separate paths."""
+    start = members.withColumn("member", F.col("page"))
+    levels = wide_levels(graph.simple_links, start, graph.pages, F.min("member"))
+    trees = reduce(DataFrame.union, levels).toDF("src", "member")
+    by_target = salted_join(graph.simple_links, trees, "src").groupBy("dst")
+    linked = by_target.agg((F.min("member") != F.max("member")).alias("from_two"))
+    return materialize(members.union(linked.where("from_two").select("dst")).distinct())
+
+
+def _gateways(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """``page, gateway, cut_off`` for all that is reached from ``starts``, which no link enters."""
+    links = with_lanes(links).drop("length")
+    tree = _dominator_tree(links, as_nodes(starts, links))
     # A page guards whatever one of its lanes does. Its own gateway lies above any such lane.
     owners = tree.select(page_of("page"), "page", page_of("parent")).toDF("page", "parent", "above")
     gateway = F.coalesce("above", page_of("parent")).alias("parent")
@@ -82,7 +106,8 @@ def _fold_trees(links: DataFrame) -> tuple[DataFrame, DataFrame]:
             .select("src", "dst", _common_guards().alias("via"))
         )
         uncovered = sole_ways_in(ways)
-        if not has_chain(uncovered):
+        # A loop of sole ways in is never reached, so it is not worth another fold.
+        if not has_chain(uncovered, rooted=True):
             return trees, ways
         parents = parents.union(uncovered.select("page", F.element_at("via", -1)["last"]["page"]))
 

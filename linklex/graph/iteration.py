@@ -9,6 +9,7 @@ only few pages still change, steps send, shuffle and write only those and the pa
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linklex.graph.structure import with_loops
 from linklex.operators.skew import SALT, Salting
-from linklex.scratch import LoopState
+from linklex.scratch import LoopState, materialize
 from linklex.sizing import task_count
 
 # The state is saved after this many steps; sooner where each save is also a check for the end.
@@ -28,6 +29,9 @@ STEPS_PER_CHECK = 4
 FRONTIER_SHARE = 0.01
 FRONTIER_GRAPH_PAGES = 100_000
 
+# So many levels of a search may be taken one by one. The paths to them can be counted in a double.
+WIDE_LEVELS = 16
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -101,6 +105,30 @@ def repeat(
     return state
 
 
+def wide_levels(
+    edges: DataFrame, start: DataFrame, pages: DataFrame, merged: Column
+) -> list[DataFrame]:
+    """The first levels of a breadth-first search, for as long as they grow or are wide.
+
+    Each level has the columns of ``start``: a ``page``, and a value that is ``merged`` from those
+    of the level before. An edge carries at most one row. On a well-linked site this covers most
+    ``pages``, and leaves a costlier method only the edges into the rest, from the last level on.
+    """
+    levels, page_count, before = [start], pages.count(), 0
+    if page_count < FRONTIER_GRAPH_PAGES or start.isEmpty():
+        return levels
+    with Network(edges) as network:
+        while len(levels) < WIDE_LEVELS:
+            heard = network.send(levels[-1]).groupBy("page").agg(merged).toDF(*start.columns)
+            reached = reduce(DataFrame.union, levels)
+            levels.append(materialize(heard.join(reached, "page", "left_anti")))
+            size = levels[-1].count()
+            if size == 0 or size < min(before, FRONTIER_SHARE * page_count):
+                break
+            before = size
+    return levels
+
+
 def settle(
     edges: DataFrame, state: DataFrame, absorb: Step, *, shortcut: Step | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ import tempfile
 import threading
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,14 +22,18 @@ from linklex.session import temporary_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
+# Hundreds of tables of this size on disk are still no load for the application that relays them.
+SMALL_BROADCAST_BYTES = 2**18
 
 _application_folders: dict[tuple[str, str], OwnedFolder] = {}
 _scope_folder: ContextVar[OwnedFolder | None] = ContextVar("scope_folder", default=None)
 
-# Threads share a session's settings, so the last one to leave ``releasing_shuffles`` restores them.
-_releasing_lock = threading.Lock()
-_releasing_blocks: Counter[SparkSession] = Counter()
-_releasing_settings: dict[SparkSession, ExitStack] = {}
+# Threads share a session's settings, so the last one to leave ``_shared_setting`` restores one.
+_settings_lock = threading.Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_changed_settings: dict[tuple[SparkSession, str], ExitStack] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -66,25 +70,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each action inside a block as soon as it has ended.
 
     Otherwise they wait for a garbage collection, and those of a loop's steps pile up on disk.
     """
-    with _releasing_lock:
-        if not _releasing_blocks[spark]:
-            stack = _releasing_settings[spark] = ExitStack()
-            stack.enter_context(temporary_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}))
-        _releasing_blocks[spark] += 1
-    try:
-        yield
-    finally:
-        with _releasing_lock:
-            _releasing_blocks[spark] -= 1
-            if not _releasing_blocks[spark]:
-                del _releasing_blocks[spark]
-                _releasing_settings.pop(spark).close()
+    return _shared_setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
+
+
+def small_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark broadcast only tiny tables inside a block.
+
+    Its own limit suits a single join. But every broadcast passes through the application, at many
+    times its size on disk, and a loop makes several in each step.
+    """
+    allowed = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _shared_setting(spark, BROADCAST_SETTING, str(min(allowed, SMALL_BROADCAST_BYTES)))
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -120,6 +121,24 @@ class LoopState:
         return saved, tally.get["rows"]
 
 
+@contextmanager
+def _shared_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    setting = spark, name
+    with _settings_lock:
+        if not _setting_users[setting]:
+            stack = _changed_settings[setting] = ExitStack()
+            stack.enter_context(temporary_settings(spark, {name: value}))
+        _setting_users[setting] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _setting_users[setting] -= 1
+            if not _setting_users[setting]:
+                del _setting_users[setting]
+                _changed_settings.pop(setting).close()
+
+
 def _application_folder(spark: SparkSession) -> OwnedFolder:
     root = shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)

@@ -11,6 +11,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from linklex import files
 from linklex.graph import blocks, forest, iteration
@@ -104,7 +105,10 @@ def large_data_paths(spark):
 
 @contextmanager
 def shuffle_meter(spark):
-    """Count the ``rows`` that a block's tasks read from shuffles, and the ``most_in_a_task``."""
+    """Count the ``rows`` that a block's tasks read from shuffles, and the ``most_in_a_task``.
+
+    Also give the ``bytes`` that they shuffled, and the ``largest_result`` that one returned.
+    """
     context, group, reading = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -112,13 +116,23 @@ def shuffle_meter(spark):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store, counts = context.statusTracker(), context._jsc.sc().statusStore(), [0]
+    tracker, store, measured = context.statusTracker(), context._jsc.sc().statusStore(), []
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in {stage for job in jobs for stage in job.stageIds}:
         tasks = store.taskList(stage, 0, 10_000)
         metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
-        counts += [m.get().shuffleReadMetrics().recordsRead() for m in metrics if m.isDefined()]
-    reading.rows, reading.most_in_a_task = sum(counts), max(counts)
+        measured += [m.get() for m in metrics if m.isDefined()]
+    counts = [task.shuffleReadMetrics().recordsRead() for task in measured]
+    reading.rows, reading.most_in_a_task = sum(counts), max(counts, default=0)
+    reading.bytes = sum(task.shuffleWriteMetrics().bytesWritten() for task in measured)
+    reading.largest_result = max((task.resultSize() for task in measured), default=0)
+
+
+def well_linked(spark, pages, links_per_page):
+    """A ring of pages, each with so many random links besides, as ``src, dsts``."""
+    targets = (F.pmod(F.xxhash64("id", F.lit(seed)), pages) for seed in range(links_per_page))
+    lists = F.array((F.col("id") + 1) % pages, *targets)
+    return spark.range(pages).select("id", lists).toDF("src", "dsts")
 
 
 class Stopped(Exception):

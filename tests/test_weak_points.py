@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linklex.concurrency import side_by_side
-from linklex.graph import forest
+from linklex.graph import forest, gateways
 from linklex.graph.backbone import link_backbone
 from linklex.graph.blocks import Blocks
 from linklex.graph.cuts import league_min_cut
@@ -22,7 +22,7 @@ from linklex.graph.structure import LinkGraph
 from linklex.plans import common_sql
 from linklex.plans.catalog import QUERIES
 from linklex.scratch import LoopState
-from tests.support import eager_folding, large_data_paths, rows, sql_rows
+from tests.support import eager_folding, large_data_paths, rows, shuffle_meter, sql_rows
 
 
 def distances(starts, links):
@@ -252,6 +252,21 @@ class TestOnDiamondsAlone:
         assert results[1] <= 16
 
 
+def test_gateways_collect_no_table_of_pages_and_fold_no_unreached_ring(spark):
+    leaves = spark.range(200_000).select(F.col("id") % 100, F.array(F.xxhash64("id")))
+    ring = [(a, [b]) for a, b in layers([100], [101, 102], [103], [104, 105], [100])]
+    dump = spark.createDataFrame(ring, "src BIGINT, dsts ARRAY<BIGINT>").union(leaves)
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with mock.patch.object(gateways, "climb", wraps=forest.climb) as folds:
+        with shuffle_meter(spark) as traffic:
+            found = league_gateways(LinkGraph(dump), spark.range(100).toDF("page"))
+            sizes = Counter(rows(found.groupBy("gateway", "cut_off").count()))
+    assert sizes == Counter([(None, 2000, 100), *((member, 0, 2000) for member in range(100))])
+    assert traffic.largest_result < 100_000
+    assert folds.call_count == 1
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == setting
+
+
 def test_a_cut_through_a_long_chain_is_its_last_cheapest_link(spark):
     links = 3 * chain(*range(1000))
     for weaker in (10, 11), (600, 601):
