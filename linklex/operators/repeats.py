@@ -5,20 +5,26 @@ member, or the same word stands before all its members: nothing that starts ther
 whole repeat. So of a long passage that occurs twice, only the first suffix goes on. The groups of
 each width tell which phrases of up to twice that width can be repeats, and only those are counted.
 
-Every step is an aggregation, so a notice on a third of all lines is no hot key. Phrases are told
-apart by 128-bit fingerprints, and only those that are reported are ever spelt out.
+Nearly all repeats are short. So each suffix travels once, with its first words, to a bucket that
+counts the phrases of the first width and names the few suffixes that go on. Later widths are
+aggregations, as is the first for a very frequent opening, so a notice on a third of all lines is no
+hot key. There phrases are told apart by 128-bit fingerprints, and spelt out only if reported.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklex.functions.evaluation import computed_once
 from linklex.functions.text import PROSE_DELIMITERS, word_array
-from linklex.operators.skew import salted_join
+from linklex.operators.parcels import apply_in_buckets, bucket_count
+from linklex.operators.skew import Salting, salted_join
 from linklex.scratch import materialize
 from linklex.sizing import task_count
 
@@ -27,6 +33,12 @@ SHORTEST_PHRASE = 3
 # The seeds of the two halves of a fingerprint.
 _SEEDS = (1, 2)
 
+# What a suffix takes up in a bucket, besides its text.
+_SUFFIX_BYTES = 32
+
+# A bucket gives counted phrases, and the places of the suffixes that go on.
+_OUTCOMES = "phrase STRING, words BIGINT, cnt BIGINT, page_count BIGINT, line BIGINT, start INT"
+
 
 def repeated_phrases(prose: DataFrame, shortest: int = SHORTEST_PHRASE) -> DataFrame:
     """The maximal repeats in ``page_id, line`` rows: ``phrase, words, cnt, page_count``.
@@ -39,15 +51,99 @@ def repeated_phrases(prose: DataFrame, shortest: int = SHORTEST_PHRASE) -> DataF
         raise ValueError(f"a phrase needs at least one word, got {shortest}")
     words = computed_once(F.array_remove(word_array(F.col("line"), PROSE_DELIMITERS), ""))
     lines = prose.select("page_id", words.alias("words")).where(F.size("words") >= shortest)
-    lines = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
-    lines = lines.withColumn("starts", F.sequence(F.lit(1), F.size("words")))
+    texts = lines.select("page_id", F.array_join("words", " ").alias("text"))
+    texts = materialize(texts.withColumn("line", F.monotonically_increasing_id()))
+    short, places = _short_phrases(texts, shortest)
+    starts = places.groupBy("line", "is_counted").agg(F.collect_list("start").alias("starts"))
+    onward = _with_words(texts.join(starts, "line"))
+    onward = materialize(onward.withColumn("line", F.monotonically_increasing_id()))
+    return short.union(_other_phrases(onward, shortest))
+
+
+def _with_words(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("words", computed_once(F.split("text", " "))).drop("text")
+
+
+def _short_phrases(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """The repeats of under twice ``width`` words, and each ``line, start`` that needs more work.
 
-    stretches, width = [], shortest
+    Unless a place ``is_counted``, its opening is too frequent for a bucket and was left out.
+    """
+    lines = _with_words(texts).withColumn("starts", F.sequence(F.lit(1), F.size("words")))
+    suffixes = _suffixes(lines, width).withColumn("prefix", _prefix(width))
+    word_count = F.size(F.split("text", " "))
+    size = (2 * width + 1) * F.octet_length("text").cast("bigint") + _SUFFIX_BYTES * word_count
+    buckets = bucket_count(texts.sparkSession, texts.agg(F.sum(size)).first()[0] or 0)
+    is_hot = Salting(suffixes, "prefix", buckets).is_hot()
+
+    before = F.coalesce(F.get("words", F.col("start") - 2), F.lit(""))
+    text = F.concat_ws(" ", before, F.slice("words", "start", 2 * width)).alias("text")
+    sent = suffixes.where(~is_hot).select("prefix", "page_id", "line", "start", text)
+    count, strip = partial(_count_in_bucket, width), lambda rows: rows.drop_columns("prefix")
+    found = materialize(apply_in_buckets(sent, F.col("prefix"), buckets, count, _OUTCOMES, strip))
+
+    counted = found.select("line", "start", F.lit(True).alias("is_counted")).dropna()
+    left_out = suffixes.where(is_hot).select("line", "start", F.lit(False))
+    return found.drop("line", "start").dropna(), counted.union(left_out)
+
+
+def _count_in_bucket(width: int, suffixes: pa.Table) -> pa.Table:
+    """Refine groups word by word. A ``text`` begins with the word before, or with an empty one."""
+    words = pc.split_pattern(suffixes["text"].combine_chunks(), " ")
+    coded, offsets = words.flatten().dictionary_encode(), words.offsets.to_numpy()
+    codes, nothing = coded.indices.to_numpy(), coded.dictionary.index("").as_py()
+
+    def word_at(rows: np.ndarray, place: int) -> np.ndarray:
+        """A word's code. Beyond the ends of a line it is negative, and differs from row to row."""
+        at = offsets[rows] + place
+        found = codes.take(at, mode="clip")
+        return np.where((at < offsets[rows + 1]) & (found != nothing), found, -1 - rows)
+
+    rows, groups, outcomes = np.arange(len(words)), np.zeros(len(words), np.int64), []
+    for length in range(1, 2 * width + 1):
+        last = word_at(rows, length)
+        rows, keys = rows[last >= 0], (groups * len(coded.dictionary) + last)[last >= 0]
+        groups = pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+        is_open = _varies_in_group(groups, word_at(rows, 0))
+        rows, groups = rows[is_open], groups[is_open]
+        if width <= length < 2 * width:
+            whole = rows[_varies_in_group(groups, word_at(rows, length + 1))]
+            outcomes.append(_tally(words.take(whole), suffixes["page_id"].take(whole), length))
+    outcomes.append(suffixes.select(["line", "start"]).take(rows))
+    return pa.concat_tables(outcomes, promote_options="default").combine_chunks()
+
+
+def _varies_in_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row, whether its group holds different values."""
+    any_one = np.empty(groups.max(initial=0) + 1, values.dtype)
+    any_one[groups] = values
+    return np.bincount(groups, values != any_one[groups])[groups] > 0
+
+
+def _tally(words: pa.Array, pages: pa.ChunkedArray, length: int) -> pa.Table:
+    phrases = pc.binary_join(pc.list_slice(words, 1, length + 1).cast(pa.list_(pa.string())), " ")
+    uses = pa.table({"phrase": phrases, "page": pages}).group_by("phrase", use_threads=False)
+    counts = uses.aggregate([("phrase", "count"), ("page", "count_distinct")])
+    return pa.table(
+        {
+            "phrase": counts["phrase"],
+            "words": np.full(len(counts), length, np.int64),
+            "cnt": counts["phrase_count"],
+            "page_count": counts["page_count_distinct"],
+        }
+    )
+
+
+def _other_phrases(onward: DataFrame, shortest: int) -> DataFrame:
+    """The repeats at the ``starts`` of lines. One that ``is_counted`` sits out the first width."""
+    lines, stretches, width = onward.where(~F.col("is_counted")), [], shortest
     while not stretches or not lines.isEmpty():
         lines = _narrow_starts(lines, width)
         stretch = F.slice("words", "start", 2 * width).alias("words")
         suffixes = _suffixes(lines, width).withColumn("width", F.lit(width))
         stretches.append(suffixes.select("page_id", "before", "width", stretch))
+        if width == shortest:
+            lines = lines.unionByName(onward.where("is_counted"))
         width *= 2
     numbered = reduce(DataFrame.union, stretches).withColumn("id", F.monotonically_increasing_id())
     return _maximal_prefixes(materialize(numbered))
@@ -64,7 +160,7 @@ def _suffixes(lines: DataFrame, width: int) -> DataFrame:
 
 def _narrow_starts(lines: DataFrame, width: int) -> DataFrame:
     """Keep the ``starts`` whose ``width`` words recur, and not always after the same word."""
-    prefix = F.xxhash64(F.slice("words", "start", width)).alias("prefix")
+    prefix = _prefix(width).alias("prefix")
     suffixes = _suffixes(lines, width).select("line", "start", "before", prefix)
     is_open = ((F.count("*") > 1) & _varies("before")).alias("is_open")
     groups = materialize(suffixes.groupBy("prefix").agg(is_open).where("is_open"))
@@ -107,6 +203,10 @@ def _maximal_prefixes(stretches: DataFrame) -> DataFrame:
     )
 
 
+def _prefix(width: int) -> Column:
+    return F.xxhash64(F.slice("words", "start", width))
+
+
 def _word_hash(word: Column) -> Column:
     return F.when(word.isNotNull(), F.xxhash64(word))
 

@@ -30,10 +30,14 @@ _SALTS_PER_PORTION = 4
 
 
 class Salting:
-    """How many tasks each value of the column ``key`` is dealt over, as measured on ``rows``."""
+    """How many tasks each value of the column ``key`` is dealt over, as measured on ``rows``.
 
-    def __init__(self, rows: DataFrame, key: str):
-        hot_values = _hot_values_by_width(rows, key)
+    The rows are meant for so many ``partitions``, by default those of the session's shuffles.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, partitions: int | None = None):
+        partitions = partitions or shuffle_partitions(rows.sparkSession)
+        hot_values = _hot_values_by_width(rows, key, partitions)
         self.has_hot_values = bool(hot_values)
         self._width = F.lit(1)
         for width, values in hot_values.items():
@@ -80,7 +84,7 @@ def salted_lookups(
     return joined
 
 
-def _hot_values_by_width(rows: DataFrame, key: str) -> dict[int, list]:
+def _hot_values_by_width(rows: DataFrame, key: str, partitions: int) -> dict[int, list]:
     """The hot values of ``key``, grouped by the power of two that each needs as its salt count.
 
     A value is hot if it exceeds a portion: half of an average shuffle partition. So there are fewer
@@ -88,7 +92,7 @@ def _hot_values_by_width(rows: DataFrame, key: str) -> dict[int, list]:
     """
     if estimated_bytes(rows) < SMALL_TABLE_BYTES:
         return {}
-    portions = 2 * shuffle_partitions(rows.sparkSession)
+    portions = 2 * partitions
     # The rollup adds the grand total, which sorts first.
     largest = (
         rows.select(key)

@@ -4,6 +4,8 @@ from itertools import pairwise
 from os.path import commonprefix
 from random import Random
 
+import pytest
+
 from linklex.operators.repeats import repeated_phrases
 from linklex.plans import common_sql
 from linklex.plans import words as word_queries
@@ -55,6 +57,25 @@ def test_a_very_long_repeat_costs_in_proportion_to_its_length(spark):
     assert shuffled.rows < 10 * 5000
 
 
+@pytest.mark.parametrize("shortest", [1, 3])
+def test_a_very_frequent_opening_is_counted_outside_the_buckets(spark, as_if_large, shortest):
+    prose = [(page % 3, "a b c d e f g h"[: 9 + 6 * (page % 2)]) for page in range(200)]
+    table = spark.createDataFrame(prose + [(None, "x y z")] * 2, "page_id BIGINT, line STRING")
+    expected = [("a b c d e", 5, 200, 3), ("a b c d e f g h", 8, 100, 3), ("x y z", 3, 2, 0)]
+    assert sorted(rows(repeated_phrases(table, shortest))) == expected
+
+
+def test_short_repeats_shuffle_few_bytes_per_word(spark):
+    random, vocabulary = Random(1), [f"w{number}" for number in range(30)]
+    prose = [(page, " ".join(random.choices(vocabulary, k=20))) for page in range(5000)]
+    with shuffle_meter(spark) as shuffled:
+        found = phrases(spark, prose)
+    assert len(found) > 20_000
+    for phrase, _, _, page_count in found[::500]:
+        assert page_count == sum(f" {phrase} " in f" {line} " for _, line in prose)
+    assert shuffled.bytes < 40 * 20 * 5000
+
+
 def test_the_sample_site_and_its_count_file(spark, small_site, tmp_path):
     words = f"[{common_sql.normalized('run')} FOR run IN {common_sql.prose_runs('line')}]"
     table = sql_rows(small_site, f"SELECT page_id, {words} FROM prose_lines WHERE line NOT NULL")
