@@ -1,8 +1,9 @@
 """Which pages carry a league's shortest paths (Brandes, J. Mathematical Sociology 25, 2001).
 
 A forward pass counts each page's shortest routes. A backward pass then hands one unit from every
-page up those routes, in proportion to the counts. Both passes first fold the pages that have only
-one way in or lie on a two-way street, so their steps follow only the junctions of a route.
+page up those routes, in proportion to the counts. The forward pass takes the well-linked part of
+the site level by level. Beyond that, both passes first fold the pages that have only one way in or
+lie on a two-way street, so their steps follow only the junctions of a route.
 
 Counts double with every diamond in a row, and would soon overflow any number. So they are kept as
 logarithms: a *bundle* of routes is their ``length`` and the ``log_count`` of them.
@@ -10,17 +11,18 @@ logarithms: a *bundle* of routes is their ``length`` and the ``log_count`` of th
 
 from __future__ import annotations
 
+from functools import reduce
 from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.graph.forest import Folding, has_chain, sole_ways_in, subtree_sums
-from linklex.graph.iteration import is_own, own, settle
+from linklex.graph.iteration import is_own, own, settle, wide_levels
 from linklex.graph.streets import as_nodes, as_pages, with_lanes
 from linklex.graph.structure import LinkGraph, reverse, without_edges_at
 from linklex.operators.skew import salted_join, salted_lookups
-from linklex.scratch import materialize
+from linklex.scratch import materialize, small_broadcasts
 
 # Counts whose logarithms lie in one span of this width can be added as plain doubles.
 _LOG_SPAN = 256
@@ -32,11 +34,25 @@ def league_path_load(graph: LinkGraph, league: DataFrame) -> DataFrame:
     Every reached page outside the league splits one unit equally over its shortest routes from any
     member. A page's load is the share of all routes that start at it or pass through it.
     """
-    members = graph.members(league)
-    links = without_edges_at(graph.simple_links, dst=members)
+    with small_broadcasts(league.sparkSession):
+        return _loads(graph.simple_links, _shortest_routes(graph, graph.members(league)))
+
+
+def _shortest_routes(graph: LinkGraph, members: DataFrame) -> DataFrame:
+    """Each reached ``page`` with the bundle of its shortest ``routes``."""
+    start = members.withColumn("count", F.lit(1.0))
+    counted = wide_levels(graph.simple_links, start, graph.pages, F.sum("count"))
+    levels = [
+        level.select("page", _bundle(F.lit(length), F.log("count")).alias("routes"))
+        for length, level in enumerate(counted)
+    ]
+    links = without_edges_at(graph.simple_links, dst=reduce(DataFrame.union, levels))
     edges = with_lanes(links).select("src", "dst", _single_route(F.col("length")).alias("weight"))
-    routes = as_pages(_count_routes(edges, as_nodes(members, edges)))
+    onward = as_pages(_count_routes(edges, as_nodes(levels[-1], edges)))
+    return reduce(DataFrame.union, levels[:-1], onward)
+
 
+def _loads(links: DataFrame, routes: DataFrame) -> DataFrame:
     ends = {end: routes.toDF(end, f"to_{end}") for end in ("src", "dst")}
     share = F.exp(F.col("to_src.log_count") - F.col("to_dst.log_count")).alias("weight")
     is_on_a_route = F.col("to_src.length") + 1 == F.col("to_dst.length")
@@ -50,11 +66,12 @@ def league_path_load(graph: LinkGraph, league: DataFrame) -> DataFrame:
     return distances.join(loads, "page", "left").fillna({"load": 0.0})
 
 
-def _count_routes(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """Each reached ``page`` with the bundle of its shortest ``routes``. Edges weigh a bundle."""
+def _count_routes(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Extend the ``routes`` of ``starts`` to each ``page`` they reach. Edges weigh a bundle."""
     foldings, parents = [], sole_ways_in(edges)
     # The first fold is always made, as a row of diamonds shows no chain before it.
-    while not foldings or has_chain(parents):
+    # A loop of sole ways in is never reached, so it is not worth another.
+    while not foldings or has_chain(parents, rooted=True):
         foldings.append(Folding.of(edges, parents, _in_series))
         parallel = _pool(foldings[-1].exits, ["src", "dst"], F.col("weight")).groupBy("src", "dst")
         edges = materialize(parallel.agg(_shortest(F.col("bundle")).alias("weight")))
@@ -71,9 +88,7 @@ def _count_routes(edges: DataFrame, members: DataFrame) -> DataFrame:
         return by_page.withColumn("changed", F.col("fresh.length") == F.col("routes.length"))
 
     # A page passes on only its fresh routes, so that none is counted twice.
-    start = members.withColumns(
-        {"routes": _single_route(0), "fresh": _single_route(0), "changed": F.lit(True)}
-    )
+    start = starts.withColumns({"fresh": F.col("routes"), "changed": F.lit(True)})
     unreached = edges.select(F.col("dst").alias("page")).distinct()
     state = materialize(start.unionByName(unreached, allowMissingColumns=True))
     routes = settle(edges, state, absorb).select("page", "routes").dropna()

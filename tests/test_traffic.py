@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from linklex.functions.hashing import xxhash64
+from linklex.graph import iteration
 from linklex.graph.blocks import Blocks
 from linklex.graph.communities import link_communities
 from linklex.graph.cores import core_numbers
+from linklex.graph.forest import Folding
+from linklex.graph.routes import league_path_load
 from linklex.graph.scores import hubs_and_authorities, page_rank
 from linklex.graph.structure import LinkGraph
 from linklex.models import neighbours, suggestions
@@ -18,10 +21,10 @@ from linklex.models.embeddings import page_vectors
 from linklex.models.themes import fit_themes
 from linklex.operators.retrieval import build_search_index
 from linklex.scratch import LoopState, materialize
-from tests.support import bag, lines, rows, shuffle_meter
+from tests.support import bag, lines, rows, shuffle_meter, well_linked
 from tests.test_graph import BruteForce
 from tests.test_retrieval import pages, plain_bm25
-from tests.test_weak_points import analyse, expected, layers
+from tests.test_weak_points import analyse, distances, expected, layers
 
 PAGES, LINKS = 5_000, 20_000
 
@@ -66,6 +69,18 @@ def test_a_cut_through_a_long_chain_takes_few_exchanges(spark):
     assert 0 < steps.call_count <= 4
 
 
+def test_path_loads_fold_only_what_lies_beyond_the_wide_levels(spark, monkeypatch):
+    monkeypatch.setattr(iteration, "FRONTIER_GRAPH_PAGES", 0)
+    graph = LinkGraph(well_linked(spark, PAGES, 30))
+    links = rows(graph.simple_links)
+    with mock.patch.object(Folding, "of", wraps=Folding.of) as folds:
+        found = rows(league_path_load(graph, spark.range(10).toDF("page")))
+    truth = distances(range(10), links)
+    assert {page: distance for page, distance, _ in found} == truth
+    assert sum(load for _, _, load in found) == pytest.approx(sum(truth.values()))
+    assert sum(fold.args[0].count() for fold in folds.call_args_list) < len(links) / 2
+
+
 def test_neighbours_are_the_same_in_any_number_of_waves(spark, monkeypatch):
     matrix = np.random.default_rng(2).normal(size=(300, 4))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
