@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklex.operators.skew import salted_join, salted_lookups
@@ -78,12 +78,16 @@ class LinkGraph:
     @cached_property
     def damped_neighbours(self) -> DataFrame:
         """``neighbours`` with a ``weight``: 1, or less the more of a hub the sender is."""
-        damping = F.least(F.lit(1.0), F.sqrt(HUB_NEIGHBOURS / F.count("*")))
-        weight = (F.ceil(damping / WEIGHT_GRAIN) * WEIGHT_GRAIN).alias("weight")
-        weights = self.neighbours.groupBy("src").agg(weight)
+        weights = self.neighbours.groupBy("src").agg(damping(F.count("*")).alias("weight"))
         return materialize(salted_join(self.neighbours, weights, "src"))
 
 
+def damping(neighbours: Column) -> Column:
+    """The weight of a page with so many neighbours: 1, or less the more of a hub it is."""
+    exact = F.least(F.lit(1.0), F.sqrt(HUB_NEIGHBOURS / neighbours))
+    return F.ceil(exact / WEIGHT_GRAIN) * WEIGHT_GRAIN
+
+
 def end_points(edges: DataFrame) -> DataFrame:
     """One ``page`` row for each end of each edge."""
     return edges.select(F.explode(F.array("src", "dst")).alias("page"))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linklex.graph.iteration import Network, repeat
-from linklex.graph.structure import LinkGraph
+from linklex.graph.structure import HUB_NEIGHBOURS, LinkGraph, damping, without_edges_at
+from linklex.operators.ranking import number_rows
 from linklex.operators.skew import salted_join
 from linklex.operators.tokens import TitleRules, distinct_title_words
 from linklex.scratch import materialize
@@ -26,6 +27,9 @@ PRIOR_SIGHTINGS = 2.0
 # How many links away a labelled page can still sway a prediction.
 DIFFUSION_STEPS = 3
 
+# A row carries a page's scores for a *band* of so many topics.
+BAND_TOPICS = 8
+
 # Log-odds are stored in millionths. Whole numbers add up to the same score in any order, so equal
 # titles always get the same topic.
 _WEIGHT_UNIT = 1_000_000
@@ -121,25 +125,51 @@ def predict_from_links(
     In each step a page's belief becomes the mix of its neighbours' beliefs, while labelled pages
     hold on to their own. A neighbour with many links weighs less, since it says little about any
     one of them. Pages that no label reaches get the commonest topic.
+
+    Nothing is sent to a labelled page, and what those say is sent only once, as it never changes.
     """
-    known = labelled.select(F.col("page_id").alias("page"), "topic", F.lit(1.0).alias("score"))
-    share = F.col("score") / F.sum("score").over(Window.partitionBy("page"))
-    with Network(graph.damped_neighbours) as network:
-
-        def step(beliefs: DataFrame) -> DataFrame:
-            return (
-                network.send(beliefs)
-                .groupBy("page", "topic")
-                .agg(F.sum(F.col("score") * F.col("weight")).alias("score"))
-                .join(known, "page", "left_anti")
-                .withColumn("score", share)
-                .unionByName(known)
-            )
-
-        scores = repeat(step, known, steps).withColumnRenamed("page", "page_id")
+    topics = number_rows(labelled.select("topic").distinct(), "number", ["topic"])
+    known = labelled.select(F.col("page_id").alias("page"), F.col("topic").alias("label"))
+    known = known.join(topics, F.col("label").eqNullSafe(F.col("topic")))
+    scores = _diffuse(graph, materialize(known.select("page", "number")), steps)
+    best = scores.groupBy("page").agg(F.max(F.struct("score", "number")).alias("best"))
+    scores = best.select(F.col("page").alias("page_id"), "best.*").join(topics, "number")
     return _with_predictions(pages, scores, _commonest_topic(labelled))
 
 
+def _diffuse(graph: LinkGraph, known: DataFrame, steps: int) -> DataFrame:
+    """Each ``page``'s ``score`` for each topic ``number`` that gets there from ``known`` pages."""
+    certain = known.withColumn("score", F.lit(1.0))
+    if steps < 1:
+        return certain
+    number, names = F.col("number"), [f"score_{place}" for place in range(BAND_TOPICS)]
+    ones = (F.when(number % BAND_TOPICS == at, 1.0).alias(name) for at, name in enumerate(names))
+    labels = known.select("page", F.floor(number / BAND_TOPICS).alias("band"), *ones)
+    hubs = graph.degrees.where(F.col("neighbours") > HUB_NEIGHBOURS)
+    hubs = materialize(hubs.select("page", damping(F.col("neighbours")).alias("weight")))
+    weighted = {name: F.col(name) * F.coalesce("weight", F.lit(1.0)) for name in names}
+    total = F.sum(sum(map(F.zeroifnull, names))).over(Window.partitionBy("page"))
+    shares = {name: F.col(name) / total for name in names}
+
+    def summed(heard: DataFrame) -> DataFrame:
+        return heard.groupBy("page", "band").agg(*(F.sum(name).alias(name) for name in names))
+
+    with Network(without_edges_at(graph.neighbours, dst=known)) as network:
+
+        def send(beliefs: DataFrame) -> DataFrame:
+            said = beliefs.join(hubs, "page", "left").withColumns(weighted).drop("weight")
+            return network.send(said).drop("src")
+
+        def step(sums: DataFrame) -> DataFrame:
+            return summed(send(sums.withColumns(shares)).unionByName(direct))
+
+        direct = materialize(summed(send(labels)))
+        sums = repeat(step, direct, steps - 1)
+    scores = sums.select("page", "band", F.posexplode(F.array(*names)).alias("place", "score"))
+    numbered = scores.select("page", F.col("band") * BAND_TOPICS + F.col("place"), "score")
+    return certain.union(numbered.dropna(subset="score"))
+
+
 def _weight(odds: Column) -> Column:
     return F.round(F.log(odds) * _WEIGHT_UNIT).cast("bigint").alias("weight")
 
