@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linklex.functions.evaluation import computed_once
 from linklex.graph.iteration import Network
 from linklex.graph.structure import LinkGraph, reverse, with_loops
+from linklex.operators.parcels import apply_in_buckets, bucket_count
+from linklex.operators.skew import Salting
 from linklex.scratch import materialize
 
 MAX_HOPS = 3
@@ -16,6 +21,9 @@ MAX_HOPS = 3
 # 2^8 registers give a standard error of 6.5% in under 200 bytes a page.
 REACH_SKETCH_BITS = 8
 
+# A page's sketches are merged in piles of at most so many.
+PILE_SKETCHES = 256
+
 
 def page_reach(graph: LinkGraph, max_hops: int = MAX_HOPS) -> DataFrame:
     """Estimate the pages within 1 to ``max_hops`` clicks of each page: ``page, hops, reach``.
@@ -24,17 +32,58 @@ def page_reach(graph: LinkGraph, max_hops: int = MAX_HOPS) -> DataFrame:
     of its targets at every hop (Boldi, Rosa and Vigna, WWW 2011). No path is ever listed.
     """
     links = with_loops(graph.simple_links, graph.pages)
-    one_hop = links.groupBy(F.col("src").alias("page"))
-    layers = [materialize(one_hop.agg(F.hll_sketch_agg("dst", REACH_SKETCH_BITS).alias("sketch")))]
+    by_source = links.groupBy(F.col("src").alias("page"))
+    layer = materialize(by_source.agg(F.hll_sketch_agg("dst", REACH_SKETCH_BITS).alias("sketch")))
+    estimate = F.hll_sketch_estimate("sketch").alias("estimate")
+    estimates = [layer.select("page", estimate)]
+    buckets = bucket_count(links.sparkSession, links.count() * 2**REACH_SKETCH_BITS)
+    is_hot = Salting(links.withColumnRenamed("src", "page"), "page", buckets).is_hot()
     with Network(reverse(links)) as backward:
-        while len(layers) < max_hops:
-            by_page = backward.send(layers[-1]).groupBy("page")
-            layers.append(materialize(by_page.agg(F.hll_union_agg("sketch").alias("sketch"))))
-    numbered = (layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers, 1))
+        for hops in range(2, max_hops + 1):
+            piles = _merged_piles(backward.send(layer).withColumn("is_hot", is_hot), buckets)
+            # After the last hop, a finished sketch is needed only for its estimate.
+            kept = F.when(F.col("is_part") | F.lit(hops < max_hops), F.col("sketch"))
+            piles = materialize(piles.select("page", "is_part", estimate, kept.alias("sketch")))
+            parts = piles.where("is_part").groupBy("page")
+            joined = parts.agg(F.hll_union_agg("sketch").alias("sketch")).select("*", estimate)
+            whole = piles.where(~F.col("is_part")).drop("is_part").unionByName(joined)
+            estimates.append(whole.select("page", "estimate"))
+            layer = whole.select("page", "sketch")
+    numbered = (rows.withColumn("hops", F.lit(hops)) for hops, rows in enumerate(estimates, 1))
     # An estimate can dip by chance from one hop to the next, which the true number cannot.
     reach = F.max("estimate").over(Window.partitionBy("page").orderBy("hops"))
-    return (
-        reduce(DataFrame.unionByName, numbered)
-        .withColumn("estimate", F.hll_sketch_estimate("sketch"))
-        .select("page", "hops", reach.alias("reach"))
+    return reduce(DataFrame.unionByName, numbered).select("page", "hops", reach.alias("reach"))
+
+
+def _merged_piles(heard: DataFrame, buckets: int) -> DataFrame:
+    """Each ``page`` with the union of all that it heard, or with several if each ``is_part``."""
+    page_type = heard.schema["page"].dataType.simpleString()
+    piles = apply_in_buckets(
+        heard,
+        F.struct("page", F.when(F.col("is_hot"), F.col("src"))),
+        buckets,
+        partial(_pile_up, PILE_SKETCHES),
+        f"page {page_type}, is_part BOOLEAN, pile ARRAY<BINARY>",
+        combine=lambda rows: rows.drop_columns("src"),
+    )
+    union = F.aggregate(F.slice("pile", 2, PILE_SKETCHES), F.col("pile")[0], _union)
+    return piles.select("page", "is_part", computed_once(union).alias("sketch"))
+
+
+def _union(one: Column, other: Column) -> Column:
+    return F.hll_union(one, other)
+
+
+def _pile_up(height: int, heard: pa.Table) -> pa.Table:
+    pages = heard["page"].combine_chunks().dictionary_encode().indices.to_numpy()
+    order, sizes = np.argsort(pages, kind="stable"), np.bincount(pages)
+    places = np.arange(len(pages)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    firsts = np.flatnonzero(places % height == 0)
+    sketches, bottoms = heard["sketch"].take(order).combine_chunks(), order[firsts]
+    return pa.table(
+        {
+            "page": heard["page"].take(bottoms),
+            "is_part": heard["is_hot"].to_numpy()[bottoms] | (sizes[pages[bottoms]] > height),
+            "pile": pa.ListArray.from_arrays(np.append(firsts, len(pages)), sketches),
+        }
     )
