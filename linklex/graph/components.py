@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklex.concurrency import side_by_side
-from linklex.graph.iteration import own, settle
-from linklex.graph.structure import LinkGraph, edges_within_groups, end_points, reverse
+from linklex.graph.iteration import own, settle, wide_levels
+from linklex.graph.structure import (
+    LinkGraph,
+    edges_within_groups,
+    end_points,
+    reverse,
+    without_edges_at,
+)
 from linklex.operators.skew import salted_join, salted_lookups
 from linklex.scratch import materialize
 
@@ -77,7 +83,20 @@ def _favour(tickets: DataFrame, pivot: int | None) -> DataFrame:
 
 
 def _spread_smallest(edges: DataFrame, tickets: DataFrame) -> DataFrame:
-    """``page, label``: the smallest ticket of the page and of all pages that reach it."""
+    """``page, label``: the smallest ticket of the page and of all pages that reach it.
+
+    The pivot's ticket goes first, as any other would be passed around its pages for nothing.
+    """
+    pivot = tickets.where(F.col("ticket") == _PIVOT_TICKET)
+    *inner, rim = wide_levels(edges, pivot, tickets, F.min("ticket"))
+    if not inner:
+        return _spread_all(edges, tickets)
+    reached = reduce(DataFrame.union, inner, rim)
+    others = materialize(tickets.join(reached, "page", "left_anti").union(rim))
+    return reduce(DataFrame.union, inner, _spread_all(without_edges_at(edges, dst=reached), others))
+
+
+def _spread_all(edges: DataFrame, tickets: DataFrame) -> DataFrame:
     start = tickets.withColumns({"label": F.col("ticket"), "changed": F.lit(True)})
     outcome = [
         own("ticket").alias("ticket"),
