@@ -10,9 +10,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linklex.operators.parcels import apply_in_buckets, bucket_count
 from linklex.operators.ranking import top_per_group
 from linklex.operators.skew import salted_join, salted_lookups
 from linklex.operators.tiles import compare_in_tiles, intersection_sizes
@@ -28,6 +30,9 @@ GIANT_LIST_ITEMS = 5_000
 # Such notes are scored against each other in matrices of about this many rows and columns.
 MATRIX_SIDE = 2_048
 
+# About what a candidate pair or a membership takes up in a bucket.
+_PROBE_BYTES = 32
+
 
 def shared_pairs(memberships: DataFrame) -> DataFrame:
     """The pairs ``item_a < item_b`` with two or more lists in common, counted in ``shared``.
@@ -37,28 +42,30 @@ def shared_pairs(memberships: DataFrame) -> DataFrame:
     longest list, and a single lookup per candidate makes up for that. The longest list of all
     yields no pairs, and any other only among items that an even longer list holds too.
 
+    A candidate travels once, to the bucket of the membership that it asks for, to be counted.
     ``memberships`` is read several times, so it should be materialized.
     """
     entries = _pairable_entries(memberships)
+    # Of the two held-out lists, only the shorter can hold both items.
+    a, b = F.col("longest_a"), F.col("longest_b")
     candidates = (
         _join_within_lists(entries, entries)
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b", "longest_a", "longest_b")
-        .agg(F.count("*").alias("paired"))
+        .where((a < b) | ((a == b) & (F.col("item_a") < F.col("item_b"))))
+        .select("longest_a.list", F.col("item_b").alias("item"), F.col("item_a").alias("asker"))
     )
-    # Of the two held-out lists, only the shorter can hold both items.
-    a_is_shorter = F.col("longest_a") < F.col("longest_b")
-    probes = candidates.withColumns(
-        {
-            "list": F.least("longest_a", "longest_b")["list"],
-            "item": F.when(a_is_shorter, F.col("item_b")).otherwise(F.col("item_a")),
-        }
-    )
-    return (
-        probes.join(memberships.withColumn("held_out", F.lit(1)), ["list", "item"], "left")
-        .select("item_a", "item_b", (F.col("paired") + F.zeroifnull("held_out")).alias("shared"))
-        .where(F.col("shared") >= 2)
+    probes = candidates.unionByName(memberships.select("list", "item"), allowMissingColumns=True)
+    at_most = (entries.agg(F.sum("length")).first()[0] or 0) // 2 + memberships.count()
+    item_type = memberships.schema["item"].dataType.simpleString()
+    pairs = apply_in_buckets(
+        probes.withColumn("shared", F.lit(1)),
+        F.struct("list", "item"),
+        bucket_count(memberships.sparkSession, at_most * _PROBE_BYTES),
+        _answer_probes,
+        f"item {item_type}, asker {item_type}, shared BIGINT",
+        combine=_add_up,
     )
+    ends = F.least("item", "asker").alias("item_a"), F.greatest("item", "asker").alias("item_b")
+    return pairs.select(*ends, "shared")
 
 
 def top_partners(memberships: DataFrame, n: int) -> DataFrame:
@@ -117,6 +124,21 @@ def _join_within_lists(left: DataFrame, right: DataFrame) -> DataFrame:
     return in_every_tile.repartition(partitions, "list", "tile").join(in_one_tile, ["list", "tile"])
 
 
+def _add_up(probes: pa.Table) -> pa.Table:
+    alike = probes.group_by(probes.drop_columns("shared").column_names, use_threads=False)
+    return alike.aggregate([("shared", "sum")]).rename_columns({"shared_sum": "shared"})
+
+
+def _answer_probes(probes: pa.Table) -> pa.Table:
+    """The pairs that share two lists with the held-out one. A membership has no ``asker``."""
+    is_pair, keys = pc.field("asker").is_valid(), ["list", "item"]
+    held = probes.filter(~is_pair).drop_columns("asker").rename_columns({"shared": "held"})
+    pairs = _add_up(probes.filter(is_pair)).join(held, keys, use_threads=False)
+    shared = pc.add(pairs["shared"], pairs["held"].fill_null(0))
+    counted = pairs.select(["item", "asker"]).append_column("shared", shared)
+    return counted.filter(pc.field("shared") >= 2).combine_chunks()
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     forward = F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("partner"))
     backward = F.struct(F.col("item_b").alias("item"), F.col("item_a").alias("partner"))

@@ -112,6 +112,16 @@ def test_top_partners_equal_those_from_all_pairs(spark, monkeypatch, giants):
     assert bag(cooccurrence.top_partners(as_memberships(spark, lists), 3)) == expected
 
 
+def test_candidate_pairs_are_not_shuffled_row_by_row(spark):
+    draw = random.Random(2)
+    lists = [sorted(draw.sample(range(3000), 40)) for _ in range(500)]
+    pairs = Counter(pair for items in lists for pair in permutations(items, 2) if pair[0] < pair[1])
+    with shuffle_meter(spark) as shuffled:
+        found = bag(cooccurrence.shared_pairs(as_memberships(spark, lists)))
+    assert found == Counter((*pair, shared) for pair, shared in pairs.items() if shared >= 2)
+    assert shuffled.rows < len(pairs) / 2
+
+
 def test_two_copies_of_a_giant_list_are_not_paired_up(spark):
     """Pairing up these lists would make over a billion rows."""
     size = 50_000
